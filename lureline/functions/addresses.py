@@ -35,8 +35,9 @@ _MAILBOX = (
     rf"(?s)\A(?!{_SPELLED_OUT_NULL})(?:{_PHRASE}:)?+(?:({_PHRASE})<{_ROUTE}|){_GAP}"
     rf"({_LOCAL_PART}(?:{_GAP}@{_GAP}{_HOST})?+){_GAP}>?+{_GAP};?+\z"
 )
-# Group 1 is a quoted string, in which parentheses are plain text; group 2 the text of a comment.
-_QUOTED_OR_COMMENT = rf"(?s)({_QUOTED}?)|\(({_comment_text(_COMMENT_DEPTH)})\)"
+# Group 1 is a quoted string, in which parentheses are plain text; group 2 the text of a comment. Either
+# may be left open, which saves scanning to the end of the value again from every opening character.
+_QUOTED_OR_COMMENT = rf"(?s)({_QUOTED}?)|\(({_comment_text(_COMMENT_DEPTH)})\)?"
 # What counts as a domain: ASCII only, ending in a dot and two or more letters.
 _DOMAIN = r"@([a-z0-9.\-]+\.[a-z]{2,})"
 

@@ -6,6 +6,7 @@ every header; only Subject and From are decoded.
 
 from __future__ import annotations
 
+import codecs
 import re
 from email import message_from_bytes
 from email.errors import HeaderParseError
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 _ENCODED_WORD = r"=\?[^?\s]+\?[bBqQ]\?[ ->@-~]*\?="
 _ENCODED_RUN = re.compile(rf"{_ENCODED_WORD}(?:[ \t]*{_ENCODED_WORD})*")
-_QUOTED_OR_ENCODED = re.compile(rf'("(?:[^"\\]|\\.)*"?|<[^<>]*>)|{_ENCODED_RUN.pattern}')
+# A quoted string, an encoded name, or an address or comment, which is not to be decoded.
+_SENDER_PIECE = re.compile(rf'(?P<quoted>"(?:[^"\\]|\\.)*"?)|(?P<encoded>{_ENCODED_RUN.pattern})|<[^<>]*>|\([^()]*\)')
 
 
 def _with_line_feeds(content: bytes) -> bytes:
@@ -32,21 +34,27 @@ def _to_text(data: bytes, charset: str) -> str:
     return data.decode(charset, "replace").encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+def _is_known(charset: str) -> bool:
+    try:
+        return bool(codecs.lookup(charset))
+    except (LookupError, ValueError):
+        return False
+
+
 def _decode_words(run: re.Match) -> str:
-    """Decode adjacent RFC 2047 words; a run that cannot be decoded is left as it is."""
+    """Decode adjacent RFC 2047 words, as UTF-8 if their charset is unknown. A broken run stays as it is."""
     try:
-        return "".join(_to_text(data, charset.split("*")[0]) for data, charset in decode_header(run[0]))
+        words = [(data, charset.split("*")[0]) for data, charset in decode_header(run[0])]
+        return "".join(_to_text(data, charset if _is_known(charset) else "utf-8") for data, charset in words)
     except (HeaderParseError, LookupError, ValueError):
         return run[0]
 
 
 def _decode_name(piece: re.Match) -> str:
     """Decode part of a From header, quoted so that a decoded comma is not taken for syntax."""
-    if piece[1] is None:
+    if piece["encoded"]:
         return f'"{quote(_decode_words(piece))}"'
-    if piece[1].startswith("<"):
-        return piece[1]
-    return _ENCODED_RUN.sub(lambda run: quote(_decode_words(run)), piece[1])
+    return _ENCODED_RUN.sub(lambda run: quote(_decode_words(run)), piece[0]) if piece["quoted"] else piece[0]
 
 
 def read_headers(content: bytes) -> dict[str, str]:
@@ -56,7 +64,7 @@ def read_headers(content: bytes) -> dict[str, str]:
     subject, sender = (headers.get(name, "").replace("\n", "") for name in ("subject", "from"))
     return {
         "subject": _ENCODED_RUN.sub(_decode_words, subject),
-        "sender": _QUOTED_OR_ENCODED.sub(_decode_name, sender),
+        "sender": _SENDER_PIECE.sub(_decode_name, sender),
     }
 
 
@@ -66,10 +74,13 @@ def _is_inline_plain_text(part: Message) -> bool:
 
 
 def _part_text(part: Message) -> str:
+    charset = part.get_content_charset() or "us-ascii"
+    if not _is_known(charset):
+        raise LookupError(f"unknown charset: {charset}")
     encoding = part["content-transfer-encoding"]
     if encoding is not None:
         part.replace_header("content-transfer-encoding", str(encoding).strip())
-    return _to_text(part.get_payload(decode=True), part.get_content_charset() or "us-ascii")
+    return _to_text(part.get_payload(decode=True), charset)
 
 
 def read_body(content: bytes) -> str | None:

@@ -16,8 +16,9 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _NOT_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _LINK = rf"(?i:https?://|www\.){_NOT_SPACE}+"
-# Looking behind only after two capitals lets nearly every position fail on its first test.
-_SHOUTED_WORD = rf"[A-Z][A-Z](?<!{_WORD_CHARACTER}..)[A-Z]*+(?!{_WORD_CHARACTER})"
+# Looking behind only after two capitals lets nearly every position fail on its first test. The JVM
+# steps back in UTF-16 units, so {1,2} is needed for it to see a letter that takes two of them.
+_SHOUTED_WORD = rf"[A-Z][A-Z](?<!{_WORD_CHARACTER}{{1,2}}..)[A-Z]*+(?!{_WORD_CHARACTER})"
 # If the first tag opening is never closed, no later one is, so the others are not tried.
 _HTML_TAG = r"(?s)\A(?>.*?<[a-zA-Z/])[^>]*+>"
 

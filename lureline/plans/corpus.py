@@ -9,7 +9,7 @@ from lureline.functions.text import link_count, strip
 from lureline.operators import cleaning, profiling
 from lureline.operators.sizing import spread
 from lureline.operators.splits import DEFAULT_SEED, DEFAULT_VALIDATION_SHARE, fold_column, portion_column
-from lureline.plans.inputs import IS_TRAIN, clean_corpus
+from lureline.plans.inputs import IS_TRAIN, clean_corpus, raw_mail
 from lureline.reporting import report
 from lureline.sources.folders import Scratch
 from lureline.sources.tables import read_table
@@ -17,10 +17,19 @@ from lureline.sources.workspace import Workspace
 
 
 def build_clean_corpus(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, refresh: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    refresh: bool = False,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Clean the labelled mail and cache it; later runs reuse the cache unless told to refresh it."""
-    return Workspace(spark, workspace).clean_corpus(data_dir, refresh)
+    return Workspace(spark, workspace).corpus.load(lambda: raw_mail(spark, data_dir, file_format), refresh)
+
+
+def merge_delivery(spark: SparkSession, data_dir: str, workspace: str, file_format: str | None = None) -> DataFrame:
+    """Merge a further delivery of labelled mail into the cached corpus, and list what became of each e-mail."""
+    return Workspace(spark, workspace).corpus.merge_and_compare(raw_mail(spark, data_dir, file_format))
 
 
 def profile_corpus(

@@ -7,14 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from lureline.operators.cleaning import clean_emails, first_copies, usable_emails, with_sender_parts
 from lureline.operators.extractor import EXTRACTOR_INPUTS
 from lureline.operators.messages import distinct_messages
+from lureline.operators.models import Detector
 from lureline.operators.signals import SIGNALS, with_signals
 from lureline.operators.sizing import spread
+from lureline.sources.deliveries import read_deliveries
 from lureline.sources.folders import Scratch
+from lureline.sources.model_store import ModelStore, load_detector
 from lureline.sources.tables import read_site_providers, read_table
 
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 
+def raw_mail(spark: SparkSession, data_dir: str, file_format: str | None = None) -> DataFrame:
+    """The ``raw_emails`` table or, given a file format, the delivered folders ``train`` and ``test``."""
+    if file_format is None:
+        return read_table(spark, data_dir, "raw_emails")
+    return read_deliveries(spark, {split: f"{data_dir}/{split}" for split in ("train", "test")}, file_format)
+
+
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean corpus, computed from ``raw_emails`` rather than read from a cache."""
     return clean_emails(read_table(spark, data_dir, "raw_emails"))
@@ -34,6 +44,13 @@ def extractor_inputs(scratch: Scratch, data_dir: str, corpus: DataFrame | None =
     return scratch.store(measured.select("row_id", "split", "label", "dataset_name", "sender_email", *EXTRACTOR_INPUTS))
 
 
+def stored_detector(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Detector:
+    """The detector whose tables lie in ``data_dir``, or the one in ``model_dir``, such as a workspace's model."""
+    if model_dir is None:
+        return load_detector(spark, data_dir)
+    return load_detector(spark, ModelStore(spark, model_dir).tables_dir() or model_dir)
+
+
 def inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queued messages, each once."""
     return distinct_messages(read_table(spark, data_dir, "inbox_messages"))

@@ -11,7 +11,7 @@ from lureline.operators.messages import as_corpus_rows
 from lureline.operators.models import DECISION_THRESHOLD, LOGISTIC, SVM, Detector
 from lureline.operators.signals import with_signals
 from lureline.operators.sizing import small_frame
-from lureline.plans.inputs import dropped_files, inbox
+from lureline.plans.inputs import dropped_files, inbox, stored_detector
 from lureline.plans.training import load_or_train
 from lureline.sources.mail_folder import read_mail_folder
 from lureline.sources.model_store import load_detector, load_space, load_vocabularies
@@ -23,14 +23,18 @@ FILE_VERDICTS, MESSAGE_VERDICTS = "file_verdicts", "message_verdicts"
 
 
 def score_message_files(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, mail_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    mail_folder: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Judge every dropped file with the stored SVM: those under ``mail_folder``, or else ``message_files``.
 
     The table written to the workspace also holds the contribution and direction of each signal.
     """
     files = _files(spark, data_dir, mail_folder)
-    judged = _judge_files(Workspace(spark, workspace), data_dir, files, load_detector(spark, data_dir))
+    judged = _judge_files(Workspace(spark, workspace), data_dir, files, stored_detector(spark, data_dir, model_dir))
     return judged.selectExpr("path", "readable", *verdicts.BRIEF_RESULT)
 
 
@@ -47,16 +51,27 @@ def train_then_score_files(
     return judged.select("path", "readable", "probability", "verdict", "confidence", "explanation", "warnings")
 
 
-def score_inbox_messages(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def score_inbox_messages(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Judge every queued message once with the stored SVM.
 
     The table written to the workspace also holds the contribution and direction of each signal.
     """
-    judged = _judged_inbox(spark, data_dir).select("message_id", *verdicts.RESULT_COLUMNS)
+    judged = _judged_inbox(spark, data_dir, model_dir).select("message_id", *verdicts.RESULT_COLUMNS)
     written = Workspace(spark, workspace).publish(MESSAGE_VERDICTS, judged)
     return written.selectExpr("message_id", *verdicts.BRIEF_RESULT)
 
 
+def score_message(
+    spark: SparkSession, data_dir: str, body: str, subject: str = "", sender: str = "", model_dir: str | None = None
+) -> DataFrame:
+    """Judge one message that someone has typed or pasted."""
+    message = small_frame(spark, [(body, subject, sender)], "body string, subject string, sender string")
+    detector, providers = stored_detector(spark, data_dir, model_dir), read_site_providers(spark, data_dir)
+    return verdicts.judge_messages(message, detector, providers).select(*verdicts.RESULT_COLUMNS)
+
+
 def stored_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero features of every queued message under the stored extractor, by their stored ``idx``."""
     space = load_space(spark, data_dir)
@@ -143,8 +158,8 @@ def _measured_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_signals(as_corpus_rows(inbox(spark, data_dir)), read_site_providers(spark, data_dir))
 
 
-def _judged_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    detector = load_detector(spark, data_dir)
+def _judged_inbox(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    detector = stored_detector(spark, data_dir, model_dir)
     return verdicts.judge_messages(inbox(spark, data_dir), detector, read_site_providers(spark, data_dir))
 
 

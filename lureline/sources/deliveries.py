@@ -81,10 +81,12 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
         # The parser marks empty fields with this before Spark turns them into null. The default
         # marker is '', which would turn quoted empty strings into null as well.
         "nullValue": uuid.uuid4().hex,
+        # By default this is NUL, which the parser would then drop from quoted values.
+        "charToEscapeQuoteEscaping": '"',
         "enforceSchema": False,
         "mode": "FAILFAST",
     }
-    header = next(csv.reader([first_line.value.removeprefix("﻿")])) if first_line else []
+    header = next(csv.reader([first_line.value.removeprefix("\ufeff")])) if first_line else []
     require_columns(header, DELIVERED_COLUMNS, path)
     schema = ddl({name: DELIVERED_COLUMNS.get(name, "string") for name in header})
     return spark.read.options(**options).csv(escape_glob(path), schema)

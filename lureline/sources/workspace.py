@@ -20,9 +20,9 @@ class Workspace:
         self.corpus = CorpusStore(spark, f"{self.root}/corpus")
         self.model = ModelStore(spark, f"{self.root}/model")
 
-    def clean_corpus(self, data_dir: str, refresh: bool = False) -> DataFrame:
-        """The cached clean corpus, built from ``raw_emails`` if it is absent or on ``refresh``."""
-        return self.corpus.load(lambda: read_table(self.spark, data_dir, "raw_emails"), refresh)
+    def clean_corpus(self, data_dir: str) -> DataFrame:
+        """The cached clean corpus, built from ``raw_emails`` if it is absent."""
+        return self.corpus.load(lambda: read_table(self.spark, data_dir, "raw_emails"))
 
     def results_dir(self, name: str) -> str:
         """Where the output table of a job lies."""

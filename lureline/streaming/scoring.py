@@ -7,49 +7,64 @@ from pyspark.sql import functions as F
 
 from lureline.operators import verdicts
 from lureline.operators.messages import distinct_messages
-from lureline.sources.model_store import load_detector
+from lureline.plans.inputs import stored_detector
 from lureline.sources.tables import read_site_providers, stream_table
 from lureline.sources.workspace import Workspace
 from lureline.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_rows, keep_totals
 
 
 def stream_score_files(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Append a verdict for every file that arrives in ``message_files``, however old or empty it is."""
     files = stream_table(spark, data_dir, "message_files", pace.files_per_batch)
     # A batch is often a single small Parquet file, and parsing it is work enough for every core.
     files = files.repartition(spark.sparkContext.defaultParallelism, "path")
-    judged = verdicts.judge_files(files, load_detector(spark, data_dir), read_site_providers(spark, data_dir))
+    detector = stored_detector(spark, data_dir, model_dir)
+    judged = verdicts.judge_files(files, detector, read_site_providers(spark, data_dir))
     written = append_rows(judged, Workspace(spark, workspace), "streamed_file_verdicts", pace)
     return written.selectExpr("path", "modified_at", "readable", *verdicts.BRIEF_RESULT)
 
 
 def stream_score_inbox(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Append exactly one verdict per queued message, however late it is delivered again."""
-    judged = _judged_messages(spark, data_dir, pace).selectExpr(
+    judged = _judged_messages(spark, data_dir, pace, model_dir).selectExpr(
         "message_id", "received_at", "probability", "verdict", "confidence", "size(warnings) AS n_warnings"
     )
     return append_rows(judged, Workspace(spark, workspace), "streamed_message_verdicts", pace)
 
 
 def stream_hourly_verdicts(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Keep counts of incoming, flagged and doubtful mail per hour of sending, to spot phishing waves.
 
     There is no watermark, because a late message must still count in its own hour.
     """
     # Unlike date_trunc, a window over zoneless times does not pass through the session's time zone.
-    hours = _judged_messages(spark, data_dir, pace).groupBy(F.window(F.coalesce("sent_at", "received_at"), "1 hour"))
+    hour = F.window(F.coalesce("sent_at", "received_at"), "1 hour")
+    hours = _judged_messages(spark, data_dir, pace, model_dir).groupBy(hour)
     totals = hours.agg(*verdicts.verdict_counts()).selectExpr(
         "window.start AS hour_start", "n_messages", "n_phishing", "n_warned", "n_phishing / n_messages AS phishing_rate"
     )
     return keep_totals(totals, Workspace(spark, workspace), "hourly_verdicts", pace)
 
 
-def _judged_messages(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+def _judged_messages(spark: SparkSession, data_dir: str, pace: Pace, model_dir: str | None) -> DataFrame:
     messages = distinct_messages(stream_table(spark, data_dir, "inbox_messages", pace.files_per_batch))
-    return verdicts.judge_messages(messages, load_detector(spark, data_dir), read_site_providers(spark, data_dir))
+    detector = stored_detector(spark, data_dir, model_dir)
+    return verdicts.judge_messages(messages, detector, read_site_providers(spark, data_dir))
