@@ -44,6 +44,9 @@ _OPTIONS = {
         "choices": FILE_FORMATS,
         "help": "read the folders train and test in this format instead of the raw_emails table",
     },
+    "number_rows": {"action": "store_true", "help": "the Parquet folders train and test have no row_id; use positions"},
+    "recount_links": {"action": "store_true", "help": "train on links counted in the body, as scoring counts them"},
+    "budgets": {"type": float, "nargs": "+", "help": "highest false-alarm rates to allow"},
     "mail_folder": {"help": "folder tree of mail files, or one file, to read instead of the message_files table"},
     "model_dir": {"help": "where the model is, such as WORKSPACE/model, if not among the input tables"},
     "share": {"type": float, "help": "share of train mail to set aside for validation"},

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lureline.functions.sparse import list_offsets
-from lureline.functions.terms import FIELD_COLUMNS, Occurrences, find_terms
+from lureline.functions.terms import FIELD_COLUMNS, Tokens, count_pairs, find_tokens, term_code
 
 SIGNAL_BLOCK = "hand_crafted"
 
@@ -26,15 +28,32 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.terms)
 
-    def weigh(self, found: Occurrences) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def find(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, term number and count of each known term of each row, ordered by row and number."""
+        words, known_codes = self._index
+        renumbered = pc.index_in(tokens.words, words).fill_null(len(words) - 1).to_numpy()
+        codes, rows = Tokens(words, renumbered[tokens.ids], tokens.rows).term_codes()
+        numbers = pc.index_in(codes, known_codes).fill_null(-1).to_numpy()
+        return count_pairs(rows[numbers >= 0], numbers[numbers >= 0])
+
+    def weigh(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Row, term number, count and TF-IDF weight of each known term of each row.
 
         Counts are damped by a logarithm, and the weights of a row have Euclidean length 1.
         """
-        rows, numbers, tf = found.among(self.terms).per_row()
+        rows, numbers, tf = self.find(tokens)
         weights = (1 + np.log(tf)) * self.idf[numbers]
         return rows, numbers, tf, weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
 
+    @cached_property
+    def _index(self) -> tuple[pa.Array, pa.Array]:
+        """The words that the terms are made of, ending with a null for any other word, and each term's code."""
+        parts = pc.split_pattern(self.terms, " ", max_splits=1)
+        numbered, offsets = parts.flatten().dictionary_encode(), parts.offsets.to_numpy()
+        words, ids = pa.concat_arrays([numbered.dictionary, pa.nulls(1, pa.string())]), numbered.indices.to_numpy()
+        first = np.where(np.diff(offsets) == 2, ids[offsets[:-1]], -1)
+        return words, pa.array(term_code(first, ids[offsets[1:] - 1], words))
+
 
 @dataclass(frozen=True, eq=False)
 class FeatureSpace:
@@ -65,11 +84,11 @@ class FeatureSpace:
         n_body, n_terms = len(self.vocabularies["body"]), self.width - len(self.scales)
         return {"body": range(n_body), "subject": range(n_body, n_terms), SIGNAL_BLOCK: range(n_terms, self.width)}
 
-    def encode(self, found: Mapping[str, Occurrences], signals: np.ndarray) -> pa.StructArray:
-        """The non-zero features of each row, from its terms per field and its unscaled signals."""
+    def encode(self, tokens: Mapping[str, Tokens], signals: np.ndarray) -> pa.StructArray:
+        """The non-zero features of each row, from its tokens per field and its unscaled signals."""
         blocks, entries = self.blocks, []
         for field in FIELD_COLUMNS:
-            rows, numbers, _, weights = self.vocabularies[field].weigh(found[field])
+            rows, numbers, _, weights = self.vocabularies[field].weigh(tokens[field])
             entries.append((rows, numbers + blocks[field].start, weights))
         rows, numbers = np.nonzero(signals)
         entries.append((rows, numbers + blocks[SIGNAL_BLOCK].start, signals[rows, numbers] / self.scales[numbers]))
@@ -88,9 +107,10 @@ def vocabulary_matches(text: Column | str, vocabulary: Vocabulary) -> Column:
     """
 
     def match(texts: pa.Array) -> pa.Array:
-        found = find_terms(texts)
-        known = found.among(vocabulary.terms)
-        counts = [np.bincount(rows, minlength=len(texts)) for rows in (found.rows, known.rows, known.per_row()[0])]
+        tokens = find_tokens(texts)
+        rows, _, tf = vocabulary.find(tokens)
+        n_terms = np.maximum(2 * np.bincount(tokens.rows, minlength=len(texts)) - 1, 0)
+        counts = [n_terms, np.bincount(rows, tf, len(texts)), np.bincount(rows, minlength=len(texts))]
         return pa.StructArray.from_arrays([c.astype(np.int32) for c in counts], ["n_terms", "n_known", "n_hits"])
 
     return F.arrow_udf(match, "struct<n_terms: int, n_known: int, n_hits: int>")(text)

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def sql_string(value: str) -> str:
     """A quoted Spark SQL string."""
@@ -11,3 +17,8 @@ def sql_string(value: str) -> str:
 def sql_double(value: float | None) -> str:
     """A Spark SQL double that parses back to exactly ``value``."""
     return "double(null)" if value is None else f"double('{float(value)!r}')"
+
+
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A long constant array. It crosses to the JVM as one string, which the optimiser parses once."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

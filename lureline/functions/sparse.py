@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 FEATURES_TYPE = "struct<idx: array<int>, values: array<double>>"
 
@@ -37,6 +38,10 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.sizes)
 
+    def astype(self, idx_type: DTypeLike, value_type: DTypeLike) -> SparseRows:
+        """The same rows in narrower or wider number types."""
+        return SparseRows(self.sizes, self.idx.astype(idx_type), self.values.astype(value_type))
+
     def dot(self, coef: np.ndarray) -> np.ndarray:
         """The weighted sum of each row. Equal rows give equal sums, wherever they stand."""
         sums = np.zeros(len(self))

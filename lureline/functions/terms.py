@@ -6,7 +6,6 @@ batches. A term is a token or two neighbouring tokens joined by a space.
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from dataclasses import dataclass
 
@@ -21,70 +20,80 @@ from lureline.functions.sparse import list_offsets
 # The text fields that have a vocabulary, and the column that holds each.
 FIELD_COLUMNS = {"body": "text", "subject": "subject"}
 
-_TOKEN = re.compile(r"\w{2,}")
-
 
 @dataclass(frozen=True)
-class Occurrences:
-    """Occurrence ``i`` is of ``terms[ids[i]]``, in row ``rows[i]`` of the batch."""
+class Tokens:
+    """The tokens of a batch in reading order: token ``i`` is ``words[ids[i]]``, in row ``rows[i]``."""
 
-    terms: pa.Array
+    words: pa.Array
     ids: np.ndarray
     rows: np.ndarray
 
-    def among(self, known_terms: pa.Array) -> Occurrences:
-        """Only the occurrences of the known terms, numbered by their place among those."""
-        ids = pc.index_in(self.terms, known_terms).fill_null(-1).to_numpy()[self.ids]
-        return Occurrences(known_terms, ids[ids >= 0], self.rows[ids >= 0])
+    def term_codes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ``term_code`` and the row of every term occurrence."""
+        same_row = self.rows[1:] == self.rows[:-1]
+        pairs = term_code(self.ids[:-1], self.ids[1:], self.words)[same_row]
+        return np.concatenate([self.ids, pairs]), np.concatenate([self.rows, self.rows[1:][same_row]])
+
+    def count_terms(self) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct terms, then the term number, row and count of each term in each row that has it."""
+        codes, rows, tf = count_pairs(*self.term_codes())
+        is_new = np.diff(codes, prepend=-1) > 0
+        before, last = np.divmod(codes[is_new], len(self.words))
+        n_single = np.searchsorted(before, 1)
+        pairs = self.words.take(before[n_single:] - 1), self.words.take(last[n_single:])
+        terms = pa.concat_arrays([self.words.take(last[:n_single]), pc.binary_join_element_wise(*pairs, " ")])
+        return terms, np.cumsum(is_new) - 1, rows, tf
+
+
+def term_code(first: np.ndarray, last: np.ndarray, words: pa.Array) -> np.ndarray:
+    """One integer per term, from the numbers of its words; ``first`` is -1 for a single word.
+
+    Terms are counted and looked up by these, so that no string is built per occurrence.
+    """
+    return (first.astype(np.int64) + 1) * len(words) + last
 
-    def per_row(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, term id and count of each distinct pair of the two, sorted by row and id."""
-        stride = max(len(self.terms), 1)
-        pairs, counts = np.unique(self.rows * stride + self.ids, return_counts=True)
-        return *np.divmod(pairs, stride), counts
 
+def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of natural numbers in ascending order, and the count of each."""
+    shape = (int(major.max(initial=0)) + 1, int(minor.max(initial=0)) + 1)
+    pairs, counts = np.unique(np.ravel_multi_index((major, minor), shape), return_counts=True)
+    return *np.divmod(pairs, shape[1]), counts
 
-def fold(text: str) -> str:
-    """Lower-case, decompose to NFKD and drop combining marks."""
-    decomposed = unicodedata.normalize("NFKD", text.lower())
-    if decomposed.isascii():
-        return decomposed
-    return "".join([character for character in decomposed if not unicodedata.combining(character)])
 
+def _fold_character(character: str) -> str:
+    """Its NFKD form without combining marks, with a space for all but letters, numbers and '_'."""
+    kept = (part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part))
+    return "".join(part if part.isalnum() or part == "_" else " " for part in kept)
 
-def find_tokens(texts: pa.Array) -> Occurrences:
-    """The tokens of every text, in order: runs of two or more word characters after folding.
+
+def _fold(pieces: pa.Array) -> pa.Array:
+    """Lower-case and fold strings that hold no line break."""
+    lowered = "\n".join(pieces.to_numpy(zero_copy_only=False)).lower()
+    table = {ord(character): _fold_character(character) for character in set(lowered)} | {ord("\n"): "\n"}
+    return pa.array(lowered.translate(table).split("\n"), pa.string())
+
+
+def find_tokens(texts: pa.Array) -> Tokens:
+    """The tokens of every text: runs of two or more letters, numbers or underscores after folding.
 
     No token spans a space and words repeat a lot, so each distinct space-separated piece of the
     batch is folded and split only once.
     """
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    distinct = pc.dictionary_encode(pieces.flatten())
-    split = [_TOKEN.findall(fold(piece)) for piece in distinct.dictionary.to_numpy(zero_copy_only=False)]
-    split = pa.array(split, pa.list_(pa.string()))
-    words = pc.dictionary_encode(split.flatten())
-    ids = pa.ListArray.from_arrays(split.offsets, words.indices).take(distinct.indices)
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
+    distinct = pieces.flatten().dictionary_encode()
+    runs = pc.split_pattern(_fold(distinct.dictionary), " ")
+    is_token = pc.greater(pc.utf8_length(runs.flatten()), 1)
+    words = runs.flatten().filter(is_token).dictionary_encode()
+    offsets = list_offsets(pc.list_parent_indices(runs).filter(is_token).to_numpy(), len(runs))
+    ids = pa.ListArray.from_arrays(offsets, words.indices).take(distinct.indices)
     rows = pc.list_parent_indices(pieces).take(pc.list_parent_indices(ids))
-    return Occurrences(words.dictionary, ids.flatten().to_numpy(), rows.to_numpy())
-
-
-def find_terms(texts: pa.Array) -> Occurrences:
-    """The tokens of every text, and its pairs of neighbouring tokens."""
-    tokens = find_tokens(texts)
-    words, stride = tokens.terms, max(len(tokens.terms), 1)
-    same_row = tokens.rows[1:] == tokens.rows[:-1]
-    pairs = pc.dictionary_encode((tokens.ids[:-1].astype(np.int64) * stride + tokens.ids[1:])[same_row])
-    first, second = np.divmod(pairs.dictionary.to_numpy(), stride)
-    return Occurrences(
-        pa.concat_arrays([words, pc.binary_join_element_wise(words.take(first), words.take(second), " ")]),
-        np.concatenate([tokens.ids, pairs.indices.to_numpy() + len(words)]),
-        np.concatenate([tokens.rows, tokens.rows[1:][same_row]]),
-    )
+    return Tokens(words.dictionary, ids.flatten().to_numpy(), rows.to_numpy())
 
 
 def _token_lists(texts: pa.Array) -> pa.Array:
     found = find_tokens(texts)
-    return pa.ListArray.from_arrays(list_offsets(found.rows, len(texts)), found.terms.take(found.ids))
+    return pa.ListArray.from_arrays(list_offsets(found.rows, len(texts)), found.words.take(found.ids))
 
 
 def tokenize(text: Column | str) -> Column:

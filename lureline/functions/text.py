@@ -13,11 +13,13 @@ from lureline.functions.literals import sql_string
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # The JVM matches this property about ten times faster than a class that lists the characters.
-_NOT_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
+_SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
-_LINK = rf"(?i:https?://|www\.){_NOT_SPACE}+"
-# Looking behind only after two capitals lets nearly every position fail on its first test. The JVM
-# steps back in UTF-16 units, so {1,2} is needed for it to see a letter that takes two of them.
+
+# The next three patterns start with a cheap test that nearly every position fails, and only then
+# look behind. The JVM steps back in UTF-16 units, so it needs {1,2} to see a letter that takes two.
+_UNUSUAL_SPACE = rf"\P{{Print}}(?<=[{_SPACES}])"
+_LINK = rf"[:.](?i:(?<=https?:)//|(?<=www\.))[^{_SPACES}]+"
 _SHOUTED_WORD = rf"[A-Z][A-Z](?<!{_WORD_CHARACTER}{{1,2}}..)[A-Z]*+(?!{_WORD_CHARACTER})"
 # If the first tag opening is never closed, no later one is, so the others are not tried.
 _HTML_TAG = r"(?s)\A(?>.*?<[a-zA-Z/])[^>]*+>"
@@ -40,7 +42,7 @@ def or_null(text: Column | str) -> Column:
 
 def word_count(text: Column | str) -> Column:
     """Number of runs of characters other than white space."""
-    return F.regexp_count(text, F.lit(_NOT_SPACE + "+"))
+    return F.array_size(F.array_remove(F.split(F.regexp_replace(text, _UNUSUAL_SPACE, " "), " "), ""))
 
 
 def link_count(text: Column | str) -> Column:
@@ -66,3 +68,9 @@ def has_html(text: Column) -> Column:
 def phrase_count(column_name: str, phrases: Iterable[str]) -> Column:
     """How many of the phrases occur in a lower-cased column; repeats of a phrase count once."""
     return F.expr(" + ".join(f"int(contains(`{column_name}`, {sql_string(p)}))" for p in phrases))
+
+
+def phrases_found(column_name: str, phrases: Iterable[str]) -> Column:
+    """Those of the phrases that occur in a lower-cased column."""
+    found = (f"if(contains(`{column_name}`, {phrase}), {phrase}, '')" for phrase in map(sql_string, phrases))
+    return F.expr(f"array_remove(array({', '.join(found)}), '')")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ MAX_DETECTORS = 100_000
 _MAX_ITERATIONS = 200
 
 
-def fit_sigmoids(margins: TrainingSet, groups: Sequence[int]) -> list[tuple[float, float]]:
+def fit_sigmoids(margins: TrainingSet, groups: Sequence[int], tolerance: float = 0.0) -> list[tuple[float, float]]:
     """Slope and offset for each group of a set whose only feature is a margin.
 
     Targets are moved slightly inwards from 0 and 1, which keeps the slope finite when the margins
@@ -33,7 +34,7 @@ def fit_sigmoids(margins: TrainingSet, groups: Sequence[int]) -> list[tuple[floa
                 max_iterations=_MAX_ITERATIONS,
                 penalty=0.0,
                 columns=range(1 if n_legit and n_phishing else 0),
-                tolerance=0.0,
+                tolerance=tolerance,
             )
         )
     return [(float(solution.coef[0]), solution.intercept) for solution in solve(margins, problems)]
@@ -54,7 +55,7 @@ def calibrate_detectors(scored: DataFrame) -> DataFrame:
     features = F.expr("named_struct('idx', array(0), 'values', array((score - middle) / radius))")
     matrix = scored.join(F.broadcast(lookup), "detector").withColumn("features", features)
     rows = []
-    with TrainingSet.of(matrix, F.col("group")) as data:
+    with TrainingSet.of(matrix, F.col("group"), precision=np.float64) as data:
         sigmoids = fit_sigmoids(data, range(len(scalings)))
         for (detector, group, middle, radius), (slope, offset) in zip(scalings, sigmoids):
             n_legit, n_phishing = data.class_sizes([group])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lureline.functions.addresses import display_name, domain_of, email_address
 from lureline.functions.text import WHITE_SPACE, strip
-from lureline.operators.sizing import spread
+from lureline.operators.sizing import broadcast_if_small, estimated_bytes
 from lureline.schemas import CLEAN_EMAILS, RAW_EMAILS, require_columns
 
 # Bodies that stand for "no body", in any letter case.
@@ -55,7 +55,7 @@ def first_copies(usable: DataFrame) -> DataFrame:
     the body should add them before this step.
     """
     copies = Window.partitionBy("fingerprint").orderBy(precedence())
-    numbered = spread(usable, "fingerprint").withColumn("copy_no", F.row_number().over(copies))
+    numbered = usable.withColumn("copy_no", F.row_number().over(copies))
     return numbered.filter("copy_no = 1").drop("copy_no")
 
 
@@ -66,15 +66,15 @@ def with_sender_parts(mail: DataFrame) -> DataFrame:
     return parsed.withColumn("sender_domain", domain_of("sender_email"))
 
 
-def with_receiver_parts(mail: DataFrame) -> DataFrame:
-    """Add the address and domain of the stripped ``receiver``."""
-    parsed = mail.withColumn("receiver_email", email_address(F.col("receiver")))
+def with_address_parts(mail: DataFrame) -> DataFrame:
+    """Add the parts of the stripped ``sender``, and the address and domain of the stripped ``receiver``."""
+    parsed = with_sender_parts(mail).withColumn("receiver_email", email_address(F.col("receiver")))
     return parsed.withColumn("receiver_domain", domain_of("receiver_email"))
 
 
 def clean_emails(raw: DataFrame) -> DataFrame:
     """The clean corpus: one row per distinct usable e-mail, with parsed addresses."""
-    return with_receiver_parts(with_sender_parts(first_copies(usable_emails(raw)))).select(*CLEAN_EMAILS)
+    return with_address_parts(first_copies(usable_emails(raw))).select(*CLEAN_EMAILS)
 
 
 def winning_arrivals(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
@@ -84,6 +84,9 @@ def winning_arrivals(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     copy's ``row_id``. Of ``stored`` only the fingerprint, split and row id are read.
     """
     rivals = stored.selectExpr("fingerprint", "split AS stored_split", "row_id AS replaces")
+    if estimated_bytes(rivals) > estimated_bytes(arrivals):
+        # Reading a small delivery twice is cheaper than shuffling the keys of a large corpus.
+        rivals = rivals.join(broadcast_if_small(arrivals.select("fingerprint")), "fingerprint", "left_semi")
     wins = F.isnull("replaces") | (precedence() < precedence("stored_split", "replaces"))
     return arrivals.join(rivals, "fingerprint", "left").filter(wins).drop("stored_split")
 

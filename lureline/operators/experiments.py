@@ -15,14 +15,12 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lureline.functions.feature_space import FeatureSpace
-from lureline.operators.extractor import features_in_spaces, fit_spaces, with_features
+from lureline.operators.extractor import FeatureExtractor, features_in_spaces, fit_spaces, with_features
 from lureline.operators.metrics import exact_auc
 from lureline.operators.models import margins
 from lureline.operators.sizing import collect_bounded, small_frame
 from lureline.operators.solver import Problem, TrainingSet, solve
-from lureline.operators.splits import fold_column
-from lureline.operators.training import ALL_FOLDS, logistic_problem, require_classes
+from lureline.operators.training import ALL_FOLDS, fit_space_and_folds, logistic_problem, require_classes
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
 
 DEFAULT_C_VALUES = (0.1, 1.0, 10.0)
@@ -42,17 +40,19 @@ def _auc_per_variant(scored: DataFrame) -> dict[int, float | None]:
     return dict(exact_auc(scored, ["variant"]).select("variant", "auc").collect())
 
 
-def cross_validate(train: DataFrame, space: FeatureSpace, c_values: Sequence[float] = DEFAULT_C_VALUES) -> DataFrame:
+def cross_validate(train: DataFrame, c_values: Sequence[float] = DEFAULT_C_VALUES) -> DataFrame:
     """Per strength and fold, the held-out AUC; ``chosen`` marks the strength with the best mean."""
     c_values = sorted(map(float, c_values))
     variants = list(product(c_values, sorted(ALL_FOLDS)))
-    matrix = with_features(train.withColumn("fold", fold_column(train)), space)
+    space, fold_of_email = fit_space_and_folds(train)
+    matrix = with_features(train.withColumn("fold", fold_of_email), space)
     with TrainingSet.of(matrix, F.col("fold")) as data:
         require_classes(data, ALL_FOLDS, at_least=len(ALL_FOLDS))
         rankers = _fit_rankers(data, [logistic_problem(data, space.width, ALL_FOLDS - {f}, c) for c, f in variants])
         sizes = {fold: sum(data.class_sizes([fold])) for fold in ALL_FOLDS}
     scored = matrix.select("label", "fold", F.posexplode_outer(margins("features", rankers)).alias("variant", "score"))
-    by_number = _auc_per_variant(scored.filter(F.lit([fold for _, fold in variants])[F.col("variant")] == F.col("fold")))
+    held_out_fold = F.lit([fold for _, fold in variants])[F.col("variant")]
+    by_number = _auc_per_variant(scored.filter(F.col("fold") == held_out_fold))
     auc = {variant: by_number[n] for n, variant in enumerate(variants)}
     mean_auc = {c: fmean(auc[c, fold] for fold in ALL_FOLDS) for c in c_values}
     best = max(c_values, key=mean_auc.get)
@@ -63,8 +63,9 @@ def cross_validate(train: DataFrame, space: FeatureSpace, c_values: Sequence[flo
     )
 
 
-def ablate_blocks(train: DataFrame, test: DataFrame, space: FeatureSpace) -> DataFrame:
+def ablate_blocks(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test AUC of a model that sees only one block of features, and of one that sees them all."""
+    space = FeatureExtractor().fit(train).space
     blocks = {**space.blocks, "all": range(space.width)}
     with TrainingSet.of(with_features(train, space)) as data:
         whole = logistic_problem(data, space.width)

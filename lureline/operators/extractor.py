@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lureline.functions.feature_space import SIGNAL_BLOCK, FeatureSpace, Vocabulary
 from lureline.functions.sparse import FEATURES_TYPE
-from lureline.functions.terms import FIELD_COLUMNS, find_terms
+from lureline.functions.terms import FIELD_COLUMNS, find_tokens
 from lureline.operators.signals import SIGNALS
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits, fit_vocabularies
 
@@ -89,9 +89,9 @@ def features_in_spaces(spaces: Sequence[FeatureSpace]) -> Column:
     n_signals = len(SIGNALS)
 
     def encode(bodies: pa.Array, subjects: pa.Array, signal_lists: pa.Array) -> pa.Array:
-        found = {"body": find_terms(bodies), "subject": find_terms(subjects)}
+        tokens = {"body": find_tokens(bodies), "subject": find_tokens(subjects)}
         signals = signal_lists.flatten().to_numpy().reshape(-1, n_signals)
-        return pa.StructArray.from_arrays([space.encode(found, signals) for space in spaces], names)
+        return pa.StructArray.from_arrays([space.encode(tokens, signals) for space in spaces], names)
 
     returned = ", ".join(f"{name}: {FEATURES_TYPE}" for name in names)
     signal_list = F.expr(f"CAST(array({', '.join(SIGNALS)}) AS array<double>)")
@@ -121,7 +121,7 @@ def term_weights(mail: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> Dat
     def weigh_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for field, vocabulary in vocabularies.items():
-                rows, numbers, tf, weights = vocabulary.weigh(find_terms(batch[FIELD_COLUMNS[field]]))
+                rows, numbers, tf, weights = vocabulary.weigh(find_tokens(batch[FIELD_COLUMNS[field]]))
                 yield pa.record_batch(
                     {
                         "row_id": batch["row_id"].take(rows),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lureline.functions.terms import FIELD_COLUMNS, Occurrences, find_terms
+from lureline.functions.terms import FIELD_COLUMNS, Tokens, find_tokens
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits, keep_most_frequent
 
 DEFAULT_RESOLUTION = 500_000
@@ -28,11 +28,12 @@ class _Summary:
         self._terms, self._counts = pa.array([], pa.string()), np.zeros(0, np.int64)
         self._n_occurrences = self._error = 0
 
-    def add(self, found: Occurrences) -> None:
-        counts = np.concatenate([self._counts, np.bincount(found.ids, minlength=len(found.terms))])
-        merged = pa.concat_arrays([self._terms, found.terms]).dictionary_encode()
+    def add(self, tokens: Tokens) -> None:
+        terms, ids, _, tf = tokens.count_terms()
+        counts = np.concatenate([self._counts, np.bincount(ids, tf)])
+        merged = pa.concat_arrays([self._terms, terms]).dictionary_encode()
         self._terms, self._counts = merged.dictionary, np.bincount(merged.indices.to_numpy(), counts).astype(np.int64)
-        self._n_occurrences += len(found.ids)
+        self._n_occurrences += tf.sum()
         capacity = max(self._resolution, self._n_wanted)
         if len(self._counts) > capacity:
             order = np.argpartition(-self._counts, capacity)
@@ -58,7 +59,7 @@ def estimate_top_terms(
         summaries = {field: _Summary(resolution, n) for field, n in n_wanted.items()}
         for batch in batches:
             for field, summary in summaries.items():
-                summary.add(find_terms(batch[FIELD_COLUMNS[field]]))
+                summary.add(find_tokens(batch[FIELD_COLUMNS[field]]))
         for field, summary in summaries.items():
             terms, counts = summary.worth_sending()
             yield pa.record_batch({"field": pa.repeat(field, len(terms)), "term": terms, "n": counts})

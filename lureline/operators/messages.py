@@ -9,7 +9,6 @@ from lureline.functions.addresses import without_comments
 from lureline.functions.mime import mime_body, mime_headers
 from lureline.functions.text import link_count, or_empty, or_null, strip
 from lureline.operators.cleaning import with_sender_parts
-from lureline.operators.sizing import spread
 
 # In a text file, 'Subject:' and 'From:' further down than this are part of the body.
 HEADER_LINES = 20
@@ -37,7 +36,7 @@ def is_mime_file(path: str = "path") -> Column:
 
 def distinct_messages(inbox: DataFrame) -> DataFrame:
     """One row per ``message_id``; redeliveries are equal in every column, so any one will do."""
-    return spread(inbox, "message_id").dropDuplicates(["message_id"])
+    return inbox.dropDuplicates(["message_id"])
 
 
 def as_corpus_rows(messages: DataFrame) -> DataFrame:

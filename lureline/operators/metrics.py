@@ -196,6 +196,16 @@ def roc_points(scored: DataFrame, groups: Sequence[str], store: Callable[[DataFr
     )
 
 
+def best_thresholds(curve: DataFrame, groups: Sequence[str], budgets: Sequence[float]) -> DataFrame:
+    """From ROC points: per group and false-alarm budget, the strictest threshold with the best catch rate.
+
+    A group has no row for a budget that even its highest score exceeds, nor if it has no legitimate mail.
+    """
+    affordable = curve.withColumn("budget", F.explode(F.lit(sorted(set(map(float, budgets)))))).filter("fpr <= budget")
+    best = affordable.groupBy(*groups, "budget").agg(F.expr("max(struct(tp, threshold, fp, tpr, fpr)) AS best"))
+    return best.select(*groups, "budget", "best.threshold", "best.tp", "best.fp", "best.tpr", "best.fpr")
+
+
 def unit_scores(log: DataFrame) -> DataFrame:
     """Every finite score on a scale from 0 to 1: margins are stretched, probabilities left alone."""
     margins = log.filter("kind = 'margin' AND abs(score) < double('inf')")

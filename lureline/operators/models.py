@@ -92,7 +92,8 @@ def margins(features: Column | str, functions: Sequence[tuple[np.ndarray, float]
         table = np.column_stack([rows.dot(coef) + intercept for coef, intercept in functions])
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(functions), table.ravel())
 
-    return F.arrow_udf(apply, "array<double>")(features)
+    # The mark stops Spark from copying all feature extraction into a later filter on the scores.
+    return F.arrow_udf(apply, "array<double>").asNondeterministic()(features)
 
 
 def predicted_label(probability: str) -> Column:

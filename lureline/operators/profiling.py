@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 
 from lureline.operators.splits import draw
 
+# What is shown of a sampled e-mail, and how many code points of its body.
+SAMPLE_COLUMNS = (
+    "row_id",
+    "label",
+    "dataset_name",
+    "sender",
+    "sender_name",
+    "sender_email",
+    "sender_domain",
+    "receiver_domain",
+    "subject",
+    "urls",
+    "text_preview",
+)
 SAMPLE_PREVIEW = 200
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
@@ -104,26 +118,14 @@ def class_rates(mail: DataFrame) -> DataFrame:
     )
 
 
+def with_text_preview(mail: DataFrame) -> DataFrame:
+    """Add the start of the body, for display."""
+    return mail.withColumn("text_preview", F.substring("text", 1, SAMPLE_PREVIEW))
+
+
 def sample_phishing(corpus: DataFrame, seed: int = 0) -> DataFrame:
-    """One phishing e-mail with its parsed fields: the one with the lowest draw under ``seed``."""
-    return (
-        corpus.filter("label = 1")
-        .selectExpr(
-            "row_id",
-            "label",
-            "dataset_name",
-            "sender",
-            "sender_name",
-            "sender_email",
-            "sender_domain",
-            "receiver_domain",
-            "subject",
-            "urls",
-            f"left(text, {SAMPLE_PREVIEW}) AS text_preview",
-        )
-        .orderBy(draw(seed))
-        .limit(1)
-    )
+    """One phishing e-mail, each having the same chance: the one with the lowest draw under ``seed``."""
+    return corpus.filter("label = 1").orderBy(draw(seed)).limit(1)
 
 
 def profile_sender_domains(corpus: DataFrame) -> DataFrame:

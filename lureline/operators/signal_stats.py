@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lureline.functions.literals import sql_double
+from lureline.functions.lexicon import PHRASES
+from lureline.functions.literals import sql_double, sql_string
 from lureline.operators.extractor import fit_scales
 from lureline.operators.signals import SIGNALS
 
@@ -65,6 +66,25 @@ def signal_drift(train: DataFrame, inbox: DataFrame) -> DataFrame:
     return inbox.select(_per_signal(comparison))
 
 
+def phrase_rates(train: DataFrame) -> DataFrame:
+    """From each e-mail's ``label`` and ``phrases``: per listed phrase, the share of each class that holds it."""
+    themed = [(theme, phrase) for theme, phrases in PHRASES.items() for phrase in phrases]
+    # Every e-mail also counts under '', which gives the class sizes in the same pass.
+    hits = (
+        train.select("label", F.expr("explode(array_append(phrases, '')) AS phrase"))
+        .groupBy("phrase")
+        .agg(F.expr("struct(count_if(label = 1) AS phishing, count_if(label != 1) AS legit) AS n"))
+        .agg(F.expr("map_from_entries(collect_list(struct(phrase, n))) AS hits"))
+    )
+    listing = ", ".join(sql_string(value) for pair in themed for value in pair)
+    return hits.selectExpr("hits", f"stack({len(themed)}, {listing}) AS (theme, phrase)").selectExpr(
+        "theme",
+        "phrase",
+        *(f"nvl(hits[phrase].{name}, 0) AS n_{name}" for name in ("phishing", "legit")),
+        *(f"try_divide(nvl(hits[phrase].{name}, 0), hits[''].{name}) AS {name}_share" for name in ("phishing", "legit")),
+    )
+
+
 def signal_quantiles(train: DataFrame) -> DataFrame:
     """Per label and signal, its estimated median and upper tail, and its exact maximum."""
     sketches = _per_signal(

@@ -29,6 +29,8 @@ SIGNALS = (
     BODY_SIGNALS + BODY_PHRASE_SIGNALS + SUBJECT_SIGNALS + SUBJECT_PHRASE_SIGNALS + SENDER_SIGNALS + LINK_SIGNALS
 )
 
+MAX_INLINE_PROVIDERS = 10_000
+
 
 def with_signals(mail: DataFrame, site_providers: DataFrame | None = None) -> DataFrame:
     """Add one unscaled, never null column per name in ``SIGNALS``.
@@ -69,21 +71,26 @@ def with_phrase_signals(mail: DataFrame) -> DataFrame:
 def with_header_signals(mail: DataFrame, site_providers: DataFrame | None = None) -> DataFrame:
     """Add the subject-style, sender and link signals to mail that has its body signals."""
     subject = or_empty("subject")
-    is_free = f"sender_domain IN ({', '.join(map(sql_string, FREE_MAIL_HOSTS))})"
-    if site_providers is not None:
-        # No hint: Spark broadcasts the list while its files are small, and shuffles otherwise.
-        listed = site_providers.select("provider_domain").distinct()
-        mail = mail.join(listed, F.expr("sender_domain = provider_domain"), "left")
-        is_free += " OR provider_domain IS NOT NULL"
-    return mail.withColumns(
+    return _with_free_provider_flag(mail, site_providers).withColumns(
         {
             "subject_len": F.length(subject),
             "subject_exclamation": mark_count(subject, "!"),
             "subject_all_caps": F.expr("if(length(subject) > 3 AND upper(subject) = subject, 1, 0)"),
-            "sender_free_provider": F.expr(f"if({is_free}, 1, 0)"),
             "sender_domain_has_digits": F.expr("if(sender_domain RLIKE '[0-9]', 1, 0)"),
             "sender_has_display_name": F.expr("int(sender_name IS NOT NULL)"),
             "url_count": F.expr("nvl(urls, 0)"),
             "url_density": F.expr("nvl(urls, 0) / text_word_count"),
         }
-    ).drop("provider_domain")
+    )
+
+
+def _with_free_provider_flag(mail: DataFrame, site_providers: DataFrame | None) -> DataFrame:
+    """A short site list becomes part of the expression; only a long one is joined."""
+    listed = [] if site_providers is None else site_providers.select("provider_domain").take(MAX_INLINE_PROVIDERS + 1)
+    hosts = [*FREE_MAIL_HOSTS, *(row.provider_domain for row in listed if row.provider_domain)]
+    is_free = f"sender_domain IN ({', '.join(map(sql_string, hosts))})"
+    if len(listed) > MAX_INLINE_PROVIDERS:
+        everyone = site_providers.select("provider_domain").distinct()
+        mail = mail.join(everyone, F.expr("sender_domain = provider_domain"), "left")
+        is_free += " OR provider_domain IS NOT NULL"
+    return mail.withColumn("sender_free_provider", F.expr(f"if({is_free}, 1, 0)")).drop("provider_domain")

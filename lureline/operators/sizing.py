@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,20 +40,22 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
-def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """Give every core a share of a small input ahead of costly per-row work.
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimiser's estimate of a table's size, which for a scan comes from its files. Runs no job."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Give every core an equal share of a small input ahead of costly per-row work.
 
     A large input has enough partitions already and is returned as it is, without a shuffle.
     """
-    if frame.isStreaming:
-        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return frame.repartition(cores, *keys) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else frame
+    return frame.repartition(cores) if estimated_bytes(frame) < cores * _SMALLEST_SPLIT_BYTES else frame
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of model-sized results, sent as Arrow so that reading it starts no Python worker."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = list(zip(*rows, strict=True)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(struct)), struct)

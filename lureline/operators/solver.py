@@ -13,26 +13,30 @@ of the usual scaled identity.
 from __future__ import annotations
 
 import math
+import pickle
 import warnings
 from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lureline.functions.sparse import SparseRows
 
-# A fit ends when a further step is expected to gain less than this share of the objective.
+# An objective has settled when a further step is expected to gain less than this share of it.
 _RELATIVE_TOLERANCE = 1e-6
 # Gains and losses below these shares of the objective are floating-point noise.
 _SMALLEST_GAIN, _SUMMATION_NOISE = 1e-18, 1e-13
 _REMEMBERED_STEPS = 30
+# Blocks of this many rows keep the arrays of a pass within the processor cache.
+_BLOCK_ROWS = 2_000
 # No task, and not the application either, receives more than about this many partial sums.
-_TREE_FAN_IN = 32
+_TREE_FAN_IN = 16
 
 
 class ConvergenceWarning(UserWarning):
@@ -72,9 +76,8 @@ class SquaredHingeLoss:
 class Problem:
     """Minimise the summed loss over the rows of ``groups``, plus half the penalised squared weights.
 
-    Features outside ``columns``, if given, keep the weight 0. A fit goes on while a further step is
-    expected to gain more than ``tolerance``; a small one pins down single weights as well as the
-    objective.
+    Features outside ``columns``, if given, keep the weight 0. A fit goes on until its objective has
+    settled and the next step would move no weight by more than ``tolerance``.
     """
 
     name: str
@@ -118,12 +121,16 @@ class TrainingSet:
         self._counts = Counter(self.total(lambda block: {(block.group, block.label): len(block.rows)}))
 
     @classmethod
-    def of(cls, matrix: DataFrame, group: Column | None = None) -> TrainingSet:
-        """From rows with ``label`` and ``features``; ``group`` numbers folds or the like, from 0."""
+    def of(cls, matrix: DataFrame, group: Column | None = None, precision: type = np.float32) -> TrainingSet:
+        """From rows with ``label`` and ``features``; ``group`` numbers folds or the like, from 0.
+
+        Values are cached in single precision by default, which halves what every pass has to read.
+        All sums are taken in double precision.
+        """
         group = F.lit(0) if group is None else group
         keyed = matrix.select((group * 2 + F.expr("int(label = 1)")).alias("key"), "features")
-        packed = keyed.mapInArrow(_pack_blocks, "key bigint, sizes binary, idx binary, values binary")
-        return cls(packed.rdd.map(_unpack_block))
+        packed = keyed.mapInArrow(partial(_pack_blocks, precision=precision), "key bigint, arrays binary")
+        return cls(packed.rdd.map(lambda row: Block(*divmod(row.key, 2), SparseRows(*pickle.loads(row.arrays)))))
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -152,18 +159,15 @@ class TrainingSet:
         return self._blocks.map(measure).treeAggregate({}, _add_by_key, _add_by_key, depth)
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(batches: Iterator[pa.RecordBatch], precision: type) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["key"].to_numpy()
         for key in np.unique(keys).tolist():
-            rows = SparseRows.from_arrow(batch["features"].filter(keys == key))
-            yield pa.record_batch({"key": [key], **{name: [array.tobytes()] for name, array in vars(rows).items()}})
-
-
-def _unpack_block(packed: Row) -> Block:
-    key, sizes, idx, values = packed
-    rows = SparseRows(np.frombuffer(sizes, np.int32), np.frombuffer(idx, np.int32), np.frombuffer(values))
-    return Block(*divmod(key, 2), rows)
+            features = batch["features"].filter(keys == key)
+            for start in range(0, len(features), _BLOCK_ROWS):
+                rows = SparseRows.from_arrow(features[start : start + _BLOCK_ROWS])
+                rows = rows.astype(np.min_scalar_type(rows.idx.max(initial=0)), precision)
+                yield pa.record_batch({"key": [key], "arrays": [pickle.dumps((rows.sizes, rows.idx, rows.values))]})
 
 
 def _add_by_key(left: Mapping, right: Mapping) -> dict:
@@ -174,11 +178,7 @@ def solve(data: TrainingSet, problems: Sequence[Problem]) -> list[Solution]:
     """Solve all problems together, warning about each one that runs out of iterations."""
     searches = [_Search(problem) for problem in problems]
     while probes := {n: search.probe() for n, search in enumerate(searches) if search.is_running}:
-
-        def measure(block: Block, probes: Mapping[int, _Probe] = probes) -> dict[int, np.ndarray]:
-            return {n: probe.measure(block) for n, probe in probes.items() if block.group in probe.problem.groups}
-
-        for n, sums in data.total(measure).items():
+        for n, sums in data.total(partial(_measure_block, probes=probes)).items():
             searches[n].advance(probes.pop(n), sums)
         for probe in probes.values():
             raise ValueError(f"{probe.problem.name} has no rows to be fitted on")
@@ -197,16 +197,21 @@ class _Probe:
     point: np.ndarray
     with_curvature: bool
 
-    def measure(self, block: Block) -> np.ndarray:
+    def measure(self, rows: SparseRows, label: int) -> np.ndarray:
         """The loss, its gradient and, if asked for, curvature-weighted sums of values and squares."""
-        rows, width = block.rows, self.problem.width
-        losses, slopes, bends = self.problem.loss(rows.dot(self.point) + self.point[-1], block.label)
+        width = self.problem.width
+        losses, slopes, bends = self.problem.loss(rows.dot(self.point) + self.point[-1], label)
         sums = [losses.sum(), rows.feature_sums(slopes, width), slopes.sum()]
         if self.with_curvature:
             sums += [bends.sum(), rows.feature_sums(bends, width), rows.feature_sums(bends, width, squared=True)]
         return np.hstack(sums)
 
 
+def _measure_block(block: Block, probes: Mapping[int, _Probe]) -> dict[int, np.ndarray]:
+    rows = block.rows.astype(np.intp, np.float64)
+    return {n: probe.measure(rows, block.label) for n, probe in probes.items() if block.group in probe.problem.groups}
+
+
 class _Search:
     """The state of one problem between passes."""
 
@@ -250,8 +255,9 @@ class _Search:
         self.point, self.objective, self._gradient = probe.point, objective, gradient
         self._n_steps += 1
         self._step = -self._divide_by_hessian(gradient)
-        enough = max(min(self.problem.tolerance, _RELATIVE_TOLERANCE * objective), _SMALLEST_GAIN * objective)
-        self.has_converged = -0.5 * _dot(gradient, self._step) <= enough
+        weights_have_settled = np.abs(self._step).max() <= self.problem.tolerance
+        worthwhile_gain = (_RELATIVE_TOLERANCE if weights_have_settled else _SMALLEST_GAIN) * objective
+        self.has_converged = -0.5 * _dot(gradient, self._step) <= worthwhile_gain
 
     def _learn_curvature(self, total: float, values: np.ndarray, squares: np.ndarray) -> None:
         self._intercept_bend = total + self.problem.intercept_penalty

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from lureline.concurrency import run_together
 from lureline.functions.feature_space import FeatureSpace
 from lureline.operators.calibration import fit_sigmoids
 from lureline.operators.extractor import FeatureExtractor, with_features
@@ -21,9 +21,8 @@ SVM_C, SVM_MAX_ITERATIONS = 0.1, 2_000
 
 ALL_FOLDS = frozenset(range(DEFAULT_FOLDS))
 
-# Under a penalty of 1, an objective this close to its minimum puts the whole weight vector within
-# about 0.03 of the optimum, however many e-mails there are.
-_WEIGHT_TOLERANCE = 5e-4
+# Single weights are reported and used in explanations, so they must settle as well as the objective.
+_WEIGHT_TOLERANCE = 1e-3
 
 
 class NotEnoughMailError(ValueError):
@@ -73,16 +72,18 @@ def svm_fold_problems(data: TrainingSet, width: int) -> list[Problem]:
 def calibrate_folds(data: TrainingSet, solutions: Sequence[Solution]) -> list[Fold]:
     """Give each fold's SVM the sigmoid that fits its margins on the mail it has not seen."""
     with data.margins(solutions) as held_out:
-        sigmoids = fit_sigmoids(held_out, sorted(ALL_FOLDS))
+        sigmoids = fit_sigmoids(held_out, sorted(ALL_FOLDS), _WEIGHT_TOLERANCE)
     return [
         Fold(SVM, fold, solution.coef, solution.intercept, *sigmoid)
         for fold, (solution, sigmoid) in enumerate(zip(solutions, sigmoids))
     ]
 
 
-def folded_training_set(train: DataFrame, space: FeatureSpace) -> TrainingSet:
-    """The features of the train mail, grouped by stratified fold."""
-    return TrainingSet.of(with_features(train, space), fold_column(train))
+def fit_space_and_folds(train: DataFrame, limits: VocabularyLimits = DEFAULT_LIMITS) -> tuple[FeatureSpace, Column]:
+    """The feature space fitted on all train mail, and the stratified fold of each e-mail."""
+    extractor = FeatureExtractor(limits)
+    _, fold = run_together(train.sparkSession, lambda: extractor.fit(train), lambda: fold_column(train))
+    return extractor.space, fold
 
 
 def train_detector(
@@ -92,8 +93,8 @@ def train_detector(
 
     ``train`` is stored mail with ``row_id``, ``label`` and the extractor's inputs.
     """
-    space = FeatureExtractor(limits).fit(train).space
-    with folded_training_set(train, space) as data:
+    space, fold = fit_space_and_folds(train, limits)
+    with TrainingSet.of(with_features(train, space), fold) as data:
         svms = svm_fold_problems(data, space.width)
         solutions = solve(data, svms + ([logistic_problem(data, space.width)] if with_logistic else []))
         calibrated = calibrate_folds(data, solutions[: len(svms)])

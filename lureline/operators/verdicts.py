@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lureline.functions.feature_space import SIGNAL_BLOCK, Vocabulary, vocabulary_matches
-from lureline.functions.literals import sql_double, sql_string
+from lureline.functions.literals import array_literal, sql_double, sql_string
 from lureline.functions.text import or_empty, word_count
-from lureline.operators.extractor import with_features
+from lureline.operators.extractor import feature_names, with_features
 from lureline.operators.messages import as_corpus_rows, parse_files
 from lureline.operators.models import SVM, Detector, predicted_label
 from lureline.operators.signals import SIGNALS, with_signals
@@ -119,6 +119,25 @@ def strongest_signals(detector: Detector, model: str = SVM, k: int = TOP_SIGNALS
     )
 
 
+def strongest_terms(matrix: DataFrame, detector: Detector, k: int, model: str = SVM) -> DataFrame:
+    """One row for each of the ``k`` known terms that add or take most from the margin of a feature row.
+
+    It has the term's ``rank_no``, ``feature`` name and ``contribution``; ties go to the earlier column.
+    """
+    weights = array_literal(detector.mean_coef(model), "double")
+    n_terms = detector.space.blocks[SIGNAL_BLOCK].start
+
+    def rate(column: Column, value: Column) -> Column:
+        contribution = value * F.get(weights, column)
+        return F.struct(-F.abs(contribution), column.alias("column"), contribution.alias("contribution"))
+
+    rated = F.filter(F.zip_with("features.idx", "features.values", rate), lambda term: term["column"] < n_terms)
+    ranked = matrix.select("*", F.posexplode(F.slice(F.sort_array(rated), 1, k)).alias("place", "term"))
+    name = F.get(array_literal(feature_names(detector.space), "string"), "term.column")
+    described = {"rank_no": F.col("place") + 1, "feature": name, "contribution": F.col("term.contribution")}
+    return ranked.withColumns(described).drop("place", "term")
+
+
 def explanation() -> Column:
     """One sentence from ``signals`` and ``predicted_label``.
 

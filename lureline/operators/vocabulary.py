@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lureline.functions.feature_space import Vocabulary
-from lureline.functions.terms import FIELD_COLUMNS, find_terms
+from lureline.functions.terms import FIELD_COLUMNS, find_tokens
 from lureline.operators.ranking import top_per_group
 
 # A fitted vocabulary is sent to every task, which stays cheap up to this many terms.
@@ -51,14 +51,13 @@ def count_terms(mail: DataFrame, subsets: Sequence[Column]) -> DataFrame:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for field, column in FIELD_COLUMNS.items():
-                found = find_terms(batch[column])
-                rows, ids, tf = found.per_row()
+                terms, ids, rows, tf = find_tokens(batch[column]).count_terms()
                 totals = []
                 for n in numbers:
                     is_member = batch[f"in_{n}"].fill_null(False).to_numpy(zero_copy_only=False)[rows]
                     for weights in (tf * is_member, is_member):
-                        totals.append(np.bincount(ids, weights, len(found.terms)).astype(np.int64))
-                columns = [pa.repeat(field, len(found.terms)), found.terms, *totals]
+                        totals.append(np.bincount(ids, weights, len(terms)).astype(np.int64))
+                columns = [pa.repeat(field, len(terms)), terms, *totals]
                 yield pa.record_batch(columns, ["field", "term", *measures])
 
     schema = "field string, term string, " + ", ".join(f"{name} bigint" for name in measures)

@@ -22,9 +22,10 @@ def build_clean_corpus(
     workspace: str | None = None,
     refresh: bool = False,
     file_format: str | None = None,
+    number_rows: bool = False,
 ) -> DataFrame:
     """Clean the labelled mail and cache it; later runs reuse the cache unless told to refresh it."""
-    return Workspace(spark, workspace).corpus.load(lambda: raw_mail(spark, data_dir, file_format), refresh)
+    return Workspace(spark, workspace).corpus.load(lambda: raw_mail(spark, data_dir, file_format, number_rows), refresh)
 
 
 def merge_delivery(spark: SparkSession, data_dir: str, workspace: str, file_format: str | None = None) -> DataFrame:
@@ -48,15 +49,16 @@ def profile_corpus(
     tallies = Scratch(spark).store(profiling.tally(measured, "portion", "dataset_name"))
     with_full = tallies.withColumn("portion", F.explode(F.array(F.lit("full"), "portion")))
     per_source = with_full.groupBy("portion", "dataset_name").agg(F.sum("n_total").alias("n_total"))
-    report("E-mails per source", profiling.rank_sources(per_source, "portion").orderBy("portion", "rank_no"))
-    report("A phishing e-mail", profiling.sample_phishing(corpus))
+    sources = profiling.rank_sources(per_source, "portion").orderBy("portion", "rank_no")
+    sample = profiling.sample_phishing(profiling.with_text_preview(corpus).select(*profiling.SAMPLE_COLUMNS))
+    report({"E-mails per source": sources, "A phishing e-mail": sample})
     return profiling.portion_stats(tallies, ["train", "val", "test"])
 
 
 def parse_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sender and receiver of every raw e-mail into name, address and domain."""
     stripped = spread(read_table(spark, data_dir, "raw_emails").select("row_id", *_stripped("sender", "receiver")))
-    return cleaning.with_receiver_parts(cleaning.with_sender_parts(stripped)).drop("sender", "receiver")
+    return cleaning.with_address_parts(stripped).drop("sender", "receiver")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,10 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_phishing_email(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw one phishing e-mail, the same for the same seed, to show what parsed fields look like."""
-    return profiling.sample_phishing(clean_corpus(spark, data_dir), seed)
+    usable = profiling.with_text_preview(cleaning.usable_emails(read_table(spark, data_dir, "raw_emails")))
+    return cleaning.with_address_parts(profiling.sample_phishing(cleaning.first_copies(usable), seed)).select(
+        *profiling.SAMPLE_COLUMNS
+    )
 
 
 def sender_domain_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lureline.functions.text import strip
@@ -40,6 +42,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_points(_judged(spark, data_dir), _DETECTOR, Scratch(spark).store)
 
 
+def operating_points(spark: SparkSession, data_dir: str, budgets: Sequence[float] = (0.001, 0.01, 0.05)) -> DataFrame:
+    """For each detector and false-alarm budget, the threshold that catches the most phishing."""
+    return metrics.best_thresholds(roc_curve(spark, data_dir), _DETECTOR, budgets)
+
+
 def minmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score on a scale from 0 to 1, so that margins can be read beside probabilities."""
     return metrics.unit_scores(read_table(spark, data_dir, "detector_scores"))

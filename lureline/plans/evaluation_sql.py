@@ -58,6 +58,12 @@ FROM ({_JUDGED})
 WINDOW whole AS (PARTITION BY detector), above AS (PARTITION BY detector ORDER BY score DESC)
 """
 
+OPERATING_POINTS = f"""
+SELECT detector, budget, threshold, tp, fp, tpr, fpr
+FROM (SELECT *, unnest([0.001, 0.01, 0.05])::DOUBLE AS budget FROM ({ROC_CURVE})) WHERE fpr <= budget
+QUALIFY row_number() OVER (PARTITION BY detector, budget ORDER BY tp DESC, point_no) = 1
+"""
+
 UNIT_SCORES = """
 SELECT DISTINCT detector, row_id, CASE kind
     WHEN 'margin' THEN coalesce((score - min(score) OVER own) / nullif(max(score) OVER own - min(score) OVER own, 0), 0)

@@ -36,8 +36,7 @@ def extract_feature_matrix(
     extractor = FeatureExtractor(limits).fit(mail.filter(IS_TRAIN))
     widths = {"width": extractor.space.width, **{name: len(block) for name, block in extractor.space.blocks.items()}}
     shapes = mail.groupBy("split").agg(F.count("*").alias("n_rows"), *(F.lit(n).alias(k) for k, n in widths.items()))
-    report("Feature matrix", shapes)
-    report("Signals whose class means differ", differing_class_means(mail.filter(IS_TRAIN)))
+    report({"Feature matrix": shapes, "Signals whose class means differ": differing_class_means(mail.filter(IS_TRAIN))})
     return extractor.transform(mail).selectExpr(
         "row_id",
         "split",

@@ -4,25 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lureline.functions.text import link_count
 from lureline.operators.cleaning import clean_emails, first_copies, usable_emails, with_sender_parts
 from lureline.operators.extractor import EXTRACTOR_INPUTS
 from lureline.operators.messages import distinct_messages
 from lureline.operators.models import Detector
 from lureline.operators.signals import SIGNALS, with_signals
 from lureline.operators.sizing import spread
-from lureline.sources.deliveries import read_deliveries
+from lureline.operators.training import train_detector
+from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
+from lureline.sources.deliveries import read_deliveries, read_unnumbered_deliveries
 from lureline.sources.folders import Scratch
 from lureline.sources.model_store import ModelStore, load_detector
 from lureline.sources.tables import read_site_providers, read_table
+from lureline.sources.workspace import Workspace
 
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 
-def raw_mail(spark: SparkSession, data_dir: str, file_format: str | None = None) -> DataFrame:
+def raw_mail(spark: SparkSession, data_dir: str, file_format: str | None = None, number_rows: bool = False) -> DataFrame:
     """The ``raw_emails`` table or, given a file format, the delivered folders ``train`` and ``test``."""
-    if file_format is None:
+    if file_format is None and not number_rows:
         return read_table(spark, data_dir, "raw_emails")
-    return read_deliveries(spark, {split: f"{data_dir}/{split}" for split in ("train", "test")}, file_format)
+    locations = {split: f"{data_dir}/{split}" for split in ("train", "test")}
+    if number_rows:
+        if file_format not in (None, "parquet"):
+            raise ValueError("only Parquet rows can be numbered by their position")
+        return read_unnumbered_deliveries(spark, locations)
+    return read_deliveries(spark, locations, file_format)
 
 
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +46,16 @@ def corpus_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_copies(measured).select("row_id", "split", "label", *SIGNALS)
 
 
-def extractor_inputs(scratch: Scratch, data_dir: str, corpus: DataFrame | None = None) -> DataFrame:
-    """The clean corpus with its signals, stored once for the several passes that fitting makes."""
+def extractor_inputs(
+    scratch: Scratch, data_dir: str, corpus: DataFrame | None = None, recount_links: bool = False
+) -> DataFrame:
+    """The clean corpus with its signals, stored once for the several passes that fitting makes.
+
+    With ``recount_links`` the delivered link count gives way to the one that scoring uses.
+    """
     corpus = clean_corpus(scratch.spark, data_dir) if corpus is None else corpus
+    if recount_links:
+        corpus = corpus.withColumn("urls", link_count("text"))
     measured = with_signals(corpus, read_site_providers(scratch.spark, data_dir))
     return scratch.store(measured.select("row_id", "split", "label", "dataset_name", "sender_email", *EXTRACTOR_INPUTS))
 
@@ -51,9 +67,26 @@ def stored_detector(spark: SparkSession, data_dir: str, model_dir: str | None =
     return load_detector(spark, ModelStore(spark, model_dir).tables_dir() or model_dir)
 
 
+def trained_detector(
+    work: Workspace,
+    data_dir: str,
+    retrain: bool = False,
+    limits: VocabularyLimits = DEFAULT_LIMITS,
+    recount_links: bool = False,
+) -> Detector:
+    """The workspace's extractor and calibrated SVM, trained and saved first if absent or on ``retrain``."""
+
+    def train() -> Detector:
+        with Scratch(work.spark) as scratch:
+            mail = extractor_inputs(scratch, data_dir, work.clean_corpus(data_dir).filter(IS_TRAIN), recount_links)
+            return train_detector(mail, limits=limits)
+
+    return work.model.load_or_train(train, retrain)
+
+
 def inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queued messages, each once."""
-    return distinct_messages(read_table(spark, data_dir, "inbox_messages"))
+    return spread(distinct_messages(read_table(spark, data_dir, "inbox_messages")))
 
 
 def dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lureline.functions.literals import array_literal
 from lureline.operators import verdicts
 from lureline.operators.extractor import with_features
 from lureline.operators.messages import as_corpus_rows
 from lureline.operators.models import DECISION_THRESHOLD, LOGISTIC, SVM, Detector
 from lureline.operators.signals import with_signals
 from lureline.operators.sizing import small_frame
-from lureline.plans.inputs import dropped_files, inbox, stored_detector
-from lureline.plans.training import load_or_train
+from lureline.plans.inputs import dropped_files, inbox, stored_detector, trained_detector
 from lureline.sources.mail_folder import read_mail_folder
 from lureline.sources.model_store import load_detector, load_space, load_vocabularies
 from lureline.sources.tables import read_site_providers
@@ -47,7 +47,7 @@ def train_then_score_files(
 ) -> DataFrame:
     """Judge every dropped file with the workspace's own model, training it first if there is none."""
     work, files = Workspace(spark, workspace), _files(spark, data_dir, mail_folder)
-    judged = _judge_files(work, data_dir, files, load_or_train(work, data_dir, retrain))
+    judged = _judge_files(work, data_dir, files, trained_detector(work, data_dir, retrain))
     return judged.select("path", "readable", "probability", "verdict", "confidence", "explanation", "warnings")
 
 
@@ -78,7 +78,7 @@ def stored_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = with_features(_measured_inbox(spark, data_dir), space).selectExpr(
         "message_id", "inline(arrays_zip(features.idx, features.values)) AS (column, feature_value)"
     )
-    stored_idx = F.from_json(F.lit(str(space.stored_idx.tolist())), "array<bigint>")
+    stored_idx = array_literal(space.stored_idx.tolist(), "bigint")
     return entries.select("message_id", F.get(stored_idx, "column").alias("idx"), "feature_value")
 
 
@@ -120,6 +120,13 @@ def top_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.selectExpr("message_id", "place + 1 AS rank_no", "signal.*")
 
 
+def top_terms(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The words and word pairs that weigh most in each queued message's score under the stored SVM."""
+    detector = load_detector(spark, data_dir)
+    strongest = verdicts.strongest_terms(with_features(_measured_inbox(spark, data_dir), detector.space), detector, n)
+    return strongest.select("message_id", "rank_no", "feature", "contribution")
+
+
 def verdict_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every queued message's verdict, explained in one plain sentence."""
     return _judged_inbox(spark, data_dir).select("message_id", "verdict", "explanation")

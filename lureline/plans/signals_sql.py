@@ -94,3 +94,18 @@ SELECT feature, train_mean, train_max, avg(amount) AS inbox_mean,
 FROM ({_NUMBERED_NAMES}) LEFT JOIN train USING (feature) LEFT JOIN ({INBOX_SIGNAL_VALUES}) USING (feature)
 GROUP BY feature, train_mean, train_max
 """
+
+_THEMED_PHRASES = [{"theme": theme, "phrase": phrase} for theme, phrases in PHRASES.items() for phrase in phrases]
+
+PHRASE_HIT_RATES = f"""
+SELECT theme, phrase,
+       count(*) FILTER (hit AND label = 1) AS n_phishing, count(*) FILTER (hit AND label <> 1) AS n_legit,
+       avg(hit::INTEGER) FILTER (label = 1) AS phishing_share, avg(hit::INTEGER) FILTER (label <> 1) AS legit_share
+FROM (
+    SELECT *, contains(lowered, phrase) AS hit
+    FROM (
+        SELECT *, unnest({_THEMED_PHRASES}, recursive := true)
+        FROM (SELECT label, lower(text) AS lowered FROM ({CLEAN_CORPUS}) WHERE split = 'train')
+    )
+) GROUP BY theme, phrase
+"""

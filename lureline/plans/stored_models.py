@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lureline.functions.text import link_count
 from lureline.operators import weights
 from lureline.operators.extractor import with_features
 from lureline.operators.metrics import model_quality
+from lureline.operators.models import SVM
 from lureline.operators.signals import with_signals
 from lureline.plans.inputs import IS_TEST, clean_corpus
 from lureline.sources.model_store import load_detector
@@ -38,5 +41,31 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_quality(detector.predict(with_features(test, detector.space)), detector.models)
 
 
+def link_recount_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test e-mails whose stored-SVM verdict changes when their links are recounted, as scoring does.
+
+    Models are trained and evaluated on the delivered link count, so on this mail the evaluation does
+    not show what would happen in use.
+    """
+    detector = load_detector(spark, data_dir).only(SVM)
+    test = clean_corpus(spark, data_dir).filter(IS_TEST)
+    counted = test.withColumns({"delivered_urls": F.expr("nvl(urls, 0)"), "recounted_urls": link_count("text")})
+    both_ways = counted.filter("delivered_urls != recounted_urls").withColumn(
+        "urls", F.expr("explode(array(delivered_urls, recounted_urls))")
+    )
+    matrix = with_features(with_signals(both_ways, read_site_providers(spark, data_dir)), detector.space)
+    return (
+        detector.predict(matrix)
+        .groupBy("row_id", "label", "dataset_name", "delivered_urls", "recounted_urls")
+        .agg(
+            F.expr("max(probability) FILTER (WHERE urls = delivered_urls) AS delivered_probability"),
+            F.expr("max(probability) FILTER (WHERE urls = recounted_urls) AS recounted_probability"),
+            F.expr("sum(predicted_label) AS n_flagged"),
+        )
+        .filter("n_flagged = 1")
+        .drop("n_flagged")
+    )
+
+
 def _means(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.average_folds(read_lookup_table(spark, data_dir, "model_weights"))

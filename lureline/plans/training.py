@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from lureline.operators import experiments, metrics, training
 from lureline.operators.extractor import FeatureExtractor, feature_names, with_features
 from lureline.operators.models import LOGISTIC, SVM, Detector
-from lureline.operators.profiling import class_rates
 from lureline.operators.signals import SIGNALS
 from lureline.operators.sizing import small_frame
 from lureline.operators.solver import Problem, TrainingSet, solve
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
 from lureline.operators.weights import mean_weights, rank_signals, strongest_features
-from lureline.plans.inputs import IS_TEST, IS_TRAIN, clean_corpus, extractor_inputs
+from lureline.plans.inputs import IS_TEST, IS_TRAIN, clean_corpus, extractor_inputs, trained_detector
 from lureline.reporting import report
 from lureline.sources.folders import Scratch
 from lureline.sources.workspace import Workspace
@@ -26,30 +25,38 @@ REPORTED_MISTAKES = 3
 
 
 def train_and_evaluate(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, limits: VocabularyLimits = DEFAULT_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    limits: VocabularyLimits = DEFAULT_LIMITS,
+    recount_links: bool = False,
 ) -> DataFrame:
     """Train both models on the cached corpus, and give each one's outcomes and AUC on test mail.
 
     It also reports class rates, precision and recall, the strongest features and the worst mistakes.
     """
     with Scratch(spark) as scratch:
-        mail = extractor_inputs(scratch, data_dir, Workspace(spark, workspace or scratch.path).clean_corpus(data_dir))
-        rates = class_rates(mail).collect()
-        detector = training.train_detector(mail.filter(IS_TRAIN), with_logistic=True, limits=limits)
+        corpus = Workspace(spark, workspace or scratch.path).clean_corpus(data_dir)
+        mail = extractor_inputs(scratch, data_dir, corpus, recount_links)
+        train = mail.filter(IS_TRAIN)
+        detector, n_train = training.train_detector(train, with_logistic=True, limits=limits), train.count()
         predictions = scratch.store(_predict_test_mail(detector, mail))
         quality = metrics.model_quality(predictions, detector.models)
         means = mean_weights(spark, detector)
         signal_means = means.filter((F.col("model") == LOGISTIC) & F.col("feature").isin(*SIGNALS))
-        phishing_rates = [(row.split, row.class_rate) for row in rates if row.label == 1]
-        report("Phishing rate", small_frame(spark, phishing_rates, "split string, rate double"))
-        report("Quality on test mail", metrics.class_report(quality, ["model"]))
-        report("Strongest features", _strongest(means, REPORTED_FEATURES).orderBy("model", "direction", "rank_no"))
-        report("Weights of the hand-crafted signals", rank_signals(signal_means).orderBy("rank_no"))
         mistakes = _worst_mistakes(predictions.filter(F.col("model") == SVM), REPORTED_MISTAKES)
-        report("Most confident mistakes of the SVM", mistakes.orderBy("mistake", "rank_no"))
+        report(
+            {
+                "Phishing rate": mail.groupBy("split").agg(F.expr("avg(int(label = 1)) AS phishing_rate")),
+                "Quality on test mail": metrics.class_report(quality, ["model"]),
+                "Strongest features": _strongest(means, REPORTED_FEATURES).orderBy("model", "direction", "rank_no"),
+                "Weights of the hand-crafted signals": rank_signals(signal_means).orderBy("rank_no"),
+                "Most confident mistakes of the SVM": mistakes.orderBy("mistake", "rank_no"),
+            }
+        )
     return quality.selectExpr(
         "model",
-        f"{sum(row.n_emails for row in rates if row.split == 'train')}L AS n_train",
+        f"{n_train}L AS n_train",
         "n_test",
         "tp + fn AS n_test_phishing",
         f"{detector.space.width} AS n_features",
@@ -58,28 +65,16 @@ def train_and_evaluate(
     )
 
 
-def load_or_train(
-    work: Workspace, data_dir: str, retrain: bool = False, limits: VocabularyLimits = DEFAULT_LIMITS
-) -> Detector:
-    """The workspace's extractor and calibrated SVM, trained and saved first if absent or on ``retrain``."""
-
-    def train() -> Detector:
-        with Scratch(work.spark) as scratch:
-            mail = extractor_inputs(scratch, data_dir, work.clean_corpus(data_dir).filter(IS_TRAIN))
-            return training.train_detector(mail, limits=limits)
-
-    return work.model.load_or_train(train, retrain)
-
-
 def train_and_cache_model(
     spark: SparkSession,
     data_dir: str,
     workspace: str | None = None,
     retrain: bool = False,
     limits: VocabularyLimits = DEFAULT_LIMITS,
+    recount_links: bool = False,
 ) -> DataFrame:
     """Make sure that a trained model is saved, and list the scale and mean weight of its features."""
-    detector = load_or_train(Workspace(spark, workspace), data_dir, retrain, limits)
+    detector = trained_detector(Workspace(spark, workspace), data_dir, retrain, limits, recount_links)
     space = detector.space
     scales = [*space.vocabularies["body"].idf, *space.vocabularies["subject"].idf, *space.scales]
     features = zip(space.stored_idx, feature_names(space), scales, detector.mean_coef(SVM))
@@ -107,8 +102,8 @@ def train_calibrated_svm(spark: SparkSession, data_dir: str, workspace: str | No
     """
     with Scratch(spark) as scratch:
         train = _train_inputs(scratch, data_dir)
-        space = FeatureExtractor().fit(train).space
-        with training.folded_training_set(train, space) as data:
+        space, fold_of_email = training.fit_space_and_folds(train)
+        with TrainingSet.of(with_features(train, space), fold_of_email) as data:
             solutions = solve(data, training.svm_fold_problems(data, space.width))
             folds = training.calibrate_folds(data, solutions)
             sizes = [sum(data.class_sizes([fold.fold])) for fold in folds]
@@ -148,16 +143,14 @@ def cross_validate_regularization(
 ) -> DataFrame:
     """Compare regularisation strengths of the logistic model by cross-validation on train mail alone."""
     with Scratch(spark) as scratch:
-        train = _train_inputs(scratch, data_dir)
-        return experiments.cross_validate(train, FeatureExtractor().fit(train).space, c_values)
+        return experiments.cross_validate(_train_inputs(scratch, data_dir), c_values)
 
 
 def feature_block_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well body terms, subject terms and signals each predict phishing alone, against all together."""
     with Scratch(spark) as scratch:
         mail = extractor_inputs(scratch, data_dir)
-        train = mail.filter(IS_TRAIN)
-        return experiments.ablate_blocks(train, mail.filter(IS_TEST), FeatureExtractor().fit(train).space)
+        return experiments.ablate_blocks(mail.filter(IS_TRAIN), mail.filter(IS_TEST))
 
 
 def leave_one_source_out(spark: SparkSession, data_dir: str) -> DataFrame:

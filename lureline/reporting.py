@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from lureline.concurrency import run_together
+
 logger = logging.getLogger(__name__)
 
 MAX_REPORT_ROWS = 1_000
@@ -22,9 +26,12 @@ def format_table(frame: DataFrame, max_rows: int = MAX_REPORT_ROWS) -> str:
     return "\n".join(lines)
 
 
-def report(title: str, frame: DataFrame) -> None:
-    """Log a table under a title."""
-    logger.info("%s\n%s\n", title, format_table(frame))
+def report(tables: Mapping[str, DataFrame]) -> None:
+    """Compute the tables side by side, and log each under its title."""
+    spark = next(iter(tables.values())).sparkSession
+    texts = run_together(spark, *(partial(format_table, frame) for frame in tables.values()))
+    for title, text in zip(tables, texts):
+        logger.info("%s\n%s\n", title, text)
 
 
 def _format_value(value: object) -> str:

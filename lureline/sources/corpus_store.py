@@ -8,13 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lureline.operators.cleaning import (
-    first_copies,
-    usable_emails,
-    winning_arrivals,
-    with_receiver_parts,
-    with_sender_parts,
-)
+from lureline.operators.cleaning import first_copies, usable_emails, winning_arrivals, with_address_parts
 from lureline.operators.sizing import broadcast_if_small
 from lureline.schemas import CLEAN_EMAILS, ddl
 from lureline.sources.folders import escape_glob
@@ -55,7 +49,7 @@ class CorpusStore:
 
     def rebuild(self, raw: DataFrame) -> None:
         """Clean ``raw`` and let the result take the place of whatever is stored."""
-        n_kept = self._write(self._parsed(first_copies(usable_emails(raw))), is_full=True)
+        n_kept = self._write(with_address_parts(first_copies(usable_emails(raw))), is_full=True)
         n_read = raw.count()
         logger.info("Cleaned the corpus: %d rows read, %d kept, %d dropped", n_read, n_kept, n_read - n_kept)
 
@@ -64,9 +58,10 @@ class CorpusStore:
         arrivals = first_copies(usable_emails(delivery))
         versions = self._folder.current()
         if not versions:
-            self._write(self._parsed(arrivals), is_full=True)
+            self._write(with_address_parts(arrivals), is_full=True)
             return
-        n_added = self._write(self._parsed(winning_arrivals(arrivals, self._live_rows(versions))), is_full=False)
+        winners = winning_arrivals(arrivals, self._live_rows(versions))
+        n_added = self._write(with_address_parts(winners), is_full=False)
         logger.info("Merged a delivery: %d e-mails added", n_added)
         if len(versions) >= self._max_deltas:
             self.compact()
@@ -105,10 +100,6 @@ class CorpusStore:
         displaced = read(versions[1:]).filter("replaces IS NOT NULL").selectExpr("fingerprint", "replaces AS row_id")
         return read(versions).join(broadcast_if_small(displaced), ["fingerprint", "row_id"], "left_anti")
 
-    @staticmethod
-    def _parsed(rows: DataFrame) -> DataFrame:
-        return with_receiver_parts(with_sender_parts(rows))
-
     def _write(self, rows: DataFrame, is_full: bool) -> int:
         if is_full:
             rows = rows.withColumn("replaces", F.lit(None).cast("bigint"))

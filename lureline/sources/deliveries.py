@@ -5,13 +5,15 @@ from __future__ import annotations
 import csv
 import uuid
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lureline.operators.sizing import broadcast_if_small
 from lureline.schemas import RAW_EMAILS, ddl, require_columns
 from lureline.sources.folders import Location, escape_glob
+from lureline.sources.tables import read_parquet
 
 FILE_FORMATS = ("parquet", "json", "csv")
 
@@ -33,13 +35,29 @@ def read_deliveries(spark: SparkSession, locations: Mapping[str, str], file_form
     Types are declared rather than guessed. A missing column or a value that does not fit its type is
     an error, and further columns are ignored.
     """
-    readers = {"parquet": _read_parquet, "json": _read_json, "csv": _read_csv}
+    readers = {"parquet": partial(read_parquet, columns=DELIVERED_COLUMNS), "json": _read_json, "csv": _read_csv}
     if file_format not in readers:
         raise ValueError(f"unknown file format {file_format!r}; use one of {', '.join(FILE_FORMATS)}")
     splits = []
     for split, path in locations.items():
         Location(spark, path).require()
-        splits.append(readers[file_format](spark, path).select(*DELIVERED_COLUMNS, F.lit(split).alias("split")))
+        splits.append(readers[file_format](spark, path).select(*DELIVERED_COLUMNS, _tag(split)))
+    return reduce(DataFrame.unionByName, splits)
+
+
+def read_unnumbered_deliveries(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
+    """Like ``read_deliveries``, for Parquet files without ``row_id``.
+
+    Rows are numbered by split, file name and position in the file, so the same files always give the
+    same ids and the first of several copies is the one that was delivered first.
+    """
+    columns = {name: kind for name, kind in DELIVERED_COLUMNS.items() if name != "row_id"}
+    splits = []
+    for split_no, (split, path) in enumerate(locations.items()):
+        rows = read_parquet(spark, path, columns, "_metadata.file_path", "_metadata.row_index")
+        files = rows.select("file_path").distinct().selectExpr("*", "row_number() OVER (ORDER BY file_path) AS file_no")
+        row_id = F.expr(f"shiftleft({split_no}L, 56) + shiftleft(bigint(file_no), 32) + row_index AS row_id")
+        splits.append(rows.join(broadcast_if_small(files), "file_path").select(row_id, *columns, _tag(split)))
     return reduce(DataFrame.unionByName, splits)
 
 
@@ -53,10 +71,8 @@ def write_delivery(mail: DataFrame, path: str, file_format: str = "parquet") ->
     mail.select(*DELIVERED_COLUMNS).write.format(file_format).options(**options[file_format]).save(path)
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(escape_glob(path))
-    require_columns(rows.columns, DELIVERED_COLUMNS, path)
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in DELIVERED_COLUMNS.items()))
+def _tag(split: str) -> Column:
+    return F.lit(split).alias("split")
 
 
 def _read_json(spark: SparkSession, path: str) -> DataFrame:

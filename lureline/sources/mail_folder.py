@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lureline.operators.sizing import small_frame
 from lureline.schemas import TABLES, ddl
-from lureline.sources.folders import Location
+from lureline.sources.folders import Location, escape_glob
+from lureline.sources.tables import file_stream
 
 _ENTRY_DDL = "path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 _ENTRY = pa.schema(
@@ -30,6 +31,7 @@ _BYTES_PER_BATCH = 32 << 20
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The pyarrow file system and path of a location as Hadoop spells it."""
+    # Hadoop leaves paths unescaped, so a URL parser would stumble over '?', '#' and '%'.
     scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", uri).groups("")
     file_system, top = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
     return file_system, top.rstrip("/") + path
@@ -55,6 +57,23 @@ def read_mail_folder(spark: SparkSession, location: str, shared_levels: int = 2)
     return entries.mapInArrow(partial(_read_files, uri=uri), ddl(TABLES["message_files"]))
 
 
+def stream_mail_folder(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that arrive in a folder tree, as a stream with the same columns.
+
+    This does use Spark's file source, which remembers what it has read. It passes over empty files
+    and over names that start with '.' or '_', so a sender can write under such a name and then rename.
+    """
+    uri = Location(spark, location).require()
+    reader = file_stream(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(escape_glob(location), schema=schema).selectExpr(
+        f"substr(path, {len(uri.rstrip('/')) + 2}) AS path",
+        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at",
+        "length AS size_bytes",
+        "content",
+    )
+
+
 def _entry(info: fs.FileInfo, top: str) -> dict:
     return {
         "path": info.path.removeprefix(top).lstrip("/"),

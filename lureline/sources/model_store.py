@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from lureline.concurrency import run_together
 from lureline.functions.feature_space import SIGNAL_BLOCK, FeatureSpace, Vocabulary
 from lureline.functions.terms import FIELD_COLUMNS
 from lureline.operators.models import Detector, Fold
@@ -61,8 +63,11 @@ def load_vocabularies(spark: SparkSession, model_dir: str) -> dict[str, Vocabula
 
 def load_space(spark: SparkSession, model_dir: str) -> FeatureSpace:
     """Only the extractor of the detector whose tables lie in ``model_dir``."""
-    terms = _fetch(spark, model_dir, "model_vocabulary").sort_by("idx")
-    scales = {row["feature"]: row for row in _fetch(spark, model_dir, "model_scales").to_pylist()}
+    terms, scales = run_together(
+        spark,
+        lambda: _fetch(spark, model_dir, "model_vocabulary").sort_by("idx"),
+        lambda: {row["feature"]: row for row in _fetch(spark, model_dir, "model_scales").to_pylist()},
+    )
     if missing := [name for name in SIGNALS if name not in scales]:
         raise ValueError(f"the extractor in {model_dir} has no scale for: {', '.join(missing)}")
     term_idx = [terms.filter(pc.field("field") == field)["idx"].to_numpy() for field in FIELD_COLUMNS]
@@ -75,10 +80,14 @@ def load_space(spark: SparkSession, model_dir: str) -> FeatureSpace:
 
 def load_detector(spark: SparkSession, model_dir: str) -> Detector:
     """The extractor and all models in ``model_dir``. A feature without a stored weight gets 0."""
-    space = load_space(spark, model_dir)
-    weights = _fetch(spark, model_dir, "model_weights")
+    space, weights, fold_rows = run_together(
+        spark,
+        lambda: load_space(spark, model_dir),
+        lambda: _fetch(spark, model_dir, "model_weights"),
+        lambda: _fetch(spark, model_dir, "model_folds").to_pylist(),
+    )
     folds = []
-    for row in sorted(_fetch(spark, model_dir, "model_folds").to_pylist(), key=lambda r: (r["model"], r["fold"])):
+    for row in sorted(fold_rows, key=lambda row: (row["model"], row["fold"])):
         own = weights.filter((pc.field("model") == row["model"]) & (pc.field("fold") == row["fold"]))
         coef = own["coef"].take(pc.index_in(space.stored_idx, own["idx"])).fill_null(0.0)
         folds.append(Fold(coef=coef.to_numpy(), **row))
@@ -113,9 +122,10 @@ class ModelStore:
 
     def save(self, detector: Detector) -> None:
         """Let ``detector`` take the place of the saved one."""
+        tables = detector_tables(self._spark, detector)
         with self._folder.new_version() as path:
-            for table, rows in detector_tables(self._spark, detector).items():
-                rows.coalesce(1).write.parquet(table_path(path, table))
+            writes = (partial(rows.coalesce(1).write.parquet, table_path(path, name)) for name, rows in tables.items())
+            run_together(self._spark, *writes)
         logger.info("Saved the extractor and model in %s", path)
 
     def load_or_train(self, train: Callable[[], Detector], retrain: bool = False) -> Detector:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from lureline.schemas import TABLES, ddl, require_columns
 from lureline.sources.folders import Location, escape_glob
@@ -18,15 +21,15 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the known tables, from its usual place in ``data_dir``."""
-    return read_table_at(spark, table_path(data_dir, table), table)
+    return read_parquet(spark, table_path(data_dir, table), TABLES[table])
 
 
-def read_table_at(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One of the known tables. Extra columns are ignored; a missing path or column is an error."""
+def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str], *extras: str) -> DataFrame:
+    """The given columns in their declared types, then any ``extras``. A missing path or column is an error."""
     Location(spark, path).require()
     rows = spark.read.parquet(escape_glob(path))
-    require_columns(rows.columns, TABLES[table], path)
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in TABLES[table].items()))
+    require_columns(rows.columns, columns, path)
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()), *extras)
 
 
 def read_lookup_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -51,12 +54,16 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     schema = ddl(TABLES[table])
     Location(spark, path).require()
     if not spark.read.schema(schema).parquet(escape_glob(path)).isEmpty():
-        read_table_at(spark, path, table)
+        read_table(spark, data_dir, table)
+    # Given as a pattern, the table may be a single file as well as a folder.
+    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that bounds each batch, by bytes unless ``files_per_batch`` is given."""
     if files_per_batch:
         pace = {"maxFilesPerTrigger": files_per_batch}
     else:
         pace = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE}
     # By default a file whose timestamp lies a week behind the newest one would be skipped.
-    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **pace)
-    # Given as a pattern, the table may be a single file as well as a folder.
-    return reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
+    return spark.readStream.options(maxFileAge="36500d", **pace)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lureline.operators import verdicts
 from lureline.operators.messages import distinct_messages
 from lureline.plans.inputs import stored_detector
+from lureline.sources.mail_folder import stream_mail_folder
 from lureline.sources.tables import read_site_providers, stream_table
 from lureline.sources.workspace import Workspace
 from lureline.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_rows, keep_totals
@@ -19,9 +20,13 @@ def stream_score_files(
     workspace: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
     model_dir: str | None = None,
+    mail_folder: str | None = None,
 ) -> DataFrame:
-    """Append a verdict for every file that arrives in ``message_files``, however old or empty it is."""
-    files = stream_table(spark, data_dir, "message_files", pace.files_per_batch)
+    """Append a verdict for every file that arrives in ``message_files``, or else under ``mail_folder``."""
+    if mail_folder:
+        files = stream_mail_folder(spark, mail_folder, pace.files_per_batch)
+    else:
+        files = stream_table(spark, data_dir, "message_files", pace.files_per_batch)
     # A batch is often a single small Parquet file, and parsing it is work enough for every core.
     files = files.repartition(spark.sparkContext.defaultParallelism, "path")
     detector = stored_detector(spark, data_dir, model_dir)

@@ -72,11 +72,12 @@ def is_close(actual, expected, tolerance=1e-9):
 def assert_same_rows(result, expected, tolerance=1e-9):
     """A DataFrame, or its rows, equal the expected dicts in any order; floats may differ by the tolerance."""
 
-    def exact_values(row):
-        return [repr(value) for _, value in sorted(row.items()) if not isinstance(value, (float, list))]
+    def exact_values_first(row):
+        values = [value for _, value in sorted(row.items())]
+        return [repr(v) for v in values if not isinstance(v, (float, list))], [v for v in values if isinstance(v, float)]
 
-    actual = sorted(result if isinstance(result, list) else rows_of(result), key=exact_values)
-    expected = sorted(expected, key=exact_values)
+    actual = sorted(result if isinstance(result, list) else rows_of(result), key=exact_values_first)
+    expected = sorted(expected, key=exact_values_first)
     for actual_row, expected_row in zip(actual, expected):
         if not is_close(actual_row, expected_row, tolerance):
             assert actual_row == expected_row

@@ -2,12 +2,14 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
+from lureline.plans.corpus import build_clean_corpus
 from lureline.schemas import MissingColumnsError
 from lureline.sources.deliveries import DELIVERED_COLUMNS, FILE_FORMATS, read_deliveries, write_delivery
 from lureline.sources.tables import read_table
-from tests.support import assert_same_rows, email, frame, read_rows, rows_of
+from tests.support import arrow_table, assert_same_rows, email, frame, read_rows, rows_of
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
@@ -51,3 +53,13 @@ def test_json_may_leave_out_null_values(spark, tmp_path):
     rows = [{"row_id": 1}, {**dict.fromkeys(DELIVERED_COLUMNS), "row_id": 2}]
     (tmp_path / "mail.json").write_text("\n".join(map(json.dumps, rows)))
     assert read_deliveries(spark, {"train": tmp_path}, "json").count() == 2
+
+
+def test_rows_without_ids_are_numbered_in_order_of_delivery(spark, tmp_path):
+    files = {"train/a.parquet": ["1st", "2nd"], "train/b.parquet": ["3rd" * 999, "4th"], "test/a.parquet": ["5th"]}
+    for name, texts in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        table = arrow_table("raw_emails", [email(0, text) for text in texts]).drop_columns(["row_id", "split"])
+        pq.write_table(table, tmp_path / name)
+    rows = build_clean_corpus(spark, tmp_path, number_rows=True).orderBy("row_id").collect()
+    assert [(row.text[0], row.split) for row in rows] == [*((n, "train") for n in "1234"), ("5", "test")]

@@ -7,7 +7,7 @@ from lureline.plans import intake, scoring, stored_models
 from lureline.sources.workspace import Workspace
 from lureline.streaming import scoring as streams
 from tests import brute_force
-from tests.support import assert_same_rows, pick, rows_of
+from tests.support import assert_same_rows, is_close, pick, rows_of
 
 RESULT = ("verdict", "confidence", "signals", "explanation", "warnings")
 
@@ -91,6 +91,18 @@ def test_message_verdicts(spark, data_dir, truth):
     assert_same_rows(scoring.message_verdicts(spark, data_dir), expected)
 
 
+def test_top_terms(spark, data_dir, truth):
+    extractor, folds = truth.stored_extractor, truth.stored["svm"]
+    names = {idx: name for (idx, _), name in zip(extractor.vocabulary.values(), extractor.names)}
+    listed = dict(grouped(rows_of(scoring.top_terms(spark, data_dir)), lambda row: row["message_id"]))
+    for row in truth.inbox:
+        values = {idx: value for idx, value in extractor.features(row).items() if idx in names}
+        exact = {names[idx]: value * fmean(fold["coef"].get(idx, 0) for fold in folds) for idx, value in values.items()}
+        terms = sorted(listed.get(row["message_id"], []), key=lambda term: term["rank_no"])
+        assert all(is_close(term["contribution"], exact[term["feature"]]) for term in terms)
+        assert is_close([abs(term["contribution"]) for term in terms], sorted(map(abs, exact.values()))[:-6:-1])
+
+
 def test_verdict_explanations(spark, data_dir, truth):
     expected = pick(truth.inbox_verdicts["svm"], "message_id", "verdict", "explanation")
     assert_same_rows(scoring.verdict_explanations(spark, data_dir), expected)
@@ -150,6 +162,19 @@ def test_evaluate_stored_models(spark, data_dir, truth):
     assert_same_rows(stored_models.evaluate_stored_models(spark, data_dir), expected)
 
 
+def test_link_recount_flips(spark, data_dir, truth):
+    recounts = truth.measure([{"message_id": row["row_id"], "body": row["text"]} for row in truth.test])
+    expected = []
+    for row, n_links in zip(truth.test, (row["urls"] for row in recounts)):
+        recounted = {**row, "url_count": n_links, "url_density": n_links / row["text_word_count"]}
+        before, after = (brute_force.judge(one, truth.stored_extractor, truth.stored["svm"]) for one in (row, recounted))
+        if before["verdict"] != after["verdict"]:
+            counts = {"delivered_urls": row["url_count"], "recounted_urls": n_links}
+            scores = {"delivered_probability": before["probability"], "recounted_probability": after["probability"]}
+            expected.append({**pick([row], "row_id", "label", "dataset_name")[0], **counts, **scores})
+    assert_same_rows(stored_models.link_recount_flips(spark, data_dir), expected)
+
+
 def test_score_message_files(spark, data_dir, truth):
     expected = truth.file_verdicts(truth.stored_extractor, truth.stored["svm"])
     assert_same_rows(scoring.score_message_files(spark, data_dir), pick(expected, "path", "readable", *RESULT))

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from lureline.plans.scoring import score_message_files
 from lureline.schemas import MissingColumnsError
 from lureline.streaming.corpus import stream_clean_corpus
 from lureline.streaming.evaluation import stream_detector_metrics
@@ -49,6 +50,15 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_pat
     assert_same_rows(resumed, rows_of(stream(spark, awkward_dir)))
 
 
+def test_a_drop_folder_is_judged_as_a_stream_just_as_in_a_batch(spark, awkward_dir, tmp_path):
+    drop = tmp_path / "drop box"
+    for path in ("day 1/a+b 100%.eml", "day 2/deep/note.txt"):
+        (drop / path).parent.mkdir(parents=True)
+        (drop / path).write_text(f"Subject: the file\n\nmeeting about {path}")
+        streamed = stream_score_files(spark, awkward_dir, tmp_path / "workspace", mail_folder=drop)
+    assert_same_rows(streamed.drop("modified_at"), rows_of(score_message_files(spark, awkward_dir, mail_folder=drop)))
+
+
 def test_a_stream_checks_its_columns(spark, tmp_path):
     frame(spark, "raw_emails", [email(1)]).drop("label").write.parquet(str(tmp_path / "raw_emails.parquet"))
     with pytest.raises(MissingColumnsError, match="label"):

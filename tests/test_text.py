@@ -2,6 +2,7 @@
 
 import sys
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lureline.functions import text
-from lureline.functions.terms import find_terms, tokenize
+from lureline.functions.feature_space import Vocabulary
+from lureline.functions.terms import find_tokens, tokenize
 from lureline.operators.sizing import small_frame
 from tests import brute_force
 
@@ -52,8 +54,11 @@ def test_white_space_is_the_same_set_everywhere(spark):
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.none() | st.text(st.sampled_from("ab Σς.'́\n½İ") | st.characters(codec="utf-8")), max_size=6))
 def test_terms_of_a_batch_are_those_of_each_text_alone(texts):
-    found = find_terms(pa.array(["cut off", *texts], pa.string())[1:])
-    counted = [{} for _ in texts]
-    for row, number, count in zip(*found.per_row()):
-        counted[row][found.terms[number].as_py()] = count
-    assert counted == [brute_force.terms(one) for one in texts]
+    expected = {(row, term, n) for row, one in enumerate(texts) for term, n in brute_force.terms(one).items()}
+    tokens = find_tokens(pa.array(["cut off", *texts], pa.string())[1:])
+    terms, numbers, rows, counts = tokens.count_terms()
+    assert set(zip(rows, terms.take(numbers).to_pylist(), counts)) == expected
+
+    known = ["", "never seen", "ab ab ab", *terms.to_pylist()[::2]]
+    rows, numbers, counts = Vocabulary(pa.array(known), np.ones(len(known))).find(tokens)
+    assert set(zip(rows, map(known.__getitem__, numbers), counts)) == {one for one in expected if one[1] in known}
