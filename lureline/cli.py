@@ -59,7 +59,10 @@ _OPTIONS = {
     "subject_min_df": {"type": int, "help": "fewest subjects that a term must occur in"},
     "every": {"help": "keep running and look for new files at this interval, such as '30 seconds'"},
     "files_per_batch": {"type": int, "help": "most input files to take in at a time"},
-    "body": {"type": lambda text: sys.stdin.read() if text == "-" else text, "help": "the body; - reads standard input"},
+    "body": {
+        "type": lambda text: sys.stdin.read() if text == "-" else text,
+        "help": "the body; - reads it from standard input",
+    },
     "subject": {"help": "the subject line"},
     "sender": {"help": "the From value, such as 'Name <name@example.com>'"},
 }

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from collections.abc import Callable
 from email import message_from_bytes
 from email.errors import HeaderParseError
 from email.header import decode_header
@@ -109,9 +110,15 @@ def _bodies_of(contents: pa.Array) -> pa.Array:
 
 def mime_headers(content: Column) -> Column:
     """``struct<subject, sender>`` of a binary column of messages; null content gives null."""
-    return F.arrow_udf(_headers_of, "struct<subject: string, sender: string>")(content)
+    return _parsed_once(_headers_of, "struct<subject: string, sender: string>", content)
 
 
 def mime_body(content: Column) -> Column:
     """The readable text of a binary column of messages; null if unreadable."""
-    return F.arrow_udf(_bodies_of, "string")(content)
+    return _parsed_once(_bodies_of, "string", content)
+
+
+def _parsed_once(parse: Callable[[pa.Array], pa.Array], returned: str, content: Column) -> Column:
+    # Without the mark, Spark pastes this call into every signal that is later derived from it, in
+    # the hope of fusing it with the next Python step, and planning alone takes seconds.
+    return F.arrow_udf(parse, returned).asNondeterministic()(content)

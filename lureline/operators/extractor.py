@@ -68,13 +68,15 @@ def fit_scales(mail: DataFrame, subsets: Sequence[Column]) -> list[tuple[int, li
 
     The divisor is the largest absolute value, or 1 for a signal that is always 0.
     """
-    flagged = mail.select(*SIGNALS, *(subset.alias(f"in_{n}") for n, subset in enumerate(subsets)))
-    summaries = []
-    for n in range(len(subsets)):
-        largest = ", ".join(f"max(abs(double({name}))) FILTER (WHERE in_{n})" for name in SIGNALS)
-        summaries.append(f"struct(count_if(in_{n}), array({largest})) AS subset_{n}")
-    (summary,) = flagged.selectExpr(*summaries).collect()
-    return [(n_emails, [value or 1.0 for value in largest]) for n_emails, largest in summary]
+    largest = F.expr(f"array({', '.join(f'max(abs(double({name})))' for name in SIGNALS)}) AS largest")
+    # There is at most one row for each combination of subsets that an e-mail can belong to.
+    parts = mail.groupBy(F.struct(*subsets).alias("is_in")).agg(F.count("*").alias("n"), largest).collect()
+    fitted = []
+    for subset in range(len(subsets)):
+        own = [part for part in parts if part.is_in[subset]]
+        scales = [max((part.largest[n] for part in own), default=0) or 1.0 for n in range(len(SIGNALS))]
+        fitted.append((sum(part.n for part in own), scales))
+    return fitted
 
 
 def fit_spaces(mail: DataFrame, subsets: Sequence[Column], limits: VocabularyLimits) -> list[FeatureSpace]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Each pass of the search for an n-th value narrows its range by this many bits.
 _HISTOGRAM_BITS = 12
+_SLICES_MERGED_AT_ONCE = 64
 
 
 def top_per_group(
@@ -18,8 +19,8 @@ def top_per_group(
     """The first ``k`` rows of each group, numbered from 1 in ``rank_no``.
 
     ``tie_break`` names a column that is unique within a group. For small ``k`` Spark itself trims
-    each input partition before the shuffle. Beyond that threshold, groups are first trimmed in
-    salted slices, so the last step also sees at most ``k`` rows per partition.
+    each input partition before the shuffle. Beyond that threshold, groups are first trimmed in ever
+    fewer salted slices, so the last step sees only a small multiple of ``k`` rows.
     """
     conf = frame.sparkSession.conf
 
@@ -29,7 +30,9 @@ def top_per_group(
 
     if k >= int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         slices = int(conf.get("spark.sql.shuffle.partitions"))
-        frame = trimmed(frame, F.pmod(F.xxhash64(tie_break), F.lit(slices)))
+        while slices > 1:
+            frame = trimmed(frame, F.pmod(F.xxhash64(tie_break), F.lit(slices)))
+            slices //= _SLICES_MERGED_AT_ONCE
     return trimmed(frame)
 
 

@@ -69,7 +69,8 @@ def signal_drift(train: DataFrame, inbox: DataFrame) -> DataFrame:
 def phrase_rates(train: DataFrame) -> DataFrame:
     """From each e-mail's ``label`` and ``phrases``: per listed phrase, the share of each class that holds it."""
     themed = [(theme, phrase) for theme, phrases in PHRASES.items() for phrase in phrases]
-    # Every e-mail also counts under '', which gives the class sizes in the same pass.
+    # Every e-mail also counts under '', which gives the class sizes in the same pass. The map that
+    # results has at most one entry per listed phrase.
     hits = (
         train.select("label", F.expr("explode(array_append(phrases, '')) AS phrase"))
         .groupBy("phrase")
@@ -80,8 +81,10 @@ def phrase_rates(train: DataFrame) -> DataFrame:
     return hits.selectExpr("hits", f"stack({len(themed)}, {listing}) AS (theme, phrase)").selectExpr(
         "theme",
         "phrase",
-        *(f"nvl(hits[phrase].{name}, 0) AS n_{name}" for name in ("phishing", "legit")),
-        *(f"try_divide(nvl(hits[phrase].{name}, 0), hits[''].{name}) AS {name}_share" for name in ("phishing", "legit")),
+        "nvl(hits[phrase].phishing, 0) AS n_phishing",
+        "nvl(hits[phrase].legit, 0) AS n_legit",
+        "try_divide(n_phishing, hits[''].phishing) AS phishing_share",
+        "try_divide(n_legit, hits[''].legit) AS legit_share",
     )
 
 

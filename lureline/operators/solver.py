@@ -19,6 +19,7 @@ from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,16 @@ class Block:
     label: int
     rows: SparseRows
 
+    def pack(self) -> bytes:
+        """The block as it is cached: bare numbers and arrays, which load far faster than objects."""
+        return pickle.dumps((self.group, self.label, self.rows.sizes, self.rows.idx, self.rows.values), protocol=5)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Block:
+        """The reverse of ``pack``."""
+        group, label, *arrays = pickle.loads(packed)
+        return cls(group, label, SparseRows(*arrays))
+
 
 class TrainingSet:
     """A feature matrix cached on the executors as numpy blocks; use it in a ``with`` block.
@@ -116,7 +127,7 @@ class TrainingSet:
     query and convert each row to Arrow anew each time. Lost blocks are rebuilt from their lineage.
     """
 
-    def __init__(self, blocks: RDD[Block]) -> None:
+    def __init__(self, blocks: RDD[bytes]) -> None:
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._counts = Counter(self.total(lambda block: {(block.group, block.label): len(block.rows)}))
 
@@ -129,8 +140,8 @@ class TrainingSet:
         """
         group = F.lit(0) if group is None else group
         keyed = matrix.select((group * 2 + F.expr("int(label = 1)")).alias("key"), "features")
-        packed = keyed.mapInArrow(partial(_pack_blocks, precision=precision), "key bigint, arrays binary")
-        return cls(packed.rdd.map(lambda row: Block(*divmod(row.key, 2), SparseRows(*pickle.loads(row.arrays)))))
+        packed = keyed.mapInArrow(partial(_pack_blocks, precision=precision), "block binary")
+        return cls(packed.rdd.map(itemgetter(0)))
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -146,17 +157,18 @@ class TrainingSet:
     def margins(self, solutions: Sequence[Solution]) -> TrainingSet:
         """A set whose only feature is each row's margin under the solution with its group's number."""
 
-        def score(block: Block) -> Block:
+        def score(packed: bytes) -> bytes:
+            block = Block.unpack(packed)
             solution = solutions[block.group]
             margins = block.rows.dot(solution.coef) + solution.intercept
-            return Block(block.group, block.label, SparseRows.single_feature(margins))
+            return Block(block.group, block.label, SparseRows.single_feature(margins)).pack()
 
         return TrainingSet(self._blocks.map(score))
 
     def total(self, measure: Callable[[Block], Mapping]) -> dict:
         """One pass: the sum, key by key, of what ``measure`` gives for each block."""
         depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _TREE_FAN_IN))
-        return self._blocks.map(measure).treeAggregate({}, _add_by_key, _add_by_key, depth)
+        return self._blocks.map(Block.unpack).map(measure).treeAggregate({}, _add_by_key, _add_by_key, depth)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], precision: type) -> Iterator[pa.RecordBatch]:
@@ -167,7 +179,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], precision: type) -> Iterator
             for start in range(0, len(features), _BLOCK_ROWS):
                 rows = SparseRows.from_arrow(features[start : start + _BLOCK_ROWS])
                 rows = rows.astype(np.min_scalar_type(rows.idx.max(initial=0)), precision)
-                yield pa.record_batch({"key": [key], "arrays": [pickle.dumps((rows.sizes, rows.idx, rows.values))]})
+                yield pa.record_batch({"block": [Block(*divmod(key, 2), rows).pack()]})
 
 
 def _add_by_key(left: Mapping, right: Mapping) -> dict:

@@ -109,7 +109,8 @@ def strongest_signals(detector: Detector, model: str = SVM, k: int = TOP_SIGNALS
     space = detector.space
     block = space.blocks[SIGNAL_BLOCK]
     candidates = []
-    for name, scale, weight, idx in zip(SIGNALS, space.scales, detector.mean_coef(model)[block], space.stored_idx[block]):
+    weights = detector.mean_coef(model)[block]
+    for name, scale, weight, idx in zip(SIGNALS, space.scales, weights, space.stored_idx[block]):
         contribution = f"{name} / {sql_double(scale)} * {sql_double(weight)}"
         candidates.append(f"struct(abs({contribution}), {idx}L, '{name}' AS feature, {contribution} AS contribution)")
     direction = "if(s.contribution >= 0, 'phishing', 'legitimate')"

@@ -14,7 +14,8 @@ _OUTCOMES = """
 
 
 def _mid_rank(groups: str) -> str:
-    return f"rank() OVER (PARTITION BY {groups} ORDER BY score) + (count(*) OVER (PARTITION BY {groups}, score) - 1) / 2"
+    n_tied = f"count(*) OVER (PARTITION BY {groups}, score)"
+    return f"rank() OVER (PARTITION BY {groups} ORDER BY score) + ({n_tied} - 1) / 2"
 
 
 # The area under the ROC curve by the rank-sum formula of Mann and Whitney.

@@ -56,7 +56,9 @@ def email_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and e-mails of every word and word pair of train mail, overall and in phishing."""
     counted = count_terms(_train(spark, data_dir), [F.lit(True), F.col("label") == 1])
-    return counted.selectExpr("field", "term", "counts[0].cf AS cf", "counts[0].df AS df", "counts[1].df AS df_phishing")
+    return counted.selectExpr(
+        "field", "term", "counts[0].cf AS cf", "counts[0].df AS df", "counts[1].df AS df_phishing"
+    )
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lureline.functions.text import link_count
-from lureline.operators.cleaning import clean_emails, first_copies, usable_emails, with_sender_parts
+from lureline.operators.cleaning import clean_emails
 from lureline.operators.extractor import EXTRACTOR_INPUTS
 from lureline.operators.messages import distinct_messages
 from lureline.operators.models import Detector
@@ -22,7 +22,9 @@ from lureline.sources.workspace import Workspace
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 
-def raw_mail(spark: SparkSession, data_dir: str, file_format: str | None = None, number_rows: bool = False) -> DataFrame:
+def raw_mail(
+    spark: SparkSession, data_dir: str, file_format: str | None = None, number_rows: bool = False
+) -> DataFrame:
     """The ``raw_emails`` table or, given a file format, the delivered folders ``train`` and ``test``."""
     if file_format is None and not number_rows:
         return read_table(spark, data_dir, "raw_emails")
@@ -40,10 +42,9 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The signals of the clean corpus. They are taken before copies are removed, so no body is shuffled."""
-    usable = with_sender_parts(usable_emails(spread(read_table(spark, data_dir, "raw_emails"))))
-    measured = with_signals(usable, read_site_providers(spark, data_dir))
-    return first_copies(measured).select("row_id", "split", "label", *SIGNALS)
+    """The signals of the clean corpus. Copies go first, as measuring a body costs more than shuffling it."""
+    measured = with_signals(clean_corpus(spark, data_dir), read_site_providers(spark, data_dir))
+    return measured.select("row_id", "split", "label", *SIGNALS)
 
 
 def extractor_inputs(

@@ -110,7 +110,8 @@ def message_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every queued message's phishing probability, class, verdict and confidence under the stored SVM."""
-    return _judged_inbox(spark, data_dir).select("message_id", "probability", "predicted_label", "verdict", "confidence")
+    judged = _judged_inbox(spark, data_dir)
+    return judged.select("message_id", "probability", "predicted_label", "verdict", "confidence")
 
 
 def top_signals(spark: SparkSession, data_dir: str) -> DataFrame:

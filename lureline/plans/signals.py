@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from lureline.functions.lexicon import PHRASES
 from lureline.functions.text import phrases_found, strip
 from lureline.operators import signal_stats, signals
-from lureline.operators.cleaning import first_copies, usable_emails, with_sender_parts
+from lureline.operators.cleaning import with_sender_parts
 from lureline.operators.messages import as_corpus_rows
 from lureline.operators.sizing import spread
-from lureline.plans.inputs import IS_TRAIN, corpus_signals, inbox
+from lureline.plans.inputs import IS_TRAIN, clean_corpus, corpus_signals, inbox
 from lureline.sources.folders import Scratch
 from lureline.sources.tables import read_site_providers, read_table
 
@@ -64,9 +64,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrase_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each listed phrase occurs in phishing and in legitimate train bodies, for pruning the lists."""
-    lowered = usable_emails(_raw_emails(spark, data_dir)).withColumn("lowered", F.lower("text"))
+    lowered = clean_corpus(spark, data_dir).filter(IS_TRAIN).withColumn("lowered", F.lower("text"))
     searched = lowered.withColumn("phrases", phrases_found("lowered", chain(*PHRASES.values())))
-    return signal_stats.phrase_rates(first_copies(searched).filter(IS_TRAIN))
+    return signal_stats.phrase_rates(searched)
 
 
 def _raw_emails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,7 +131,8 @@ def _files(rng):
         body, subject = _words(rng, n % 2, 5, 80).encode(), _words(rng, n % 2, 1, 3).encode()
         charset = [b"utf-8", b"latin-1", b"x-unknown"][n % 3]
         headers = b"From: Kim <kim@post7.test>\r\nSubject: =?utf-8?B?%s?=\r\n" % base64.b64encode(subject)
-        contents[f"desk/day {n}/mail.eml"] = headers + b"Content-Type: text/plain; charset=%s\r\n\r\n%s" % (charset, body)
+        headers += b"Content-Type: text/plain; charset=%s\r\n\r\n" % charset
+        contents[f"desk/day {n}/mail.eml"] = headers + body
         contents[f"desk/_{n}/[a]%20#.eml.txt"] = b"subject: %s\nFROM: kim@gmail.com (Kim)\n\n%s\n" % (subject, body)
     return [
         {"path": path, "modified_at": NIGHT + timedelta(hours=n), "size_bytes": len(content), "content": content}

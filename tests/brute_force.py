@@ -162,7 +162,8 @@ class Matrix:
             step, residual, direction = np.zeros(self.width), gradient, gradient
             while (size := residual @ residual) > 1e-4 * (gradient @ gradient):
                 bent = hessian(direction)
-                step, residual = step + direction * size / (direction @ bent), residual - bent * size / (direction @ bent)
+                length = size / (direction @ bent)
+                step, residual = step + length * direction, residual - length * bent
                 direction = residual + direction * (residual @ residual) / size
             while self.evaluate(kind, c, weights - step)[0] > objective * (1 + 1e-12):
                 step /= 2
@@ -197,6 +198,7 @@ def judge(row, extractor, folds):
     }
     signals = sorted(pushes, key=lambda name: (abs(pushes[name]), extractor.scales[name][0]), reverse=True)[:5]
     named = [name for name in signals if pushes[name] * side > 0][:3] or signals[:1]
+    wordings = [SIGNAL_WORDINGS.get(name, name.replace("_", " ")) for name in named]
     template = ["signal was {}", "signals were {} and {}", "signals were {}, {}, and {}"][len(named) - 1]
     n_words, n_hits = len(row["text"].split()), sum(len(extractor.weights(row, field)) for field in FIELDS)
     short = f"Very short email ({n_words} words). The model was trained on full-length emails; predictions on short"
@@ -210,7 +212,7 @@ def judge(row, extractor, folds):
         "verdict": "PHISHING" if side == 1 else "LEGITIMATE",
         "confidence": 50 + 100 * abs(probability - 0.5),
         "signals": signals,
-        "explanation": f"The strongest {template}.".format(*(SIGNAL_WORDINGS.get(n, n.replace("_", " ")) for n in named)),
+        "explanation": f"The strongest {template}.".format(*wordings),
         "word_count": n_words,
         "vocabulary_hits": n_hits,
         "warnings": [f"{short} messages are less reliable."] * (n_words < 50)
@@ -265,7 +267,8 @@ class Truth:
 
         def as_fold(objective, weights, calib_a=1.0, calib_b=0.0):
             calibration = {"calib_a": calib_a, "calib_b": calib_b}
-            return {"objective": objective, "coef": dict(enumerate(weights[:-1])), "intercept": weights[-1], **calibration}
+            *coef, intercept = weights.tolist()
+            return {"objective": objective, "coef": dict(enumerate(coef)), "intercept": intercept, **calibration}
 
         svm = []
         for fitted, held_out in map(self.fold_matrices, range(3)):

@@ -74,7 +74,8 @@ def assert_same_rows(result, expected, tolerance=1e-9):
 
     def exact_values_first(row):
         values = [value for _, value in sorted(row.items())]
-        return [repr(v) for v in values if not isinstance(v, (float, list))], [v for v in values if isinstance(v, float)]
+        exact = [repr(value) for value in values if not isinstance(value, (float, list))]
+        return exact, [value for value in values if isinstance(value, float)]
 
     actual = sorted(result if isinstance(result, list) else rows_of(result), key=exact_values_first)
     expected = sorted(expected, key=exact_values_first)

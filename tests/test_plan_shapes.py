@@ -35,10 +35,11 @@ def shuffled_columns(result):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
-def test_judging_files_needs_no_shuffle_and_no_join(spark, awkward_dir):
+def test_judging_files_needs_no_shuffle_and_repeats_no_step(spark, awkward_dir):
     files, providers = read_table(spark, awkward_dir, "message_files"), read_site_providers(spark, awkward_dir)
     plan = plan_of(judge_files(files, load_detector(spark, awkward_dir), providers))
     assert not re.search("Exchange|Join|BatchEvalPython", plan)
+    assert plan.count("_bodies_of(") == 1 and plan.count("lower(") < 10
 
 
 @pytest.mark.parametrize(
@@ -64,20 +65,24 @@ def test_cleaning_stays_in_the_jvm_and_trims_copies_before_its_one_shuffle(spark
         corpus.url_count_skew,
         corpus.sender_domain_profile,
         corpus.sample_phishing_email,
-        hand_crafted_features,
         evaluation.edge_cases,
         evaluation.metrics_by_source,
     ],
 )
-def test_jobs_that_need_only_measures_shuffle_no_bodies(spark, awkward_dir, job):
+def test_jobs_that_need_only_cheap_measures_shuffle_no_bodies(spark, awkward_dir, job):
     shuffles = shuffled_columns(job(spark, awkward_dir))
     assert shuffles and not any("text" in columns for columns in shuffles)
 
 
+def test_signals_are_computed_after_the_one_shuffle_that_removes_copies(spark, awkward_dir):
+    (shuffled,) = shuffled_columns(hand_crafted_features(spark, awkward_dir))
+    assert shuffled.isdisjoint(signals.SIGNALS) and "receiver" not in shuffled
+
+
 @pytest.mark.parametrize("job", [evaluation.roc_auc, evaluation.roc_curve, evaluation.minmax_scores])
 def test_no_detector_is_gathered_in_one_task(spark, awkward_dir, job):
     plan = plan_of(job(spark, awkward_dir))
-    by_detector_alone = re.findall(r"Exchange\nInput .*: \[(.*)\]\nArguments: hashpartitioning\(detector#\d+, \d+\)", plan)
+    by_detector_alone = re.findall(r"Input .*: \[(.*)\]\nArguments: hashpartitioning\(detector#\d+, \d+\)", plan)
     assert "SinglePartition" not in plan and not any(re.search(r"\bscore#", columns) for columns in by_detector_alone)
 
 

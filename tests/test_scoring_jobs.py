@@ -87,7 +87,8 @@ def test_message_margins(spark, data_dir, truth):
 
 
 def test_message_verdicts(spark, data_dir, truth):
-    expected = pick(truth.inbox_verdicts["svm"], "message_id", "probability", "predicted_label", "verdict", "confidence")
+    columns = ("message_id", "probability", "predicted_label", "verdict", "confidence")
+    expected = pick(truth.inbox_verdicts["svm"], *columns)
     assert_same_rows(scoring.message_verdicts(spark, data_dir), expected)
 
 
@@ -167,7 +168,8 @@ def test_link_recount_flips(spark, data_dir, truth):
     expected = []
     for row, n_links in zip(truth.test, (row["urls"] for row in recounts)):
         recounted = {**row, "url_count": n_links, "url_density": n_links / row["text_word_count"]}
-        before, after = (brute_force.judge(one, truth.stored_extractor, truth.stored["svm"]) for one in (row, recounted))
+        before = brute_force.judge(row, truth.stored_extractor, truth.stored["svm"])
+        after = brute_force.judge(recounted, truth.stored_extractor, truth.stored["svm"])
         if before["verdict"] != after["verdict"]:
             counts = {"delivered_urls": row["url_count"], "recounted_urls": n_links}
             scores = {"delivered_probability": before["probability"], "recounted_probability": after["probability"]}

@@ -35,7 +35,7 @@ def test_logistic_regression_equals_that_of_mllib(matrix):
         problem = logistic_problem(data, WIDTH)
         (solution,) = solve(data, [replace(problem, tolerance=0)])
     weight = F.lit(list(problem.loss.weights))[F.col("label")]
-    vectors = matrix.select("label", array_to_vector(F.col("features.values")).alias("features"), weight.alias("weight"))
+    vectors = matrix.withColumns({"features": array_to_vector(F.col("features.values")), "weight": weight})
     fitted = LogisticRegression(regParam=1 / 600, standardization=False, weightCol="weight", tol=1e-14, maxIter=500)
     model = fitted.fit(vectors.coalesce(1))
     assert [*solution.coef, solution.intercept] == pytest.approx([*model.coefficients, model.intercept], abs=1e-4)
@@ -103,10 +103,11 @@ def test_experiments_with_an_empty_block_and_a_source_that_holds_all_phishing(sp
 
 def test_test_mail_never_influences_a_fit(spark, awkward_dir, tmp_path):
     rows = read_rows(awkward_dir, "raw_emails")
-    flipped = [{**row, "label": 1 - row["label"]} for row in rows if row["split"] == "test" and row["label"] is not None]
+    labelled = [row for row in rows if row["label"] is not None]
+    flipped = [{**row, "label": 1 - row["label"]} if row["split"] == "test" else row for row in labelled]
     extreme = [email(5_000 + n, "novel words! " * 50_000, subject=f"{n}", split="test", urls=999) for n in range(6)]
     write_table(tmp_path / "original", "raw_emails", rows)
-    write_table(tmp_path / "changed", "raw_emails", [row for row in rows if row["split"] == "train"] + flipped + extreme)
+    write_table(tmp_path / "changed", "raw_emails", flipped + extreme)
     original, changed = (
         training.holdout_predictions(spark, tmp_path / name).drop("label").filter("row_id NOT BETWEEN 5000 AND 5005")
         for name in ("original", "changed")

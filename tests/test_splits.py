@@ -43,7 +43,13 @@ def test_top_per_group_breaks_ties_and_keeps_short_groups(spark, k):
 
 @pytest.mark.parametrize(
     ("n_legit", "n_phishing", "share", "expected"),
-    [(60, 40, 0.07, (4, 3)), (10, 10, 0.15, (2, 1)), (1, 99, 0.15, (0, 15)), (0, 1, 0.15, (0, 1)), (0, 0, 0.15, (0, 0))],
+    [
+        (60, 40, 0.07, (4, 3)),
+        (10, 10, 0.15, (2, 1)),
+        (1, 99, 0.15, (0, 15)),
+        (0, 1, 0.15, (0, 1)),
+        (0, 0, 0.15, (0, 0)),
+    ],
 )
 def test_validation_places_go_by_largest_remainder(spark, n_legit, n_phishing, share, expected):
     drawn = validation_ids(labelled(spark, [0] * n_legit + [1] * n_phishing), share=share)
@@ -68,7 +74,14 @@ def test_a_share_of_zero_gives_train_and_test_only(spark):
 
 @pytest.mark.parametrize(
     ("labels", "folds"),
-    [([], []), ([1], [0]), ([1, 0], [0, 1]), ([1, 1, 0], [0, 1, 2]), ([1, 0, 0, 1], [0, 0, 2, 1]), ([0] * 4, [0, 0, 1, 2])],
+    [
+        ([], []),
+        ([1], [0]),
+        ([1, 0], [0, 1]),
+        ([1, 1, 0], [0, 1, 2]),
+        ([1, 0, 0, 1], [0, 0, 2, 1]),
+        ([0, 0, 0, 0], [0, 0, 1, 2]),
+    ],
 )
 def test_folds_of_tiny_classes(spark, labels, folds):
     train = labelled(spark, labels).filter("split = 'train'")

@@ -90,7 +90,8 @@ def test_trained_top_features(spark, data_dir, truth):
             listed = [row for row in result if (row["model"], row["direction"]) == (model, direction)]
             listed.sort(key=lambda row: (-side * row["coef"], row["rank_no"]))
             assert [row["rank_no"] for row in listed] == list(range(1, 16))
-            assert [row["coef"] for row in listed] == pytest.approx([exact.pop(r["feature"]) for r in listed], abs=0.025)
+            for row in listed:
+                assert row["coef"] == pytest.approx(exact.pop(row["feature"]), abs=0.025)
             assert max(side * coef for coef in exact.values()) <= side * listed[-1]["coef"] + 0.025
 
 
@@ -144,7 +145,10 @@ def test_leave_one_source_out(spark, data_dir, truth):
         test = [row for row in truth.test if source_of(row) == source]
         extractor = brute_force.Extractor.fit(train)
         width = len(extractor.names)
-        matrices = [brute_force.Matrix(map(extractor.features, m), [r["label"] for r in m], width) for m in (train, test)]
+        matrices = [
+            brute_force.Matrix(map(extractor.features, mail), [row["label"] for row in mail], width)
+            for mail in (train, test)
+        ]
         sizes = {"n_train": len(train), "n_test": len(test), "n_features": width}
         expected.append({"source": source, **sizes, "auc": held_out_auc(*matrices)})
     assert_same_rows(training.leave_one_source_out(spark, data_dir), expected, tolerance=0.005)
