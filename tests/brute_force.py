@@ -9,7 +9,7 @@ import io
 import math
 import unicodedata
 from collections import Counter
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -28,6 +28,7 @@ def tokens(text):
     return [word for is_word, run in runs if is_word and len(word := "".join(run)) > 1]
 
 
+@cache
 def terms(text):
     words = tokens(text)
     return Counter(words + [" ".join(pair) for pair in pairwise(words)])
