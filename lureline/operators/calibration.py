@@ -8,8 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lureline.functions.losses import LogisticLoss
 from lureline.operators.sizing import collect_bounded, small_frame
-from lureline.operators.solver import LogisticLoss, Problem, TrainingSet, solve
+from lureline.operators.solver import Problem, solve
+from lureline.operators.training_set import TrainingSet
 
 MAX_DETECTORS = 100_000
 
@@ -43,13 +45,14 @@ def fit_sigmoids(margins: TrainingSet, groups: Sequence[int], tolerance: float =
 def calibrate_detectors(scored: DataFrame) -> DataFrame:
     """Per ``detector`` of labelled ``score`` rows, its class sizes and its sigmoid.
 
-    Scores are mapped onto -1 to 1 for the fit, so their scale and offset cost no precision.
+    Scores are centred on their median and scaled to their range for the fit, so that neither a large
+    offset nor an outlier costs precision.
     """
     spark = scored.sparkSession
-    ranges = scored.groupBy("detector").agg(F.min("score"), F.max("score"))
+    ranges = scored.groupBy("detector").agg(F.min("score"), F.percentile_approx("score", 0.5, 100), F.max("score"))
     scalings = [
-        (detector, group, low / 2 + high / 2, (high / 2 - low / 2) or 1.0)
-        for group, (detector, low, high) in enumerate(collect_bounded(ranges, MAX_DETECTORS, "detectors"))
+        (detector, group, middle, (high / 2 - low / 2) or 1.0)
+        for group, (detector, low, middle, high) in enumerate(collect_bounded(ranges, MAX_DETECTORS, "detectors"))
     ]
     lookup = small_frame(spark, scalings, "detector string, group int, middle double, radius double")
     features = F.expr("named_struct('idx', array(0), 'values', array((score - middle) / radius))")

@@ -19,8 +19,9 @@ from lureline.operators.extractor import FeatureExtractor, features_in_spaces, f
 from lureline.operators.metrics import exact_auc
 from lureline.operators.models import margins
 from lureline.operators.sizing import collect_bounded, small_frame
-from lureline.operators.solver import Problem, TrainingSet, solve
+from lureline.operators.solver import Problem, solve
 from lureline.operators.training import ALL_FOLDS, fit_space_and_folds, logistic_problem, require_classes
+from lureline.operators.training_set import TrainingSet
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
 
 DEFAULT_C_VALUES = (0.1, 1.0, 10.0)

@@ -13,66 +13,31 @@ of the usual scaled identity.
 from __future__ import annotations
 
 import math
-import pickle
 import warnings
-from collections import Counter, deque
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import deque
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from lureline.functions.losses import LogisticLoss, SquaredHingeLoss
 from lureline.functions.sparse import SparseRows
+from lureline.operators.training_set import Block, TrainingSet
 
 # An objective has settled when a further step is expected to gain less than this share of it.
 _RELATIVE_TOLERANCE = 1e-6
 # Gains and losses below these shares of the objective are floating-point noise.
 _SMALLEST_GAIN, _SUMMATION_NOISE = 1e-18, 1e-13
+# A step is taken if it gains at least this share of what its slope promises, and shortened otherwise.
+_SUFFICIENT_GAIN = 1e-4
 _REMEMBERED_STEPS = 30
-# Blocks of this many rows keep the arrays of a pass within the processor cache.
-_BLOCK_ROWS = 2_000
-# No task, and not the application either, receives more than about this many partial sums.
-_TREE_FAN_IN = 16
 
 
 class ConvergenceWarning(UserWarning):
     """A fit reached its iteration limit before its optimum."""
 
 
-@dataclass(frozen=True)
-class LogisticLoss:
-    """Cross-entropy against a target probability. Both fields are indexed by label."""
-
-    weights: tuple[float, float] = (1.0, 1.0)
-    targets: tuple[float, float] = (0.0, 1.0)
-
-    def __call__(self, margins: np.ndarray, label: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The loss of each row, and its first and second derivative by the margin."""
-        weight, target = self.weights[label], self.targets[label]
-        softplus = np.logaddexp(0, margins)
-        probability = np.exp(margins - softplus)
-        bend = probability * np.exp(-softplus)
-        return weight * (softplus - target * margins), weight * (probability - target), weight * bend
-
-
-@dataclass(frozen=True)
-class SquaredHingeLoss:
-    """The square of how far a margin falls short of 1 on the right side. Weights are by label."""
-
-    weights: tuple[float, float]
-
-    def __call__(self, margins: np.ndarray, label: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The loss of each row, and its first and second derivative by the margin."""
-        weight, side = self.weights[label], 2 * label - 1
-        shortfall = np.maximum(1 - side * margins, 0)
-        return weight * shortfall**2, -2 * weight * side * shortfall, 2 * weight * (shortfall > 0)
-
-
 @dataclass(frozen=True)
 class Problem:
     """Minimise the summed loss over the rows of ``groups``, plus half the penalised squared weights.
@@ -101,99 +66,15 @@ class Solution:
     objective: float
 
 
-@dataclass(frozen=True)
-class Block:
-    """Rows of one Arrow batch that share their group and their label."""
-
-    group: int
-    label: int
-    rows: SparseRows
-
-    def pack(self) -> bytes:
-        """The block as it is cached: bare numbers and arrays, which load far faster than objects."""
-        return pickle.dumps((self.group, self.label, self.rows.sizes, self.rows.idx, self.rows.values), protocol=5)
-
-    @classmethod
-    def unpack(cls, packed: bytes) -> Block:
-        """The reverse of ``pack``."""
-        group, label, *arrays = pickle.loads(packed)
-        return cls(group, label, SparseRows(*arrays))
-
-
-class TrainingSet:
-    """A feature matrix cached on the executors as numpy blocks; use it in a ``with`` block.
-
-    This is an RDD because every step runs the same small function again: a DataFrame would plan a
-    query and convert each row to Arrow anew each time. Lost blocks are rebuilt from their lineage.
-    """
-
-    def __init__(self, blocks: RDD[bytes]) -> None:
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._counts = Counter(self.total(lambda block: {(block.group, block.label): len(block.rows)}))
-
-    @classmethod
-    def of(cls, matrix: DataFrame, group: Column | None = None, precision: type = np.float32) -> TrainingSet:
-        """From rows with ``label`` and ``features``; ``group`` numbers folds or the like, from 0.
-
-        Values are cached in single precision by default, which halves what every pass has to read.
-        All sums are taken in double precision.
-        """
-        group = F.lit(0) if group is None else group
-        keyed = matrix.select((group * 2 + F.expr("int(label = 1)")).alias("key"), "features")
-        packed = keyed.mapInArrow(partial(_pack_blocks, precision=precision), "block binary")
-        return cls(packed.rdd.map(itemgetter(0)))
-
-    def __enter__(self) -> TrainingSet:
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        self._blocks.unpersist()
-
-    def class_sizes(self, groups: Iterable[int]) -> tuple[int, int]:
-        """The number of legitimate and of phishing rows in the groups."""
-        groups = list(groups)
-        return sum(self._counts[group, 0] for group in groups), sum(self._counts[group, 1] for group in groups)
-
-    def margins(self, solutions: Sequence[Solution]) -> TrainingSet:
-        """A set whose only feature is each row's margin under the solution with its group's number."""
-
-        def score(packed: bytes) -> bytes:
-            block = Block.unpack(packed)
-            solution = solutions[block.group]
-            margins = block.rows.dot(solution.coef) + solution.intercept
-            return Block(block.group, block.label, SparseRows.single_feature(margins)).pack()
-
-        return TrainingSet(self._blocks.map(score))
-
-    def total(self, measure: Callable[[Block], Mapping]) -> dict:
-        """One pass: the sum, key by key, of what ``measure`` gives for each block."""
-        depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _TREE_FAN_IN))
-        return self._blocks.map(Block.unpack).map(measure).treeAggregate({}, _add_by_key, _add_by_key, depth)
-
-
-def _pack_blocks(batches: Iterator[pa.RecordBatch], precision: type) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = batch["key"].to_numpy()
-        for key in np.unique(keys).tolist():
-            features = batch["features"].filter(keys == key)
-            for start in range(0, len(features), _BLOCK_ROWS):
-                rows = SparseRows.from_arrow(features[start : start + _BLOCK_ROWS])
-                rows = rows.astype(np.min_scalar_type(rows.idx.max(initial=0)), precision)
-                yield pa.record_batch({"block": [Block(*divmod(key, 2), rows).pack()]})
-
-
-def _add_by_key(left: Mapping, right: Mapping) -> dict:
-    return {**left, **{key: left.get(key, 0) + value for key, value in right.items()}}
-
-
 def solve(data: TrainingSet, problems: Sequence[Problem]) -> list[Solution]:
     """Solve all problems together, warning about each one that runs out of iterations."""
+    for problem in problems:
+        if not any(data.class_sizes(problem.groups)):
+            raise ValueError(f"{problem.name} has no rows to be fitted on")
     searches = [_Search(problem) for problem in problems]
     while probes := {n: search.probe() for n, search in enumerate(searches) if search.is_running}:
         for n, sums in data.total(partial(_measure_block, probes=probes)).items():
-            searches[n].advance(probes.pop(n), sums)
-        for probe in probes.values():
-            raise ValueError(f"{probe.problem.name} has no rows to be fitted on")
+            searches[n].advance(probes[n], sums)
     for search in searches:
         if not search.has_converged:
             message = f"{search.problem.name} did not converge in {search.problem.max_iterations} iterations"
@@ -238,7 +119,9 @@ class _Search:
         self._gradient = self._step = np.zeros(problem.width + 1)
         self._means = self._inverse_spreads = np.zeros(problem.width)
         self._intercept_bend = 1.0
-        self._history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+        # With one feature the measured curvature is the whole Hessian, and the steps are Newton's.
+        self._is_newton = problem.width == 1
+        self._history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=0 if self._is_newton else _REMEMBERED_STEPS)
         self._n_passes = self._n_steps = 0
 
     @property
@@ -247,7 +130,8 @@ class _Search:
 
     def probe(self) -> _Probe:
         # Curvature settles as the fit does, so it is measured at steps 0, 1, 2, 4, 8 and so on.
-        return _Probe(self.problem, self.point + self._step, with_curvature=self._n_steps.bit_count() <= 1)
+        with_curvature = self._is_newton or self._n_steps.bit_count() <= 1
+        return _Probe(self.problem, self.point + self._step, with_curvature)
 
     def advance(self, probe: _Probe, sums: np.ndarray) -> None:
         """Move to the probed point if it is better, and choose the next step."""
@@ -255,7 +139,7 @@ class _Search:
         (loss,), loss_gradient, curvature = np.split(sums, [1, len(self.point) + 1])
         objective = loss + 0.5 * _dot(self._penalties * probe.point, probe.point)
         promised = _dot(self._gradient, self._step)
-        if not objective <= self.objective * (1 + _SUMMATION_NOISE) + 1e-4 * promised:
+        if not objective <= self.objective * (1 + _SUMMATION_NOISE) + _SUFFICIENT_GAIN * promised:
             parabola_minimum = -promised / (2 * (objective - self.objective - promised))
             self._step = self._step * min(0.5, max(0.01, parabola_minimum))
             return
@@ -272,6 +156,7 @@ class _Search:
         self.has_converged = -0.5 * _dot(gradient, self._step) <= worthwhile_gain
 
     def _learn_curvature(self, total: float, values: np.ndarray, squares: np.ndarray) -> None:
+        """Keep each feature's curvature-weighted mean and spread. A feature without spread stays put."""
         self._intercept_bend = total + self.problem.intercept_penalty
         self._means = values / self._intercept_bend
         spreads = squares - values * self._means + self.problem.penalty
@@ -279,10 +164,12 @@ class _Search:
         self._inverse_spreads = np.divide(1, spreads, out=np.zeros_like(spreads), where=can_move)
 
     def _divide_by_curvature(self, vector: np.ndarray) -> np.ndarray:
+        """Solve against that curvature, which is diagonal once the features are centred."""
         coef = (vector[:-1] - self._means * vector[-1]) * self._inverse_spreads
         return np.append(coef, vector[-1] / self._intercept_bend - _dot(self._means, coef))
 
     def _divide_by_hessian(self, vector: np.ndarray) -> np.ndarray:
+        """The two-loop recursion: that curvature, corrected by how the gradient changed over recent steps."""
         shares = []
         for step, change in reversed(self._history):
             shares.append(_dot(step, vector) / _dot(step, change))

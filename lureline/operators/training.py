@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 
 from lureline.concurrency import run_together
 from lureline.functions.feature_space import FeatureSpace
+from lureline.functions.losses import LogisticLoss, SquaredHingeLoss
 from lureline.operators.calibration import fit_sigmoids
 from lureline.operators.extractor import FeatureExtractor, with_features
 from lureline.operators.models import LOGISTIC, SVM, Detector, Fold
-from lureline.operators.solver import LogisticLoss, Problem, Solution, SquaredHingeLoss, TrainingSet, solve
+from lureline.operators.solver import Problem, Solution, solve
 from lureline.operators.splits import DEFAULT_FOLDS, fold_column
+from lureline.operators.training_set import TrainingSet
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
 
 # C weighs the loss against the penalty on the weights; lower means more regularised.
@@ -71,7 +73,7 @@ def svm_fold_problems(data: TrainingSet, width: int) -> list[Problem]:
 
 def calibrate_folds(data: TrainingSet, solutions: Sequence[Solution]) -> list[Fold]:
     """Give each fold's SVM the sigmoid that fits its margins on the mail it has not seen."""
-    with data.margins(solutions) as held_out:
+    with data.margins([(solution.coef, solution.intercept) for solution in solutions]) as held_out:
         sigmoids = fit_sigmoids(held_out, sorted(ALL_FOLDS), _WEIGHT_TOLERANCE)
     return [
         Fold(SVM, fold, solution.coef, solution.intercept, *sigmoid)

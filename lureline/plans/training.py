@@ -12,7 +12,8 @@ from lureline.operators.extractor import FeatureExtractor, feature_names, with_f
 from lureline.operators.models import LOGISTIC, SVM, Detector
 from lureline.operators.signals import SIGNALS
 from lureline.operators.sizing import small_frame
-from lureline.operators.solver import Problem, TrainingSet, solve
+from lureline.operators.solver import Problem, solve
+from lureline.operators.training_set import TrainingSet
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
 from lureline.operators.weights import mean_weights, rank_signals, strongest_features
 from lureline.plans.inputs import IS_TEST, IS_TRAIN, clean_corpus, extractor_inputs, trained_detector

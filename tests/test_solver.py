@@ -9,13 +9,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from lureline.functions.sparse import FEATURES_TYPE
+from lureline.operators.calibration import calibrate_detectors
 from lureline.operators.extractor import FeatureExtractor, NotFittedError
 from lureline.operators.signals import SIGNALS
 from lureline.operators.sizing import small_frame
-from lureline.operators.solver import ConvergenceWarning, TrainingSet, solve
+from lureline.operators.solver import ConvergenceWarning, solve
 from lureline.operators.training import NotEnoughMailError, logistic_problem, svm_problem
+from lureline.operators.training_set import TrainingSet
 from lureline.operators.vocabulary import VocabularyLimits
 from lureline.plans import features, training
+from tests import brute_force
 from tests.support import assert_same_rows, email, read_rows, rows_of, write_table
 
 WIDTH = 6
@@ -54,6 +57,33 @@ def test_running_out_of_iterations_warns(matrix):
         solve(data, [replace(svm_problem(data, WIDTH), max_iterations=1)])
 
 
+@pytest.mark.filterwarnings("error::lureline.operators.solver.ConvergenceWarning")
+def test_calibration_reaches_its_optimum_on_extreme_margins(spark):
+    rng = np.random.default_rng(2)
+    labels, noise = np.arange(20_000) % 2, rng.normal(size=20_000)
+    margins = {
+        "far apart": np.round(noise + 50 * labels),
+        "outlier": np.append(noise[:-1] + labels[:-1], 1e12),
+        "heavy tails": (noise + labels) * rng.standard_cauchy(20_000) ** 2,
+    }
+    rows = [(name, *row) for name, scores in margins.items() for row in zip(labels.tolist(), scores.tolist())]
+    fitted = calibrate_detectors(small_frame(spark, rows, "detector string, label int, score double")).collect()
+    assert len(fitted) == len(margins)
+    for row in fitted:
+        scaled = row.calib_a * margins[row.detector]
+        errors = brute_force.sigmoid(scaled + row.calib_b) - np.where(labels, 10_001, 1) / 10_002
+        assert [errors.mean(), (errors * scaled).mean()] == pytest.approx([0, 0], abs=1e-8)
+
+
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, matrix):
+    with TrainingSet.of(matrix) as data:
+        (before,) = solve(data, [svm_problem(data, WIDTH)])
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        (after,) = solve(data, [svm_problem(data, WIDTH)])
+    assert after.coef.tolist() == before.coef.tolist()
+
+
 def test_an_unfitted_extractor_refuses_work(spark):
     with pytest.raises(NotFittedError):
         FeatureExtractor().transform(spark.range(1))
