@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lureline.functions.text import or_null, strip
 
+# A pattern cannot count parentheses, so their nesting is spelled out to a depth no real header nears.
 _COMMENT_DEPTH = 16
 
 
@@ -61,11 +62,9 @@ def display_name(value: Column) -> Column:
     )
     phrase = F.regexp_replace(F.array_join(words, " "), r'(?s)\\(.)|"', "$1")
     comments = F.array_remove(F.regexp_extract_all(value, F.lit(_QUOTED_OR_COMMENT), 2), "")
-    comment = F.when(
-        value.contains("(") & bare.rlike(_MAILBOX),
-        F.regexp_replace(F.array_join(comments, " "), r"(?s)\\(.)", "$1"),
-    )
-    return or_null(F.coalesce(or_null(strip(phrase)), strip(comment)))
+    comment = F.regexp_replace(F.array_join(comments, " "), r"(?s)\\(.)", "$1")
+    is_named_by_comment = value.contains("(") & (phrase == "") & bare.rlike(_MAILBOX)
+    return or_null(strip(F.when(is_named_by_comment, comment).otherwise(phrase)))
 
 
 def domain_of(address: Column | str) -> Column:

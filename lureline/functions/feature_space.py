@@ -4,38 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lureline.functions.sparse import list_offsets
-from lureline.functions.terms import FIELD_COLUMNS, Tokens, count_pairs, find_tokens, term_code
+from lureline.functions.terms import FIELD_COLUMNS, TermList, Tokens, find_tokens
 
 SIGNAL_BLOCK = "hand_crafted"
 
 
 @dataclass(frozen=True, eq=False)
-class Vocabulary:
+class Vocabulary(TermList):
     """The terms of one field, with the inverse document frequency of each."""
 
-    terms: pa.Array
     idf: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self.terms)
-
-    def find(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, term number and count of each known term of each row, ordered by row and number."""
-        words, known_codes = self._index
-        renumbered = pc.index_in(tokens.words, words).fill_null(len(words) - 1).to_numpy()
-        codes, rows = Tokens(words, renumbered[tokens.ids], tokens.rows).term_codes()
-        numbers = pc.index_in(codes, known_codes).fill_null(-1).to_numpy()
-        return count_pairs(rows[numbers >= 0], numbers[numbers >= 0])
-
     def weigh(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Row, term number, count and TF-IDF weight of each known term of each row.
 
@@ -45,15 +31,6 @@ class Vocabulary:
         weights = (1 + np.log(tf)) * self.idf[numbers]
         return rows, numbers, tf, weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
 
-    @cached_property
-    def _index(self) -> tuple[pa.Array, pa.Array]:
-        """The words that the terms are made of, ending with a null for any other word, and each term's code."""
-        parts = pc.split_pattern(self.terms, " ", max_splits=1)
-        numbered, offsets = parts.flatten().dictionary_encode(), parts.offsets.to_numpy()
-        words, ids = pa.concat_arrays([numbered.dictionary, pa.nulls(1, pa.string())]), numbered.indices.to_numpy()
-        first = np.where(np.diff(offsets) == 2, ids[offsets[:-1]], -1)
-        return words, pa.array(term_code(first, ids[offsets[1:] - 1], words))
-
 
 @dataclass(frozen=True, eq=False)
 class FeatureSpace:

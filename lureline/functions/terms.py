@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import unicodedata
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +31,50 @@ class Tokens:
     rows: np.ndarray
 
     def term_codes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ``term_code`` and the row of every term occurrence."""
+        """The code and the row of every term occurrence."""
         same_row = self.rows[1:] == self.rows[:-1]
-        pairs = term_code(self.ids[:-1], self.ids[1:], self.words)[same_row]
+        pairs = _term_code(self.ids[:-1], self.ids[1:], self.words)[same_row]
         return np.concatenate([self.ids, pairs]), np.concatenate([self.rows, self.rows[1:][same_row]])
 
     def count_terms(self) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct terms, then the term number, row and count of each term in each row that has it."""
-        codes, rows, tf = count_pairs(*self.term_codes())
+        """The distinct terms, then the row, term number and count of each term in each row that has it."""
+        codes, rows, tf = _count_pairs(*self.term_codes())
         is_new = np.diff(codes, prepend=-1) > 0
         before, last = np.divmod(codes[is_new], len(self.words))
         n_single = np.searchsorted(before, 1)
         pairs = self.words.take(before[n_single:] - 1), self.words.take(last[n_single:])
         terms = pa.concat_arrays([self.words.take(last[:n_single]), pc.binary_join_element_wise(*pairs, " ")])
-        return terms, np.cumsum(is_new) - 1, rows, tf
+        return terms, rows, np.cumsum(is_new) - 1, tf
 
 
-def term_code(first: np.ndarray, last: np.ndarray, words: pa.Array) -> np.ndarray:
+@dataclass(frozen=True, eq=False)
+class TermList:
+    """A fixed list of distinct terms to look for."""
+
+    terms: pa.Array
+
+    def __len__(self) -> int:
+        return len(self.terms)
+
+    def find(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, term number and count of each known term of each row, ordered by row and number."""
+        words, known_codes = self._index
+        renumbered = pc.index_in(tokens.words, words).fill_null(len(words) - 1).to_numpy()
+        codes, rows = Tokens(words, renumbered[tokens.ids], tokens.rows).term_codes()
+        numbers = pc.index_in(codes, known_codes).fill_null(-1).to_numpy()
+        return _count_pairs(rows[numbers >= 0], numbers[numbers >= 0])
+
+    @cached_property
+    def _index(self) -> tuple[pa.Array, pa.Array]:
+        """The words that the terms are made of, ending with a null for any other word, and each term's code."""
+        parts = pc.split_pattern(self.terms, " ", max_splits=1)
+        numbered, offsets = parts.flatten().dictionary_encode(), parts.offsets.to_numpy()
+        words, ids = pa.concat_arrays([numbered.dictionary, pa.nulls(1, pa.string())]), numbered.indices.to_numpy()
+        first = np.where(np.diff(offsets) == 2, ids[offsets[:-1]], -1)
+        return words, pa.array(_term_code(first, ids[offsets[1:] - 1], words))
+
+
+def _term_code(first: np.ndarray, last: np.ndarray, words: pa.Array) -> np.ndarray:
     """One integer per term, from the numbers of its words; ``first`` is -1 for a single word.
 
     Terms are counted and looked up by these, so that no string is built per occurrence.
@@ -54,7 +82,7 @@ def term_code(first: np.ndarray, last: np.ndarray, words: pa.Array) -> np.ndarra
     return (first.astype(np.int64) + 1) * len(words) + last
 
 
-def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of natural numbers in ascending order, and the count of each."""
     shape = (int(major.max(initial=0)) + 1, int(minor.max(initial=0)) + 1)
     pairs, counts = np.unique(np.ravel_multi_index((major, minor), shape), return_counts=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from lureline.functions.feature_space import SIGNAL_BLOCK, FeatureSpace, Vocabul
 from lureline.functions.sparse import FEATURES_TYPE
 from lureline.functions.terms import FIELD_COLUMNS, find_tokens
 from lureline.operators.signals import SIGNALS
-from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits, fit_vocabularies
+from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits, choose_terms, vocabularies_from
 
 # What stands before a term in the name of its feature.
 TERM_PREFIXES = {"body": "body_", "subject": "subj_"}
@@ -50,7 +50,7 @@ class FeatureExtractor:
         return feature_names(self.space)
 
     def fit(self, train: DataFrame) -> FeatureExtractor:
-        """Learn vocabularies, idf and scales. ``train`` is read twice, so it should be stored."""
+        """Learn vocabularies, idf and scales. ``train`` is read more than once, so it should be stored."""
         (self._space,) = fit_spaces(train, [F.lit(True)], self.limits)
         return self
 
@@ -80,9 +80,10 @@ def fit_scales(mail: DataFrame, subsets: Sequence[Column]) -> list[tuple[int, li
 
 
 def fit_spaces(mail: DataFrame, subsets: Sequence[Column], limits: VocabularyLimits) -> list[FeatureSpace]:
-    """Fit an independent extractor on each subset of the mail, all in the same two passes."""
+    """Fit an independent extractor on each subset of the mail, all in the same passes."""
     n_emails, scales = zip(*fit_scales(mail, subsets))
-    return list(map(FeatureSpace.of, fit_vocabularies(mail, subsets, n_emails, limits), scales))
+    vocabularies = map(vocabularies_from, choose_terms(mail, subsets, n_emails, limits))
+    return list(map(FeatureSpace.of, vocabularies, scales))
 
 
 def features_in_spaces(spaces: Sequence[FeatureSpace]) -> Column:
@@ -105,16 +106,15 @@ def with_features(mail: DataFrame, space: FeatureSpace) -> DataFrame:
     return mail.withColumn("features", features_in_spaces([space])["space_0"])
 
 
-def name_features(terms: Mapping[str, Iterable[str]]) -> list[tuple[str, str]]:
-    """Block and name of every column of the matrix, given the ordered terms of each field."""
-    named_terms = [(field, prefix + term) for field, prefix in TERM_PREFIXES.items() for term in terms[field]]
-    return named_terms + [(SIGNAL_BLOCK, name) for name in SIGNALS]
+def name_features(vocabularies: Mapping[str, Vocabulary]) -> list[tuple[str, str]]:
+    """Block and name of every column of the matrix that has these vocabularies."""
+    terms = [(field, term) for field in FIELD_COLUMNS for term in vocabularies[field].terms.to_pylist()]
+    return [(field, TERM_PREFIXES[field] + term) for field, term in terms] + [(SIGNAL_BLOCK, name) for name in SIGNALS]
 
 
 def feature_names(space: FeatureSpace) -> list[str]:
     """The name of every column of a fitted space."""
-    terms = {field: vocabulary.terms.to_pylist() for field, vocabulary in space.vocabularies.items()}
-    return [name for _, name in name_features(terms)]
+    return [name for _, name in name_features(space.vocabularies)]
 
 
 def term_weights(mail: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFrame:

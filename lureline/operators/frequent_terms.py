@@ -7,34 +7,82 @@ the true count by at most the field's total occurrences divided by ``resolution`
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lureline.functions.terms import FIELD_COLUMNS, Tokens, find_tokens
-from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits, keep_most_frequent
+from lureline.functions.terms import FIELD_COLUMNS, TermList, Tokens, find_tokens
+from lureline.operators.ranking import top_per_group
 
 DEFAULT_RESOLUTION = 500_000
 
 
+def keep_most_frequent(terms: DataFrame, groups: Sequence[str], count: str, sizes: Mapping[str, int]) -> DataFrame:
+    """Per group and field, that field's number of terms, with their ``rank_no`` by ``count`` and then by term."""
+    ranked = top_per_group(terms, [*groups, "field"], [F.desc(count)], max(sizes.values()), tie_break="term")
+    return ranked.filter(" OR ".join(f"(field = '{field}' AND rank_no <= {size})" for field, size in sizes.items()))
+
+
+def estimate_top_terms(mail: DataFrame, sizes: Mapping[str, int], resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """Per field, the given number of terms or all that occur, with ``cf_estimate`` and ``rank_no``."""
+    estimates = (
+        _merge_summaries(mail, sizes, resolution)
+        .filter("term IS NOT NULL")
+        .withColumn("cf_estimate", F.expr("greatest(n, 1)"))
+    )
+    return keep_most_frequent(estimates, [], "cf_estimate", sizes).select("field", "rank_no", "term", "cf_estimate")
+
+
+def shortlist_terms(
+    mail: DataFrame, field: str, size: int, resolution: int = DEFAULT_RESOLUTION
+) -> tuple[TermList, int]:
+    """At most ``size`` frequent terms of a field, and a count that no other term's occurrences exceed."""
+    merged = _merge_summaries(mail, {field: 0}, resolution)
+    error_first = [F.isnotnull("term"), F.desc("n")]
+    top = top_per_group(merged, ["field"], error_first, size + 2, tie_break="term").toArrow().sort_by("rank_no")
+    error, listed, best_unlisted = top[:1], top[1 : size + 1], top[size + 1 :]
+    return TermList(listed["term"].combine_chunks()), sum(error["n"].to_pylist() + best_unlisted["n"].to_pylist())
+
+
+def _merge_summaries(mail: DataFrame, at_least: Mapping[str, int], resolution: int) -> DataFrame:
+    """A lower bound ``n`` per ``field`` and ``term``. A field's null term says how far any bound may be off."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = {field: _Summary(resolution, n) for field, n in at_least.items()}
+        for batch in batches:
+            for field, summary in summaries.items():
+                summary.add(find_tokens(batch[FIELD_COLUMNS[field]]))
+        for field, summary in summaries.items():
+            terms, counts = summary.worth_sending()
+            yield pa.record_batch({"field": pa.repeat(field, len(terms)), "term": terms, "n": counts})
+
+    return (
+        mail.select(*(FIELD_COLUMNS[field] for field in at_least))
+        .mapInArrow(summarize, "field string, term string, n bigint")
+        .groupBy("field", "term")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
 class _Summary:
     """Lower bounds on the counts of the most frequent terms of one field in one partition."""
 
-    def __init__(self, resolution: int, n_wanted: int) -> None:
-        self._resolution, self._n_wanted = resolution, n_wanted
+    def __init__(self, resolution: int, at_least: int) -> None:
+        self._resolution, self._at_least = resolution, at_least
         self._terms, self._counts = pa.array([], pa.string()), np.zeros(0, np.int64)
         self._n_occurrences = self._error = 0
 
     def add(self, tokens: Tokens) -> None:
-        terms, ids, _, tf = tokens.count_terms()
-        counts = np.concatenate([self._counts, np.bincount(ids, tf)])
+        """Count a batch. If the summary overflows, all counts give way by that of the first term left out."""
+        terms, _, numbers, tf = tokens.count_terms()
+        counts = np.concatenate([self._counts, np.bincount(numbers, tf)])
         merged = pa.concat_arrays([self._terms, terms]).dictionary_encode()
         self._terms, self._counts = merged.dictionary, np.bincount(merged.indices.to_numpy(), counts).astype(np.int64)
         self._n_occurrences += tf.sum()
-        capacity = max(self._resolution, self._n_wanted)
+        capacity = max(self._resolution, self._at_least)
         if len(self._counts) > capacity:
             order = np.argpartition(-self._counts, capacity)
             cut = self._counts[order[capacity]]
@@ -42,32 +90,10 @@ class _Summary:
             self._error += cut
 
     def worth_sending(self) -> tuple[pa.Array, np.ndarray]:
-        """Drop what the unspent error allowance covers, but keep enough terms to fill the result."""
+        """Terms and counts, without those that the unspent error allowance covers; then null and the error."""
         allowance = self._n_occurrences // self._resolution - self._error
-        n_kept = max(np.count_nonzero(self._counts > allowance), self._n_wanted)
-        kept = np.argsort(-self._counts, kind="stable")[:n_kept]
-        return self._terms.take(kept), self._counts[kept]
-
-
-def estimate_top_terms(
-    mail: DataFrame, limits: VocabularyLimits = DEFAULT_LIMITS, resolution: int = DEFAULT_RESOLUTION
-) -> DataFrame:
-    """Per field, as many terms as the limits allow, with ``cf_estimate`` and ``rank_no``."""
-    n_wanted = {"body": limits.body_terms, "subject": limits.subject_terms}
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = {field: _Summary(resolution, n) for field, n in n_wanted.items()}
-        for batch in batches:
-            for field, summary in summaries.items():
-                summary.add(find_tokens(batch[FIELD_COLUMNS[field]]))
-        for field, summary in summaries.items():
-            terms, counts = summary.worth_sending()
-            yield pa.record_batch({"field": pa.repeat(field, len(terms)), "term": terms, "n": counts})
-
-    estimates = (
-        mail.select(*FIELD_COLUMNS.values())
-        .mapInArrow(summarize, "field string, term string, n bigint")
-        .groupBy("field", "term")
-        .agg(F.expr("greatest(sum(n), 1) AS cf_estimate"))
-    )
-    return keep_most_frequent(estimates, [], "cf_estimate", limits).select("field", "rank_no", "term", "cf_estimate")
+        n_kept = max(np.count_nonzero(self._counts > allowance), self._at_least)
+        kept, dropped = np.split(np.argsort(-self._counts, kind="stable"), [n_kept])
+        error = self._error + self._counts[dropped].max(initial=0)
+        terms = pa.concat_arrays([self._terms.take(kept), pa.nulls(1, pa.string())])
+        return terms, np.append(self._counts[kept], error)

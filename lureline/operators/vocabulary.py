@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -12,12 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lureline.functions.feature_space import Vocabulary
-from lureline.functions.terms import FIELD_COLUMNS, find_tokens
-from lureline.operators.ranking import top_per_group
+from lureline.functions.terms import FIELD_COLUMNS, TermList, find_tokens
+from lureline.operators.frequent_terms import keep_most_frequent, shortlist_terms
+from lureline.operators.sizing import estimated_bytes
+
+logger = logging.getLogger(__name__)
 
 # A fitted vocabulary is sent to every task, which stays cheap up to this many terms.
 MAX_VOCABULARY_TERMS = 2_000_000
 
+# From this size of mail on, body terms are shortlisted before they are counted, with this many
+# candidates per place in the vocabulary.
+SHORTLIST_FROM_BYTES = 256 << 20
+_CANDIDATES_PER_PLACE = 10
+
 
 @dataclass(frozen=True)
 class VocabularyLimits:
@@ -31,37 +40,48 @@ class VocabularyLimits:
     def __post_init__(self) -> None:
         if min(self.body_terms, self.subject_terms) < 0:
             raise ValueError("a vocabulary size cannot be negative")
+        if min(self.body_min_df, self.subject_min_df) < 1:
+            raise ValueError("a term must occur in at least one e-mail")
         if self.body_terms + self.subject_terms > MAX_VOCABULARY_TERMS:
             raise ValueError(f"the vocabularies may hold at most {MAX_VOCABULARY_TERMS:,} terms together")
 
+    @property
+    def sizes(self) -> dict[str, int]:
+        """The number of terms to keep, by field."""
+        return {"body": self.body_terms, "subject": self.subject_terms}
+
 
 DEFAULT_LIMITS = VocabularyLimits()
 
 
-def count_terms(mail: DataFrame, subsets: Sequence[Column]) -> DataFrame:
+def count_terms(mail: DataFrame, subsets: Sequence[Column], body_terms: TermList | None = None) -> DataFrame:
     """One row per ``field`` and ``term``, with a ``struct<cf, df>`` per subset in ``counts``.
 
     ``cf`` counts occurrences and ``df`` e-mails. Each subset is a condition on the mail, so several
-    overlapping selections are counted from one tokenisation. Counts are summed per batch and again
-    per partition before the shuffle; a common word costs one shuffled row per partition.
+    overlapping selections are counted from one tokenisation. Given ``body_terms``, bodies are
+    searched for those alone. Counts are summed per batch and again per partition before the shuffle,
+    so a common word costs one shuffled row per partition.
     """
-    numbers = range(len(subsets))
-    measures = [f"{measure}_{n}" for n in numbers for measure in ("cf", "df")]
+    subset_numbers = range(len(subsets))
+    measures = [f"{measure}_{n}" for n in subset_numbers for measure in ("cf", "df")]
+
+    def count_field(batch: pa.RecordBatch, field: str) -> pa.RecordBatch:
+        tokens = find_tokens(batch[FIELD_COLUMNS[field]])
+        if field == "body" and body_terms is not None:
+            terms, (rows, numbers, tf) = body_terms.terms, body_terms.find(tokens)
+        else:
+            terms, rows, numbers, tf = tokens.count_terms()
+        totals = []
+        for n in subset_numbers:
+            is_member = batch[f"in_{n}"].fill_null(False).to_numpy(zero_copy_only=False)[rows]
+            totals += [np.bincount(numbers, count * is_member, len(terms)).astype(np.int64) for count in (tf, 1)]
+        return pa.record_batch([pa.repeat(field, len(terms)), terms, *totals], ["field", "term", *measures])
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for field, column in FIELD_COLUMNS.items():
-                terms, ids, rows, tf = find_tokens(batch[column]).count_terms()
-                totals = []
-                for n in numbers:
-                    is_member = batch[f"in_{n}"].fill_null(False).to_numpy(zero_copy_only=False)[rows]
-                    for weights in (tf * is_member, is_member):
-                        totals.append(np.bincount(ids, weights, len(terms)).astype(np.int64))
-                columns = [pa.repeat(field, len(terms)), terms, *totals]
-                yield pa.record_batch(columns, ["field", "term", *measures])
+        return (count_field(batch, field) for batch in batches for field in FIELD_COLUMNS)
 
     schema = "field string, term string, " + ", ".join(f"{name} bigint" for name in measures)
-    sums = ", ".join(f"struct(sum(cf_{n}) AS cf, sum(df_{n}) AS df)" for n in numbers)
+    sums = ", ".join(f"struct(sum(cf_{n}) AS cf, sum(df_{n}) AS df)" for n in subset_numbers)
     return (
         mail.select(*FIELD_COLUMNS.values(), *(subset.alias(f"in_{n}") for n, subset in enumerate(subsets)))
         .mapInArrow(count_batches, schema)
@@ -70,42 +90,38 @@ def count_terms(mail: DataFrame, subsets: Sequence[Column]) -> DataFrame:
     )
 
 
-def keep_most_frequent(terms: DataFrame, groups: Sequence[str], count: str, limits: VocabularyLimits) -> DataFrame:
-    """Per group and field, as many terms as the limits allow, ranked by ``count`` and then by term."""
-    largest = max(limits.body_terms, limits.subject_terms)
-    ranked = top_per_group(terms, [*groups, "field"], [F.desc(count)], largest, tie_break="term")
-    return ranked.filter(f"rank_no <= if(field = 'body', {limits.body_terms}, {limits.subject_terms})")
-
-
-def choose_terms(mail: DataFrame, subsets: Sequence[Column], limits: VocabularyLimits) -> DataFrame:
-    """The vocabulary of each subset of the mail, as rows of ``subset, field, term, cf, df``."""
-    candidates = (
-        count_terms(mail, subsets)
-        .selectExpr("field", "term", "posexplode(counts) AS (subset, counted)")
-        .select("subset", "field", "term", "counted.*")
-        .filter(f"df >= greatest(1, if(field = 'body', {limits.body_min_df}, {limits.subject_min_df}))")
-    )
-    return keep_most_frequent(candidates, ["subset"], "cf", limits).drop("rank_no")
-
-
-def with_idf(chosen: DataFrame, n_emails: Sequence[int]) -> DataFrame:
-    """Add each term's inverse document frequency, given the number of e-mails of each subset.
-
-    It is smoothed as if one more e-mail held every term, and raised by 1 so that no term vanishes.
-    """
-    sizes = ", ".join(f"{n}L" for n in n_emails)
-    return chosen.withColumn("idf", F.expr(f"ln((1 + array({sizes})[subset]) / (1 + df)) + 1"))
-
-
-def fit_vocabularies(
+def choose_terms(
     mail: DataFrame, subsets: Sequence[Column], n_emails: Sequence[int], limits: VocabularyLimits
-) -> list[dict[str, Vocabulary]]:
-    """For each subset of the mail, the vocabulary of each field in code-point order.
+) -> list[pa.Table]:
+    """For each subset of the mail, given its size, its vocabulary: ``field, term, cf, df, idf`` by term.
 
-    What is collected is bounded by the limits, however large the corpus.
+    The counts of all rare word pairs take about as much room as the mail itself. So in a large corpus
+    a first pass shortlists the frequent body terms, and only those are counted and shuffled. The
+    result is exact either way: if a term outside the shortlist could have won a place, all terms are
+    counted after all. What is collected is bounded by the limits.
     """
-    chosen = with_idf(choose_terms(mail, subsets, limits), n_emails).toArrow().sort_by("term")
-    return [vocabularies_from(chosen.filter(pc.field("subset") == n)) for n in range(len(subsets))]
+    if estimated_bytes(mail) >= SHORTLIST_FROM_BYTES:
+        n_candidates = min(_CANDIDATES_PER_PLACE * limits.body_terms, MAX_VOCABULARY_TERMS)
+        candidates, ceiling = shortlist_terms(mail, "body", n_candidates)
+        chosen = _most_frequent(count_terms(mail, subsets, candidates), n_emails, limits)
+        beats_any_unlisted = (pc.field("field") == "body") & (pc.field("cf") > ceiling)
+        is_full = all(len(terms.filter(beats_any_unlisted)) == limits.body_terms for terms in chosen)
+        if is_full or ceiling < limits.body_min_df:
+            return chosen
+        logger.info("The shortlist does not settle the body vocabulary, so every term is counted")
+    return _most_frequent(count_terms(mail, subsets), n_emails, limits)
+
+
+def _most_frequent(counted: DataFrame, n_emails: Sequence[int], limits: VocabularyLimits) -> list[pa.Table]:
+    common = (
+        counted.selectExpr("field", "term", "posexplode(counts) AS (subset, counted)")
+        .select("subset", "field", "term", "counted.*")
+        .filter(f"df >= if(field = 'body', {limits.body_min_df}, {limits.subject_min_df})")
+    )
+    # Smoothed as if one more e-mail held every term, and raised by 1 so that no term vanishes.
+    idf = F.expr(f"ln((1 + array({', '.join(f'{n}L' for n in n_emails)})[subset]) / (1 + df)) + 1")
+    chosen = keep_most_frequent(common, ["subset"], "cf", limits.sizes).withColumn("idf", idf).toArrow().sort_by("term")
+    return [chosen.filter(pc.field("subset") == n).drop_columns(["subset", "rank_no"]) for n in range(len(n_emails))]
 
 
 def vocabularies_from(terms: pa.Table) -> dict[str, Vocabulary]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,14 +11,7 @@ from lureline.operators.extractor import FeatureExtractor, matrix_shape, name_fe
 from lureline.operators.frequent_terms import estimate_top_terms
 from lureline.operators.signal_stats import differing_class_means
 from lureline.operators.sizing import small_frame, spread
-from lureline.operators.vocabulary import (
-    DEFAULT_LIMITS,
-    VocabularyLimits,
-    choose_terms,
-    count_terms,
-    fit_vocabularies,
-    with_idf,
-)
+from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits, choose_terms, count_terms, vocabularies_from
 from lureline.plans.inputs import IS_TRAIN, clean_corpus, extractor_inputs
 from lureline.reporting import report
 from lureline.sources.folders import Scratch
@@ -63,30 +57,29 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_terms(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
     """The most frequent terms of train mail with estimated counts: a cheap look at vocabulary candidates."""
-    return estimate_top_terms(_train(spark, data_dir), limits)
+    return estimate_top_terms(_train(spark, data_dir), limits.sizes)
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
     """The body and subject vocabularies of train mail, with each term's number, counts and idf."""
-    train = _train(spark, data_dir)
-    chosen = with_idf(choose_terms(train, [F.lit(True)], limits), [train.count()])
-    term_no = F.row_number().over(Window.partitionBy("subset", "field").orderBy("term")) - 1
-    return chosen.select("field", "term", term_no.alias("term_no"), "cf", "df", "idf")
+    with Scratch(spark) as scratch:
+        chosen = _choose_terms(scratch.store(_train(spark, data_dir).select(*FIELD_COLUMNS.values())), limits)
+    term_no = F.row_number().over(Window.partitionBy("field").orderBy("term")) - 1
+    return spark.createDataFrame(chosen).select("field", "term", term_no.alias("term_no"), "cf", "df", "idf")
 
 
 def feature_catalog(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
     """Number, block and name of every column of the feature matrix."""
-    chosen = choose_terms(_train(spark, data_dir), [F.lit(True)], limits).select("field", "term").collect()
-    named = name_features({field: sorted(row.term for row in chosen if row.field == field) for field in FIELD_COLUMNS})
+    with Scratch(spark) as scratch:
+        chosen = _choose_terms(scratch.store(_train(spark, data_dir).select(*FIELD_COLUMNS.values())), limits)
+    named = name_features(vocabularies_from(chosen))
     return small_frame(spark, [(idx, *pair) for idx, pair in enumerate(named)], "idx int, block string, feature string")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
     """The count and normalised TF-IDF weight of every vocabulary term in every clean e-mail."""
     mail = Scratch(spark).store(clean_corpus(spark, data_dir).select("row_id", "split", *FIELD_COLUMNS.values()))
-    train = mail.filter(IS_TRAIN)
-    (vocabularies,) = fit_vocabularies(train, [F.lit(True)], [train.count()], limits)
-    return term_weights(mail, vocabularies)
+    return term_weights(mail, vocabularies_from(_choose_terms(mail.filter(IS_TRAIN), limits)))
 
 
 def feature_matrix_shape(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -98,3 +91,8 @@ def feature_matrix_shape(spark: SparkSession, data_dir: str, limits: VocabularyL
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_corpus(spark, data_dir).filter(IS_TRAIN)
+
+
+def _choose_terms(stored_train: DataFrame, limits: VocabularyLimits) -> pa.Table:
+    (chosen,) = choose_terms(stored_train, [F.lit(True)], [stored_train.count()], limits)
+    return chosen

@@ -16,9 +16,11 @@ MAX_REPORT_ROWS = 1_000
 
 
 def format_table(frame: DataFrame, max_rows: int = MAX_REPORT_ROWS) -> str:
-    """The first rows of a table as aligned text, with a note if there are more."""
+    """The first rows of a table as aligned text, with a note if there are more. A lone row is set upright."""
     rows = frame.take(max_rows + 1)
     cells = [frame.columns, *([_format_value(value) for value in row] for row in rows[:max_rows])]
+    if len(rows) == 1:
+        cells = list(zip(*cells))
     widths = [max(map(len, column)) for column in zip(*cells)]
     lines = ["  ".join(map(str.ljust, row, widths)).rstrip() for row in cells]
     if len(rows) > max_rows:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # One training job generates more than the default 100 classes, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

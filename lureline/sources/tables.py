@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lureline.schemas import TABLES, ddl, require_columns
@@ -59,6 +61,17 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return file_stream(spark, files_per_batch).schema(schema).parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
 
 
+def require_columns_of_batch(batch: DataFrame, table: str) -> None:
+    """Fail if a file of a streamed batch, named in its ``file_path`` column, lacks columns of the table.
+
+    Only files in which some column is null throughout can lack one, so only those are opened again.
+    """
+    fewest_values = F.least(*map(F.count, TABLES[table])).alias("fewest_values")
+    suspects = batch.groupBy("file_path").agg(fewest_values).filter("fewest_values = 0")
+    for suspect in suspects.toLocalIterator():
+        read_parquet(batch.sparkSession, unquote(suspect.file_path), TABLES[table])
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files that bounds each batch, by bytes unless ``files_per_batch`` is given."""
     if files_per_batch:

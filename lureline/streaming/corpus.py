@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lureline.operators.sizing import small_frame
 from lureline.schemas import CLEAN_EMAILS, ddl
-from lureline.sources.tables import stream_table
+from lureline.sources.tables import require_columns_of_batch, stream_table
 from lureline.sources.workspace import Workspace
 from lureline.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
@@ -20,6 +20,12 @@ def stream_clean_corpus(
     batch that is replayed after a failure does no harm.
     """
     work = Workspace(spark, workspace)
-    raw = stream_table(spark, data_dir, "raw_emails", pace.files_per_batch)
-    run_stream(raw.writeStream.foreachBatch(lambda batch, _: work.corpus.merge(batch)), work, "clean_corpus", pace)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        # A file without labels or bodies would otherwise be cleaned away without a word.
+        require_columns_of_batch(batch, "raw_emails")
+        work.corpus.merge(batch)
+
+    raw = stream_table(spark, data_dir, "raw_emails", pace.files_per_batch).select("*", "_metadata.file_path")
+    run_stream(raw.writeStream.foreachBatch(merge), work, "clean_corpus", pace)
     return work.corpus.read() if work.corpus.exists() else small_frame(spark, [], ddl(CLEAN_EMAILS))

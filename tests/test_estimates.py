@@ -6,11 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from lureline.operators.frequent_terms import estimate_top_terms
+from lureline.operators.frequent_terms import estimate_top_terms, shortlist_terms
 from lureline.operators.metrics import estimate_auc, exact_auc
 from lureline.operators.signals import SIGNALS
 from lureline.operators.sizing import small_frame
-from lureline.operators.vocabulary import VocabularyLimits
 from lureline.plans import corpus, corpus_sql, evaluation, evaluation_sql, signals
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
@@ -61,7 +60,10 @@ def test_top_terms_keep_their_bound_when_summaries_overflow(spark, rank_of):
     texts = [" ".join(f"w{rank_of(rng.random())}" for _ in range(30)) for _ in range(1_500)]
     counts = Counter(term for text in texts for term in brute_force.terms(text).elements())
     mail = small_frame(spark, [(text, None) for text in texts], "text string, subject string").repartition(3)
-    listed = estimate_top_terms(mail, VocabularyLimits(body_terms=50), resolution=400).collect()
+    listed = estimate_top_terms(mail, {"body": 50, "subject": 50}, resolution=400).collect()
+    shortlist, ceiling = shortlist_terms(mail, "body", 20, resolution=400)
+    assert len(shortlist) <= 20
+    assert max(counts[term] for term in counts.keys() - set(shortlist.terms.to_pylist())) <= ceiling
     error = counts.total() / 400
     assert len(listed) == 50
     assert all(0 <= counts[row.term] - row.cf_estimate <= error for row in listed)

@@ -16,8 +16,7 @@ from lureline.operators.sizing import small_frame
 from lureline.operators.solver import ConvergenceWarning, solve
 from lureline.operators.training import NotEnoughMailError, logistic_problem, svm_problem
 from lureline.operators.training_set import TrainingSet
-from lureline.operators.vocabulary import VocabularyLimits
-from lureline.plans import features, training
+from lureline.plans import training
 from tests import brute_force
 from tests.support import assert_same_rows, email, read_rows, rows_of, write_table
 
@@ -91,12 +90,6 @@ def test_an_unfitted_extractor_refuses_work(spark):
         list(FeatureExtractor().feature_names)
 
 
-def test_vocabulary_sizes_are_parameters_and_ties_go_by_code_point(spark, tmp_path):
-    write_table(tmp_path, "raw_emails", [email(n, "zz zz 𠀀𠀀 﨎﨎 aa", subject="up", sender=f"{n}") for n in range(5)])
-    chosen = features.fit_vocabulary(spark, tmp_path, VocabularyLimits(body_terms=5, subject_terms=0))
-    assert [row.term for row in chosen.orderBy("term_no").collect()] == ["aa", "zz", "zz zz", "zz 𠀀𠀀", "﨎﨎"]
-
-
 @pytest.mark.parametrize(
     ("job", "n_phishing"),
     [

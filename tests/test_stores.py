@@ -11,6 +11,7 @@ from lureline.operators.cleaning import clean_emails
 from lureline.operators.models import Detector
 from lureline.operators.sizing import TooManyRowsError
 from lureline.plans import corpus_sql
+from lureline.plans.training import train_and_cache_model
 from lureline.schemas import MissingColumnsError
 from lureline.sources import model_store
 from lureline.sources.corpus_store import CorpusStore
@@ -18,7 +19,7 @@ from lureline.sources.folders import Location, Scratch, checkpoint_folder
 from lureline.sources.model_store import ModelStore, load_detector
 from lureline.sources.tables import read_table
 from lureline.sources.versions import VersionedFolder
-from tests.support import assert_matches_sql, assert_same_rows, email, frame, read_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, email, frame, read_rows, rows_of, write_table
 
 
 def never():
@@ -132,6 +133,12 @@ def test_an_incomplete_model_is_trained_anew_and_so_is_one_on_request(spark, awk
     assert store.load_or_train(lambda: both).models == ["logistic", "svm"]
 
 
+def test_a_model_can_be_trained_on_recounted_links(spark, tmp_path):
+    write_table(tmp_path, "raw_emails", [email(n, "www.a.test " * (n + 1), label=n // 3, urls=99) for n in range(6)])
+    saved = train_and_cache_model(spark, tmp_path, recount_links=True)
+    assert saved.filter("feature = 'url_count'").first().scale == 6
+
+
 def test_an_oversized_or_absent_model_is_refused(spark, awkward_dir, monkeypatch):
     with pytest.raises(ValueError, match="no model named svm"):
         Detector(load_detector(spark, awkward_dir).space, []).only("svm")

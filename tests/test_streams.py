@@ -2,17 +2,22 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lureline.plans.scoring import score_message_files
 from lureline.schemas import MissingColumnsError
+from lureline.sources.workspace import Workspace
 from lureline.streaming.corpus import stream_clean_corpus
 from lureline.streaming.evaluation import stream_detector_metrics
 from lureline.streaming.runner import Pace
 from lureline.streaming.scoring import stream_hourly_verdicts, stream_score_files, stream_score_inbox
-from tests.support import assert_same_rows, email, frame, read_rows, rows_of, write_table
+from tests.support import arrow_table, assert_same_rows, email, frame, read_rows, rows_of, write_table
 
 STREAMS = {
     stream_score_files: "message_files",
@@ -65,6 +70,37 @@ def test_a_stream_checks_its_columns(spark, tmp_path):
         stream_clean_corpus(spark, tmp_path)
 
 
+def test_a_later_file_without_labels_stops_the_corpus_stream(spark, tmp_path):
+    data, workspace = tmp_path / "new mail", tmp_path / "workspace"
+    write_table(data, "raw_emails", [email(1)])
+    stream_clean_corpus(spark, data, workspace)
+    unlabelled = arrow_table("raw_emails", [email(2, "other")]).drop_columns("label")
+    pq.write_table(unlabelled, data / "raw_emails.parquet" / "part-1.parquet")
+    with pytest.raises(StreamingQueryException, match="part-1.parquet lacks required columns: label"):
+        stream_clean_corpus(spark, data, workspace)
+    assert Workspace(spark, workspace).corpus.read().count() == 1
+
+
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
+    score = {"detector": "a", "kind": "margin", "score": 1.0, "label": 1}
+    write_table(tmp_path, "detector_scores", [{**score, "row_id": 1}])
+    write_table(tmp_path / "next", "detector_scores", [{**score, "row_id": 2}], part=1)
+    with ThreadPoolExecutor() as background:
+        running = background.submit(stream_detector_metrics, spark, tmp_path, pace=Pace(every="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arriving = "detector_scores.parquet/part-1.parquet"
+            (tmp_path / arriving).hardlink_to(tmp_path / "next" / arriving)
+            time.sleep(0.5)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().first().tp == 2
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, awkward_dir):
     before = spark.conf.getAll
     stream_detector_metrics(spark, awkward_dir)

@@ -2,7 +2,6 @@
 
 import sys
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,8 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lureline.functions import text
-from lureline.functions.feature_space import Vocabulary
-from lureline.functions.terms import find_tokens, tokenize
+from lureline.functions.terms import TermList, find_tokens, tokenize
 from lureline.operators.sizing import small_frame
 from tests import brute_force
 
@@ -56,9 +54,9 @@ def test_white_space_is_the_same_set_everywhere(spark):
 def test_terms_of_a_batch_are_those_of_each_text_alone(texts):
     expected = {(row, term, n) for row, one in enumerate(texts) for term, n in brute_force.terms(one).items()}
     tokens = find_tokens(pa.array(["cut off", *texts], pa.string())[1:])
-    terms, numbers, rows, counts = tokens.count_terms()
+    terms, rows, numbers, counts = tokens.count_terms()
     assert set(zip(rows, terms.take(numbers).to_pylist(), counts)) == expected
 
     known = ["", "never seen", "ab ab ab", *terms.to_pylist()[::2]]
-    rows, numbers, counts = Vocabulary(pa.array(known), np.ones(len(known))).find(tokens)
+    rows, numbers, counts = TermList(pa.array(known)).find(tokens)
     assert set(zip(rows, map(known.__getitem__, numbers), counts)) == {one for one in expected if one[1] in known}
