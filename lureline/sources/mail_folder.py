@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lureline.operators.sizing import small_frame
 from lureline.schemas import TABLES, ddl
+from lureline.session import fixed_partitions
 from lureline.sources.folders import Location, escape_glob
 from lureline.sources.tables import file_stream
 
@@ -49,11 +50,10 @@ def read_mail_folder(spark: SparkSession, location: str, shared_levels: int = 2)
     top_info = file_system.get_file_info(top)
     if top_info.is_file:
         uri, top = posixpath.dirname(uri), posixpath.dirname(top)
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     entries = small_frame(spark, [_entry(top_info, top).values()], _ENTRY_DDL)
     for level in range(shared_levels + 1):
         descend = partial(_list_folders, uri=uri, recursive=level == shared_levels)
-        entries = entries.mapInArrow(descend, _ENTRY_DDL).repartition(n_tasks, "path")
+        entries = entries.mapInArrow(descend, _ENTRY_DDL).repartition(fixed_partitions(spark), "path")
     return entries.mapInArrow(partial(_read_files, uri=uri), ddl(TABLES["message_files"]))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from lureline.operators.sizing import small_frame
+from lureline.session import SHUFFLE_PARTITIONS, fixed_partitions
 from lureline.sources.workspace import Workspace
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,9 +41,11 @@ def run_stream(writer: DataStreamWriter, work: Workspace, name: str, pace: Pace)
     """
     conf = work.spark.conf
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
+    # A stream copies the session's settings when it starts, so they need to hold only until then.
+    defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: fixed_partitions(work.spark)}
+    unset = [key for key in defaults if conf.get(key, None) is None]
     for key in unset:
-        conf.set(key, _STATE_SETTINGS[key])
+        conf.set(key, defaults[key])
     try:
         query = writer.option("checkpointLocation", work.stream_dir(name)).trigger(**trigger).start()
     finally:

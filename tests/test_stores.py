@@ -1,6 +1,7 @@
 """The cached corpus, the saved model and the folders under them: reuse, replacement and stopped runs."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -113,6 +114,12 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     assert not scratch.exists() and Location(spark, checkpoint_folder(spark)).exists()
 
 
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_saved_detector_loads_exactly_as_it_was(spark, awkward_dir, tmp_path):
     original = load_detector(spark, awkward_dir)
     ModelStore(spark, tmp_path).save(original)

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from lureline.plans.scoring import score_message_files
 from lureline.schemas import MissingColumnsError
+from lureline.session import SHUFFLE_PARTITIONS
 from lureline.sources.workspace import Workspace
 from lureline.streaming.corpus import stream_clean_corpus
 from lureline.streaming.evaluation import stream_detector_metrics
@@ -101,7 +102,13 @@ def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_
     assert running.result().first().tp == 2
 
 
-def test_a_stream_leaves_the_session_settings_as_they_were(spark, awkward_dir):
-    before = spark.conf.getAll
-    stream_detector_metrics(spark, awkward_dir)
-    assert spark.conf.getAll == before
+def test_a_local_stream_sizes_its_state_to_the_cores_and_leaves_settings_as_they_were(spark, awkward_dir, tmp_path):
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    try:
+        before = spark.conf.getAll
+        stream_detector_metrics(spark, awkward_dir, tmp_path)
+        assert spark.conf.getAll == before
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+    assert len(list(tmp_path.glob("streams/*/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
