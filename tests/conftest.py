@@ -1,11 +1,9 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from lureline.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.brute_force import Truth
+from tests.support import sample_folder
 
 
 def pytest_addoption(parser):
@@ -44,7 +42,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(table_set, awkward_dir):
-    return awkward_dir if table_set == "awkward" else str(Path(os.environ["TEST_DATA_DIR"]) / table_set)
+    return awkward_dir if table_set == "awkward" else sample_folder(table_set)
 
 
 @pytest.fixture(scope="session")

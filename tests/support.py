@@ -1,11 +1,13 @@
 """Building small tables, and comparing results."""
 
 import math
+import os
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from lureline.schemas import TABLES, ddl
 
@@ -19,6 +21,13 @@ ARROW_TYPES = {
 }
 
 
+def sample_folder(name):
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def arrow_table(table, rows):
     """Rows given as dicts, typed as one of the known tables; absent values are null."""
     return pa.Table.from_pylist(list(rows), pa.schema({name: ARROW_TYPES[t] for name, t in TABLES[table].items()}))
