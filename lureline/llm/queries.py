@@ -12,6 +12,8 @@ from lureline.llm.mixing import mix_sources
 from lureline.llm.pseudonyms import pseudonymise
 from lureline.llm.quality import judge_quality
 from lureline.llm.sharding import assign_shards
+from lureline.llm.suffix_array import remove_repeated_bytes
+from lureline.llm.suffix_trees import remove_repeated_passages
 from lureline.sources.folders import escape_glob
 from lureline.sources.tables import table_path
 
@@ -48,6 +50,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much goes when repeats of 100 bytes are removed, and a digest of the rest."""
+    result = remove_repeated_bytes(load(spark, data_dir, "documents"))
+    spans, digest = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return result.select("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much goes when passages of 50 words seen before are removed, and a digest of the rest."""
+    result = remove_repeated_passages(load(spark, data_dir, "documents"))
+    return result.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(load(spark, data_dir, "documents"))
