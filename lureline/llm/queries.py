@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lureline.llm.columns import stored_size, whole_text
+from lureline.llm.jaccard import similar_groups
 from lureline.llm.mixing import mix_sources
 from lureline.llm.pseudonyms import pseudonymise
 from lureline.llm.quality import judge_quality
@@ -38,6 +39,11 @@ def pseudonym_key(spark: SparkSession) -> str:
     return _TRIAL_KEY
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its five-word shingles and links at a similarity of 0.75, counted, and its group."""
+    return similar_groups(load(spark, data_dir, "documents"))
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
     return pseudonymise(load(spark, data_dir, "documents"), pseudonym_key(spark))
