@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
+from itertools import count, takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lureline.llm.arrays import grouped, offsets, owners, runs
-from lureline.llm.columns import bind, words
 from lureline.llm.corpus import Corpus
 from lureline.llm.sparse_suffixes import anchored_suffixes, lead_length, reached_spans, remove_spans
 from lureline.llm.staging import Staging, broadcast_if_few, partitions_for
@@ -30,6 +31,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, *, group_suff
     The suffixes (see ``sparse_suffixes``) are divided by prefixes, each just long enough for its subtree
     to fit a group of about ``group_suffixes``. A task builds a group's subtrees top-down. Every deep
     internal node is a repeat that cannot grow to the right, and extending it to the left makes it maximal.
+    A subtree that no prefix makes small enough, as under a very common passage, is dealt over all groups,
+    and their nodes at full window depth are merged.
 
     Gives per input row ``doc_id``, ``n_words``, ``n_removed``, the maximal removed word ranges ``spans``,
     and as ``text`` the kept words joined by single spaces. Other columns are ignored. A null text is
@@ -40,65 +43,47 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, *, group_suff
     corpus = Corpus(docs)
 
     def search_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_maximal_repeats(suffixes, min_words, lead) for suffixes in grouped(batches, "group"))
+        for suffixes in grouped(batches, "group"):
+            yield _maximal_repeats(suffixes, min_words, lead)
+            yield _first_windows(suffixes.filter(suffixes["crowded"]), min_words)
 
     with Staging(spark) as steps:
         suffixes = steps.store(anchored_suffixes(corpus, Words, min_words))
         total = suffixes.count()
         groups = partitions_for(spark, total, group_suffixes)
         largest_subtree = min(group_suffixes, max(_SMALL_SUBTREE, total // groups))
-        suffixes = _with_prefixes(suffixes, lead, largest_subtree, steps)
-        in_trees = (
-            suffixes.filter("crowded IS NULL")
-            .select(F.pmod("prefix", groups).cast("int").alias("group"), "doc", "position", "left", "right")
+        address = F.when(F.col("crowded"), F.xxhash64("doc", "position")).otherwise(F.col("prefix"))
+        found = Staging(spark).store(
+            _with_prefixes(suffixes, lead, largest_subtree, steps)
+            .select(F.pmod(address, groups).cast("int").alias("group"), "crowded", *suffixes.columns)
             .repartitionById(groups, "group")
-            .mapInArrow(search_groups, "doc long, start long, stop long")
+            .mapInArrow(search_groups, "doc long, start long, stop long, node binary")
         )
-        spans = Staging(spark).store(in_trees.unionByName(_crowded_repeats(suffixes.filter("crowded"), min_words)))
 
+    # A group offers a node for one document only, so no partition here grows with the node's frequency.
+    first_doc = F.min("doc").over(Window.partitionBy("node"))
+    across = found.filter("node IS NOT NULL").withColumn("first_doc", first_doc).filter("doc > first_doc")
+    spans = found.filter("node IS NULL").unionByName(across.drop("first_doc")).drop("node")
     result = remove_spans(corpus, Words, spans).withColumnRenamed("n_tokens", "n_words")
     return result.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
 def _with_prefixes(suffixes: DataFrame, lead: int, limit: int, steps: Staging) -> DataFrame:
-    """Give each suffix the hash of its shortest ``prefix``, of 1, 2, 4 ... words, that at most ``limit`` share.
+    """Give each suffix the hash of its shortest ``prefix``, of 1, 3, 9 ... words, that at most ``limit`` share.
 
     A prefix cannot outgrow the lead without parting suffixes that share a window. Where even the lead is
     too frequent, ``crowded`` is true.
     """
-    length = 1
-    suffixes = suffixes.withColumns({"prefix": F.lit(0), "crowded": F.lit(True)})
-    while True:
-        longer = F.xxhash64(F.substring_index(F.col("right").cast("string"), " ", length))
-        suffixes = suffixes.withColumn("prefix", F.when(F.col("crowded"), longer).otherwise(F.col("prefix")))
-        counts = suffixes.filter("crowded").groupBy("prefix", "crowded").count()
-        crowded = steps.store(counts.filter(F.col("count") > limit).drop("count"))
-        suffixes = suffixes.drop("crowded").join(broadcast_if_few(crowded), "prefix", "left")
-        if length == lead or crowded.isEmpty():
-            return suffixes
-        length = min(2 * length, lead)
-
-
-def _crowded_repeats(suffixes: DataFrame, window: int) -> DataFrame:
-    """The repeats in subtrees too large for any task, as under a passage that very many documents hold.
-
-    Here the prefix grows to the whole window. Each subtree is then a single node, and all it has to
-    tell, its first document, is a minimum that Spark combines before the shuffle.
-    """
-    left, right = (words(F.col(side).cast("string")) for side in ("left", "right"))
-    nodes = bind(
-        F.concat(left, right),
-        lambda context: F.transform(
-            F.sequence(F.lit(1), F.size(context) - window + 1),
-            lambda first: F.unhex(F.sha2(F.concat_ws(" ", F.slice(context, first, window)), 256)),
-        ),
-    )
-    located = suffixes.select("doc", (F.col("position") - F.size(left)).alias("origin"), nodes.alias("nodes"))
-    leaves = located.select("doc", "origin", F.posexplode_outer("nodes").alias("step", "node"))
-    first_documents = leaves.groupBy("node").agg(F.min("doc").alias("first_doc"))
-    start = F.col("origin") + F.col("step")
-    later = leaves.join(first_documents, "node").filter("doc > first_doc")
-    return later.select("doc", start.alias("start"), (start + window).alias("stop"))
+    lengths = [*takewhile(lambda length: length < lead, (3**power for power in count())), lead]
+    prefixes = [F.xxhash64(F.substring_index(F.col("right").cast("string"), " ", length)) for length in lengths]
+    counts = suffixes.select(F.explode(F.array(*prefixes)).alias("prefix")).groupBy("prefix").count()
+    frequent = counts.filter(F.col("count") > limit).select("prefix", F.lit(True).alias("crowded"))
+    frequent = broadcast_if_few(steps.store(frequent))
+    suffixes = suffixes.withColumn("prefix", prefixes[0]).join(frequent, "prefix", "left")
+    for longer in prefixes[1:]:
+        extended = suffixes.withColumn("prefix", F.when(F.col("crowded"), longer).otherwise(F.col("prefix")))
+        suffixes = extended.drop("crowded").join(frequent, "prefix", "left")
+    return suffixes
 
 
 class Level(NamedTuple):
@@ -151,4 +136,21 @@ def _maximal_repeats(suffixes: pa.Table, window: int, lead: int) -> pa.RecordBat
             later = level.leaves[(holder > first_holder) & (level.depth + depth[level.leaves] >= window)]
             before[suffix[later]] = level.depth
             np.maximum.at(after, suffix[later], depth[later])
-    return pa.record_batch(reached_spans(suffixes, before, after))
+    spans = reached_spans(suffixes, before, after)
+    return pa.record_batch(spans | {"node": pa.nulls(len(spans["doc"]), pa.binary())})
+
+
+def _first_windows(suffixes: pa.Table, window: int) -> pa.RecordBatch:
+    """For a share of a split subtree: each window's occurrences in the first document here that holds it."""
+    first_holder, offered = {}, []
+    for suffix in suffixes.sort_by("doc").to_pylist():
+        doc, left, right = suffix["doc"], suffix["left"], suffix["right"]
+        if first_holder.setdefault((left, right), doc) < doc:
+            continue
+        context, origin = left.split() + right.split(), suffix["position"] - len(left.split())
+        for step in range(len(context) - window + 1):
+            node = blake2b(b" ".join(context[step : step + window]), digest_size=16).digest()
+            if first_holder.setdefault(node, doc) == doc:
+                offered.append({"doc": doc, "start": origin + step, "stop": origin + step + window, "node": node})
+    schema = pa.schema({"doc": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "node": pa.binary()})
+    return pa.RecordBatch.from_pylist(offered, schema)
