@@ -3,22 +3,30 @@
 from __future__ import annotations
 
 import logging
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lureline.llm.columns import stored_size, whole_text
 from lureline.llm.jaccard import similar_groups
 from lureline.llm.mixing import mix_sources
+from lureline.llm.neighbours import nearest_neighbours
+from lureline.llm.packing import pack_documents
 from lureline.llm.pseudonyms import pseudonymise
 from lureline.llm.quality import judge_quality
 from lureline.llm.sharding import assign_shards
 from lureline.llm.suffix_array import remove_repeated_bytes
 from lureline.llm.suffix_trees import remove_repeated_passages
+from lureline.llm.token_counts import token_count
+from lureline.llm.toxicity import fit_toxicity, score_toxicity
+from lureline.llm.toxicity_model import ToxicityModel
 from lureline.sources.folders import escape_glob
 from lureline.sources.tables import table_path
 
 SHARDS = 8
+QUERY_EVERY = 100
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 PSEUDONYM_KEY_SETTING = "spark.lureline.pseudonym.secret"
 _TRIAL_KEY = "public key for trial runs"
@@ -39,11 +47,32 @@ def pseudonym_key(spark: SparkSession) -> str:
     return _TRIAL_KEY
 
 
+def text_tokens(spark: SparkSession, tokenizer_dir: str | None = None) -> Column:
+    """The tokens of ``text`` in the multilingual vocabulary of a folder, by default that named by TOKENIZER_DIR."""
+    return token_count(spark, F.col("text"), os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def is_held_out() -> Column:
+    """The fifth of the ids whose labels are never learnt from. A null id is not among them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from the folder's labelled documents, without those held out."""
+    return fit_toxicity(load(spark, data_dir, "documents"), load(spark, data_dir, "labels").filter(~is_held_out()))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its five-word shingles and links at a similarity of 0.75, counted, and its group."""
     return similar_groups(load(spark, data_dir, "documents"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to every hundredth one."""
+    vectors = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
     return pseudonymise(load(spark, data_dir, "documents"), pseudonym_key(spark))
@@ -69,6 +98,11 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return pack_documents(load(spark, data_dir, "documents"), text_tokens(spark))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(load(spark, data_dir, "documents"))
@@ -81,3 +115,9 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(sizes, SHARDS, F.col("size")).select(
         *sizes.columns, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is to be toxic, and whether its label was held out of training."""
+    scored = score_toxicity(load(spark, data_dir, "documents").select("doc_id", "text"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

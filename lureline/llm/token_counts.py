@@ -1,0 +1,72 @@
+"""Count the tokens of texts under a published byte-level BPE vocabulary."""
+
+from __future__ import annotations
+
+import base64
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import tiktoken
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from lureline.llm.arrays import offsets
+from lureline.llm.texts import Bytes, binary_array, small_batches
+
+MAX_VOCABULARY_BYTES = 64 << 20
+
+# How byte-level BPE vocabularies cut a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_REMEMBERED_PIECES = 400_000
+_LONGEST_PIECE = 10_000
+
+
+def token_count(spark: SparkSession, text: Column, vocabulary_path: str) -> Column:
+    """The number of tokens in a text, none for null. The ``.tiktoken`` file is read here and sent to the tasks.
+
+    Texts are cut at spaces that no token can span, and each distinct piece is encoded once. A piece
+    of over 10,000 characters is encoded in stretches of that length, as the encoder cannot take any length.
+    """
+    with open(vocabulary_path, "rb") as file:
+        content = file.read(MAX_VOCABULARY_BYTES + 1)
+    if len(content) > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{vocabulary_path} is too large for a vocabulary")
+    vocabulary = spark.sparkContext.broadcast(content)
+
+    @F.arrow_udf("long")
+    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = _PieceCounts(vocabulary.value)
+        for column in columns:
+            batches = small_batches([pa.record_batch({"text": column})])
+            yield pa.array(np.concatenate([counter.of_texts(Bytes(batch["text"])) for batch in batches]))
+
+    return count(text)
+
+
+class _PieceCounts(dict):
+    """Token counts by piece, computed on first use."""
+
+    def __init__(self, vocabulary: bytes) -> None:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self.encoding = tiktoken.Encoding("counting", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def __missing__(self, piece: bytes) -> int:
+        text, count = piece.decode(errors="replace"), 0
+        for start in range(0, len(text), _LONGEST_PIECE):
+            count += len(self.encoding.encode_ordinary(text[start : start + _LONGEST_PIECE]))
+        if len(self) < _REMEMBERED_PIECES and len(piece) < 64:
+            self[piece] = count
+        return count
+
+    def of_texts(self, texts: Bytes) -> np.ndarray:
+        """The count of each text. A space next to a visible ASCII character always starts a token."""
+        visible = (texts.data > 32) & (texts.data < 127)
+        is_cut = np.zeros(len(texts.data) + 1, bool)
+        is_cut[1:-2] = (texts.data[1:-1] == 32) & (visible[:-2] | visible[2:])
+        is_cut[texts.bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = binary_array(texts.data, cuts).dictionary_encode()
+        counts = np.fromiter(map(self.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        return np.diff(offsets(counts[pieces.indices.to_numpy()])[np.searchsorted(cuts, texts.bounds)])
