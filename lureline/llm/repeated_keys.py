@@ -23,6 +23,8 @@ MAX_CEILING = 31
 
 _KEYS_PER_BUCKET = 1_000_000
 _OCCURRENCE = np.dtype([("key", "u8"), ("doc", "i8"), ("mark", "i8"), ("frequent", "?")])
+_NONE = np.empty(0, _OCCURRENCE)
+_BLOCKS = "bucket int, occurrences long, block binary"
 # The mark of an occurrence that belongs to no document, and only tells a bucket that its key is frequent.
 _NOTICE = -1
 
@@ -49,10 +51,11 @@ def repeated_keys(texts: DataFrame, find_keys: KeyFinder, expected_keys: float,
             found = np.empty(len(key), _OCCURRENCE)
             found["key"], found["doc"], found["mark"] = key, batch["doc"].to_numpy()[row], mark
             found["frequent"] = pc.is_in(key, pa.array(frequent))
-            yield _into_blocks(np.concatenate([found, _notices(frequent)]), buckets)
+            address = np.append(np.where(found["frequent"], found["doc"].astype(np.uint64), key), frequent)
+            yield _into_blocks(np.concatenate([found, _notices(frequent)]), address, buckets)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, arrived = [np.empty(0, _OCCURRENCE)], 0
+        held, arrived = [_NONE], 0
         for block in _from_blocks(batches):
             held.append(block)
             arrived += len(block)
@@ -60,17 +63,23 @@ def repeated_keys(texts: DataFrame, find_keys: KeyFinder, expected_keys: float,
                 found = np.concatenate(held)
                 counts = _counts(found, ceiling)
                 settled = counts == ceiling
-                yield _by_document(found, counts, settled)
+                yield _to_documents(found, counts, settled, buckets)
                 held, arrived = [found[~settled], _notices(np.unique(found["key"][settled]))], 0
         found = np.concatenate(held)
         held.clear()
         counts = _counts(found, ceiling)
-        yield _by_document(found, counts, counts > 1)
+        yield _to_documents(found, counts, counts > 1, buckets)
 
-    blocks = texts.mapInArrow(scatter, "bucket int, occurrences long, block binary")
-    partial = blocks.repartitionById(buckets, "bucket").mapInArrow(count, "doc long, marks array<long>")
-    merged = F.sort_array(F.flatten(F.collect_list("marks"))).alias("marks")
-    return partial.repartition("doc").groupBy("doc").agg(merged)
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.concatenate([_NONE, *_from_blocks(batches)])
+        order = np.lexsort((found["mark"], found["doc"]))
+        doc, marks = found["doc"][order], found["mark"][order]
+        starts, sizes = runs(doc)
+        yield pa.record_batch({"doc": doc[starts], "marks": pa.ListArray.from_arrays(offsets(sizes), marks)})
+
+    by_key = texts.mapInArrow(scatter, _BLOCKS).repartitionById(buckets, "bucket")
+    by_document = by_key.mapInArrow(count, _BLOCKS).repartitionById(buckets, "bucket")
+    return by_document.mapInArrow(gather, "doc long, marks array<long>")
 
 
 def _notices(keys: np.ndarray) -> np.ndarray:
@@ -79,10 +88,8 @@ def _notices(keys: np.ndarray) -> np.ndarray:
     return notices
 
 
-def _into_blocks(found: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _into_blocks(found: np.ndarray, address: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row per bucket. Laid out byte plane by byte plane, everything but the keys compresses away."""
-    spread = found["frequent"] & (found["mark"] != _NOTICE)
-    address = np.where(spread, found["doc"].astype(np.uint64), found["key"])
     bucket = (scramble(address) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     raw = found.view(np.uint8).reshape(-1, _OCCURRENCE.itemsize)
@@ -109,9 +116,9 @@ def _counts(found: np.ndarray, ceiling: int) -> np.ndarray:
     return counts
 
 
-def _by_document(found: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
+def _to_documents(found: np.ndarray, counts: np.ndarray, wanted: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Blocks that take the wanted marks, with their counts, to the buckets of their documents."""
     chosen = np.flatnonzero(wanted & (found["mark"] != _NOTICE))
-    chosen = chosen[np.argsort(found["doc"][chosen], kind="stable")]
-    doc, marks = found["doc"][chosen], counts[chosen] << MARK_BITS | found["mark"][chosen]
-    starts, sizes = runs(doc)
-    return pa.record_batch({"doc": doc[starts], "marks": pa.ListArray.from_arrays(offsets(sizes), marks)})
+    replies = np.zeros(len(chosen), _OCCURRENCE)
+    replies["doc"], replies["mark"] = found["doc"][chosen], counts[chosen] << MARK_BITS | found["mark"][chosen]
+    return _into_blocks(replies, replies["doc"], buckets)
