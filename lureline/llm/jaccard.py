@@ -94,8 +94,9 @@ def _groups(corpus: Corpus, shingle_words: int, percent: int, task_weight: int)
         equal_sets = members.filter("size > 0").groupBy("digest", "size")
         classes = steps.store(equal_sets.agg(F.min("doc").alias("node"), F.count("*").alias("copies")))
 
-        shared = repeated_keys(texts, find_shingles, corpus.text_bytes / Words.TYPICAL_BYTES, MAX_CEILING)
-        sets = classes.drop("digest").join(shared.toDF("node", "elements"), "node")
+        firsts = classes.select(F.col("node").alias("doc"), "copies", "size")
+        sets = repeated_keys(texts, find_shingles, corpus.text_bytes / Words.TYPICAL_BYTES, MAX_CEILING, firsts)
+        sets = sets.toDF("node", "copies", "size", "elements")
         sets = steps.store(sets.filter(100 * F.size("elements").cast("long") >= percent * F.col("size")))
         found = steps.store(link_sets(_in_neighbourhoods(sets, percent, steps), percent, task_weight, steps))
 

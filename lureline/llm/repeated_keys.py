@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lureline.llm.arrays import offsets, runs, scramble
@@ -31,11 +31,15 @@ _NOTICE = -1
 KeyFinder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def repeated_keys(texts: DataFrame, find_keys: KeyFinder, expected_keys: float, ceiling: int = 2) -> DataFrame:
+def repeated_keys(
+    texts: DataFrame, find_keys: KeyFinder, expected_keys: float, ceiling: int = 2, subjects: DataFrame | None = None
+) -> DataFrame:
     """Per ``doc`` that has any, the ascending ``marks`` of its occurrences of repeated keys.
 
     ``find_keys`` gives, for a batch of texts, the row, key and mark of each occurrence. A mark has
     ``MARK_BITS`` bits, and comes back with the count of its key, up to ``ceiling``, in the bits above.
+    Given ``subjects``, narrow rows with a ``doc``, the result is those rows with their marks or null, which
+    spares the marks the shuffle of a join.
 
     A frequent key burdens no task. Once a batch has seen it reach the ceiling, its occurrences are spread
     over all buckets, and once its own bucket has, they are passed on rather than held.
@@ -52,7 +56,7 @@ def repeated_keys(texts: DataFrame, find_keys: KeyFinder, expected_keys: float,
             found["key"], found["doc"], found["mark"] = key, batch["doc"].to_numpy()[row], mark
             found["frequent"] = pc.is_in(key, pa.array(frequent))
             address = np.append(np.where(found["frequent"], found["doc"].astype(np.uint64), key), frequent)
-            yield _into_blocks(np.concatenate([found, _notices(frequent)]), address, buckets)
+            yield _into_blocks(np.concatenate([found, _notices(frequent)]), scramble(address) % np.uint64(buckets))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, arrived = [_NONE], 0
@@ -70,16 +74,24 @@ def repeated_keys(texts: DataFrame, find_keys: KeyFinder, expected_keys: float,
         counts = _counts(found, ceiling)
         yield _to_documents(found, counts, counts > 1, buckets)
 
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.concatenate([_NONE, *_from_blocks(batches)])
-        order = np.lexsort((found["mark"], found["doc"]))
-        doc, marks = found["doc"][order], found["mark"][order]
-        starts, sizes = runs(doc)
-        yield pa.record_batch({"doc": doc[starts], "marks": pa.ListArray.from_arrays(offsets(sizes), marks)})
+    def attach(blocks: pa.Table, rows: pa.Table) -> pa.Table:
+        listed = _by_document(blocks.to_batches())
+        marks = listed["marks"].take(pc.index_in(rows["doc"], listed["doc"]))
+        return rows.drop_columns("bucket").append_column("marks", marks)
 
     by_key = texts.mapInArrow(scatter, _BLOCKS).repartitionById(buckets, "bucket")
-    by_document = by_key.mapInArrow(count, _BLOCKS).repartitionById(buckets, "bucket")
-    return by_document.mapInArrow(gather, "doc long, marks array<long>")
+    replies = by_key.mapInArrow(count, _BLOCKS).repartitionById(buckets, "bucket")
+    if subjects is None:
+        return replies.mapInArrow(lambda blocks: [_by_document(blocks)], "doc long, marks array<long>")
+    waiting = subjects.withColumn("bucket", _home(F.col("doc"), buckets).cast("int")).repartitionById(buckets, "bucket")
+    met = replies.groupBy("bucket").cogroup(waiting.groupBy("bucket"))
+    return met.applyInArrow(attach, f"{subjects.schema.toDDL()}, marks array<long>")
+
+
+def _home(doc: np.ndarray | Column, buckets: int) -> np.ndarray | Column:
+    """A document's bucket, by a step of Lehmer's generator that numpy and Spark compute alike."""
+    modulus = (1 << 31) - 1
+    return (doc % modulus + modulus) * 742_938_285 % modulus % buckets
 
 
 def _notices(keys: np.ndarray) -> np.ndarray:
@@ -88,10 +100,9 @@ def _notices(keys: np.ndarray) -> np.ndarray:
     return notices
 
 
-def _into_blocks(found: np.ndarray, address: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _into_blocks(found: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     """One row per bucket. Laid out byte plane by byte plane, everything but the keys compresses away."""
-    bucket = (scramble(address) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     raw = found.view(np.uint8).reshape(-1, _OCCURRENCE.itemsize)
     starts, sizes = runs(bucket[order])
     planes = (raw.take(order[start : start + size], axis=0).T.copy() for start, size in zip(starts, sizes))
@@ -121,4 +132,12 @@ def _to_documents(found: np.ndarray, counts: np.ndarray, wanted: np.ndarray, buc
     chosen = np.flatnonzero(wanted & (found["mark"] != _NOTICE))
     replies = np.zeros(len(chosen), _OCCURRENCE)
     replies["doc"], replies["mark"] = found["doc"][chosen], counts[chosen] << MARK_BITS | found["mark"][chosen]
-    return _into_blocks(replies, replies["doc"], buckets)
+    return _into_blocks(replies, _home(replies["doc"], buckets))
+
+
+def _by_document(blocks: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    replies = np.concatenate([_NONE, *_from_blocks(blocks)])
+    order = np.lexsort((replies["mark"], replies["doc"]))
+    doc, marks = replies["doc"][order], replies["mark"][order]
+    starts, sizes = runs(doc)
+    return pa.record_batch({"doc": doc[starts], "marks": pa.ListArray.from_arrays(offsets(sizes), marks)})
