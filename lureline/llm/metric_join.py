@@ -101,7 +101,8 @@ def _split_cells(members: DataFrame, radius: float) -> DataFrame:
         to_pivots[rows["node"].to_numpy()[:, None] == pivots["node"].to_numpy()] = 0
         copies = split(to_pivots, rows["side"].to_numpy(), radius)
         kept = {name: rows[name].take(copies.row) for name in ("cell", "pairs", *_SET)}
-        return pa.table(kept | {"child": copies.child, "side": copies.side.astype(np.int32), "complete": copies.complete})
+        placed = {"child": copies.child, "side": copies.side.astype(np.int32), "complete": copies.complete}
+        return pa.table(kept | placed)
 
     draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("cell", "node"), "node"))
     candidates = members.withColumn("draw", draw).filter(F.col("draw") <= PIVOT_CANDIDATES)
@@ -109,7 +110,8 @@ def _split_cells(members: DataFrame, radius: float) -> DataFrame:
     candidates = candidates.select(*(F.col(name).alias(name) for name in ("cell", *_SET)), every_slice)
     sliced = members.select(*_MEMBER, "pairs", F.pmod(F.xxhash64("node"), F.col("slices")).alias("slice"))
     schema = f"{sliced.select('cell', 'pairs', *_SET).schema.toDDL()}, child long, side int, complete boolean"
-    copies = sliced.groupBy("cell", "slice").cogroup(candidates.groupBy("cell", "slice")).applyInArrow(split_slice, schema)
+    with_candidates = sliced.groupBy("cell", "slice").cogroup(candidates.groupBy("cell", "slice"))
+    copies = with_candidates.applyInArrow(split_slice, schema)
     children = copies.withColumn("cell", F.concat_ws("/", "cell", "child"))
     return children.select(*_MEMBER, "complete", F.col("pairs").alias("parent_pairs"))
 

@@ -74,7 +74,8 @@ def nearest_neighbours(
     short = staging.store(queries.join(satisfied.toDF("id"), "id", "left_anti"))
     if short.isEmpty():
         return found
-    return found.join(satisfied, "query_id", "left_semi").unionByName(_search(collection, short, exhaustive, k, staging))
+    completed = _search(collection, short, exhaustive, k, staging)
+    return found.join(satisfied, "query_id", "left_semi").unionByName(completed)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

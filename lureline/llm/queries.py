@@ -49,7 +49,8 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 def text_tokens(spark: SparkSession, tokenizer_dir: str | None = None) -> Column:
     """The tokens of ``text`` in the multilingual vocabulary of a folder, by default that named by TOKENIZER_DIR."""
-    return token_count(spark, F.col("text"), os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    vocabulary_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return token_count(spark, F.col("text"), vocabulary_path)
 
 
 def is_held_out() -> Column:
@@ -119,5 +120,6 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is to be toxic, and whether its label was held out of training."""
-    scored = score_toxicity(load(spark, data_dir, "documents").select("doc_id", "text"), toxicity_model(spark, data_dir))
+    texts = load(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(texts, toxicity_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

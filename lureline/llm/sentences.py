@@ -49,7 +49,8 @@ class Sentences(NamedTuple):
         is_last |= np.isin(tokens.data.take(tokens.ends, mode="clip"), list(b"\r\n"))
         _, written = runs(offsets(is_last)[:-1] + row)
         starts = np.flatnonzero(ranges(0, written) % MAX_WORDS == 0)
-        return cls(pa.concat_arrays([folded.dictionary, joined]), words, np.diff(starts, append=len(words)), row[starts])
+        vocabulary = pa.concat_arrays([folded.dictionary, joined])
+        return cls(vocabulary, words, np.diff(starts, append=len(words)), row[starts])
 
     def take(self, chosen: np.ndarray) -> Sentences:
         """Some of the sentences, with a vocabulary of only their words."""

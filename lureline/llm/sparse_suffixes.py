@@ -113,7 +113,8 @@ def reached_spans(suffixes: pa.Table, before: np.ndarray, after: np.ndarray) ->
     """``doc``, ``start`` and ``stop`` of the suffixes that repeat this far before and after their anchors."""
     found = after > 0
     position = suffixes["position"].to_numpy()[found]
-    return {"doc": suffixes["doc"].to_numpy()[found], "start": position - before[found], "stop": position + after[found]}
+    doc = suffixes["doc"].to_numpy()[found]
+    return {"doc": doc, "start": position - before[found], "stop": position + after[found]}
 
 
 def _anchors(symbols: np.ndarray, bounds: np.ndarray, window: int, lead: int) -> Iterator[np.ndarray]:

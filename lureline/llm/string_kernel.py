@@ -94,6 +94,7 @@ class Landmarks:
             is_known = self._subsequences[place] == entries.subsequence[likely]
             holders = self._counts[place[is_known]]
             own, theirs = np.repeat(likely[is_known], holders), ranges(self._starts[place[is_known]], holders)
-            cell, product = entries.word[own] * width + self._landmark[theirs], entries.weight[own] * self._weight[theirs]
+            cell = entries.word[own] * width + self._landmark[theirs]
+            product = entries.weight[own] * self._weight[theirs]
             likeness = np.bincount(cell, product, count * width).astype(np.float32).reshape(count, width)
             yield np.square(np.square(likeness, out=likeness), out=likeness)

@@ -88,7 +88,8 @@ def train(texts: pa.Array | pa.ChunkedArray, is_toxic: np.ndarray) -> ToxicityMo
         model = _fit(Landmarks(landmarks), positives, clean.take(mined))
         word_scores = model.landmarks.expansion(clean.vocabulary, model.coefficients)
         lookalikes = clean.vocabulary.take(np.argsort(-word_scores, kind="stable")[:CLEAN_LANDMARKS])
-        landmarks = pa.concat_arrays([landmarks, lookalikes]).unique()[: len(landmarks) + CLEAN_LANDMARKS // _MINING_TURNS]
+        places = len(landmarks) + CLEAN_LANDMARKS // _MINING_TURNS
+        landmarks = pa.concat_arrays([landmarks, lookalikes]).unique()[:places]
         mined = np.union1d(mined, np.argsort(-clean.total(word_scores), kind="stable")[:_MINED_SENTENCES])
     model = _fit(Landmarks(landmarks), positives, clean.take(mined))
 
@@ -158,7 +159,7 @@ def _suspicion(sentences: Sentences, in_toxic_text: np.ndarray) -> np.ndarray:
 
 
 def _without_near_copies(sentences: Sentences) -> Sentences:
-    """Leave out texts that share a MinHash band with an earlier one: every word of a much-copied text looks like a cue."""
+    """Without the texts that share a MinHash band with an earlier one, whose every word would look like a cue."""
     phrases = window_hashes(np.append(sentences.words, [0, 0]).astype(np.uint64), 3)
     rows = np.repeat(sentences.row, sentences.lengths)
     starts, _ = runs(rows)

@@ -38,7 +38,7 @@ class Sets(NamedTuple):
     def of(cls, table: pa.Table) -> Sets:
         """From the columns ``size`` and ``elements``."""
         listed = table["elements"]
-        return cls(table["size"].to_numpy(), pc.list_value_length(listed).to_numpy(), pc.list_flatten(listed).to_numpy())
+        return cls(*(c.to_numpy() for c in (table["size"], pc.list_value_length(listed), pc.list_flatten(listed))))
 
     def take(self, rows: np.ndarray) -> Sets:
         """Some of the sets."""

@@ -129,7 +129,8 @@ def test_a_split_keeps_every_close_pair_exactly_once(sets, two_sided):
     apart, radius = distances(as_sets(sets), as_sets(sets)), 0.4
     sides = np.arange(len(sets)) % 2 + 1 if two_sided else np.zeros(len(sets), int)
     met = Counter()
-    for (a, cell, side, complete), (b, other_cell, other_side, _) in combinations(zip(*split(apart[:, :3], sides, radius)), 2):
+    copies = zip(*split(apart[:, :3], sides, radius))
+    for (a, cell, side, complete), (b, other_cell, other_side, _) in combinations(copies, 2):
         if cell == other_cell and side + other_side in (0, 3):
             met[a, b] += 1
             assert not complete or apart[a, b] <= radius

@@ -50,7 +50,8 @@ def test_recall_on_the_samples(spark, tables):
 
 def test_recall_holds_for_queries_that_the_tables_were_not_fitted_on(spark):
     random = np.random.default_rng(0)
-    vectors = dict(enumerate((40 * random.normal(size=(30, 1, 12)) + 9 * random.normal(size=(30, 50, 12))).reshape(-1, 12)))
+    clusters = 40 * random.normal(size=(30, 1, 12)) + 9 * random.normal(size=(30, 50, 12))
+    vectors = dict(enumerate(clusters.reshape(-1, 12)))
     table = embeddings(spark, vectors.items())
     result = nearest_neighbours(table, table.filter("vec_id % 5 = 0"), tuning_queries=40)
     assert_good_ranking(result, vectors, range(0, 1500, 5))

@@ -27,10 +27,12 @@ def ids(rows):
 
 def test_the_sample_passes_through_every_stage(spark, sample_dir):
     after = stage_outputs(spark, documents(spark, sample_rows(sample_dir, "documents")), sample_dir)
-    kept = Counter((label["toxic"], label["doc_id"] in ids(after["toxicity"])) for label in sample_rows(sample_dir, "labels"))
+    harmless = ids(after["toxicity"])
+    kept = Counter((label["toxic"], label["doc_id"] in harmless) for label in sample_rows(sample_dir, "labels"))
     assert kept[1, False] > 9 * kept[1, True] and kept[0, True] > 30 * kept[0, False]
 
-    assert ids(after["near_duplicates"]) == Counter({row["component_id"] for row in groups_by_brute_force(after["toxicity"])})
+    firsts = {row["component_id"] for row in groups_by_brute_force(after["toxicity"])}
+    assert ids(after["near_duplicates"]) == Counter(firsts)
     before = {row["doc_id"]: row["text"] for row in after["near_duplicates"]}
     assert ids(after["pii"]).keys() == before.keys()
     assert all(row["text"] != before[row["doc_id"]] for row in after["pii"] if "@" in row["text"])

@@ -83,7 +83,7 @@ def test_lookalikes_are_left_alone(spark):
 def test_equal_values_stay_linked_across_documents_and_spellings(spark):
     first = "4111 1111 1111 1111;(212) 555-0187;JO@EXAMPLE.ORG;25/03/1990"
     second = "4111111111111111;212-555-0187;jo@example.org;March 25, 1990"
-    a, b = ([re.sub(r"\W", "", value).lower() for value in row.text.split(";")] for row in rewritten(spark, [first, second]))
+    a, b = (re.sub(r"[^\w;]", "", row.text).lower().split(";") for row in rewritten(spark, [first, second]))
     assert a[:3] == b[:3]
     assert datetime.datetime.strptime(a[3], "%d%m%Y") == datetime.datetime.strptime(b[3], "%B%d%Y")
     assert rewritten(spark, [first])[0].text != rewritten(spark, [first], "another key")[0].text
@@ -112,7 +112,8 @@ def test_odd_rows_and_extra_columns(spark, rows):
 
 
 def test_the_sample_loses_its_personal_data_and_nothing_else(spark, sample_dir):
-    result, personal = queries.pseudonymised_documents(spark, sample_dir), r"\S+@\S+|\d{16}|\(\d+\) \d+-\d+|\d+(?:\.\d+){3}"
+    result = queries.pseudonymised_documents(spark, sample_dir)
+    personal = r"\S+@\S+|\d{16}|\(\d+\) \d+-\d+|\d+(?:\.\d+){3}"
     assert not uses_python(result) and "Exchange" not in executed_plan(result)
     texts = {row["doc_id"]: row["text"] for row in rows_of(result)}
     for row in pick(sample_rows(sample_dir, "documents"), "doc_id", "text"):

@@ -36,7 +36,8 @@ def cut_by_brute_force(rows, tokenise, window, within_document):
 
 def expected_bytes(rows, window=100):
     return [
-        {"doc_id": doc_id, "n_bytes": len(all_), "n_removed": len(all_) - len(kept), "spans": spans, "kept": bytes(kept)}
+        {"doc_id": doc_id, "n_bytes": len(all_), "n_removed": len(all_) - len(kept), "spans": spans}
+        | {"kept": bytes(kept)}
         for doc_id, all_, kept, spans in cut_by_brute_force(rows, bytes, window, within_document=True)
     ]
 

@@ -79,7 +79,8 @@ def test_sentences_are_folded_and_never_cross_texts():
 
 
 def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
-    toxic = [f"You are {word} today." for word in ["IDIOT", "i.d.i.o.t", "m o r o n", "stu-pid", "stuxpid", "wortxhleyss"]]
+    disguises = ["IDIOT", "i.d.i.o.t", "m o r o n", "stu-pid", "stuxpid", "wortxhleyss"]
+    toxic = [f"You are {word} today." for word in disguises]
     toxic.append(" ".join(prose("long", 20_000)) + ". Stupid idiot.")
     clean = [" ".join(prose(f"clean {n}", 10 * n)) for n in range(1, 40)] + [" ".join(prose("long", 20_000))]
     scored = score_toxicity(documents(spark, numbered(toxic + clean)), model).orderBy("doc_id").collect()
@@ -104,7 +105,8 @@ def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda texts, is_toxic: Counter(zip(texts.to_pylist(), is_toxic)))
     docs = documents(spark, numbered(["clean"] * 50 + ["toxic " * 10] * 50))
     marks = labels(spark, [(n, n // 50) for n in range(100)] + [(n, 0) for n in range(100)])
-    assert fit_toxicity(docs, marks, sample_rows=20, sample_bytes=200) == {("clean", False): 20, ("toxic " * 10, True): 3}
+    sample = fit_toxicity(docs, marks, sample_rows=20, sample_bytes=200)
+    assert sample == {("clean", False): 20, ("toxic " * 10, True): 3}
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
