@@ -17,7 +17,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model learnt from the folder's labels finds toxic. Null and empty texts, and repeated rows, stay."""
+    """Drop what a model of the folder's labels finds toxic. Null and empty texts stay, and so do repeated rows."""
     return score_toxicity(docs, toxicity_model(spark, sf_dir)).filter("predicted = 0").select(*DOCUMENT_COLUMNS)
 
 
