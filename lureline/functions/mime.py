@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Callable
-from email import message_from_bytes
+from collections.abc import Callable, Iterator
 from email.errors import HeaderParseError
 from email.header import decode_header
 from email.message import Message
-from email.parser import HeaderParser
+from email.parser import BytesHeaderParser, HeaderParser
 from email.utils import quote
 
 import pyarrow as pa
@@ -24,6 +23,8 @@ _ENCODED_WORD = r"=\?[^?\s]+\?[bBqQ]\?[ ->@-~]*\?="
 _ENCODED_RUN = re.compile(rf"{_ENCODED_WORD}(?:[ \t]*{_ENCODED_WORD})*")
 # A quoted string, an encoded name, or an address or comment, which is not to be decoded.
 _SENDER_PIECE = re.compile(rf'(?P<quoted>"(?:[^"\\]|\\.)*"?)|(?P<encoded>{_ENCODED_RUN.pattern})|<[^<>]*>|\([^()]*\)')
+_HEADER_LINES = re.compile(rb"(?:(?:From |[!-9;-~]*:|[\t ]).*\n?)*+")
+_DASHED_LINE = re.compile(rb"^--(.*)\n?", re.MULTILINE)
 
 
 def _with_line_feeds(content: bytes) -> bytes:
@@ -84,17 +85,69 @@ def _part_text(part: Message) -> str:
     return _to_text(part.get_payload(decode=True), charset)
 
 
+class _Parts:
+    """The parts of a message in order, the outermost first, found in one pass with a stack of boundaries.
+
+    The ``email`` parser recurses instead, so a sender could nest a message beyond its reach.
+    """
+
+    def __init__(self, content: bytes) -> None:
+        self._content = content
+        # The boundaries of the multiparts around the current part, outermost first, and their default types.
+        self._open: dict[bytes, str] = {}
+
+    def __iter__(self) -> Iterator[Message]:
+        position, default_type = 0, "text/plain"
+        while position is not None:
+            end = self._next_delimiter(position, _HEADER_LINES.match(self._content, position).end())
+            part = BytesHeaderParser().parsebytes(self._content[position:end])
+            part.set_default_type(default_type)
+            start = end + self._content.startswith(b"\n", end)
+            if part.get_content_maintype() == "message" and part.get_content_subtype() != "delivery-status":
+                position, default_type = start, "text/plain"
+            else:
+                if part.get_content_maintype() == "multipart" and (boundary := part.get_boundary()) is not None:
+                    inner_type = "message/rfc822" if part.get_content_subtype() == "digest" else "text/plain"
+                    self._open.setdefault(boundary.encode("utf-8", "surrogateescape"), inner_type)
+                end = self._next_delimiter(start, len(self._content))
+                part.set_payload(self._content[start:end].removesuffix(b"\n" if self._open else b""))
+                position, default_type = self._next_part(end)
+            yield part
+
+    def _next_delimiter(self, start: int, limit: int) -> int:
+        for line in _DASHED_LINE.finditer(self._content, start, limit):
+            name = line[1].rstrip(b" \t")
+            if name in self._open or name.removesuffix(b"--") in self._open:
+                return line.start()
+        return limit
+
+    def _next_part(self, delimiter: int) -> tuple[int | None, str]:
+        """Close the multiparts that end here; give the start and default type of the next part, if any."""
+        while line := _DASHED_LINE.match(self._content, delimiter):
+            name = line[1].rstrip(b" \t")
+            boundary = name if name in self._open else name.removesuffix(b"--")
+            while next(reversed(self._open)) != boundary:
+                self._open.popitem()
+            if name == boundary:
+                return line.end(), self._open[boundary]
+            self._open.popitem()
+            delimiter = self._next_delimiter(line.end(), len(self._content))
+        return None, ""
+
+
 def read_body(content: bytes) -> str | None:
     """The readable text of a message, or None if it cannot be decoded, as with an unknown charset.
 
-    Of a multipart message only inline plain text counts; a single part may be of any text type.
+    Of a multipart or forwarded message only inline plain text counts, at any depth. A single part may be
+    of any text type.
     """
     try:
-        message = message_from_bytes(_with_line_feeds(content))
-        if message.get_content_maintype() == "text":
-            return _part_text(message)
-        return "\n".join(filter(None, map(_part_text, filter(_is_inline_plain_text, message.walk()))))
-    except (LookupError, ValueError, TypeError, RecursionError):
+        parts = iter(_Parts(_with_line_feeds(content)))
+        message = next(parts)
+        if message.get_content_maintype() == "multipart" or message.get_content_type() == "message/rfc822":
+            return "\n".join(filter(None, map(_part_text, filter(_is_inline_plain_text, parts))))
+        return _part_text(message) if message.get_content_maintype() == "text" else ""
+    except (LookupError, ValueError, TypeError):
         return None
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from functools import reduce
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from tests.support import assert_same_rows, frame
 
 
 def multipart(*parts, boundary=b"edge", closed=True):
-    head = b"Content-Type: multipart/mixed; boundary=%s\n\n" % boundary
+    head = b'Content-Type: multipart/mixed; boundary="%s"\n\n' % boundary
     return head + b"".join(b"--%s\n%s\n" % (boundary, part) for part in parts) + (b"--%s--" % boundary) * closed
 
 
@@ -43,14 +44,34 @@ UNKNOWN = b"Content-Type: text/plain; charset=x-unknown\n"
         (multipart(PLAIN + b"one", UNKNOWN + b"\nx"), None),
         (multipart(b"Content-Type: message/rfc822\n\n" + multipart(PLAIN + b"deep", boundary=b"inner")), "deep"),
         (b"Content-Type: multipart/mixed\n\nno boundary", ""),
-        (b"Content-Type: message/rfc822\n\n" * 5_000, None),
+        (b"Content-Type: message/rfc822\n\n" * 5_000 + PLAIN + b"deep", "deep"),
+        (reduce(lambda inner, n: multipart(inner, boundary=b"%d" % n), range(2_000), PLAIN + b"deep"), "deep"),
+        (b"Content-Type: message/delivery-status\n\nStatus: 5.0.0\n\nstray words", ""),
     ],
-    ids=range(17),
+    ids=range(19),
 )
 def test_body(content, body):
     assert read_body(content) == body
 
 
+def test_parts_are_found_as_the_standard_parser_finds_them():
+    rng = random.Random(4)
+
+    def entity(depth):
+        kind = rng.choice(["leaf", "leaf", "forwarded", "multipart"] if depth else ["forwarded", "multipart"])
+        if kind == "leaf" or depth > 4:
+            head = rng.choice([PLAIN, HTML, b"\n", b"", b"X: y\n", b"Content-Disposition: attachment\n\n"])
+            return head + rng.choice([b"one", b"two\n\n--other\nthree", b"--b:1x\nfour"])
+        if kind == "forwarded":
+            return b"Content-Type: message/rfc822\n\n" + entity(depth + 1)
+        parts = [entity(depth + 1) for _ in range(rng.randint(1, 3))]
+        whole = multipart(*parts, boundary=b"b:%d" % depth).replace(b"mixed", rng.choice([b"mixed", b"digest"]), 1)
+        return whole + rng.choice([b"", b" \t\nepilogue"])
+
+    for content in (entity(0) for _ in range(2_000)):
+        assert read_body(content).strip() == brute_force.parse_mime(content)["body"]
+
+
 def test_headers(spark):
     cases = {
         b"": ("", None, None),
