@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lureline.functions.losses import LogisticLoss
-from lureline.operators.sizing import collect_bounded, small_frame
-from lureline.operators.solver import Problem, solve
+from lureline.operators.sizing import broadcast_if_counted_few
+from lureline.operators.solver import ConvergenceWarning, Problem, solve
 from lureline.operators.training_set import TrainingSet
-
-MAX_DETECTORS = 100_000
+from lureline.sources.folders import Scratch
 
 _MAX_ITERATIONS = 200
+_STEP_LENGTHS = [0.0, 0.125, 0.5, 1.0, 2.0]
 
 
 def fit_sigmoids(margins: TrainingSet, groups: Sequence[int], tolerance: float = 0.0) -> list[tuple[float, float]]:
@@ -43,24 +43,79 @@ def fit_sigmoids(margins: TrainingSet, groups: Sequence[int], tolerance: float =
 
 
 def calibrate_detectors(scored: DataFrame) -> DataFrame:
-    """Per ``detector`` of labelled ``score`` rows, its class sizes and its sigmoid.
+    """Per ``detector`` of labelled ``score`` rows, its class sizes and its sigmoid, with the targets above.
 
-    Scores are centred on their median and scaled to their range for the fit, so that neither a large
-    offset nor an outlier costs precision.
+    Each Newton step is one grouped aggregate over the distinct scores of the detectors that have not yet
+    converged. Their parameters stay in a table, so the number of detectors hardly matters. Scores are centred
+    on their median and scaled to their range, so that neither a large offset nor an outlier costs precision.
     """
-    spark = scored.sparkSession
-    ranges = scored.groupBy("detector").agg(F.min("score"), F.percentile_approx("score", 0.5, 100), F.max("score"))
-    scalings = [
-        (detector, group, middle, (high / 2 - low / 2) or 1.0)
-        for group, (detector, low, middle, high) in enumerate(collect_bounded(ranges, MAX_DETECTORS, "detectors"))
-    ]
-    lookup = small_frame(spark, scalings, "detector string, group int, middle double, radius double")
-    features = F.expr("named_struct('idx', array(0), 'values', array((score - middle) / radius))")
-    matrix = scored.join(F.broadcast(lookup), "detector").withColumn("features", features)
-    rows = []
-    with TrainingSet.of(matrix, F.col("group"), precision=np.float64) as data:
-        sigmoids = fit_sigmoids(data, range(len(scalings)))
-        for (detector, group, middle, radius), (slope, offset) in zip(scalings, sigmoids):
-            n_legit, n_phishing = data.class_sizes([group])
-            rows.append((detector, n_phishing, n_legit, slope / radius, offset - slope * middle / radius))
-    return small_frame(spark, rows, "detector string, n_phishing long, n_legit long, calib_a double, calib_b double")
+    scratch = Scratch(scored.sparkSession)
+    sizes = F.expr("count_if(label = 1) AS phishing"), F.expr("count_if(label != 1) AS legit")
+    points = scratch.store(scored.groupBy("detector", "score").agg(*sizes))
+    state = scratch.store(_first_guess(points))
+    n_open = state.count()
+    for _ in range(_MAX_ITERATIONS):
+        if not n_open:
+            break
+        stepped = _newton_step(points, broadcast_if_counted_few(state.filter("is_open"), n_open))
+        progress, unchanged = Observation(), state.filter("NOT is_open")
+        state = scratch.store(stepped.unionByName(unchanged).observe(progress, F.expr("count_if(is_open) AS n_open")))
+        n_open = progress.get["n_open"]
+    if n_open:
+        warnings.warn(f"{n_open} calibrations did not converge", ConvergenceWarning, stacklevel=2)
+    slope = "(a + step_a) / about.radius"
+    return state.selectExpr(
+        "detector",
+        "about.n_phishing",
+        "about.n_legit",
+        f"{slope} AS calib_a",
+        f"b + step_b - {slope} * about.middle AS calib_b",
+    )
+
+
+def _first_guess(points: DataFrame) -> DataFrame:
+    """Per detector, what does not change (``about``), a flat sigmoid ``a``, ``b`` and no step to take yet."""
+    about = """struct(sum(phishing) AS n_phishing, sum(legit) AS n_legit, percentile_approx(score, 0.5, 100) AS middle,
+        nvl(nullif(max(score) / 2 - min(score) / 2, 0), 1) AS radius) AS about"""
+    prior = "ln((about.n_phishing + 1) / (about.n_legit + 1)) AS b"
+    described = points.groupBy("detector").agg(F.expr(about))
+    return described.selectExpr("*", "0D AS a", prior, "0D AS step_a", "0D AS step_b", "true AS is_open")
+
+
+def _newton_step(points: DataFrame, state: DataFrame) -> DataFrame:
+    """Try several lengths of each detector's step at once, move to the best, and work out the next step there."""
+    rows = (
+        points.join(state, "detector")
+        .withColumn("length", F.explode(F.lit(_STEP_LENGTHS)))
+        .selectExpr(
+            "*",
+            "phishing + legit AS n",
+            "phishing * (1 - 1 / (about.n_phishing + 2)) + legit / (about.n_legit + 2) AS target",
+            "if(least(about.n_phishing, about.n_legit) > 0, (score - about.middle) / about.radius, 0) AS x",
+        )
+        .selectExpr("*", "(a + length * step_a) * x + b + length * step_b AS z")
+        .selectExpr("*", "n / (1 + exp(-z)) - target AS error", "n / (2 + 2 * cosh(z)) AS curvature")
+    )
+    sums = {
+        "loss": "n * log1p(exp(-abs(z))) + if(z > 0, n - target, target) * abs(z)",
+        "g_a": "error * x",
+        "g_b": "error",
+        "h_aa": "curvature * x * x",
+        "h_ab": "curvature * x",
+        "h_bb": "curvature",
+    }
+    totals = (F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
+    trials = rows.groupBy(*state.columns, "length").agg(*totals)
+    # Near the optimum all losses agree to rounding, and the full step is then the right one.
+    best = f"min_by(struct(length, {', '.join(sums)}), loss * if(length = 1, 1 - 1e-11, 1)) AS best"
+    moved = trials.groupBy(*state.columns).agg(F.expr(best)).select("*", "best.*")
+    moved = moved.selectExpr("*", "nvl(try_divide(h_ab * g_b - h_bb * g_a, h_aa * h_bb - h_ab * h_ab), 0) AS next_a")
+    return moved.selectExpr("*", "nvl(try_divide(-g_b - h_ab * next_a, h_bb), 0) AS next_b").selectExpr(
+        "detector",
+        "about",
+        "a + length * step_a AS a",
+        "b + length * step_b AS b",
+        "if(length = 0, step_a / 64, next_a) AS step_a",
+        "if(length = 0, step_b / 64, next_b) AS step_b",
+        "abs(g_a * next_a + g_b * next_b) > 1e-11 * loss AS is_open",
+    )

@@ -40,6 +40,11 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def broadcast_if_counted_few(frame: DataFrame, n_rows: float) -> DataFrame:
+    """The same choice for a narrow join side whose number of rows is known already. Runs no job."""
+    return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimiser's estimate of a table's size, which for a scan comes from its files. Runs no job."""
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -74,6 +74,16 @@ def test_calibration_reaches_its_optimum_on_extreme_margins(spark):
         assert [errors.mean(), (errors * scaled).mean()] == pytest.approx([0, 0], abs=1e-8)
 
 
+def test_thousands_of_detectors_are_calibrated_together(spark):
+    scored = spark.range(40_000).selectExpr(
+        "string(id % 2000) AS detector", "int(id DIV 2000 % 2) AS label", "label + hash(id) / 2e9 AS score"
+    )
+    fitted = {row.detector: row for row in calibrate_detectors(scored).collect()}
+    _, labels, scores = zip(*scored.filter("detector = '7'").collect())
+    assert len(fitted) == 2000
+    assert (fitted["7"].calib_a, fitted["7"].calib_b) == pytest.approx(brute_force.platt(labels, scores), rel=1e-7)
+
+
 def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, matrix):
     with TrainingSet.of(matrix) as data:
         (before,) = solve(data, [svm_problem(data, WIDTH)])
