@@ -68,18 +68,14 @@ def rank_sources(tallies: DataFrame, *groups: str) -> DataFrame:
 
 def summary_lines(tallies: DataFrame) -> DataFrame:
     """From tallies by ``dataset_name``: the profile as readable text, one row of ``line_no, line`` each."""
-
-    def per_email(amount: str, decimals: int) -> str:
-        # Decimal arithmetic sees exact halves as such, and bround takes them to the even neighbour.
-        quotient = f"CAST({amount} AS decimal(20)) / greatest(all_total, 1)"
-        return f"bround({quotient}, {decimals})"
-
-    percent = per_email("100 * all_phishing", 1)
+    # format_number rounds the exact value of a double, and takes true halves to the even neighbour.
+    share = "all_phishing / greatest(all_total, 1)"
     heading = f"""array(
         concat('Total: ', format_number(all_total, 0), ' emails'),
-        concat('  Phishing/spam: ', format_number(all_phishing, 0), ' (', {percent}, '%)'),
-        concat('  Legitimate:    ', format_number(all_total - all_phishing, 0), ' (', 100 - {percent}, '%)'),
-        concat('  Avg text length: ', format_number({per_email("all_characters", 0)}, 0), ' chars'),
+        concat('  Phishing/spam: ', format_number(all_phishing, 0), ' (', format_number(100 * ({share}), 1), '%)'),
+        concat('  Legitimate:    ', format_number(all_total - all_phishing, 0),
+            ' (', format_number(100 * (1 - {share}), 1), '%)'),
+        concat('  Avg text length: ', format_number(all_characters / greatest(all_total, 1), 0), ' chars'),
         concat('  With non-null sender: ', format_number(all_with_sender, 0)),
         '  By source:')"""
     # A nameless row of zeros makes sure that even an empty corpus has a row to carry the heading.

@@ -108,14 +108,11 @@ FROM ({CLEAN_CORPUS}) WHERE dataset_name IS NOT NULL GROUP BY dataset_name
 """
 
 CORPUS_SUMMARY_LINES = f"""
-WITH totals AS (
-    SELECT *, round_even(1000 * n_phishing / greatest(n_total, 1), 0) / 10 AS percent
-    FROM ({CORPUS_STATS}) WHERE portion = 'full'
-)
+WITH totals AS (SELECT * FROM ({CORPUS_STATS}) WHERE portion = 'full')
 SELECT unnest([1, 2, 3, 4, 5, 6]) AS line_no, unnest([
     printf('Total: %,d emails', n_total),
-    printf('  Phishing/spam: %,d (%.1f%%)', n_phishing, percent),
-    printf('  Legitimate:    %,d (%.1f%%)', n_legit, 100 - percent),
+    printf('  Phishing/spam: %,d (%.1f%%)', n_phishing, 100 * pct_phishing),
+    printf('  Legitimate:    %,d (%.1f%%)', n_legit, 100 * (1 - pct_phishing)),
     printf('  Avg text length: %,d chars', round_even(avg_text_length, 0)::BIGINT),
     printf('  With non-null sender: %,d', n_with_sender),
     '  By source:']) AS line
