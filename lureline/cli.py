@@ -11,7 +11,7 @@ from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from lureline.plans import corpus, evaluation, features, intake, scoring, signals, stored_models, training
+from lureline.plans import corpus, evaluation, features, intake, releases, scoring, signals, stored_models, training
 from lureline.reporting import format_table
 from lureline.session import build_session
 from lureline.sources.deliveries import FILE_FORMATS
@@ -28,6 +28,7 @@ _JOB_MODULES = (
     training,
     evaluation,
     stored_models,
+    releases,
     intake,
     scoring,
     corpus_streams,
@@ -44,7 +45,9 @@ _OPTIONS = {
         "choices": FILE_FORMATS,
         "help": "read the folders train and test in this format instead of the raw_emails table",
     },
-    "number_rows": {"action": "store_true", "help": "the Parquet folders train and test have no row_id; use positions"},
+    "number_rows": {"action": "store_true", "help": "the folders train and test have no row_id; use positions"},
+    "delivery_dir": {"help": "folder of the newly labelled mail"},
+    "budget": {"type": float, "help": "highest false-alarm rate to allow"},
     "recount_links": {"action": "store_true", "help": "train on links counted in the body, as scoring counts them"},
     "budgets": {"type": float, "nargs": "+", "help": "highest false-alarm rates to allow"},
     "mail_folder": {"help": "folder tree of mail files, or one file, to read instead of the message_files table"},
@@ -57,6 +60,7 @@ _OPTIONS = {
     "subject_terms": {"type": int, "help": "size of the subject vocabulary"},
     "body_min_df": {"type": int, "help": "fewest bodies that a term must occur in"},
     "subject_min_df": {"type": int, "help": "fewest subjects that a term must occur in"},
+    "shortlist": {"action": "store_true", "help": "spend a pass on not shuffling rare terms; for a large corpus"},
     "every": {"help": "keep running and look for new files at this interval, such as '30 seconds'"},
     "files_per_batch": {"type": int, "help": "most input files to take in at a time"},
     "body": {

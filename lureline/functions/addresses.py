@@ -3,7 +3,7 @@
 The patterns follow the mailbox syntax of RFC 2822, section 3.4, with its obsolete forms. A value
 must hold exactly one mailbox: lists, empty groups and trailing words give nulls rather than a
 guess. Repetitions are possessive, so long or hostile values neither backtrack nor overflow the
-stack. All functions expect a stripped value.
+stack. All functions expect a stripped value that has been through ``flatten_comments``.
 """
 
 from __future__ import annotations
@@ -13,17 +13,9 @@ from pyspark.sql import functions as F
 
 from lureline.functions.text import or_null, strip
 
-# A pattern cannot count parentheses, so their nesting is spelled out to a depth no real header nears.
-_COMMENT_DEPTH = 16
-
-
-def _comment_text(depth: int) -> str:
-    nested = rf"|\({_comment_text(depth - 1)}\)" if depth > 1 else ""
-    return rf"(?:[^()\\]++|\\.{nested})*+"
-
-
 _GAP = r"[ \t\r\n]*+"
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_COMMENT_TEXT = r"(?:[^()\\]++|\\.)*+"
 _ATOM_OR_DOT = rf'[^ \t\r\n()<>\[\],;:@".]++|{_GAP}\.{_GAP}'
 _LOCAL_PART = rf"(?:{_ATOM_OR_DOT}|{_QUOTED})++"
 _HOST = rf"(?:{_ATOM_OR_DOT}|\[[^\[\]]*+\])++"
@@ -38,11 +30,32 @@ _MAILBOX = (
 )
 # Group 1 is a quoted string, in which parentheses are plain text; group 2 the text of a comment. Either
 # may be left open, which saves scanning to the end of the value again from every opening character.
-_QUOTED_OR_COMMENT = rf"(?s)({_QUOTED}?)|\(({_comment_text(_COMMENT_DEPTH)})\)?"
+_QUOTED_OR_COMMENT = rf"(?s)({_QUOTED}?)|\(({_COMMENT_TEXT})\)?"
 # What counts as a domain: ASCII only, ending in a dot and two or more letters.
 _DOMAIN = r"@([a-z0-9.\-]+\.[a-z]{2,})"
 
 
+def flatten_comments(column: str) -> Column:
+    """The value with the parentheses inside its comments escaped, since a pattern cannot count them.
+
+    Only the rare values that nest parentheses are walked. Output gathers in a short ``tail`` first, so
+    that a long value is not copied at every step.
+    """
+    step = r"""named_struct(
+        'depth', CASE WHEN s.quoted THEN 0 WHEN piece = '(' THEN s.depth + 1
+                      WHEN piece = ')' THEN greatest(s.depth - 1, 0) ELSE s.depth END,
+        'quoted', s.quoted != (piece = '"' AND s.depth = 0),
+        'head', if(octet_length(s.tail) > 1000, s.head || s.tail, s.head),
+        'tail', if(octet_length(s.tail) > 1000, '', s.tail)
+            || if(piece = '(' AND s.depth > 0 OR piece = ')' AND s.depth > 1, chr(92), '') || piece)"""
+    walked = rf"""aggregate(regexp_extract_all({column}, r'(?s)\\.?|[()"]|[^\\()"]++', 0),
+        named_struct('depth', 0, 'quoted', false, 'head', '', 'tail', ''),
+        (s, piece) -> {step}, s -> s.head || s.tail)"""
+    value = F.col(column)
+    is_nested = value.contains("(") & value.rlike(rf"(?s)(?<!\\)(?:\\\\)*+\({_COMMENT_TEXT}\(")
+    return F.when(is_nested, F.expr(walked)).otherwise(value)
+
+
 def without_comments(value: Column) -> Column:
     """The value with its parenthesised comments left out."""
     return F.when(value.contains("("), F.regexp_replace(value, _QUOTED_OR_COMMENT, "$1")).otherwise(value)
@@ -60,7 +73,9 @@ def display_name(value: Column) -> Column:
     words = F.regexp_extract_all(
         F.regexp_extract(bare, _MAILBOX, 1), F.lit(rf'(?s){_QUOTED}|[^ \t\r\n"]++'), 0
     )
-    phrase = F.regexp_replace(F.array_join(words, " "), r'(?s)\\(.)|"', "$1")
+    # A backslash escapes only inside quotes. Those outside are doubled, and so survive the unescaping.
+    protected = F.regexp_replace(F.array_join(words, " "), rf"(?s)({_QUOTED})|(\\)", "$1$2$2")
+    phrase = F.regexp_replace(protected, r'(?s)\\(.)|"', "$1")
     comments = F.array_remove(F.regexp_extract_all(value, F.lit(_QUOTED_OR_COMMENT), 2), "")
     comment = F.regexp_replace(F.array_join(comments, " "), r"(?s)\\(.)", "$1")
     is_named_by_comment = value.contains("(") & (phrase == "") & bare.rlike(_MAILBOX)

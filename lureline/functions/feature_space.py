@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lureline.functions.sparse import list_offsets
+from lureline.functions.sparse import SparseRows, list_offsets
 from lureline.functions.terms import FIELD_COLUMNS, TermList, Tokens, find_tokens
 
 SIGNAL_BLOCK = "hand_crafted"
@@ -28,8 +29,7 @@ class Vocabulary(TermList):
         Counts are damped by a logarithm, and the weights of a row have Euclidean length 1.
         """
         rows, numbers, tf = self.find(tokens)
-        weights = (1 + np.log(tf)) * self.idf[numbers]
-        return rows, numbers, tf, weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
+        return rows, numbers, tf, _unit_length(rows, (1 + np.log(tf)) * self.idf[numbers])
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,11 +69,46 @@ class FeatureSpace:
             entries.append((rows, numbers + blocks[field].start, weights))
         rows, numbers = np.nonzero(signals)
         entries.append((rows, numbers + blocks[SIGNAL_BLOCK].start, signals[rows, numbers] / self.scales[numbers]))
-        rows, idx, values = map(np.concatenate, zip(*entries))
-        by_row = np.argsort(rows, kind="stable")
-        offsets = list_offsets(rows[by_row], len(signals))
-        lists = [pa.ListArray.from_arrays(offsets, flat[by_row]) for flat in (idx.astype(np.int32), values)]
-        return pa.StructArray.from_arrays(lists, ["idx", "values"])
+        return _as_rows(entries, len(signals))
+
+    def reweigh(self, features: pa.StructArray, unweighted: FeatureSpace) -> pa.StructArray:
+        """The features in this space of rows that were encoded in an ``unweighted_union`` that includes it."""
+        given, entries = SparseRows.from_arrow(features), []
+        all_rows = np.repeat(np.arange(len(given)), given.sizes)
+        for block, columns in self.blocks.items():
+            number = np.full(unweighted.width, -1)
+            if vocabulary := self.vocabularies.get(block):
+                places = pc.index_in(unweighted.vocabularies[block].terms, vocabulary.terms)
+                number[unweighted.blocks[block]] = places.fill_null(-1)
+            elif block == SIGNAL_BLOCK:
+                number[unweighted.blocks[block]] = np.arange(len(columns))
+            kept = number[given.idx] >= 0
+            rows, numbers = all_rows[kept], number[given.idx[kept]]
+            if vocabulary:
+                values = _unit_length(rows, given.values[kept] * vocabulary.idf[numbers])
+            else:
+                values = given.values[kept] / self.scales[numbers]
+            entries.append((rows, numbers + columns.start, values))
+        return _as_rows(entries, len(given))
+
+
+def unweighted_union(spaces: Sequence[FeatureSpace]) -> FeatureSpace:
+    """A space with the terms of all the given ones and no idf or scales, so that mail is tokenised once for all."""
+    terms = {field: pa.concat_arrays([s.vocabularies[field].terms for s in spaces]).unique() for field in FIELD_COLUMNS}
+    vocabularies = {field: Vocabulary(listed.sort(), np.ones(len(listed))) for field, listed in terms.items()}
+    return FeatureSpace.of(vocabularies, np.ones_like(spaces[0].scales))
+
+
+def _unit_length(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
+
+
+def _as_rows(entries: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], n_rows: int) -> pa.StructArray:
+    rows, idx, values = map(np.concatenate, zip(*entries))
+    by_row = np.argsort(rows, kind="stable")
+    offsets = list_offsets(rows[by_row], n_rows)
+    lists = [pa.ListArray.from_arrays(offsets, flat[by_row]) for flat in (idx.astype(np.int32), values)]
+    return pa.StructArray.from_arrays(lists, ["idx", "values"])
 
 
 def vocabulary_matches(text: Column | str, vocabulary: Vocabulary) -> Column:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lureline.functions.addresses import display_name, domain_of, email_address
+from lureline.functions.addresses import display_name, domain_of, email_address, flatten_comments
 from lureline.functions.text import WHITE_SPACE, strip
-from lureline.operators.sizing import broadcast_if_small, estimated_bytes
+from lureline.operators.sizing import MAX_BROADCAST_ROWS
 from lureline.schemas import CLEAN_EMAILS, RAW_EMAILS, require_columns
 
 # Bodies that stand for "no body", in any letter case.
@@ -61,15 +61,16 @@ def first_copies(usable: DataFrame) -> DataFrame:
 
 def with_sender_parts(mail: DataFrame) -> DataFrame:
     """Add the name, address and domain of the stripped ``sender``."""
-    sender = F.col("sender")
-    parsed = mail.withColumns({"sender_name": display_name(sender), "sender_email": email_address(sender)})
-    return parsed.withColumn("sender_domain", domain_of("sender_email"))
+    flat, mailbox = mail.withColumn("mailbox", flatten_comments("sender")), F.col("mailbox")
+    parsed = flat.withColumns({"sender_name": display_name(mailbox), "sender_email": email_address(mailbox)})
+    return parsed.withColumn("sender_domain", domain_of("sender_email")).drop("mailbox")
 
 
 def with_address_parts(mail: DataFrame) -> DataFrame:
     """Add the parts of the stripped ``sender``, and the address and domain of the stripped ``receiver``."""
-    parsed = with_sender_parts(mail).withColumn("receiver_email", email_address(F.col("receiver")))
-    return parsed.withColumn("receiver_domain", domain_of("receiver_email"))
+    flat = with_sender_parts(mail).withColumn("mailbox", flatten_comments("receiver"))
+    parsed = flat.withColumn("receiver_email", email_address(F.col("mailbox")))
+    return parsed.withColumn("receiver_domain", domain_of("receiver_email")).drop("mailbox")
 
 
 def clean_emails(raw: DataFrame) -> DataFrame:
@@ -78,17 +79,17 @@ def clean_emails(raw: DataFrame) -> DataFrame:
 
 
 def winning_arrivals(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The de-duplicated ``arrivals`` that belong in a corpus which already holds ``stored``.
+    """``fingerprint`` and ``row_id`` of the de-duplicated ``arrivals`` that belong in a corpus holding ``stored``.
 
     Those are the new e-mails, and the ones that come before their stored copy; ``replaces`` is that
-    copy's ``row_id``. Of ``stored`` only the fingerprint, split and row id are read.
+    copy's ``row_id``. Both tables should be written ones, of which only these keys and the split are read.
     """
     rivals = stored.selectExpr("fingerprint", "split AS stored_split", "row_id AS replaces")
-    if estimated_bytes(rivals) > estimated_bytes(arrivals):
-        # Reading a small delivery twice is cheaper than shuffling the keys of a large corpus.
-        rivals = rivals.join(broadcast_if_small(arrivals.select("fingerprint")), "fingerprint", "left_semi")
+    if arrivals.count() <= MAX_BROADCAST_ROWS:
+        # The rivals of a small delivery are picked out during the scan, so the corpus is not shuffled.
+        rivals = rivals.join(F.broadcast(arrivals.select("fingerprint")), "fingerprint", "left_semi")
     wins = F.isnull("replaces") | (precedence() < precedence("stored_split", "replaces"))
-    return arrivals.join(rivals, "fingerprint", "left").filter(wins).drop("stored_split")
+    return arrivals.join(rivals, "fingerprint", "left").filter(wins).select("fingerprint", "row_id", "replaces")
 
 
 def audit_cleaning(raw: DataFrame) -> DataFrame:

@@ -9,25 +9,28 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import product
+from itertools import islice, product
 from statistics import fmean
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lureline.operators.extractor import FeatureExtractor, features_in_spaces, fit_spaces, with_features
+from lureline.functions.feature_space import FeatureSpace, unweighted_union
+from lureline.functions.sparse import FEATURES_TYPE, SparseRows
+from lureline.operators.extractor import FeatureExtractor, fit_spaces, with_features
 from lureline.operators.metrics import exact_auc
-from lureline.operators.models import margins
-from lureline.operators.sizing import collect_bounded, small_frame
+from lureline.operators.models import linear_scores
+from lureline.operators.sizing import small_frame
 from lureline.operators.solver import Problem, solve
 from lureline.operators.training import ALL_FOLDS, fit_space_and_folds, logistic_problem, require_classes
 from lureline.operators.training_set import TrainingSet
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
+from lureline.sources.folders import Scratch
 
 DEFAULT_C_VALUES = (0.1, 1.0, 10.0)
 
-MAX_SOURCES = 10_000
-# Every held-out source has a feature matrix of its own; this many are cached at a time.
+# This many held-out sources share the passes that read the mail. Only one's matrix is cached at a time.
 _SOURCES_AT_ONCE = 8
 
 
@@ -37,6 +40,10 @@ def _fit_rankers(data: TrainingSet, problems: Sequence[Problem]) -> list[tuple]:
     return [(solution.coef, solution.intercept) for solution in solutions]
 
 
+def _score_per_variant(space: FeatureSpace, rankers: Sequence[tuple]) -> Column:
+    return F.posexplode_outer(linear_scores(space, rankers)["margins"]).alias("variant", "score")
+
+
 def _auc_per_variant(scored: DataFrame) -> dict[int, float | None]:
     return dict(exact_auc(scored, ["variant"]).select("variant", "auc").collect())
 
@@ -46,12 +53,11 @@ def cross_validate(train: DataFrame, c_values: Sequence[float] = DEFAULT_C_VALUE
     c_values = sorted(map(float, c_values))
     variants = list(product(c_values, sorted(ALL_FOLDS)))
     space, fold_of_email = fit_space_and_folds(train)
-    matrix = with_features(train.withColumn("fold", fold_of_email), space)
-    with TrainingSet.of(matrix, F.col("fold")) as data:
+    with TrainingSet.of(with_features(train, space), fold_of_email) as data:
         require_classes(data, ALL_FOLDS, at_least=len(ALL_FOLDS))
         rankers = _fit_rankers(data, [logistic_problem(data, space.width, ALL_FOLDS - {f}, c) for c, f in variants])
         sizes = {fold: sum(data.class_sizes([fold])) for fold in ALL_FOLDS}
-    scored = matrix.select("label", "fold", F.posexplode_outer(margins("features", rankers)).alias("variant", "score"))
+    scored = train.select("label", fold_of_email.alias("fold"), _score_per_variant(space, rankers))
     held_out_fold = F.lit([fold for _, fold in variants])[F.col("variant")]
     by_number = _auc_per_variant(scored.filter(F.col("fold") == held_out_fold))
     auc = {variant: by_number[n] for n, variant in enumerate(variants)}
@@ -72,8 +78,7 @@ def ablate_blocks(train: DataFrame, test: DataFrame) -> DataFrame:
         whole = logistic_problem(data, space.width)
         rankers = _fit_rankers(data, [replace(whole, columns=columns) for columns in blocks.values()])
         n_train = sum(data.class_sizes(whole.groups))
-    scores = F.posexplode_outer(margins("features", rankers)).alias("variant", "score")
-    auc, n_test = _auc_per_variant(with_features(test, space).select("label", scores)), test.count()
+    auc, n_test = _auc_per_variant(test.select("label", _score_per_variant(space, rankers))), test.count()
     return small_frame(
         train.sparkSession,
         [(name, len(columns), n_train, n_test, auc.get(n)) for n, (name, columns) in enumerate(blocks.items())],
@@ -85,32 +90,35 @@ def hold_out_sources(mail: DataFrame, limits: VocabularyLimits = DEFAULT_LIMITS)
     """Per source with test mail, its AUC under an extractor and a model fitted on all other sources."""
     mail = mail.withColumn("source", F.lower("dataset_name"))
     train, test = mail.filter("split = 'train'"), mail.filter("split = 'test' AND source IS NOT NULL")
-    n_test = dict(collect_bounded(test.groupBy("source").count(), MAX_SOURCES, "sources"))
-    sources, rows = sorted(n_test), []
-    for start in range(0, len(sources), _SOURCES_AT_ONCE):
-        batch = sources[start : start + _SOURCES_AT_ONCE]
-        for source, (n_train, width, auc) in zip(batch, _hold_out(train, test, batch, limits)):
-            rows.append((source, n_train, n_test[source], width, auc))
+    sources, rows = test.groupBy("source").count().toLocalIterator(), []
+    while n_test := dict(islice(sources, _SOURCES_AT_ONCE)):
+        is_from = [F.col("source").eqNullSafe(source) for source in n_test]
+        spaces = fit_spaces(train, [~condition for condition in is_from], limits)
+        union = unweighted_union(spaces)
+        with Scratch(mail.sparkSession) as scratch:
+            counted = scratch.store(with_features(mail, union).select("source", "label", "features", "split"), "split")
+            for source, condition, space in zip(n_test, is_from, spaces):
+                n_train, auc = _hold_out(counted, condition, space, union)
+                rows.append((source, n_train, n_test[source], space.width, auc))
     return small_frame(mail.sparkSession, rows, "source string, n_train long, n_test long, n_features int, auc double")
 
 
-def _hold_out(train: DataFrame, test: DataFrame, sources: Sequence[str], limits: VocabularyLimits) -> list[tuple]:
-    """Train size, matrix width and AUC for each of a few held-out sources."""
-    is_from = [F.col("source").eqNullSafe(source) for source in sources]
-    spaces = fit_spaces(train, [~condition for condition in is_from], limits)
-    is_held_out = F.array(*is_from)[F.col("variant")]
-
-    def per_variant(mail: DataFrame, values: dict[int, Column], name: str) -> DataFrame:
-        pairs = [part for n, value in values.items() for part in (F.lit(n), value)]
-        encoded = mail.withColumn("encoded", features_in_spaces(spaces))
-        return encoded.select("label", "source", F.stack(F.lit(len(values)), *pairs).alias("variant", name))
-
-    features = {n: F.col(f"encoded.space_{n}") for n in range(len(spaces))}
-    with TrainingSet.of(per_variant(train, features, "features").filter(~is_held_out), F.col("variant")) as data:
-        class_sizes = [data.class_sizes([n]) for n in features]
-        fittable = [n for n in features if min(class_sizes[n]) > 0]
-        rankers = _fit_rankers(data, [logistic_problem(data, spaces[n].width, frozenset([n])) for n in fittable])
-    scores = {n: margins(features[n], [ranker])[0] for n, ranker in zip(fittable, rankers)}
-    test = test.filter(F.col("source").isin(*sources))
-    auc = _auc_per_variant(per_variant(test, scores, "score").filter(is_held_out)) if scores else {}
-    return [(sum(class_sizes[n]), space.width, auc.get(n)) for n, space in enumerate(spaces)]
+def _hold_out(
+    counted: DataFrame, is_held_out: Column, space: FeatureSpace, union: FeatureSpace
+) -> tuple[int, float | None]:
+    """Train size and AUC for one held-out source, from term counts that are weighed anew rather than recounted."""
+    reweighed = F.arrow_udf(lambda features: space.reweigh(features, union), FEATURES_TYPE)("features")
+    train = counted.filter("split = 'train'").filter(~is_held_out)
+    with TrainingSet.of(train.withColumn("features", reweighed)) as data:
+        class_sizes = data.class_sizes([0])
+        if not min(class_sizes):
+            return sum(class_sizes), None
+        ((coef, _),) = _fit_rankers(data, [logistic_problem(data, space.width)])
+
+    @F.arrow_udf("double")
+    def score(features: pa.Array) -> pa.Array:
+        return pa.array(SparseRows.from_arrow(space.reweigh(features, union)).dot(coef))
+
+    test = counted.filter("split = 'test'").filter(is_held_out)
+    scored = test.select(F.lit(0).alias("variant"), "label", score("features").alias("score"))
+    return sum(class_sizes), _auc_per_variant(scored)[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -86,24 +86,22 @@ def fit_spaces(mail: DataFrame, subsets: Sequence[Column], limits: VocabularyLim
     return list(map(FeatureSpace.of, vocabularies, scales))
 
 
-def features_in_spaces(spaces: Sequence[FeatureSpace]) -> Column:
-    """An e-mail's features in each space, as struct fields ``space_0`` onwards. It is tokenised once."""
-    names = [f"space_{n}" for n in range(len(spaces))]
+def from_features(space: FeatureSpace, derive: Callable[[pa.StructArray], pa.Array], returned: str) -> Column:
+    """What ``derive`` makes of each e-mail's features, in the one Python step that computes them."""
     n_signals = len(SIGNALS)
 
     def encode(bodies: pa.Array, subjects: pa.Array, signal_lists: pa.Array) -> pa.Array:
         tokens = {"body": find_tokens(bodies), "subject": find_tokens(subjects)}
-        signals = signal_lists.flatten().to_numpy().reshape(-1, n_signals)
-        return pa.StructArray.from_arrays([space.encode(tokens, signals) for space in spaces], names)
+        return derive(space.encode(tokens, signal_lists.flatten().to_numpy().reshape(-1, n_signals)))
 
-    returned = ", ".join(f"{name}: {FEATURES_TYPE}" for name in names)
     signal_list = F.expr(f"CAST(array({', '.join(SIGNALS)}) AS array<double>)")
-    return F.arrow_udf(encode, f"struct<{returned}>")("text", "subject", signal_list)
+    # The mark stops Spark from copying all feature extraction into a later filter on the result.
+    return F.arrow_udf(encode, returned).asNondeterministic()("text", "subject", signal_list)
 
 
 def with_features(mail: DataFrame, space: FeatureSpace) -> DataFrame:
     """Add ``features``: the ascending ``idx`` and the ``values`` of what is not zero. No shuffle."""
-    return mail.withColumn("features", features_in_spaces([space])["space_0"])
+    return mail.withColumn("features", from_features(space, lambda features: features, FEATURES_TYPE))
 
 
 def name_features(vocabularies: Mapping[str, Vocabulary]) -> list[tuple[str, str]]:

@@ -7,6 +7,7 @@ the columns to group by. A group may hold any share of the rows; none is gathere
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ OUTCOMES = {
     "fn": "label = 1 AND predicted_label = 0",
 }
 
+# A difference is called real beyond this many standard errors: 5% on both sides together.
+SIGNIFICANT_Z = 1.96
+
 # Where the previews of a misjudged e-mail are cut, in code points.
 SUBJECT_PREVIEW, SENDER_PREVIEW, TEXT_PREVIEW = 80, 60, 120
 
@@ -199,11 +203,50 @@ def roc_points(scored: DataFrame, groups: Sequence[str], store: Callable[[DataFr
 def best_thresholds(curve: DataFrame, groups: Sequence[str], budgets: Sequence[float]) -> DataFrame:
     """From ROC points: per group and false-alarm budget, the strictest threshold with the best catch rate.
 
-    A group has no row for a budget that even its highest score exceeds, nor if it has no legitimate mail.
+    Where no threshold is known to fit, as when even the highest score exceeds the budget or there is no
+    legitimate mail, the threshold is null and the counts are those of flagging nothing.
+    """
+    priced = curve.withColumn("budget", F.explode(F.lit(sorted(set(map(float, budgets))))))
+    nothing = "struct(0L AS tp, double(null) AS threshold, 0L AS fp, 0 * tpr AS tpr, 0 * fpr AS fpr)"
+    best = F.expr(f"max(if(fpr <= budget, struct(tp, threshold, fp, tpr, fpr), {nothing})) AS best")
+    chosen = priced.groupBy(*groups, "budget").agg(best)
+    return chosen.select(*groups, "budget", "best.threshold", "best.tp", "best.fp", "best.tpr", "best.fpr")
+
+
+def budget_cutoff(legit: DataFrame, budget: float, store: Callable[[DataFrame], DataFrame]) -> float:
+    """The lowest ``score`` of some legitimate mail that at most a share ``budget`` of that mail lies above."""
+    if not 0 <= budget < 1:
+        raise ValueError("a false-alarm budget must be at least 0 and below 1")
+    if not (n_legit := legit.count()):
+        raise ValueError("there is no legitimate e-mail to set a cut-off on")
+    curve = roc_points(legit.withColumn("label", F.lit(0)), ["label"], store)
+    return curve.filter(F.col("fp") > int(Fraction(str(budget)) * n_legit)).agg(F.max("threshold")).first()[0]
+
+
+def paired_comparison(judged: DataFrame) -> DataFrame:
+    """McNemar's test for every two detectors, on the mail that both scored.
+
+    E-mails on which the same detectors were right and wrong are counted together first, so pairs are
+    formed once per such pattern rather than once per e-mail.
     """
-    affordable = curve.withColumn("budget", F.explode(F.lit(sorted(set(map(float, budgets)))))).filter("fpr <= budget")
-    best = affordable.groupBy(*groups, "budget").agg(F.expr("max(struct(tp, threshold, fp, tpr, fpr)) AS best"))
-    return best.select(*groups, "budget", "best.threshold", "best.tp", "best.fp", "best.tpr", "best.fpr")
+    outcomes = F.expr("sort_array(collect_list(struct(detector, predicted_label = int(label = 1) AS correct))) AS seen")
+    patterns = judged.groupBy("row_id").agg(outcomes).groupBy("seen").agg(F.count("*").alias("n"))
+    pairs = patterns.selectExpr("*", "posexplode(seen) AS (place, a)")
+    pairs = pairs.selectExpr("n", "a", "explode(slice(seen, place + 2, size(seen))) AS b")
+    cells = {
+        "n_shared": "true",
+        "n_both_right": "a.correct AND b.correct",
+        "n_only_a": "a.correct AND NOT b.correct",
+        "n_only_b": "b.correct AND NOT a.correct",
+        "n_both_wrong": "NOT (a.correct OR b.correct)",
+    }
+    better = f"CASE WHEN abs(z_score) > {SIGNIFICANT_Z}D THEN if(z_score > 0, detector_a, detector_b) END"
+    return (
+        pairs.groupBy(F.expr("a.detector AS detector_a"), F.expr("b.detector AS detector_b"))
+        .agg(*(F.expr(f"sum(if({condition}, n, 0)) AS {name}") for name, condition in cells.items()))
+        .withColumn("z_score", F.expr("(n_only_a - n_only_b) / sqrt(greatest(n_only_a + n_only_b, 1))"))
+        .withColumn("better_detector", F.expr(better))
+    )
 
 
 def unit_scores(log: DataFrame) -> DataFrame:

@@ -1,18 +1,21 @@
-"""Fitted linear models, and the columns that apply them to feature rows."""
+"""Fitted linear models, and the columns that apply them to mail."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lureline.functions.feature_space import FeatureSpace
+from lureline.functions.feature_space import SIGNAL_BLOCK, FeatureSpace
 from lureline.functions.literals import sql_double, sql_string
 from lureline.functions.sparse import SparseRows
+from lureline.operators.extractor import from_features
+from lureline.operators.signals import SIGNALS
 
 LOGISTIC, SVM = "logistic", "svm"
 
@@ -20,6 +23,15 @@ LOGISTIC, SVM = "logistic", "svm"
 DECISION_THRESHOLD = 0.5
 
 
+class SignalWeight(NamedTuple):
+    """How a hand-crafted signal enters a model: its stored number, its divisor and its mean weight."""
+
+    feature: str
+    idx: int
+    maxabs: float
+    mean_coef: float
+
+
 @dataclass(frozen=True, eq=False)
 class Fold:
     """One linear function of a model, and the sigmoid that turns its margin into a probability."""
@@ -54,29 +66,37 @@ class Detector:
         """Each feature's weight in a model, averaged over its folds."""
         return np.mean([fold.coef for fold in self.only(model).folds], axis=0)
 
-    def with_margins(self, matrix: DataFrame) -> DataFrame:
-        """Add ``margins``, one per fold in order, to rows that have ``features``."""
-        return matrix.withColumn("margins", margins("features", [(f.coef, f.intercept) for f in self.folds]))
+    def signal_weights(self, model: str) -> list[SignalWeight]:
+        """Every hand-crafted signal's part in a model."""
+        block = self.space.blocks[SIGNAL_BLOCK]
+        idx, coef = self.space.stored_idx[block], self.mean_coef(model)[block]
+        return list(map(SignalWeight, SIGNALS, idx, self.space.scales, coef))
 
-    def fold_scores(self, matrix: DataFrame) -> DataFrame:
+    def with_margins(self, mail: DataFrame) -> DataFrame:
+        """Add ``margins``, one per fold in order, and ``vocabulary_hits`` to mail that has its signals."""
+        scored = mail.withColumn("scores", linear_scores(self.space, [(f.coef, f.intercept) for f in self.folds]))
+        parts = {name: F.col("scores")[name] for name in ("margins", "vocabulary_hits")}
+        return scored.withColumns(parts).drop("scores")
+
+    def fold_scores(self, mail: DataFrame) -> DataFrame:
         """One row per input row, ``model`` and ``fold``, with its ``margin`` and calibrated ``probability``."""
         per_fold = ", ".join(
             f"{sql_string(fold.model)}, {fold.fold}, margins[{position}], {self._sigmoid_sql(position)}"
             for position, fold in enumerate(self.folds)
         )
         stacked = f"stack({len(self.folds)}, {per_fold}) AS (model, fold, margin, probability)"
-        return self.with_margins(matrix).selectExpr("*", stacked).drop("features", "margins")
+        return self.with_margins(mail).selectExpr("*", stacked).drop("margins", "vocabulary_hits")
 
     def probability(self, model: str) -> Column:
         """The mean of a model's calibrated probabilities, for rows that have ``margins``."""
         sigmoids = [self._sigmoid_sql(self.folds.index(fold)) for fold in self.only(model).folds]
         return F.expr(f"({' + '.join(sigmoids)}) / {len(sigmoids)}")
 
-    def predict(self, matrix: DataFrame) -> DataFrame:
+    def predict(self, mail: DataFrame) -> DataFrame:
         """One row per input row and ``model``, with ``probability`` and ``predicted_label``."""
         per_model = [part for model in self.models for part in (F.lit(model), self.probability(model))]
         stacked = F.stack(F.lit(len(self.models)), *per_model).alias("model", "probability")
-        scored = self.with_margins(matrix).select("*", stacked).drop("features", "margins")
+        scored = self.with_margins(mail).select("*", stacked).drop("margins", "vocabulary_hits")
         return scored.withColumn("predicted_label", predicted_label("probability"))
 
     def _sigmoid_sql(self, position: int) -> str:
@@ -84,16 +104,21 @@ class Detector:
         return f"1 / (1 + exp(-({sql_double(fold.calib_a)} * margins[{position}] + {sql_double(fold.calib_b)})))"
 
 
-def margins(features: Column | str, functions: Sequence[tuple[np.ndarray, float]]) -> Column:
-    """For each pair of coefficients and intercept, the margin of a feature row, as ``array<double>``."""
+def linear_scores(space: FeatureSpace, functions: Sequence[tuple[np.ndarray, float]]) -> Column:
+    """A struct of an e-mail's ``margins``, one per pair of coefficients and intercept, and its ``vocabulary_hits``.
+
+    The features never leave the step that computes them.
+    """
+    is_term = np.arange(space.width) < space.blocks[SIGNAL_BLOCK].start
 
-    def apply(column: pa.Array) -> pa.Array:
-        rows = SparseRows.from_arrow(column)
+    def score(features: pa.StructArray) -> pa.Array:
+        rows = SparseRows.from_arrow(features)
         table = np.column_stack([rows.dot(coef) + intercept for coef, intercept in functions])
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(functions), table.ravel())
+        margins = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(functions), table.ravel())
+        hits = replace(rows, values=np.ones(len(rows.idx))).dot(is_term).astype(np.int32)
+        return pa.StructArray.from_arrays([margins, hits], ["margins", "vocabulary_hits"])
 
-    # The mark stops Spark from copying all feature extraction into a later filter on the scores.
-    return F.arrow_udf(apply, "array<double>").asNondeterministic()(features)
+    return from_features(space, score, "struct<margins: array<double>, vocabulary_hits: int>")
 
 
 def predicted_label(probability: str) -> Column:

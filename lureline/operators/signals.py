@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lureline.functions.lexicon import FREE_MAIL_HOSTS, PHRASES
 from lureline.functions.literals import sql_string
 from lureline.functions.text import has_html, mark_count, or_empty, phrase_count, shouted_word_count, word_count
+from lureline.operators.sizing import collect_bounded
 
 BODY_SIGNALS = (
     "text_char_count",
@@ -29,7 +30,8 @@ SIGNALS = (
     BODY_SIGNALS + BODY_PHRASE_SIGNALS + SUBJECT_SIGNALS + SUBJECT_PHRASE_SIGNALS + SENDER_SIGNALS + LINK_SIGNALS
 )
 
-MAX_INLINE_PROVIDERS = 10_000
+# The site's list is part of the extractor, and like its vocabulary must fit in every task.
+MAX_SITE_PROVIDERS = 1_000_000
 
 
 def with_signals(mail: DataFrame, site_providers: DataFrame | None = None) -> DataFrame:
@@ -71,11 +73,12 @@ def with_phrase_signals(mail: DataFrame) -> DataFrame:
 def with_header_signals(mail: DataFrame, site_providers: DataFrame | None = None) -> DataFrame:
     """Add the subject-style, sender and link signals to mail that has its body signals."""
     subject = or_empty("subject")
-    return _with_free_provider_flag(mail, site_providers).withColumns(
+    return mail.withColumns(
         {
             "subject_len": F.length(subject),
             "subject_exclamation": mark_count(subject, "!"),
             "subject_all_caps": F.expr("if(length(subject) > 3 AND upper(subject) = subject, 1, 0)"),
+            "sender_free_provider": _is_free_provider(site_providers),
             "sender_domain_has_digits": F.expr("if(sender_domain RLIKE '[0-9]', 1, 0)"),
             "sender_has_display_name": F.expr("int(sender_name IS NOT NULL)"),
             "url_count": F.expr("nvl(urls, 0)"),
@@ -84,13 +87,8 @@ def with_header_signals(mail: DataFrame, site_providers: DataFrame | None = None
     )
 
 
-def _with_free_provider_flag(mail: DataFrame, site_providers: DataFrame | None) -> DataFrame:
-    """A short site list becomes part of the expression; only a long one is joined."""
-    listed = [] if site_providers is None else site_providers.select("provider_domain").take(MAX_INLINE_PROVIDERS + 1)
+def _is_free_provider(site_providers: DataFrame | None) -> Column:
+    """A lookup in a hash set that goes to every task, so mail is never joined by its skewed sender domain."""
+    listed = [] if site_providers is None else collect_bounded(site_providers, MAX_SITE_PROVIDERS, "free mail hosts")
     hosts = [*FREE_MAIL_HOSTS, *(row.provider_domain for row in listed if row.provider_domain)]
-    is_free = f"sender_domain IN ({', '.join(map(sql_string, hosts))})"
-    if len(listed) > MAX_INLINE_PROVIDERS:
-        everyone = site_providers.select("provider_domain").distinct()
-        mail = mail.join(everyone, F.expr("sender_domain = provider_domain"), "left")
-        is_free += " OR provider_domain IS NOT NULL"
-    return mail.withColumn("sender_free_provider", F.expr(f"if({is_free}, 1, 0)")).drop("provider_domain")
+    return F.expr(f"if(sender_domain IN ({', '.join(map(sql_string, hosts))}), 1, 0)")

@@ -6,7 +6,7 @@ serves batches and streams, and Spark skips the steps whose columns a job does n
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from lureline.functions.feature_space import SIGNAL_BLOCK, Vocabulary, vocabulary_matches
 from lureline.functions.literals import array_literal, sql_double, sql_string
 from lureline.functions.text import or_empty, word_count
-from lureline.operators.extractor import feature_names, with_features
+from lureline.operators.extractor import feature_names
 from lureline.operators.messages import as_corpus_rows, parse_files
-from lureline.operators.models import SVM, Detector, predicted_label
+from lureline.operators.models import SVM, Detector, SignalWeight, predicted_label
 from lureline.operators.signals import SIGNALS, with_signals
 
 TOP_SIGNALS = 5
@@ -63,18 +63,19 @@ def judge_messages(
     messages: DataFrame, detector: Detector, site_providers: DataFrame | None = None, model: str = SVM
 ) -> DataFrame:
     """Add the ``RESULT_COLUMNS`` and ``predicted_label`` to rows of ``body``, ``subject`` and ``sender``."""
+    return judge_measured(with_signals(as_corpus_rows(messages), site_providers), detector, model)
+
+
+def judge_measured(mail: DataFrame, detector: Detector, model: str = SVM) -> DataFrame:
+    """The same for messages that are in the corpus schema and have their signals."""
     detector = detector.only(model)
-    matrix = with_features(with_signals(as_corpus_rows(messages), site_providers), detector.space)
-    # A row holds one feature per known term and one per signal that is not zero.
-    vocabulary_hits = f"size(features.idx) - size(array_remove(array({', '.join(SIGNALS)}), 0D))"
     return (
-        detector.with_margins(matrix)
+        detector.with_margins(mail)
         .withColumns(
             {
                 "probability": detector.probability(model),
-                "signals": strongest_signals(detector, model),
+                "signals": strongest_signals(detector.signal_weights(model)),
                 "word_count": F.expr("if(text_char_count = 0, 0, text_word_count)"),
-                "vocabulary_hits": F.expr(vocabulary_hits),
             }
         )
         .withColumn("predicted_label", predicted_label("probability"))
@@ -100,17 +101,14 @@ def judge_files(
     )
 
 
-def strongest_signals(detector: Detector, model: str = SVM, k: int = TOP_SIGNALS) -> Column:
+def strongest_signals(weights: Iterable[SignalWeight], k: int = TOP_SIGNALS) -> Column:
     """The ``k`` hand-crafted signals that add or take most from a message's margin, strongest first.
 
     Each is a struct of ``feature``, ``contribution`` (scaled value times mean weight) and
     ``direction``. Ties go to the higher feature number.
     """
-    space = detector.space
-    block = space.blocks[SIGNAL_BLOCK]
     candidates = []
-    weights = detector.mean_coef(model)[block]
-    for name, scale, weight, idx in zip(SIGNALS, space.scales, weights, space.stored_idx[block]):
+    for name, idx, scale, weight in weights:
         contribution = f"{name} / {sql_double(scale)} * {sql_double(weight)}"
         candidates.append(f"struct(abs({contribution}), {idx}L, '{name}' AS feature, {contribution} AS contribution)")
     direction = "if(s.contribution >= 0, 'phishing', 'legitimate')"
@@ -150,7 +148,6 @@ def explanation() -> Column:
     supporting = "filter(signals, s -> sign(s.contribution) = if(predicted_label = 1, 1, -1))"
     named = f"if(size({supporting}) > 0, slice({supporting}, 1, 3), slice(signals, 1, 1))"
     sentence = """CASE size(w)
-        WHEN 0 THEN 'The prediction relied mostly on text patterns learned from training data.'
         WHEN 1 THEN concat('The strongest signal was ', w[0], '.')
         WHEN 2 THEN concat('The strongest signals were ', w[0], ' and ', w[1], '.')
         ELSE concat('The strongest signals were ', w[0], ', ', w[1], ', and ', w[2], '.') END"""

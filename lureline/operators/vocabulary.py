@@ -15,27 +15,25 @@ from pyspark.sql import functions as F
 from lureline.functions.feature_space import Vocabulary
 from lureline.functions.terms import FIELD_COLUMNS, TermList, find_tokens
 from lureline.operators.frequent_terms import keep_most_frequent, shortlist_terms
-from lureline.operators.sizing import estimated_bytes
 
 logger = logging.getLogger(__name__)
 
 # A fitted vocabulary is sent to every task, which stays cheap up to this many terms.
 MAX_VOCABULARY_TERMS = 2_000_000
 
-# From this size of mail on, body terms are shortlisted before they are counted, with this many
-# candidates per place in the vocabulary.
-SHORTLIST_FROM_BYTES = 256 << 20
+# The length of a shortlist, per place in the vocabulary.
 _CANDIDATES_PER_PLACE = 10
 
 
 @dataclass(frozen=True)
 class VocabularyLimits:
-    """Per field, how many terms to keep and in how many e-mails a term must occur."""
+    """Per field, how many terms to keep and in how many e-mails a term must occur; see ``choose_terms``."""
 
     body_terms: int = 10_000
     subject_terms: int = 2_000
     body_min_df: int = 5
     subject_min_df: int = 3
+    shortlist: bool = False
 
     def __post_init__(self) -> None:
         if min(self.body_terms, self.subject_terms) < 0:
@@ -95,12 +93,12 @@ def choose_terms(
 ) -> list[pa.Table]:
     """For each subset of the mail, given its size, its vocabulary: ``field, term, cf, df, idf`` by term.
 
-    The counts of all rare word pairs take about as much room as the mail itself. So in a large corpus
-    a first pass shortlists the frequent body terms, and only those are counted and shuffled. The
-    result is exact either way: if a term outside the shortlist could have won a place, all terms are
+    The counts of all rare word pairs take about as much room as the mail itself. So with ``shortlist``,
+    meant for a large corpus, a first pass picks out the frequent body terms, and only those are shuffled.
+    The result is exact either way: if a term outside the shortlist could have won a place, all terms are
     counted after all. What is collected is bounded by the limits.
     """
-    if estimated_bytes(mail) >= SHORTLIST_FROM_BYTES:
+    if limits.shortlist:
         n_candidates = min(_CANDIDATES_PER_PLACE * limits.body_terms, MAX_VOCABULARY_TERMS)
         candidates, ceiling = shortlist_terms(mail, "body", n_candidates)
         chosen = _most_frequent(count_terms(mail, subsets, candidates), n_emails, limits)

@@ -41,3 +41,25 @@ def rank_signals(means: DataFrame) -> DataFrame:
     """Number each model's hand-crafted signals from the most phishing-like weight down."""
     rank_no = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("mean_coef"), "idx"))
     return means.select("model", "feature", rank_no.alias("rank_no"), "mean_coef")
+
+
+def feature_table(vocabulary: DataFrame, scales: DataFrame, weights: DataFrame, model: str) -> DataFrame:
+    """From a detector's tables: ``feature``, ``scale`` and one model's mean ``coef``, which is 0 without weights."""
+    scaled = vocabulary.selectExpr("idx", "idf AS scale").unionByName(scales.selectExpr("idx", "maxabs AS scale"))
+    weighted = scaled.join(average_folds(weights.filter(F.col("model") == model)), "idx", "left")
+    return with_feature_names(weighted, vocabulary, scales).selectExpr("feature", "scale", "nvl(mean_coef, 0) AS coef")
+
+
+def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Match two ``feature_table`` results by name, and rank the features by how far their weight moved.
+
+    The ranking is one task's work, since the limits on a vocabulary bound both tables.
+    """
+    sides = old.toDF("feature", "old_scale", "old_coef"), new.toDF("feature", "new_scale", "new_coef")
+    compared = DataFrame.join(*sides, "feature", "full").selectExpr(
+        "feature",
+        "CASE WHEN old_scale IS NULL THEN 'added' WHEN new_scale IS NULL THEN 'dropped' ELSE 'kept' END AS status",
+        *("old_scale", "new_scale", "old_coef", "new_coef"),
+        "nvl(new_coef, 0) - nvl(old_coef, 0) AS coef_change",
+    )
+    return compared.withColumn("rank_no", F.row_number().over(Window.orderBy(F.abs("coef_change").desc(), "feature")))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lureline.functions.text import link_count, strip
 from lureline.operators import cleaning, profiling
-from lureline.operators.sizing import spread
+from lureline.operators.sizing import small_frame, spread
 from lureline.operators.splits import DEFAULT_SEED, DEFAULT_VALIDATION_SHARE, fold_column, portion_column
-from lureline.plans.inputs import IS_TRAIN, clean_corpus, raw_mail
+from lureline.plans.inputs import IS_TRAIN, clean_corpus, measured_corpus, raw_mail
 from lureline.reporting import report
-from lureline.sources.folders import Scratch
+from lureline.sources.folders import Location, Scratch
 from lureline.sources.tables import read_table
 from lureline.sources.workspace import Workspace
 
@@ -25,12 +27,33 @@ def build_clean_corpus(
     number_rows: bool = False,
 ) -> DataFrame:
     """Clean the labelled mail and cache it; later runs reuse the cache unless told to refresh it."""
-    return Workspace(spark, workspace).corpus.load(lambda: raw_mail(spark, data_dir, file_format, number_rows), refresh)
+    read_source = partial(raw_mail, spark, data_dir, file_format, 0 if number_rows else None)
+    return Workspace(spark, workspace).corpus.load(read_source, refresh)
+
+
+def merge_delivery(
+    spark: SparkSession, data_dir: str, workspace: str, file_format: str | None = None, number_rows: bool = False
+) -> DataFrame:
+    """Merge a further delivery of labelled mail into the cached corpus, and list what became of each e-mail.
+
+    Rows without a ``row_id`` are numbered on from those of all earlier deliveries.
+    """
+    corpus = Workspace(spark, workspace).corpus
+    first_row_id = corpus.next_row_id() if number_rows else None
+    return corpus.merge_and_compare(raw_mail(spark, data_dir, file_format, first_row_id))
 
 
-def merge_delivery(spark: SparkSession, data_dir: str, workspace: str, file_format: str | None = None) -> DataFrame:
-    """Merge a further delivery of labelled mail into the cached corpus, and list what became of each e-mail."""
-    return Workspace(spark, workspace).corpus.merge_and_compare(raw_mail(spark, data_dir, file_format))
+def workspace_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Given a workspace as the data folder, list the Parquet path of each version and whether it is in force."""
+    work = Workspace(spark, data_dir)
+    Location(spark, work.root).require()
+    rows = [
+        (name, version.number, version.kind, version in in_force, version.path)
+        for name, folder in work.versioned_folders().items()
+        for in_force in [folder.current()]
+        for version in folder.history()
+    ]
+    return small_frame(spark, rows, "name string, number int, kind string, in_force boolean, path string")
 
 
 def profile_corpus(
@@ -42,16 +65,18 @@ def profile_corpus(
 ) -> DataFrame:
     """Profile the cached corpus and its train, validation and test portions.
 
-    It also reports the sources of each portion, and one phishing e-mail with its parsed fields.
+    It also writes the sources of each portion to the workspace's table ``emails_per_source``, and reports
+    them and one phishing e-mail with its parsed fields.
     """
-    corpus = Workspace(spark, workspace).clean_corpus(data_dir)
+    work = Workspace(spark, workspace)
+    corpus = work.clean_corpus(data_dir)
     measured = corpus.withColumns({"portion": portion_column(corpus, share, seed), "text_length": F.length("text")})
     tallies = Scratch(spark).store(profiling.tally(measured, "portion", "dataset_name"))
     with_full = tallies.withColumn("portion", F.explode(F.array(F.lit("full"), "portion")))
     per_source = with_full.groupBy("portion", "dataset_name").agg(F.sum("n_total").alias("n_total"))
-    sources = profiling.rank_sources(per_source, "portion").orderBy("portion", "rank_no")
+    sources = work.publish("emails_per_source", profiling.rank_sources(per_source, "portion"))
     sample = profiling.sample_phishing(profiling.with_text_preview(corpus).select(*profiling.SAMPLE_COLUMNS))
-    report({"E-mails per source": sources, "A phishing e-mail": sample})
+    report({"E-mails per source": sources.orderBy("portion", "rank_no"), "A phishing e-mail": sample})
     return profiling.portion_stats(tallies, ["train", "val", "test"])
 
 
@@ -72,57 +97,59 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_split(
-    spark: SparkSession, data_dir: str, share: float = DEFAULT_VALIDATION_SHARE, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    share: float = DEFAULT_VALIDATION_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give every clean e-mail its portion, with a stratified share of train set aside as 'val'."""
-    labels = Scratch(spark).store(clean_corpus(spark, data_dir).select("row_id", "label", "split"))
+    labels = Scratch(spark).store(clean_corpus(spark, data_dir, workspace).select("row_id", "label", "split"))
     return labels.select("row_id", "label", portion_column(labels, share, seed).alias("portion"))
 
 
-def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_folds(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Give every clean train e-mail one of the three class-balanced folds that calibration uses."""
-    labels = Scratch(spark).store(clean_corpus(spark, data_dir).filter(IS_TRAIN).select("row_id", "label"))
+    labels = Scratch(spark).store(clean_corpus(spark, data_dir, workspace).filter(IS_TRAIN).select("row_id", "label"))
     return labels.withColumn("fold", fold_column(labels))
 
 
-def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_stats(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Size, class mix, mean length and known senders of the clean corpus and of each split."""
-    tallies = profiling.tally(_measured_corpus(spark, data_dir), F.col("split").alias("portion"))
+    tallies = profiling.tally(_with_lengths(spark, data_dir, workspace), F.col("split").alias("portion"))
     return profiling.portion_stats(tallies, ["train", "test"])
 
 
-def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_counts(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Rank the source collections by the number of clean e-mails they supply."""
-    return profiling.rank_sources(profiling.tally(_measured_corpus(spark, data_dir), "dataset_name"))
+    return profiling.rank_sources(profiling.tally(_with_lengths(spark, data_dir, workspace), "dataset_name"))
 
 
-def corpus_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_stats_report(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The profile of the clean corpus as numbered lines of readable text."""
-    return profiling.summary_lines(profiling.tally(_measured_corpus(spark, data_dir), "dataset_name"))
+    return profiling.summary_lines(profiling.tally(_with_lengths(spark, data_dir, workspace), "dataset_name"))
 
 
-def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_balance(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The class rates of each split, and the weights that balance the classes in training."""
-    return profiling.class_rates(clean_corpus(spark, data_dir))
+    return profiling.class_rates(clean_corpus(spark, data_dir, workspace))
 
 
-def sample_phishing_email(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def sample_phishing_email(spark: SparkSession, data_dir: str, workspace: str | None = None, seed: int = 0) -> DataFrame:
     """Draw one phishing e-mail, the same for the same seed, to show what parsed fields look like."""
-    usable = profiling.with_text_preview(cleaning.usable_emails(read_table(spark, data_dir, "raw_emails")))
-    return cleaning.with_address_parts(profiling.sample_phishing(cleaning.first_copies(usable), seed)).select(
-        *profiling.SAMPLE_COLUMNS
-    )
+    previewed = measured_corpus(spark, data_dir, workspace, profiling.with_text_preview)
+    return profiling.sample_phishing(previewed.select(*profiling.SAMPLE_COLUMNS), seed)
 
 
-def sender_domain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_domain_profile(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Volume, phishing rate, addresses used and domains reached for each sender domain."""
-    return profiling.profile_sender_domains(clean_corpus(spark, data_dir))
+    return profiling.profile_sender_domains(clean_corpus(spark, data_dir, workspace))
 
 
-def url_count_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_count_skew(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Compare, per source, the delivered link count that training uses with the one that scoring makes."""
-    usable = cleaning.usable_emails(read_table(spark, data_dir, "raw_emails"))
-    return profiling.compare_link_counts(cleaning.first_copies(usable.withColumn("recount", link_count("text"))))
+    recounted = measured_corpus(spark, data_dir, workspace, lambda mail: mail.withColumn("recount", link_count("text")))
+    return profiling.compare_link_counts(recounted)
 
 
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +162,5 @@ def _stripped(*names: str) -> list[Column]:
     return [strip(name).alias(name) for name in names]
 
 
-def _measured_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean corpus with ``text_length``, taken early so that no body is shuffled."""
-    usable = cleaning.usable_emails(read_table(spark, data_dir, "raw_emails"))
-    return cleaning.with_sender_parts(cleaning.first_copies(usable.withColumn("text_length", F.length("text"))))
+def _with_lengths(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
+    return measured_corpus(spark, data_dir, workspace, lambda mail: mail.withColumn("text_length", F.length("text")))

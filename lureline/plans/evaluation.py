@@ -47,6 +47,11 @@ def operating_points(spark: SparkSession, data_dir: str, budgets: Sequence[float
     return metrics.best_thresholds(roc_curve(spark, data_dir), _DETECTOR, budgets)
 
 
+def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two detectors, whether one is significantly more often right on the mail that both scored."""
+    return metrics.paired_comparison(_judged(spark, data_dir))
+
+
 def minmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score on a scale from 0 to 1, so that margins can be read beside probabilities."""
     return metrics.unit_scores(read_table(spark, data_dir, "detector_scores"))

@@ -60,9 +60,11 @@ WINDOW whole AS (PARTITION BY detector), above AS (PARTITION BY detector ORDER B
 """
 
 OPERATING_POINTS = f"""
-SELECT detector, budget, threshold, tp, fp, tpr, fpr
-FROM (SELECT *, unnest([0.001, 0.01, 0.05])::DOUBLE AS budget FROM ({ROC_CURVE})) WHERE fpr <= budget
-QUALIFY row_number() OVER (PARTITION BY detector, budget ORDER BY tp DESC, point_no) = 1
+WITH priced AS (SELECT *, unnest([0.001, 0.01, 0.05])::DOUBLE AS budget FROM ({ROC_CURVE}))
+SELECT * FROM (
+    SELECT detector, budget, threshold, tp, fp, tpr, fpr FROM priced WHERE fpr <= budget
+    UNION ALL SELECT detector, budget, NULL, 0, 0, 0 * tpr, 0 * fpr FROM priced WHERE point_no = 1)
+QUALIFY row_number() OVER (PARTITION BY detector, budget ORDER BY tp DESC, threshold DESC NULLS LAST) = 1
 """
 
 UNIT_SCORES = """
@@ -99,3 +101,13 @@ FROM (
     FROM ({_JUDGED}) LEFT JOIN (SELECT row_id, dataset_name FROM ({STRIPPED_EMAILS})) USING (row_id)
 ) GROUP BY detector, dataset_name
 """
+
+DETECTOR_COMPARISON = f"""
+WITH marked AS (SELECT detector, row_id, flagged = (label = 1) AS hit FROM ({_JUDGED}))
+SELECT a.detector AS detector_a, b.detector AS detector_b, count(*) AS n_shared,
+       count(*) FILTER (a.hit AND b.hit) AS n_both_right, count(*) FILTER (a.hit > b.hit) AS n_only_a,
+       count(*) FILTER (a.hit < b.hit) AS n_only_b, count(*) FILTER (NOT a.hit AND NOT b.hit) AS n_both_wrong,
+       coalesce((n_only_a - n_only_b) / sqrt(nullif(n_only_a + n_only_b, 0)), 0) AS z_score,
+       CASE WHEN z_score > 1.96 THEN a.detector WHEN z_score < -1.96 THEN b.detector END AS better_detector
+FROM marked a JOIN marked b ON a.row_id = b.row_id AND a.detector < b.detector GROUP BY a.detector, b.detector
+"""

@@ -16,7 +16,6 @@ from lureline.plans.inputs import IS_TRAIN, clean_corpus, extractor_inputs
 from lureline.reporting import report
 from lureline.sources.folders import Scratch
 from lureline.sources.tables import read_table
-from lureline.sources.workspace import Workspace
 
 
 def extract_feature_matrix(
@@ -26,7 +25,7 @@ def extract_feature_matrix(
 
     It also reports the shape of each split's matrix, and the signals whose class means differ.
     """
-    mail = extractor_inputs(Scratch(spark), data_dir, Workspace(spark, workspace).clean_corpus(data_dir))
+    mail = extractor_inputs(Scratch(spark), data_dir, clean_corpus(spark, data_dir, workspace))
     extractor = FeatureExtractor(limits).fit(mail.filter(IS_TRAIN))
     widths = {"width": extractor.space.width, **{name: len(block) for name, block in extractor.space.blocks.items()}}
     shapes = mail.groupBy("split").agg(F.count("*").alias("n_rows"), *(F.lit(n).alias(k) for k, n in widths.items()))
@@ -47,50 +46,65 @@ def email_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "raw_emails")).select("row_id", *tokens)
 
 
-def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_counts(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Occurrences and e-mails of every word and word pair of train mail, overall and in phishing."""
-    counted = count_terms(_train(spark, data_dir), [F.lit(True), F.col("label") == 1])
+    counted = count_terms(_train(spark, data_dir, workspace), [F.lit(True), F.col("label") == 1])
     return counted.selectExpr(
         "field", "term", "counts[0].cf AS cf", "counts[0].df AS df", "counts[1].df AS df_phishing"
     )
 
 
-def approx_top_terms(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
+def approx_top_terms(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, limits: VocabularyLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """The most frequent terms of train mail with estimated counts: a cheap look at vocabulary candidates."""
-    return estimate_top_terms(_train(spark, data_dir), limits.sizes)
+    return estimate_top_terms(_train(spark, data_dir, workspace), limits.sizes)
 
 
-def fit_vocabulary(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
+def fit_vocabulary(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, limits: VocabularyLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """The body and subject vocabularies of train mail, with each term's number, counts and idf."""
-    with Scratch(spark) as scratch:
-        chosen = _choose_terms(scratch.store(_train(spark, data_dir).select(*FIELD_COLUMNS.values())), limits)
+    chosen = _train_terms(spark, data_dir, workspace, limits)
     term_no = F.row_number().over(Window.partitionBy("field").orderBy("term")) - 1
     return spark.createDataFrame(chosen).select("field", "term", term_no.alias("term_no"), "cf", "df", "idf")
 
 
-def feature_catalog(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
+def feature_catalog(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, limits: VocabularyLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Number, block and name of every column of the feature matrix."""
-    with Scratch(spark) as scratch:
-        chosen = _choose_terms(scratch.store(_train(spark, data_dir).select(*FIELD_COLUMNS.values())), limits)
+    chosen = _train_terms(spark, data_dir, workspace, limits)
     named = name_features(vocabularies_from(chosen))
     return small_frame(spark, [(idx, *pair) for idx, pair in enumerate(named)], "idx int, block string, feature string")
 
 
-def tfidf_weights(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
+def tfidf_weights(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, limits: VocabularyLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """The count and normalised TF-IDF weight of every vocabulary term in every clean e-mail."""
-    mail = Scratch(spark).store(clean_corpus(spark, data_dir).select("row_id", "split", *FIELD_COLUMNS.values()))
+    mail = clean_corpus(spark, data_dir, workspace).select("row_id", "split", *FIELD_COLUMNS.values())
+    mail = mail if workspace else Scratch(spark).store(mail, "split")
     return term_weights(mail, vocabularies_from(_choose_terms(mail.filter(IS_TRAIN), limits)))
 
 
-def feature_matrix_shape(spark: SparkSession, data_dir: str, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
+def feature_matrix_shape(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, limits: VocabularyLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """The size and sparsity of each block of the feature matrix, per split."""
-    mail = extractor_inputs(Scratch(spark), data_dir)
+    mail = extractor_inputs(Scratch(spark), data_dir, clean_corpus(spark, data_dir, workspace))
     extractor = FeatureExtractor(limits).fit(mail.filter(IS_TRAIN))
     return matrix_shape(extractor.transform(mail), extractor.space)
 
 
-def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_corpus(spark, data_dir).filter(IS_TRAIN)
+def _train(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
+    return clean_corpus(spark, data_dir, workspace).filter(IS_TRAIN)
+
+
+def _train_terms(spark: SparkSession, data_dir: str, workspace: str | None, limits: VocabularyLimits) -> pa.Table:
+    train = _train(spark, data_dir, workspace).select(*FIELD_COLUMNS.values())
+    with Scratch(spark) as scratch:
+        return _choose_terms(train if workspace else scratch.store(train), limits)
 
 
 def _choose_terms(stored_train: DataFrame, limits: VocabularyLimits) -> pa.Table:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lureline.functions.text import link_count
-from lureline.operators.cleaning import clean_emails
+from lureline.operators.cleaning import clean_emails, first_copies, usable_emails, with_address_parts
 from lureline.operators.extractor import EXTRACTOR_INPUTS
-from lureline.operators.messages import distinct_messages
+from lureline.operators.messages import as_corpus_rows, distinct_messages
 from lureline.operators.models import Detector
 from lureline.operators.signals import SIGNALS, with_signals
 from lureline.operators.sizing import spread
@@ -23,54 +25,66 @@ IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 
 def raw_mail(
-    spark: SparkSession, data_dir: str, file_format: str | None = None, number_rows: bool = False
+    spark: SparkSession, data_dir: str, file_format: str | None = None, first_row_id: int | None = None
 ) -> DataFrame:
-    """The ``raw_emails`` table or, given a file format, the delivered folders ``train`` and ``test``."""
-    if file_format is None and not number_rows:
-        return read_table(spark, data_dir, "raw_emails")
+    """The ``raw_emails`` table or, given a file format, the delivered folders ``train`` and ``test``.
+
+    Given ``first_row_id``, those folders have no ``row_id``, and their rows are numbered from there on.
+    """
     locations = {split: f"{data_dir}/{split}" for split in ("train", "test")}
-    if number_rows:
-        if file_format not in (None, "parquet"):
-            raise ValueError("only Parquet rows can be numbered by their position")
-        return read_unnumbered_deliveries(spark, locations)
-    return read_deliveries(spark, locations, file_format)
+    if first_row_id is not None:
+        return read_unnumbered_deliveries(spark, locations, file_format or "parquet", first_row_id)
+    return read_deliveries(spark, locations, file_format) if file_format else read_table(spark, data_dir, "raw_emails")
 
 
-def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean corpus, computed from ``raw_emails`` rather than read from a cache."""
+def clean_corpus(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
+    """The workspace's cached corpus, built if absent. Without a workspace, ``raw_emails`` cleaned on the fly."""
+    if workspace:
+        return Workspace(spark, workspace).clean_corpus(data_dir)
     return clean_emails(read_table(spark, data_dir, "raw_emails"))
 
 
-def corpus_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def measured_corpus(
+    spark: SparkSession, data_dir: str, workspace: str | None, measure: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``clean_corpus`` with cheap measures of its bodies, which are taken before anything is shuffled."""
+    if workspace:
+        return measure(clean_corpus(spark, data_dir, workspace))
+    return with_address_parts(first_copies(measure(usable_emails(read_table(spark, data_dir, "raw_emails")))))
+
+
+def corpus_signals(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
     """The signals of the clean corpus. Copies go first, as measuring a body costs more than shuffling it."""
-    measured = with_signals(clean_corpus(spark, data_dir), read_site_providers(spark, data_dir))
+    measured = with_signals(clean_corpus(spark, data_dir, workspace), read_site_providers(spark, data_dir))
     return measured.select("row_id", "split", "label", *SIGNALS)
 
 
-def extractor_inputs(
-    scratch: Scratch, data_dir: str, corpus: DataFrame | None = None, recount_links: bool = False
-) -> DataFrame:
-    """The clean corpus with its signals, stored once for the several passes that fitting makes.
+def extractor_inputs(scratch: Scratch, data_dir: str, corpus: DataFrame, recount_links: bool = False) -> DataFrame:
+    """Clean mail with its signals, stored once, by split, for the several passes that fitting makes.
 
     With ``recount_links`` the delivered link count gives way to the one that scoring uses.
     """
-    corpus = clean_corpus(scratch.spark, data_dir) if corpus is None else corpus
     if recount_links:
         corpus = corpus.withColumn("urls", link_count("text"))
     measured = with_signals(corpus, read_site_providers(scratch.spark, data_dir))
-    return scratch.store(measured.select("row_id", "split", "label", "dataset_name", "sender_email", *EXTRACTOR_INPUTS))
+    kept = ("row_id", "label", "dataset_name", "sender_email", *EXTRACTOR_INPUTS, "split")
+    return scratch.store(measured.select(*kept), "split")
+
+
+def model_tables_dir(spark: SparkSession, data_dir: str, model_dir: str | None) -> str:
+    """Where the model tables lie: in ``data_dir``, or else in ``model_dir``, which may be a workspace's model."""
+    return data_dir if model_dir is None else ModelStore(spark, model_dir).tables_dir() or model_dir
 
 
-def stored_detector(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Detector:
-    """The detector whose tables lie in ``data_dir``, or the one in ``model_dir``, such as a workspace's model."""
-    if model_dir is None:
-        return load_detector(spark, data_dir)
-    return load_detector(spark, ModelStore(spark, model_dir).tables_dir() or model_dir)
+def stored_detector(spark: SparkSession, data_dir: str, model_dir: str | None) -> Detector:
+    """The detector in the ``model_tables_dir``."""
+    return load_detector(spark, model_tables_dir(spark, data_dir, model_dir))
 
 
 def trained_detector(
-    work: Workspace,
+    spark: SparkSession,
     data_dir: str,
+    workspace: str | None,
     retrain: bool = False,
     limits: VocabularyLimits = DEFAULT_LIMITS,
     recount_links: bool = False,
@@ -78,11 +92,11 @@ def trained_detector(
     """The workspace's extractor and calibrated SVM, trained and saved first if absent or on ``retrain``."""
 
     def train() -> Detector:
-        with Scratch(work.spark) as scratch:
-            mail = extractor_inputs(scratch, data_dir, work.clean_corpus(data_dir).filter(IS_TRAIN), recount_links)
-            return train_detector(mail, limits=limits)
+        with Scratch(spark) as scratch:
+            mail = clean_corpus(spark, data_dir, workspace).filter(IS_TRAIN)
+            return train_detector(extractor_inputs(scratch, data_dir, mail, recount_links), limits=limits)
 
-    return work.model.load_or_train(train, retrain)
+    return Workspace(spark, workspace).model.load_or_train(train, retrain)
 
 
 def inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +104,11 @@ def inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(distinct_messages(read_table(spark, data_dir, "inbox_messages")))
 
 
+def measured_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queued messages in the corpus schema, with their signals."""
+    return with_signals(as_corpus_rows(inbox(spark, data_dir)), read_site_providers(spark, data_dir))
+
+
 def dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropped mail files, from their table."""
     return spread(read_table(spark, data_dir, "message_files"))

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from lureline.functions.literals import array_literal
 from lureline.operators import verdicts
 from lureline.operators.extractor import with_features
-from lureline.operators.messages import as_corpus_rows
 from lureline.operators.models import DECISION_THRESHOLD, LOGISTIC, SVM, Detector
-from lureline.operators.signals import with_signals
 from lureline.operators.sizing import small_frame
-from lureline.plans.inputs import dropped_files, inbox, stored_detector, trained_detector
+from lureline.plans.inputs import (
+    dropped_files,
+    inbox,
+    measured_inbox,
+    model_tables_dir,
+    stored_detector,
+    trained_detector,
+)
 from lureline.sources.mail_folder import read_mail_folder
-from lureline.sources.model_store import load_detector, load_space, load_vocabularies
+from lureline.sources.model_store import load_signal_weights, load_space, load_vocabularies
 from lureline.sources.tables import read_site_providers
 from lureline.sources.workspace import Workspace
 
@@ -47,7 +52,7 @@ def train_then_score_files(
 ) -> DataFrame:
     """Judge every dropped file with the workspace's own model, training it first if there is none."""
     work, files = Workspace(spark, workspace), _files(spark, data_dir, mail_folder)
-    judged = _judge_files(work, data_dir, files, trained_detector(work, data_dir, retrain))
+    judged = _judge_files(work, data_dir, files, trained_detector(spark, data_dir, workspace, retrain))
     return judged.select("path", "readable", "probability", "verdict", "confidence", "explanation", "warnings")
 
 
@@ -64,28 +69,43 @@ def score_inbox_messages(
 
 
 def score_message(
-    spark: SparkSession, data_dir: str, body: str, subject: str = "", sender: str = "", model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    body: str,
+    subject: str = "",
+    sender: str = "",
+    model_dir: str | None = None,
+    workspace: str | None = None,
+    retrain: bool = False,
 ) -> DataFrame:
-    """Judge one message that someone has typed or pasted."""
+    """Judge one message that someone has typed or pasted.
+
+    Given a workspace, its own model is used, and trained first if there is none or on ``retrain``.
+    """
+    if model_dir is None and (workspace or retrain):
+        detector = trained_detector(spark, data_dir, workspace, retrain)
+    else:
+        detector = stored_detector(spark, data_dir, model_dir)
     message = small_frame(spark, [(body, subject, sender)], "body string, subject string, sender string")
-    detector, providers = stored_detector(spark, data_dir, model_dir), read_site_providers(spark, data_dir)
-    return verdicts.judge_messages(message, detector, providers).select(*verdicts.RESULT_COLUMNS)
+    judged = verdicts.judge_messages(message, detector, read_site_providers(spark, data_dir))
+    return judged.select(*verdicts.RESULT_COLUMNS)
 
 
-def stored_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_feature_values(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The non-zero features of every queued message under the stored extractor, by their stored ``idx``."""
-    space = load_space(spark, data_dir)
-    entries = with_features(_measured_inbox(spark, data_dir), space).selectExpr(
+    space = load_space(spark, model_tables_dir(spark, data_dir, model_dir))
+    entries = with_features(measured_inbox(spark, data_dir), space).selectExpr(
         "message_id", "inline(arrays_zip(features.idx, features.values)) AS (column, feature_value)"
     )
     stored_idx = array_literal(space.stored_idx.tolist(), "bigint")
     return entries.select("message_id", F.get(stored_idx, "column").alias("idx"), "feature_value")
 
 
-def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_coverage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per day and field, how much of the incoming wording the stored vocabulary still knows."""
+    vocabularies = load_vocabularies(spark, model_tables_dir(spark, data_dir, model_dir))
     return (
-        verdicts.with_vocabulary_matches(inbox(spark, data_dir), load_vocabularies(spark, data_dir))
+        verdicts.with_vocabulary_matches(inbox(spark, data_dir), vocabularies)
         .selectExpr(
             "date(received_at) AS received_day",
             "stack(2, 'body', body_matches, 'subject', subject_matches) AS (field, matches)",
@@ -101,58 +121,59 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def message_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_margins(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The margin and calibrated probability of every queued message under every stored model and fold."""
-    detector = load_detector(spark, data_dir)
-    folds = detector.fold_scores(with_features(_measured_inbox(spark, data_dir), detector.space))
+    detector = stored_detector(spark, data_dir, model_dir)
+    folds = detector.fold_scores(measured_inbox(spark, data_dir))
     return folds.select("message_id", "model", "fold", "margin", "probability")
 
 
-def message_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_verdicts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every queued message's phishing probability, class, verdict and confidence under the stored SVM."""
-    judged = _judged_inbox(spark, data_dir)
+    judged = _judged_inbox(spark, data_dir, model_dir)
     return judged.select("message_id", "probability", "predicted_label", "verdict", "confidence")
 
 
-def top_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_signals(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The five hand-crafted signals that weigh most in each queued message's score, and which way they point."""
-    signals = verdicts.strongest_signals(load_detector(spark, data_dir))
-    ranked = _measured_inbox(spark, data_dir).select("message_id", F.posexplode(signals).alias("place", "signal"))
+    signals = verdicts.strongest_signals(load_signal_weights(spark, model_tables_dir(spark, data_dir, model_dir), SVM))
+    ranked = measured_inbox(spark, data_dir).select("message_id", F.posexplode(signals).alias("place", "signal"))
     return ranked.selectExpr("message_id", "place + 1 AS rank_no", "signal.*")
 
 
-def top_terms(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def top_terms(spark: SparkSession, data_dir: str, model_dir: str | None = None, n: int = 5) -> DataFrame:
     """The words and word pairs that weigh most in each queued message's score under the stored SVM."""
-    detector = load_detector(spark, data_dir)
-    strongest = verdicts.strongest_terms(with_features(_measured_inbox(spark, data_dir), detector.space), detector, n)
+    detector = stored_detector(spark, data_dir, model_dir)
+    strongest = verdicts.strongest_terms(with_features(measured_inbox(spark, data_dir), detector.space), detector, n)
     return strongest.select("message_id", "rank_no", "feature", "contribution")
 
 
-def verdict_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def verdict_explanations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every queued message's verdict, explained in one plain sentence."""
-    return _judged_inbox(spark, data_dir).select("message_id", "verdict", "explanation")
+    return _judged_inbox(spark, data_dir, model_dir).select("message_id", "verdict", "explanation")
 
 
-def confidence_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def confidence_warnings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Warnings for queued messages that are too short, or too unlike train mail, for a reliable verdict."""
-    warned = verdicts.with_warnings(inbox(spark, data_dir), load_vocabularies(spark, data_dir))
+    vocabularies = load_vocabularies(spark, model_tables_dir(spark, data_dir, model_dir))
+    warned = verdicts.with_warnings(inbox(spark, data_dir), vocabularies)
     return warned.select("message_id", "word_count", "vocabulary_hits", "warnings")
 
 
-def model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_disagreements(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The queued messages that only one of the stored logistic model and SVM flags, for a second look."""
-    detector = load_detector(spark, data_dir).only(LOGISTIC, SVM)
-    scored = detector.with_margins(with_features(_measured_inbox(spark, data_dir), detector.space))
+    detector = stored_detector(spark, data_dir, model_dir).only(LOGISTIC, SVM)
+    scored = detector.with_margins(measured_inbox(spark, data_dir))
     both = scored.select("message_id", *(detector.probability(m).alias(f"{m}_probability") for m in (LOGISTIC, SVM)))
     logistic_flags, svm_flags = (F.col(f"{model}_probability") > DECISION_THRESHOLD for model in (LOGISTIC, SVM))
     return both.filter(logistic_flags != svm_flags).withColumn("flagged_by", F.when(svm_flags, SVM).otherwise(LOGISTIC))
 
 
-def sender_domain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_domain_verdicts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Verdicts summed up per sender domain, with the signal that most often leads its flagged mail."""
     leading_signal = F.expr("if(predicted_label = 1, signals[0].feature, null)")
     return (
-        _judged_inbox(spark, data_dir)
+        _judged_inbox(spark, data_dir, model_dir)
         .groupBy("sender_domain")
         .agg(
             *verdicts.verdict_counts(),
@@ -162,11 +183,7 @@ def sender_domain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _measured_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_signals(as_corpus_rows(inbox(spark, data_dir)), read_site_providers(spark, data_dir))
-
-
-def _judged_inbox(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def _judged_inbox(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     detector = stored_detector(spark, data_dir, model_dir)
     return verdicts.judge_messages(inbox(spark, data_dir), detector, read_site_providers(spark, data_dir))
 

@@ -11,9 +11,8 @@ from lureline.functions.lexicon import PHRASES
 from lureline.functions.text import phrases_found, strip
 from lureline.operators import signal_stats, signals
 from lureline.operators.cleaning import with_sender_parts
-from lureline.operators.messages import as_corpus_rows
 from lureline.operators.sizing import spread
-from lureline.plans.inputs import IS_TRAIN, clean_corpus, corpus_signals, inbox
+from lureline.plans.inputs import IS_TRAIN, clean_corpus, corpus_signals, measured_inbox
 from lureline.sources.folders import Scratch
 from lureline.sources.tables import read_site_providers, read_table
 
@@ -36,35 +35,35 @@ def header_url_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("row_id", *signals.SUBJECT_SIGNALS, *signals.SENDER_SIGNALS, *signals.LINK_SIGNALS)
 
 
-def hand_crafted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def hand_crafted_features(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """All 22 unscaled signals of every clean e-mail, with its split and label."""
-    return corpus_signals(spark, data_dir)
+    return corpus_signals(spark, data_dir, workspace)
 
 
-def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_scales(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The divisor of each signal as fitted on train mail, and how many test e-mails lie beyond it."""
-    return signal_stats.scales_and_outliers(Scratch(spark).store(corpus_signals(spark, data_dir)))
+    return signal_stats.scales_and_outliers(Scratch(spark).store(corpus_signals(spark, data_dir, workspace)))
 
 
-def feature_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_class_means(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The signals whose mean differs between phishing and legitimate train mail."""
-    return signal_stats.differing_class_means(corpus_signals(spark, data_dir).filter(IS_TRAIN))
+    return signal_stats.differing_class_means(corpus_signals(spark, data_dir, workspace).filter(IS_TRAIN))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Compare queued messages with train mail on each signal, to see when the model is out of its depth."""
-    incoming = signals.with_signals(as_corpus_rows(inbox(spark, data_dir)), read_site_providers(spark, data_dir))
-    return signal_stats.signal_drift(corpus_signals(spark, data_dir).filter(IS_TRAIN), incoming)
+    incoming = measured_inbox(spark, data_dir)
+    return signal_stats.signal_drift(corpus_signals(spark, data_dir, workspace).filter(IS_TRAIN), incoming)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The median and upper tail of each signal per class of train mail, which means and maxima hide."""
-    return signal_stats.signal_quantiles(corpus_signals(spark, data_dir).filter(IS_TRAIN))
+    return signal_stats.signal_quantiles(corpus_signals(spark, data_dir, workspace).filter(IS_TRAIN))
 
 
-def phrase_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def phrase_hit_rates(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """How often each listed phrase occurs in phishing and in legitimate train bodies, for pruning the lists."""
-    lowered = clean_corpus(spark, data_dir).filter(IS_TRAIN).withColumn("lowered", F.lower("text"))
+    lowered = clean_corpus(spark, data_dir, workspace).filter(IS_TRAIN).withColumn("lowered", F.lower("text"))
     searched = lowered.withColumn("phrases", phrases_found("lowered", chain(*PHRASES.values())))
     return signal_stats.phrase_rates(searched)
 

@@ -1,71 +1,77 @@
-"""Look into the released models, whose tables lie beside the mail: their weights and their quality."""
+"""Look into stored models, released beside the mail or saved by training: their weights and their quality."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lureline.functions.feature_space import SIGNAL_BLOCK
 from lureline.functions.text import link_count
 from lureline.operators import weights
-from lureline.operators.extractor import with_features
 from lureline.operators.metrics import model_quality
-from lureline.operators.models import SVM
-from lureline.operators.signals import with_signals
-from lureline.plans.inputs import IS_TEST, clean_corpus
-from lureline.sources.model_store import load_detector
+from lureline.operators.models import SVM, predicted_label
+from lureline.operators.signals import SIGNALS, with_signals
+from lureline.plans.inputs import IS_TEST, clean_corpus, model_tables_dir, stored_detector
 from lureline.sources.tables import read_lookup_table, read_site_providers
 
 
-def mean_fold_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_fold_weights(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each stored model's coefficients, averaged over its folds and named."""
-    vocabulary, scales = (read_lookup_table(spark, data_dir, table) for table in ("model_vocabulary", "model_scales"))
-    named = weights.with_feature_names(_means(spark, data_dir), vocabulary, scales)
+    table = partial(read_lookup_table, spark, model_tables_dir(spark, data_dir, model_dir))
+    means = weights.average_folds(table("model_weights"))
+    named = weights.with_feature_names(means, table("model_vocabulary"), table("model_scales"))
     return named.select("model", "idx", "feature", "n_folds", "mean_coef")
 
 
-def top_features(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str, model_dir: str | None = None, n: int = 20) -> DataFrame:
     """The features that push each stored model most towards phishing, and most towards legitimate."""
-    strongest = weights.strongest_features(mean_fold_weights(spark, data_dir), n)
+    strongest = weights.strongest_features(mean_fold_weights(spark, data_dir, model_dir), n)
     return strongest.select("model", "direction", "rank_no", "feature", "mean_coef")
 
 
-def hand_crafted_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def hand_crafted_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The hand-crafted signals ranked by their weight in each stored model."""
-    return weights.rank_signals(_means(spark, data_dir).join(read_lookup_table(spark, data_dir, "model_scales"), "idx"))
+    table = partial(read_lookup_table, spark, model_tables_dir(spark, data_dir, model_dir))
+    return weights.rank_signals(weights.average_folds(table("model_weights")).join(table("model_scales"), "idx"))
 
 
-def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_stored_models(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Outcomes and AUC of each stored model on the current test mail, without any refitting."""
-    detector = load_detector(spark, data_dir)
-    test = with_signals(clean_corpus(spark, data_dir).filter(IS_TEST), read_site_providers(spark, data_dir))
-    return model_quality(detector.predict(with_features(test, detector.space)), detector.models)
+    detector = stored_detector(spark, data_dir, model_dir)
+    test = with_signals(clean_corpus(spark, data_dir, workspace).filter(IS_TEST), read_site_providers(spark, data_dir))
+    return model_quality(detector.predict(test), detector.models)
 
 
-def link_recount_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_recount_flips(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """The test e-mails whose stored-SVM verdict changes when their links are recounted, as scoring does.
 
     Models are trained and evaluated on the delivered link count, so on this mail the evaluation does
-    not show what would happen in use.
+    not show what would happen in use. Only two signals depend on the count, so each e-mail is scored once,
+    and their change is added to its margins.
     """
-    detector = load_detector(spark, data_dir).only(SVM)
-    test = clean_corpus(spark, data_dir).filter(IS_TEST)
+    detector = stored_detector(spark, data_dir, model_dir).only(SVM)
+    test = clean_corpus(spark, data_dir, workspace).filter(IS_TEST)
     counted = test.withColumns({"delivered_urls": F.expr("nvl(urls, 0)"), "recounted_urls": link_count("text")})
-    both_ways = counted.filter("delivered_urls != recounted_urls").withColumn(
-        "urls", F.expr("explode(array(delivered_urls, recounted_urls))")
-    )
-    matrix = with_features(with_signals(both_ways, read_site_providers(spark, data_dir)), detector.space)
-    return (
-        detector.predict(matrix)
-        .groupBy("row_id", "label", "dataset_name", "delivered_urls", "recounted_urls")
-        .agg(
-            F.expr("max(probability) FILTER (WHERE urls = delivered_urls) AS delivered_probability"),
-            F.expr("max(probability) FILTER (WHERE urls = recounted_urls) AS recounted_probability"),
-            F.expr("sum(predicted_label) AS n_flagged"),
-        )
-        .filter("n_flagged = 1")
-        .drop("n_flagged")
-    )
+    differing = with_signals(counted.filter("delivered_urls != recounted_urls"), read_site_providers(spark, data_dir))
 
+    more_links, recounted_margins = F.expr("bigint(recounted_urls) - delivered_urls"), []
+    for position, fold in enumerate(detector.folds):
+        per_unit = dict(zip(SIGNALS, (fold.coef[detector.space.blocks[SIGNAL_BLOCK]] / detector.space.scales).tolist()))
+        per_link = per_unit["url_count"] + per_unit["url_density"] / F.col("text_word_count")
+        recounted_margins.append(F.col("margins")[position] + more_links * per_link)
 
-def _means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weights.average_folds(read_lookup_table(spark, data_dir, "model_weights"))
+    probabilities = ("delivered_probability", "recounted_probability")
+    return (
+        detector.with_margins(differing)
+        .withColumn("delivered_probability", detector.probability(SVM))
+        .withColumn("margins", F.array(*recounted_margins))
+        .withColumn("recounted_probability", detector.probability(SVM))
+        .filter(predicted_label("delivered_probability") != predicted_label("recounted_probability"))
+        .select("row_id", "label", "dataset_name", "delivered_urls", "recounted_urls", *probabilities)
+    )

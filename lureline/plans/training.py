@@ -37,8 +37,7 @@ def train_and_evaluate(
     It also reports class rates, precision and recall, the strongest features and the worst mistakes.
     """
     with Scratch(spark) as scratch:
-        corpus = Workspace(spark, workspace or scratch.path).clean_corpus(data_dir)
-        mail = extractor_inputs(scratch, data_dir, corpus, recount_links)
+        mail = extractor_inputs(scratch, data_dir, clean_corpus(spark, data_dir, workspace), recount_links)
         train = mail.filter(IS_TRAIN)
         detector, n_train = training.train_detector(train, with_logistic=True, limits=limits), train.count()
         predictions = scratch.store(_predict_test_mail(detector, mail))
@@ -75,7 +74,7 @@ def train_and_cache_model(
     recount_links: bool = False,
 ) -> DataFrame:
     """Make sure that a trained model is saved, and list the scale and mean weight of its features."""
-    detector = trained_detector(Workspace(spark, workspace), data_dir, retrain, limits, recount_links)
+    detector = trained_detector(spark, data_dir, workspace, retrain, limits, recount_links)
     space = detector.space
     scales = [*space.vocabularies["body"].idf, *space.vocabularies["subject"].idf, *space.scales]
     features = zip(space.stored_idx, feature_names(space), scales, detector.mean_coef(SVM))
@@ -86,14 +85,14 @@ def train_and_cache_model(
     )
 
 
-def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logistic_regression(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The weights of the class-balanced logistic regression; the intercept has ``idx`` -1."""
-    return _fit_on_all_train_mail(spark, data_dir, training.logistic_problem)
+    return _fit_on_all_train_mail(spark, data_dir, workspace, training.logistic_problem)
 
 
-def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_linear_svm(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The weights of the class-balanced linear SVM, uncalibrated; the intercept has ``idx`` -1."""
-    return _fit_on_all_train_mail(spark, data_dir, training.svm_problem)
+    return _fit_on_all_train_mail(spark, data_dir, workspace, training.svm_problem)
 
 
 def train_calibrated_svm(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -102,7 +101,7 @@ def train_calibrated_svm(spark: SparkSession, data_dir: str, workspace: str | No
     The coefficients of every fold are saved, with the extractor, as the workspace's model.
     """
     with Scratch(spark) as scratch:
-        train = _train_inputs(scratch, data_dir)
+        train = _train_inputs(scratch, data_dir, workspace)
         space, fold_of_email = training.fit_space_and_folds(train)
         with TrainingSet.of(with_features(train, space), fold_of_email) as data:
             solutions = solve(data, training.svm_fold_problems(data, space.width))
@@ -119,63 +118,77 @@ def train_calibrated_svm(spark: SparkSession, data_dir: str, workspace: str | No
     )
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_predictions(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Every test e-mail's phishing probability and predicted class under both freshly trained models."""
-    mail = extractor_inputs(Scratch(spark), data_dir)
+    mail = _all_inputs(Scratch(spark), data_dir, workspace)
     predictions = _predict_test_mail(training.train_detector(mail.filter(IS_TRAIN), with_logistic=True), mail)
     return predictions.select("model", "row_id", "label", "probability", "predicted_label")
 
 
-def trained_top_features(spark: SparkSession, data_dir: str, n: int = REPORTED_FEATURES) -> DataFrame:
+def trained_top_features(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, n: int = REPORTED_FEATURES
+) -> DataFrame:
     """The words, word pairs and signals that freshly trained models find most telling, in each direction."""
     with Scratch(spark) as scratch:
-        detector = training.train_detector(_train_inputs(scratch, data_dir), with_logistic=True)
+        detector = training.train_detector(_train_inputs(scratch, data_dir, workspace), with_logistic=True)
     return _strongest(mean_weights(spark, detector), n)
 
 
-def trained_edge_cases(spark: SparkSession, data_dir: str, n: int = REPORTED_MISTAKES) -> DataFrame:
+def trained_edge_cases(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, n: int = REPORTED_MISTAKES
+) -> DataFrame:
     """The test e-mails that a freshly trained SVM gets most confidently wrong, in each direction."""
-    mail = extractor_inputs(Scratch(spark), data_dir)
+    mail = _all_inputs(Scratch(spark), data_dir, workspace)
     return _worst_mistakes(_predict_test_mail(training.train_detector(mail.filter(IS_TRAIN)), mail), n)
 
 
 def cross_validate_regularization(
-    spark: SparkSession, data_dir: str, c_values: Sequence[float] = experiments.DEFAULT_C_VALUES
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    c_values: Sequence[float] = experiments.DEFAULT_C_VALUES,
 ) -> DataFrame:
     """Compare regularisation strengths of the logistic model by cross-validation on train mail alone."""
     with Scratch(spark) as scratch:
-        return experiments.cross_validate(_train_inputs(scratch, data_dir), c_values)
+        return experiments.cross_validate(_train_inputs(scratch, data_dir, workspace), c_values)
 
 
-def feature_block_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_block_ablation(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """How well body terms, subject terms and signals each predict phishing alone, against all together."""
     with Scratch(spark) as scratch:
-        mail = extractor_inputs(scratch, data_dir)
+        mail = _all_inputs(scratch, data_dir, workspace)
         return experiments.ablate_blocks(mail.filter(IS_TRAIN), mail.filter(IS_TEST))
 
 
-def leave_one_source_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def leave_one_source_out(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """How well the logistic model carries over to each source collection if it has never seen it."""
     with Scratch(spark) as scratch:
-        return experiments.hold_out_sources(extractor_inputs(scratch, data_dir))
+        return experiments.hold_out_sources(_all_inputs(scratch, data_dir, workspace))
+
+
+def _all_inputs(scratch: Scratch, data_dir: str, workspace: str | None) -> DataFrame:
+    return extractor_inputs(scratch, data_dir, clean_corpus(scratch.spark, data_dir, workspace))
 
 
-def _train_inputs(scratch: Scratch, data_dir: str) -> DataFrame:
-    return extractor_inputs(scratch, data_dir, clean_corpus(scratch.spark, data_dir).filter(IS_TRAIN))
+def _train_inputs(scratch: Scratch, data_dir: str, workspace: str | None) -> DataFrame:
+    return extractor_inputs(scratch, data_dir, clean_corpus(scratch.spark, data_dir, workspace).filter(IS_TRAIN))
 
 
 def _fit_on_all_train_mail(
-    spark: SparkSession, data_dir: str, problem: Callable[[TrainingSet, int], Problem]
+    spark: SparkSession, data_dir: str, workspace: str | None, problem: Callable[[TrainingSet, int], Problem]
 ) -> DataFrame:
     extractor = FeatureExtractor()
-    with Scratch(spark) as scratch, TrainingSet.of(extractor.fit_transform(_train_inputs(scratch, data_dir))) as data:
+    with (
+        Scratch(spark) as scratch,
+        TrainingSet.of(extractor.fit_transform(_train_inputs(scratch, data_dir, workspace))) as data,
+    ):
         (solution,) = solve(data, [problem(data, extractor.space.width)])
     weights = zip(range(extractor.space.width), extractor.feature_names, solution.coef)
     return small_frame(spark, [(-1, "intercept", solution.intercept), *weights], "idx int, feature string, coef double")
 
 
 def _predict_test_mail(detector: Detector, mail: DataFrame) -> DataFrame:
-    predictions = detector.predict(with_features(mail.filter(IS_TEST), detector.space))
+    predictions = detector.predict(mail.filter(IS_TEST))
     return predictions.select("model", "row_id", "label", "probability", "predicted_label", *metrics.preview_columns())
 
 

@@ -71,6 +71,8 @@ TABLES = {
     },
 }
 
+MISSING_COLUMNS = "%s lacks required columns: %s"
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
@@ -85,4 +87,4 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
     """Fail, naming every required column that ``source`` does not have."""
     missing = sorted(set(required) - set(present))
     if missing:
-        raise MissingColumnsError(f"{source} lacks required columns: {', '.join(missing)}")
+        raise MissingColumnsError(MISSING_COLUMNS % (source, ", ".join(missing)))

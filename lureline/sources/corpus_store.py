@@ -3,31 +3,35 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lureline.operators.cleaning import first_copies, usable_emails, winning_arrivals, with_address_parts
-from lureline.operators.sizing import broadcast_if_small
+from lureline.operators.sizing import broadcast_if_counted_few
 from lureline.schemas import CLEAN_EMAILS, ddl
-from lureline.sources.folders import escape_glob
-from lureline.sources.versions import Version, VersionedFolder
+from lureline.sources.folders import Scratch, escape_glob
+from lureline.sources.versions import DELTA, FULL, ROLLUP, Version, VersionedFolder
 
 logger = logging.getLogger(__name__)
 
 _STORED_COLUMNS = {**CLEAN_EMAILS, "fingerprint": "binary", "replaces": "bigint"}
+_WRITE_COUNTS = ("count(*) AS rows", "count(replaces) AS displaced")
 
 
 class CorpusStore:
     """The cached clean corpus at one location.
 
-    A merge never rewrites stored mail. It adds only the e-mails that win a place, each naming in
-    ``replaces`` the copy that it displaces, and reading leaves those copies out. After
-    ``max_deltas`` merges the table is written afresh as one piece.
+    The table is partitioned by split. A merge never rewrites stored mail. It adds only the e-mails that
+    win a place, each naming in ``replaces`` the copy that it displaces, and reading leaves those copies
+    out. Beyond ``max_deltas`` such additions they are gathered into one. The whole table is written afresh
+    only if by then they amount to half of it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, max_deltas: int = 100) -> None:
+    def __init__(self, spark: SparkSession, location: str, max_deltas: int = 16) -> None:
         self._spark, self._max_deltas = spark, max_deltas
         self._folder = VersionedFolder(spark, location)
 
@@ -47,28 +51,38 @@ class CorpusStore:
             logger.info("Using the clean corpus in %s", self._folder.root)
         return self.read()
 
+    def next_row_id(self) -> int:
+        """One more than the highest ``row_id`` ever delivered, kept or not; 0 if there is no corpus."""
+        if not (versions := self._folder.current()):
+            return 0
+        noted = self._folder.facts(versions[-1]).get("next_row_id")
+        return _extent(self._rows(versions))[1] if noted is None else noted
+
     def rebuild(self, raw: DataFrame) -> None:
         """Clean ``raw`` and let the result take the place of whatever is stored."""
-        n_kept = self._write(with_address_parts(first_copies(usable_emails(raw))), is_full=True)
-        n_read = raw.count()
+        cleaned = with_address_parts(first_copies(usable_emails(raw)))
+        n_read, next_row_id = _extent(raw)
+        n_kept = self._write(cleaned, FULL, next_row_id)
         logger.info("Cleaned the corpus: %d rows read, %d kept, %d dropped", n_read, n_kept, n_read - n_kept)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Make the table the clean corpus of all deliveries so far. Repeating a merge changes nothing."""
-        arrivals = first_copies(usable_emails(delivery))
-        versions = self._folder.current()
-        if not versions:
-            self._write(with_address_parts(arrivals), is_full=True)
+        """Make the table the clean corpus of all deliveries so far. Repeating a merge writes nothing."""
+        if not (versions := self._folder.current()):
+            self.rebuild(delivery)
             return
-        winners = winning_arrivals(arrivals, self._live_rows(versions))
-        n_added = self._write(with_address_parts(winners), is_full=False)
-        logger.info("Merged a delivery: %d e-mails added", n_added)
-        if len(versions) >= self._max_deltas:
-            self.compact()
+        with Scratch(self._spark) as scratch:
+            arrivals = scratch.store(first_copies(usable_emails(delivery)))
+            places = scratch.store(winning_arrivals(arrivals, self._live_rows(versions)))
+            (n_read, next_row_id), known_row_id, n_kept = _extent(delivery), self.next_row_id(), places.count()
+            if n_kept or next_row_id > known_row_id:
+                winners = arrivals.join(broadcast_if_counted_few(places.drop("row_id"), n_kept), "fingerprint")
+                self._write(with_address_parts(winners), DELTA, max(next_row_id, known_row_id))
+        logger.info("Merged a delivery: %d rows read, %d kept, %d dropped", n_read, n_kept, n_read - n_kept)
+        self._tidy()
 
     def compact(self) -> None:
         """Write the corpus afresh as one plain Parquet table, without the displaced copies."""
-        self._write(self._live_rows(self._versions()), is_full=True)
+        self._write(self._live_rows(self._versions()), FULL, self.next_row_id())
 
     def merge_and_compare(self, delivery: DataFrame) -> DataFrame:
         """Merge, and give the ``outcome`` of every e-mail that was in the table before or is now."""
@@ -91,19 +105,39 @@ class CorpusStore:
             return versions
         raise FileNotFoundError(f"no clean corpus in {self._folder.root}")
 
-    def _live_rows(self, versions: list[Version]) -> DataFrame:
-        def read(parts: list[Version]) -> DataFrame:
-            return self._spark.read.schema(ddl(_STORED_COLUMNS)).parquet(*(escape_glob(part.path) for part in parts))
+    def _tidy(self) -> None:
+        base, *additions = self._versions()
+        if len(additions) > self._max_deltas:
+            if 2 * self._total(additions, "rows") >= self._total([base], "rows"):
+                self.compact()
+            else:
+                self._write(self._rows(additions), ROLLUP, self.next_row_id())
+
+    def _total(self, versions: list[Version], fact: str) -> float:
+        return sum(self._folder.facts(version).get(fact, math.inf) for version in versions)
 
-        if len(versions) == 1:
-            return read(versions)
-        displaced = read(versions[1:]).filter("replaces IS NOT NULL").selectExpr("fingerprint", "replaces AS row_id")
-        return read(versions).join(broadcast_if_small(displaced), ["fingerprint", "row_id"], "left_anti")
+    def _rows(self, versions: list[Version]) -> DataFrame:
+        reader = self._spark.read.schema(ddl(_STORED_COLUMNS))
+        return reduce(DataFrame.unionByName, (reader.parquet(escape_glob(version.path)) for version in versions))
 
-    def _write(self, rows: DataFrame, is_full: bool) -> int:
-        if is_full:
+    def _live_rows(self, versions: list[Version]) -> DataFrame:
+        if not (n_displaced := self._total(versions[1:], "displaced")):
+            return self._rows(versions)
+        displaced = self._rows(versions[1:]).filter("replaces IS NOT NULL").select("fingerprint", "replaces")
+        displaced = broadcast_if_counted_few(displaced.toDF("fingerprint", "row_id"), n_displaced)
+        return self._rows(versions).join(displaced, ["fingerprint", "row_id"], "left_anti")
+
+    def _write(self, rows: DataFrame, kind: str, next_row_id: int) -> int:
+        if kind == FULL:
             rows = rows.withColumn("replaces", F.lit(None).cast("bigint"))
         written = Observation()
-        with self._folder.new_version(is_full) as path:
-            rows.select(*_STORED_COLUMNS).observe(written, F.count("*").alias("n")).write.mode("append").parquet(path)
-        return written.get["n"]
+        counted = rows.select(*_STORED_COLUMNS).observe(written, *map(F.expr, _WRITE_COUNTS))
+        with self._folder.new_version(kind, lambda: {**written.get, "next_row_id": next_row_id}) as path:
+            counted.write.mode("append").partitionBy("split").parquet(path)
+        return written.get["rows"]
+
+
+def _extent(raw: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the first ``row_id`` beyond them."""
+    n_rows, highest = raw.agg(F.count("*"), F.max(F.col("row_id").cast("bigint"))).first()
+    return n_rows, 0 if highest is None else highest + 1

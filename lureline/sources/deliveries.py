@@ -5,19 +5,23 @@ from __future__ import annotations
 import csv
 import uuid
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lureline.operators.sizing import broadcast_if_small
+from lureline.operators.sizing import broadcast_if_small, collect_bounded
 from lureline.schemas import RAW_EMAILS, ddl, require_columns
-from lureline.sources.folders import Location, escape_glob
+from lureline.sources.folders import Location, Scratch, escape_glob
 from lureline.sources.tables import read_parquet
 
 FILE_FORMATS = ("parquet", "json", "csv")
 
 DELIVERED_COLUMNS = {name: kind for name, kind in RAW_EMAILS.items() if name != "split"}
+UNNUMBERED_COLUMNS = {name: kind for name, kind in DELIVERED_COLUMNS.items() if name != "row_id"}
+
+# The files of a folder must agree in their header; this many others are examined to say what is missing.
+_MAX_HEADERS = 1000
 
 # CSV as in RFC 4180. An empty field is null and "" is the empty string; nothing is trimmed.
 _CSV_DIALECT = {
@@ -32,68 +36,79 @@ _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def read_deliveries(spark: SparkSession, locations: Mapping[str, str], file_format: str = "parquet") -> DataFrame:
     """The raw mail of all splits, given the location of each, with every value as it was delivered.
 
-    Types are declared rather than guessed. A missing column or a value that does not fit its type is
-    an error, and further columns are ignored.
+    Types are declared rather than guessed. A column missing in any file, or a value that does not fit its
+    type, is an error, and further columns are ignored.
     """
-    readers = {"parquet": partial(read_parquet, columns=DELIVERED_COLUMNS), "json": _read_json, "csv": _read_csv}
-    if file_format not in readers:
-        raise ValueError(f"unknown file format {file_format!r}; use one of {', '.join(FILE_FORMATS)}")
-    splits = []
-    for split, path in locations.items():
-        Location(spark, path).require()
-        splits.append(readers[file_format](spark, path).select(*DELIVERED_COLUMNS, _tag(split)))
-    return reduce(DataFrame.unionByName, splits)
+    return _read_splits(spark, locations, file_format, DELIVERED_COLUMNS).drop("block")
 
 
-def read_unnumbered_deliveries(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """Like ``read_deliveries``, for Parquet files without ``row_id``.
+def read_unnumbered_deliveries(
+    spark: SparkSession, locations: Mapping[str, str], file_format: str = "parquet", first_row_id: int = 0
+) -> DataFrame:
+    """Like ``read_deliveries``, for files without ``row_id``.
 
-    Rows are numbered by split, file name and position in the file, so the same files always give the
-    same ids and the first of several copies is the one that was delivered first.
+    Rows are numbered without gaps from ``first_row_id`` on, by split, file name and position in the file,
+    so the first of several copies is the one delivered first. Only a count per block of a file is sorted.
     """
-    columns = {name: kind for name, kind in DELIVERED_COLUMNS.items() if name != "row_id"}
-    splits = []
-    for split_no, (split, path) in enumerate(locations.items()):
-        rows = read_parquet(spark, path, columns, "_metadata.file_path", "_metadata.row_index")
-        files = rows.select("file_path").distinct().selectExpr("*", "row_number() OVER (ORDER BY file_path) AS file_no")
-        row_id = F.expr(f"shiftleft({split_no}L, 56) + shiftleft(bigint(file_no), 32) + row_index AS row_id")
-        splits.append(rows.join(broadcast_if_small(files), "file_path").select(row_id, *columns, _tag(split)))
-    return reduce(DataFrame.unionByName, splits)
+    rows = _read_splits(spark, locations, file_format, UNNUMBERED_COLUMNS)
+    # Within a block these ids are consecutive. Stored, they are the same for the counts and for the rows.
+    scratch = Scratch(spark)
+    rows = scratch.store(rows.withColumn("position", F.monotonically_increasing_id()))
+    blocks = rows.groupBy("block").agg(F.count("*").alias("n"), F.min("position").alias("start"))
+    shift = first_row_id + F.sum("n").over(Window.orderBy("block")) - F.col("n") - F.col("start")
+    numbered = rows.join(broadcast_if_small(scratch.store(blocks.select("block", shift.alias("shift")))), "block")
+    return numbered.selectExpr("position + shift AS row_id", *UNNUMBERED_COLUMNS, "split")
 
 
 def write_delivery(mail: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write one split to a new folder, such that ``read_deliveries`` gets every value back."""
+    """Write one split, with or without ``row_id``, to a new folder from which every value can be read back."""
     options = {
         "parquet": {},
         "json": {"ignoreNullFields": False, "timestampNTZFormat": _MICROSECONDS},
         "csv": {**_CSV_DIALECT, "timestampNTZFormat": _MICROSECONDS},
     }
-    mail.select(*DELIVERED_COLUMNS).write.format(file_format).options(**options[file_format]).save(path)
+    columns = DELIVERED_COLUMNS if "row_id" in mail.columns else UNNUMBERED_COLUMNS
+    mail.select(*columns).write.format(file_format).options(**options[file_format]).save(path)
 
 
-def _tag(split: str) -> Column:
-    return F.lit(split).alias("split")
-
-
-def _read_json(spark: SparkSession, path: str) -> DataFrame:
-    def required_keys_in(lines: DataFrame) -> list[str]:
-        keys = lines.select(F.explode(F.json_object_keys("value")).alias("key"))
-        return [row.key for row in keys.filter(F.col("key").isin(*DELIVERED_COLUMNS)).distinct().collect()]
-
-    # Writers may leave out null values, so a key missing from the first line is looked for in all.
-    lines = spark.read.text(escape_glob(path))
-    if len(required_keys_in(lines.limit(1))) < len(DELIVERED_COLUMNS) and not lines.isEmpty():
-        require_columns(required_keys_in(lines), DELIVERED_COLUMNS, path)
-    return spark.read.json(escape_glob(path), ddl(DELIVERED_COLUMNS), mode="FAILFAST")
+def _read_splits(
+    spark: SparkSession, locations: Mapping[str, str], file_format: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """The columns, the ``split``, and the ``block`` of a file that each row lies in, which sorts as delivered."""
+    readers = {"parquet": read_parquet, "json": _read_json, "csv": _read_csv}
+    if file_format not in readers:
+        raise ValueError(f"unknown file format {file_format!r}; use one of {', '.join(FILE_FORMATS)}")
+    splits = []
+    for number, (split, path) in enumerate(locations.items()):
+        Location(spark, path).require()
+        block = F.struct(F.lit(number), "_metadata.file_path", "_metadata.file_block_start").alias("block")
+        splits.append(readers[file_format](spark, path, columns).select(*columns, F.lit(split).alias("split"), block))
+    return reduce(DataFrame.unionByName, splits)
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    first_line = spark.read.text(escape_glob(path), lineSep="\n").first()
+def _read_json(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    # Writers may leave out null values, so a file has a column if any of its lines does.
+    lines = spark.read.text(escape_glob(path)).select("_metadata.file_path", F.json_object_keys("value").alias("keys"))
+    present = F.array(*(F.when(F.bool_or(F.array_contains("keys", name)), name) for name in columns))
+    files = lines.groupBy("file_path").agg(F.array_compact(present).alias("present"), F.count("keys").alias("n"))
+    for file in files.filter((F.size("present") < len(columns)) & (F.col("n") > 0)).orderBy("file_path").take(1):
+        require_columns(file.present, columns, file.file_path)
+    return spark.read.json(escape_glob(path), ddl(columns), mode="FAILFAST")
+
+
+def _read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    lines = spark.read.text(escape_glob(path), lineSep="\n").filter("_metadata.file_block_start = 0")
+    lines = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
+    first_lines = lines.groupBy("file_path").agg(F.min_by("value", "position").alias("line"))
+    line, header = "", list(columns)
+    for line, file in collect_bounded(first_lines.groupBy("line").agg(F.min("file_path")), _MAX_HEADERS, "CSV headers"):
+        header = next(csv.reader([line.removeprefix("\ufeff")]))
+        require_columns(header, columns, file)
     options = {
         **_CSV_DIALECT,
         "multiLine": True,
         # Left to guess the line ending, the parser would also rewrite those inside quoted values.
-        "lineSep": "\r\n" if first_line and first_line.value.endswith("\r") else "\n",
+        "lineSep": "\r\n" if line.endswith("\r") else "\n",
         # The parser marks empty fields with this before Spark turns them into null. The default
         # marker is '', which would turn quoted empty strings into null as well.
         "nullValue": uuid.uuid4().hex,
@@ -102,7 +117,5 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
         "enforceSchema": False,
         "mode": "FAILFAST",
     }
-    header = next(csv.reader([first_line.value.removeprefix("\ufeff")])) if first_line else []
-    require_columns(header, DELIVERED_COLUMNS, path)
-    schema = ddl({name: DELIVERED_COLUMNS.get(name, "string") for name in header})
+    schema = ddl({name: columns.get(name, "string") for name in header})
     return spark.read.options(**options).csv(escape_glob(path), schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,14 +32,20 @@ class Location:
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def subfolders_holding(self, file_name: str) -> list[str]:
-        """The names of the direct subfolders that contain a file of this name."""
+        """The names of the direct subfolders that contain a file of this name, which may be a pattern."""
         pattern = Location(self.spark, f"{escape_glob(self.path)}/*/{file_name}")
         matches = self._file_system.globStatus(pattern._hadoop_path) or []
         return [match.getPath().getParent().getName() for match in matches]
 
-    def create_empty_file(self) -> None:
-        """Create an empty file here; an error if one exists."""
-        self._file_system.create(self._hadoop_path, False).close()
+    def create_file(self, text: str = "") -> None:
+        """Create a small file here; an error if one exists."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_file(self) -> str:
+        """The text of a small file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
 
 
 class OwnFolder(Location):
@@ -69,13 +76,14 @@ class Scratch(OwnFolder):
     def __exit__(self, *failure: object) -> None:
         self.remove()
 
-    def store(self, frame: DataFrame) -> DataFrame:
+    def store(self, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Compute a table once and read it back.
 
-        Unlike a cache, the copy outlives any executor, and later steps read only the columns they use.
+        Unlike a cache, the copy outlives any executor, and later steps read only the columns, and the
+        partitions, that they use.
         """
         path = f"{self.path}/table-{uuid.uuid4().hex}"
-        frame.write.parquet(path)
+        frame.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(escape_glob(path))
 
 

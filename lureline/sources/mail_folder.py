@@ -7,27 +7,28 @@ tree is listed and read by tasks here, through the file systems that pyarrow kno
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from lureline.operators.sizing import small_frame
 from lureline.schemas import TABLES, ddl
 from lureline.session import fixed_partitions
-from lureline.sources.folders import Location, escape_glob
-from lureline.sources.tables import file_stream
+from lureline.sources.folders import Location, Scratch
 
 _ENTRY_DDL = "path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 _ENTRY = pa.schema(
     {"path": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
 )
 _BYTES_PER_BATCH = 32 << 20
+_ENTRIES_PER_PAGE = 10_000
 
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
@@ -38,40 +39,38 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, top.rstrip("/") + path
 
 
-def read_mail_folder(spark: SparkSession, location: str, shared_levels: int = 2) -> DataFrame:
-    """One row per file under ``location``, or for ``location`` itself if it is a file.
+class MailFolder:
+    """The files under a location, or that location itself if it is a file. Paths are relative to the folder."""
 
-    The columns are those of the ``message_files`` table, with paths relative to the folder. The
-    subfolders of the first ``shared_levels`` levels are dealt out among the tasks for listing, and
-    all files are dealt out again for reading, so one crowded folder does not hold up the rest.
-    """
-    uri = Location(spark, location).require()
-    file_system, top = open_location(uri)
-    top_info = file_system.get_file_info(top)
-    if top_info.is_file:
-        uri, top = posixpath.dirname(uri), posixpath.dirname(top)
-    entries = small_frame(spark, [_entry(top_info, top).values()], _ENTRY_DDL)
-    for level in range(shared_levels + 1):
-        descend = partial(_list_folders, uri=uri, recursive=level == shared_levels)
-        entries = entries.mapInArrow(descend, _ENTRY_DDL).repartition(fixed_partitions(spark), "path")
-    return entries.mapInArrow(partial(_read_files, uri=uri), ddl(TABLES["message_files"]))
-
-
-def stream_mail_folder(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder tree, as a stream with the same columns.
-
-    This does use Spark's file source, which remembers what it has read. It passes over empty files
-    and over names that start with '.' or '_', so a sender can write under such a name and then rename.
-    """
-    uri = Location(spark, location).require()
-    reader = file_stream(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.load(escape_glob(location), schema=schema).selectExpr(
-        f"substr(path, {len(uri.rstrip('/')) + 2}) AS path",
-        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at",
-        "length AS size_bytes",
-        "content",
-    )
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark, self._uri = spark, Location(spark, location).require()
+        file_system, top = open_location(self._uri)
+        info = file_system.get_file_info(top)
+        if info.is_file:
+            self._uri, top = posixpath.dirname(self._uri), posixpath.dirname(top)
+        self._top = _entry(info, top)
+
+    def list_files(self, scratch: Scratch) -> DataFrame:
+        """``path``, ``modified_at`` and ``size_bytes`` of every file that is there now.
+
+        The tree is listed level by level, each level's folders dealt out among the tasks and its entries stored.
+        """
+        levels = [small_frame(self._spark, [self._top.values()], _ENTRY_DDL)]
+        while not (folders := levels[-1].filter("is_folder")).isEmpty():
+            dealt = folders.repartition(fixed_partitions(self._spark), "path")
+            levels.append(scratch.store(dealt.mapInArrow(partial(_list_folders, uri=self._uri), _ENTRY_DDL)))
+        return reduce(DataFrame.union, levels).filter("NOT is_folder").drop("is_folder")
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """Listed files with their ``content``. Their paths are dealt out first, so no content is shuffled."""
+        dealt = files.repartition(fixed_partitions(self._spark), "path")
+        return dealt.mapInArrow(partial(_read_files, uri=self._uri), ddl(TABLES["message_files"]))
+
+
+def read_mail_folder(spark: SparkSession, location: str) -> DataFrame:
+    """Every file of a ``MailFolder``, with the columns of the ``message_files`` table."""
+    folder = MailFolder(spark, location)
+    return folder.read(folder.list_files(Scratch(spark)))
 
 
 def _entry(info: fs.FileInfo, top: str) -> dict:
@@ -83,21 +82,32 @@ def _entry(info: fs.FileInfo, top: str) -> dict:
     }
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by its entries or, if recursive, by all files below it."""
+def _folder_entries(file_system: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. For other stores pyarrow offers only its whole list."""
+    if file_system.type_name != "local":
+        yield from file_system.get_file_info(fs.FileSelector(path))
+        return
+    with os.scandir(path) as entries:
+        yield from (file_system.get_file_info(entry.path) for entry in entries)
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     file_system, top = open_location(uri)
-    wanted = {fs.FileType.File} if recursive else {fs.FileType.File, fs.FileType.Directory}
-    for batch in batches:
-        yield batch.filter(pc.invert(batch["is_folder"]))
-        for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
-            found = file_system.get_file_info(fs.FileSelector(posixpath.join(top, folder), recursive=recursive))
-            yield pa.RecordBatch.from_pylist([_entry(info, top) for info in found if info.type in wanted], _ENTRY)
+    entries = (
+        _entry(info, top)
+        for batch in batches
+        for folder in batch["path"].to_pylist()
+        for info in _folder_entries(file_system, posixpath.join(top, folder))
+        if info.type in (fs.FileType.File, fs.FileType.Directory)
+    )
+    while page := list(islice(entries, _ENTRIES_PER_PAGE)):
+        yield pa.RecordBatch.from_pylist(page, _ENTRY)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     file_system, top = open_location(uri)
-    for batch in batches:
-        files, contents, n_bytes = batch.drop_columns("is_folder"), [], 0
+    for files in batches:
+        contents, n_bytes = [], 0
         for end, path in enumerate(files["path"].to_pylist(), start=1):
             with file_system.open_input_file(posixpath.join(top, path)) as file:
                 contents.append(file.read())

@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lureline.concurrency import run_together
 from lureline.functions.feature_space import SIGNAL_BLOCK, FeatureSpace, Vocabulary
 from lureline.functions.terms import FIELD_COLUMNS
-from lureline.operators.models import Detector, Fold
+from lureline.operators.models import Detector, Fold, SignalWeight
 from lureline.operators.signals import SIGNALS
 from lureline.operators.sizing import TooManyRowsError, small_frame
 from lureline.operators.vocabulary import MAX_VOCABULARY_TERMS, vocabularies_from
@@ -66,10 +67,8 @@ def load_space(spark: SparkSession, model_dir: str) -> FeatureSpace:
     terms, scales = run_together(
         spark,
         lambda: _fetch(spark, model_dir, "model_vocabulary").sort_by("idx"),
-        lambda: {row["feature"]: row for row in _fetch(spark, model_dir, "model_scales").to_pylist()},
+        lambda: _fetch_scales(spark, model_dir),
     )
-    if missing := [name for name in SIGNALS if name not in scales]:
-        raise ValueError(f"the extractor in {model_dir} has no scale for: {', '.join(missing)}")
     term_idx = [terms.filter(pc.field("field") == field)["idx"].to_numpy() for field in FIELD_COLUMNS]
     return FeatureSpace(
         vocabularies_from(terms),
@@ -94,6 +93,22 @@ def load_detector(spark: SparkSession, model_dir: str) -> Detector:
     return Detector(space, folds)
 
 
+def load_signal_weights(spark: SparkSession, model_dir: str, model: str) -> list[SignalWeight]:
+    """Only the signals' part in one model, for which neither vocabulary nor folds are read."""
+    scales = _fetch_scales(spark, model_dir)
+    is_wanted = (F.col("model") == model) & F.col("idx").isin([row["idx"] for row in scales.values()])
+    weights = read_lookup_table(spark, model_dir, "model_weights").filter(is_wanted)
+    means = dict(weights.groupBy("idx").agg(F.avg("coef")).collect())
+    return [SignalWeight(**scales[name], mean_coef=means.get(scales[name]["idx"], 0.0)) for name in SIGNALS]
+
+
+def _fetch_scales(spark: SparkSession, model_dir: str) -> dict[str, dict]:
+    scales = {row["feature"]: row for row in _fetch(spark, model_dir, "model_scales").to_pylist()}
+    if missing := [name for name in SIGNALS if name not in scales]:
+        raise ValueError(f"the extractor in {model_dir} has no scale for: {', '.join(missing)}")
+    return scales
+
+
 def _fetch(spark: SparkSession, model_dir: str, table: str) -> pa.Table:
     rows = read_lookup_table(spark, model_dir, table).limit(MODEL_TABLES[table] + 1).toArrow()
     if len(rows) > MODEL_TABLES[table]:

@@ -7,14 +7,28 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from lureline.schemas import TABLES, ddl, require_columns
+from lureline.schemas import MISSING_COLUMNS, TABLES, MissingColumnsError, ddl, require_columns
 from lureline.sources.folders import Location, escape_glob
 
 # A stream takes in about one full input partition per core at a time.
 _STREAM_BYTES_PER_CORE = 128 << 20
 
+# Per type, a value at the far end of its range that no real file holds.
+_ABSENCE_MARKS = {
+    "string": "'\U0010ffff absent'",
+    "binary": "'\U0010ffff absent'",
+    "tinyint": "-127Y",
+    "smallint": "-32765S",
+    "int": "-2147483641",
+    "bigint": "-9223372036854775801L",
+    "float": "-3.4e38F",
+    "double": "-1.79e308D",
+    "timestamp": "TIMESTAMP '9999-12-30 23:59:58.765432Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30 23:59:58.765432'",
+}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a folder of tables."""
@@ -26,12 +40,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table), TABLES[table])
 
 
-def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str], *extras: str) -> DataFrame:
-    """The given columns in their declared types, then any ``extras``. A missing path or column is an error."""
+def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The given columns in their declared types. A missing path, or a column missing in any file, is an error."""
     Location(spark, path).require()
     rows = spark.read.parquet(escape_glob(path))
-    require_columns(rows.columns, columns, path)
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()), *extras)
+    files = rows._jdf.inputFiles()
+    if len(files) > 1:
+        found = dict(rows.dtypes)
+        _check_every_file(spark, path, {name: found.get(name, kind) for name, kind in columns.items()})
+    require_columns(rows.columns, columns, unquote(files[0]))
+    return _as_declared(rows, columns)
 
 
 def read_lookup_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -50,33 +68,49 @@ def read_site_providers(spark: SparkSession, data_dir: str) -> DataFrame | None:
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream with its declared schema; files added to its folder arrive as new rows.
 
-    A declared schema would turn a missing column into nulls, so the files already there are checked.
+    A batch is bounded by bytes unless ``files_per_batch`` is given. A file that lacks a column is an error:
+    at once if it is there already, and otherwise in the batch that takes it in.
     """
-    path = table_path(data_dir, table)
-    schema = ddl(TABLES[table])
+    path, columns = table_path(data_dir, table), TABLES[table]
     Location(spark, path).require()
-    if not spark.read.schema(schema).parquet(escape_glob(path)).isEmpty():
+    if len(spark.read.schema(ddl(columns)).parquet(escape_glob(path))._jdf.inputFiles()):
         read_table(spark, data_dir, table)
+    if files_per_batch:
+        pace = {"maxFilesPerTrigger": files_per_batch}
+    else:
+        pace = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE}
+    # By default a file whose timestamp lies a week behind the newest one would be skipped.
+    reader = spark.readStream.options(maxFileAge="36500d", **pace).schema(_with_absence_marks(columns))
     # Given as a pattern, the table may be a single file as well as a folder.
-    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
+    rows = reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
+    is_incomplete, complaint = _incompleteness(columns)
+    return _as_declared(rows.filter(F.when(is_incomplete, F.raise_error(complaint)).otherwise(True)), columns)
 
 
-def require_columns_of_batch(batch: DataFrame, table: str) -> None:
-    """Fail if a file of a streamed batch, named in its ``file_path`` column, lacks columns of the table.
+def _as_declared(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
 
-    Only files in which some column is null throughout can lack one, so only those are opened again.
-    """
-    fewest_values = F.least(*map(F.count, TABLES[table])).alias("fewest_values")
-    suspects = batch.groupBy("file_path").agg(fewest_values).filter("fewest_values = 0")
-    for suspect in suspects.toLocalIterator():
-        read_parquet(batch.sparkSession, unquote(suspect.file_path), TABLES[table])
 
+def _check_every_file(spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
+    """Search all files for the marks. These lie outside the statistics of a sound file, which is thus skipped."""
+    is_incomplete, complaint = _incompleteness(columns)
+    marked = spark.read.schema(_with_absence_marks(columns)).parquet(escape_glob(path))
+    if first_complaint := marked.filter(is_incomplete).agg(F.min(complaint)).first()[0]:
+        raise MissingColumnsError(first_complaint)
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files that bounds each batch, by bytes unless ``files_per_batch`` is given."""
-    if files_per_batch:
-        pace = {"maxFilesPerTrigger": files_per_batch}
-    else:
-        pace = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE}
-    # By default a file whose timestamp lies a week behind the newest one would be skipped.
-    return spark.readStream.options(maxFileAge="36500d", **pace)
+
+def _with_absence_marks(columns: Mapping[str, str]) -> StructType:
+    """A schema under which a column that a file lacks reads as a mark instead of as null."""
+    # The reader cannot fill in a binary default, so bytes are read as a string, which Spark does not decode.
+    schema = StructType.fromDDL(ddl({name: "string" if kind == "binary" else kind for name, kind in columns.items()}))
+    for field in schema:
+        if mark := _ABSENCE_MARKS.get(columns[field.name]):
+            field.metadata = {"EXISTS_DEFAULT": mark}
+    return schema
+
+
+def _incompleteness(columns: Mapping[str, str]) -> tuple[Column, Column]:
+    """Whether a row comes from a file that lacks columns, and the sentence that names the file and them."""
+    absent = {name: f"{name} = {_ABSENCE_MARKS[kind]}" for name, kind in columns.items() if kind in _ABSENCE_MARKS}
+    names = F.concat_ws(", ", *(F.when(F.expr(absent[name]), name) for name in sorted(absent)))
+    return F.expr(" OR ".join(absent.values())), F.format_string(MISSING_COLUMNS, "_metadata.file_path", names)

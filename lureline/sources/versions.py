@@ -7,8 +7,10 @@ job leaves the previous version in force. A folder must have one writer at a tim
 
 from __future__ import annotations
 
+import json
+import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,50 +19,70 @@ from pyspark.sql.types import StructType
 
 from lureline.sources.folders import Location, OwnFolder, escape_glob
 
-_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v(\d+)-(full|delta)-[0-9a-f]+")
+logger = logging.getLogger(__name__)
+
+# A full version stands alone and a delta adds to those before it. A rollup stands for all deltas before it.
+FULL, DELTA, ROLLUP = "full", "delta", "rollup"
+
+_MARKER, _FACTS = "_COMMITTED", "_FACTS.json"
+_VERSION_NAME = re.compile(rf"v(\d+)-({FULL}|{DELTA}|{ROLLUP})-[0-9a-f]+")
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """A finished write. A full one stands alone; a delta adds to the versions before it."""
+    """A finished write."""
 
     number: int
-    is_full: bool
+    kind: str
     path: str
 
 
 class VersionedFolder:
-    """A folder of numbered versions, of which the latest full one and the deltas after it count."""
+    """A folder of numbered versions, of which the latest full one and what was added to it count."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, str(root)
         self._written_here: dict[int, OwnFolder] = {}
 
-    def current(self) -> list[Version]:
-        """The versions in force, oldest first; empty if no write has ever finished."""
+    def history(self) -> list[Version]:
+        """Every finished version, in force or not, oldest first."""
         names = Location(self.spark, self.root).subfolders_holding(_MARKER)
         matches = filter(None, map(_VERSION_NAME.fullmatch, names))
-        versions = sorted(Version(int(match[1]), match[2] == "full", f"{self.root}/{match[0]}") for match in matches)
-        return versions[max((n for n, version in enumerate(versions) if version.is_full), default=0) :]
+        return sorted(Version(int(match[1]), match[2], f"{self.root}/{match[0]}") for match in matches)
+
+    def current(self) -> list[Version]:
+        """The versions in force, oldest first; empty if no write has ever finished."""
+        in_force = []
+        for version in self.history():
+            in_force = [*in_force[: {FULL: 0, ROLLUP: 1, DELTA: None}[version.kind]], version]
+        return in_force
+
+    def facts(self, version: Version) -> dict[str, int]:
+        """The numbers that were noted with a version, which spare its readers a scan."""
+        file = Location(self.spark, f"{version.path}/{_FACTS}")
+        return json.loads(file.read_file()) if file.exists() else {}
 
     @contextmanager
-    def new_version(self, is_full: bool = True) -> Iterator[str]:
-        """Yield an empty folder to write to, and put it in force if the block ends without an error."""
+    def new_version(self, kind: str = FULL, facts: Callable[[], Mapping[str, int]] | None = None) -> Iterator[str]:
+        """Yield an empty folder to write to, and put it in force, with its ``facts``, if the block ends well."""
         before = self.current()
         number = before[-1].number + 1 if before else 1
-        folder = OwnFolder(self.spark, self.root, f"v{number:06d}-{'full' if is_full else 'delta'}")
+        folder = OwnFolder(self.spark, self.root, f"v{number:06d}-{kind}")
         try:
             yield folder.path
+            if facts:
+                Location(self.spark, f"{folder.path}/{_FACTS}").create_file(json.dumps(facts()))
             if self.current() != before:
                 raise RuntimeError(f"another job wrote to {self.root} in the meantime")
         except Exception:
             folder.remove()
             raise
-        Location(self.spark, f"{folder.path}/{_MARKER}").create_empty_file()
+        Location(self.spark, f"{folder.path}/{_MARKER}").create_file()
+        logger.info("Now in force: %s", folder.path)
+        # Keep a long-running stream from piling up copies. The state just replaced stays for its readers.
+        for superseded in self._written_here.keys() - {version.number for version in before}:
+            self._written_here.pop(superseded).remove()
         self._written_here[number] = folder
-        if is_full and before:
-            self._remove_own_versions(older_than=before[0].number)
 
     def replace_table(self, rows: DataFrame) -> None:
         """Write ``rows`` as the next full version."""
@@ -74,8 +96,3 @@ class VersionedFolder:
             raise FileNotFoundError(f"no complete table in {self.root}")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*(escape_glob(version.path) for version in versions))
-
-    def _remove_own_versions(self, older_than: int) -> None:
-        """Keep a long-running stream from piling up copies. The state just replaced stays for its readers."""
-        for number in [number for number in self._written_here if number < older_than]:
-            self._written_here.pop(number).remove()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lureline.sources.corpus_store import CorpusStore
-from lureline.sources.folders import Scratch
+from lureline.sources.folders import Location, Scratch
 from lureline.sources.model_store import ModelStore
 from lureline.sources.tables import read_table
 from lureline.sources.versions import VersionedFolder
@@ -38,6 +38,12 @@ class Workspace:
         table.replace_table(rows)
         return table.read_table(rows.schema)
 
+    def versioned_folders(self) -> dict[str, VersionedFolder]:
+        """The corpus, the model and every output table that runs replace, by their place in the workspace."""
+        results = sorted(set(Location(self.spark, f"{self.root}/results").subfolders_holding("v*")))
+        places = ["corpus", "model", *(f"results/{name}" for name in results)]
+        return {place: VersionedFolder(self.spark, f"{self.root}/{place}") for place in places}
+
     def stream_dir(self, name: str) -> str:
         """Where a stream keeps its progress and state."""
         return f"{self.root}/streams/{name}"

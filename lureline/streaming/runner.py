@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lureline.operators.sizing import small_frame
+from lureline.schemas import TABLES, ddl
 from lureline.session import SHUFFLE_PARTITIONS, fixed_partitions
+from lureline.sources.folders import Location, Scratch, escape_glob
+from lureline.sources.mail_folder import MailFolder
 from lureline.sources.workspace import Workspace
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,6 +70,40 @@ def append_rows(rows: DataFrame, work: Workspace, name: str, pace: Pace) -> Data
     return work.spark.read.schema(rows.schema).parquet(path)
 
 
+def follow_folder(
+    folder: MailFolder, process: Callable[[DataFrame], DataFrame], work: Workspace, name: str, pace: Pace
+) -> DataFrame:
+    """Append one processed row for each file that appears in a folder, and return the output table.
+
+    Spark's file source passes over empty and hidden files, and lists and remembers all others in one
+    process. Here tasks list the folder, and the output table is the only state: a file is new if its
+    ``path`` is not in it. A run that stops halfway therefore neither loses nor repeats a file.
+    """
+    spark, path = work.spark, work.results_dir(name)
+    schema = process(small_frame(spark, [], ddl(TABLES["message_files"]))).schema
+
+    def written() -> DataFrame:
+        if Location(spark, path).exists():
+            return spark.read.schema(schema).parquet(escape_glob(path))
+        return small_frame(spark, [], schema.toDDL())
+
+    def catch_up(*_tick: object) -> None:
+        with Scratch(spark) as scratch:
+            new = scratch.store(folder.list_files(scratch).join(written(), "path", "left_anti"))
+            n_new = new.count()
+            batches = math.ceil(n_new / (pace.files_per_batch or n_new or 1))
+            for batch in range(batches):
+                files = folder.read(new.filter(F.pmod(F.xxhash64("path"), batches) == batch))
+                process(files).write.mode("append").parquet(path)
+
+    if pace.every:
+        clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        run_stream(clock.writeStream.foreachBatch(catch_up), Workspace(spark), name, pace)
+    else:
+        catch_up()
+    return written()
+
+
 def keep_totals(totals: DataFrame, work: Workspace, name: str, pace: Pace) -> DataFrame:
     """Replace an output table by a stream's running totals after each batch, and return that table."""
     table = work.results(name)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lureline.operators import verdicts
 from lureline.operators.messages import distinct_messages
 from lureline.plans.inputs import stored_detector
-from lureline.sources.mail_folder import stream_mail_folder
+from lureline.sources.mail_folder import MailFolder
 from lureline.sources.tables import read_site_providers, stream_table
 from lureline.sources.workspace import Workspace
-from lureline.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_rows, keep_totals
+from lureline.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_rows, follow_folder, keep_totals
 
 
 def stream_score_files(
@@ -23,15 +25,13 @@ def stream_score_files(
     mail_folder: str | None = None,
 ) -> DataFrame:
     """Append a verdict for every file that arrives in ``message_files``, or else under ``mail_folder``."""
+    work, detector = Workspace(spark, workspace), stored_detector(spark, data_dir, model_dir)
+    judge = partial(verdicts.judge_files, detector=detector, site_providers=read_site_providers(spark, data_dir))
     if mail_folder:
-        files = stream_mail_folder(spark, mail_folder, pace.files_per_batch)
+        written = follow_folder(MailFolder(spark, mail_folder), judge, work, "streamed_folder_verdicts", pace)
     else:
         files = stream_table(spark, data_dir, "message_files", pace.files_per_batch)
-    # A batch is often a single small Parquet file, and parsing it is work enough for every core.
-    files = files.repartition(spark.sparkContext.defaultParallelism, "path")
-    detector = stored_detector(spark, data_dir, model_dir)
-    judged = verdicts.judge_files(files, detector, read_site_providers(spark, data_dir))
-    written = append_rows(judged, Workspace(spark, workspace), "streamed_file_verdicts", pace)
+        written = append_rows(judge(files), work, "streamed_file_verdicts", pace)
     return written.selectExpr("path", "modified_at", "readable", *verdicts.BRIEF_RESULT)
 
 

@@ -224,11 +224,11 @@ def judge(row, extractor, folds):
 class Truth:
     """The expected intermediate results for one folder of tables, each computed on first use."""
 
-    def __init__(self, folder):
-        self.folder = folder
+    def __init__(self, folder, **replaced):
+        self.folder, self.replaced = folder, replaced
 
     def sql(self, statement):
-        return run_sql(self.folder, statement).to_pylist()
+        return run_sql(self.folder, statement, **self.replaced).to_pylist()
 
     @cached_property
     def corpus(self):

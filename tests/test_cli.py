@@ -5,9 +5,10 @@ import io
 import pytest
 
 from lureline import cli
+from lureline.plans.corpus_sql import CLEAN_CORPUS
 from lureline.sources.deliveries import write_delivery
 from tests.awkward_tables import LURES
-from tests.support import email, frame, write_table
+from tests.support import email, frame, read_rows, run_sql, write_table
 
 
 @pytest.fixture
@@ -58,6 +59,22 @@ def test_build_from_delivered_files_and_merge_more(run, spark, tmp_path):
     assert {row.row_id: row.outcome for row in changes} == {0: "kept", 1: "replaced", 7: "inserted"}
 
 
+def test_from_unnumbered_files_to_a_verdict_without_a_table_of_raw_mail(run, spark, awkward_dir, tmp_path):
+    raw, nothing, work = read_rows(awkward_dir, "raw_emails"), tmp_path / "nothing", ("--workspace", tmp_path / "work")
+    for command, file_format, rows in (("build-clean-corpus", "json", raw[::2]), ("merge-delivery", "csv", raw[1::2])):
+        for split in ("train", "test"):
+            mail = frame(spark, "raw_emails", [row for row in rows if row["split"] == split])
+            write_delivery(mail.drop("row_id"), str(tmp_path / file_format / split), file_format)
+        assert run(command, tmp_path / file_format, *work, "--file-format", file_format, "--number-rows")[0] == 0
+
+    status, printed = run("score-message", nothing, *work, "--subject", "URGENT", "--body", " ".join(LURES * 3))
+    assert status == 0 and "PHISHING" in printed
+    model = ("--model-dir", tmp_path / "work" / "model")
+    assert f" {len(run_sql(awkward_dir, CLEAN_CORPUS))} " in run("corpus-stats", nothing, *work)[1]
+    assert "body_" in run("top-features", nothing, *model)[1]
+    assert "svm" in run("evaluate-stored-models", nothing, *work, *model)[1]
+
+
 def test_a_missing_input_is_named(run, awkward_dir, tmp_path):
     status, message = run("score-message-files", awkward_dir, "--mail-folder", tmp_path / "absent")
     assert status == 1 and str(tmp_path / "absent") in message

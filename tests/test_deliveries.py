@@ -7,7 +7,13 @@ import pytest
 
 from lureline.plans.corpus import build_clean_corpus
 from lureline.schemas import MissingColumnsError
-from lureline.sources.deliveries import DELIVERED_COLUMNS, FILE_FORMATS, read_deliveries, write_delivery
+from lureline.sources.deliveries import (
+    DELIVERED_COLUMNS,
+    FILE_FORMATS,
+    read_deliveries,
+    read_unnumbered_deliveries,
+    write_delivery,
+)
 from lureline.sources.tables import read_table
 from tests.support import arrow_table, assert_same_rows, email, frame, read_rows, rows_of
 
@@ -39,6 +45,18 @@ def test_missing_columns_are_named(spark, tmp_path, file_format):
         read_deliveries(spark, {"train": tmp_path / "train"}, file_format)
 
 
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+@pytest.mark.parametrize("name", ["a", "z"], ids=["first file", "later file"])
+def test_any_file_that_lacks_columns_is_named(spark, tmp_path, file_format, name):
+    mail = frame(spark, "raw_emails", [email(1)]).coalesce(1)
+    write_delivery(mail, str(tmp_path / "train"), file_format)
+    partial = mail.drop("label", "text", "date").write.format(file_format)
+    partial.options(header=True, ignoreNullFields=False).save(str(tmp_path / "other"))
+    (tmp_path / "train" / f"{name}.{file_format}").hardlink_to(next((tmp_path / "other").glob("part-*")))
+    with pytest.raises(MissingColumnsError, match=f"/{name}.{file_format} lacks required columns: date, label, text$"):
+        read_deliveries(spark, {"train": tmp_path / "train"}, file_format)
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "mail.csv").write_bytes(
         b"\xef\xbb\xbfnote,label,text,row_id,subject,sender,receiver,date,urls,dataset_name\r\n"
@@ -63,3 +81,16 @@ def test_rows_without_ids_are_numbered_in_order_of_delivery(spark, tmp_path):
         pq.write_table(table, tmp_path / name)
     rows = build_clean_corpus(spark, tmp_path, number_rows=True).orderBy("row_id").collect()
     assert [(row.text[0], row.split) for row in rows] == [*((n, "train") for n in "1234"), ("5", "test")]
+    assert [row.row_id for row in rows] == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_numbers_do_not_depend_on_how_files_are_split_among_tasks(spark, tmp_path, file_format):
+    mail = frame(spark, "raw_emails", [email(n, f"{n}") for n in range(500)]).repartitionByRange(3, "row_id")
+    write_delivery(mail.sortWithinPartitions("row_id").drop("row_id"), str(tmp_path / "train"), file_format)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    try:
+        numbered = read_unnumbered_deliveries(spark, {"train": tmp_path / "train"}, file_format, first_row_id=40)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert dict(numbered.select("text", "row_id").collect()) == {f"{n}": 40 + n for n in range(500)}

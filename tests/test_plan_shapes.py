@@ -8,7 +8,8 @@ from lureline.operators import signals, sizing
 from lureline.operators.cleaning import clean_emails, first_copies, usable_emails, winning_arrivals
 from lureline.operators.sizing import TooManyRowsError, broadcast_if_small, collect_bounded
 from lureline.operators.verdicts import judge_files
-from lureline.plans import corpus, evaluation, scoring
+from lureline.plans import corpus, evaluation, scoring, stored_models
+from lureline.plans.inputs import clean_corpus, extractor_inputs
 from lureline.plans.signals import hand_crafted_features
 from lureline.sources.folders import Scratch
 from lureline.sources.model_store import load_detector
@@ -103,11 +104,23 @@ def test_only_what_proves_small_is_broadcast_or_collected(spark):
         collect_bounded(numbers, 9, "numbers")
 
 
-def test_a_long_provider_list_is_joined_with_the_same_result(spark, awkward_dir, monkeypatch):
+def test_a_long_provider_list_is_looked_up_without_a_join(spark, awkward_dir):
     mail = clean_emails(read_table(spark, awkward_dir, "raw_emails"))
-    providers = frame(spark, "free_providers", [{"provider_domain": d} for d in ("x.test", *["post7.test"] * 2)])
-    inline = rows_of(signals.with_signals(mail, providers).select("row_id", "sender_free_provider"))
-    monkeypatch.setattr(signals, "MAX_INLINE_PROVIDERS", 0)
-    joined = signals.with_signals(mail, providers).select("row_id", "sender_free_provider")
-    assert "Join" in plan_of(joined)
-    assert_same_rows(joined, inline)
+    short = ["x.test", *["post7.test"] * 2]
+    flagged = [
+        signals.with_signals(mail, frame(spark, "free_providers", [{"provider_domain": host} for host in hosts]))
+        for hosts in (short, short + [f"host{n}.test" for n in range(20_000)])
+    ]
+    assert "Join" not in plan_of(flagged[1])
+    assert_same_rows(*(rows_of(result.select("row_id", "sender_free_provider")) for result in flagged))
+
+
+@pytest.mark.parametrize("job", [scoring.message_verdicts, stored_models.link_recount_flips])
+def test_scoring_is_one_python_step(spark, awkward_dir, job):
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_of(job(spark, awkward_dir)), re.MULTILINE)) == 1
+
+
+def test_one_split_is_read_without_scanning_the_other(spark, awkward_dir, tmp_path):
+    cached = clean_corpus(spark, awkward_dir, tmp_path)
+    for table in (cached, extractor_inputs(Scratch(spark), awkward_dir, cached)):
+        assert re.search(r"PartitionFilters: .*split#\d+ = test", plan_of(table.filter("split = 'test'")))

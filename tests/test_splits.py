@@ -106,7 +106,7 @@ def test_validation_split_and_profile_agree(spark, data_dir, truth, caplog):
 
 
 def test_the_sampled_email_is_a_clean_phishing_one_and_reproducible(spark, data_dir, truth):
-    (first,), (again,), (other,) = (rows_of(corpus.sample_phishing_email(spark, data_dir, seed)) for seed in (0, 0, 1))
+    (first,), (again,), (other,) = (rows_of(corpus.sample_phishing_email(spark, data_dir, seed=n)) for n in (0, 0, 1))
     assert first == again != other
     previews = [{**row, "text_preview": row["text"][:200]} for row in truth.corpus if row["label"] == 1]
     assert first in pick(previews, *first)

@@ -79,6 +79,17 @@ def test_a_merge_lists_what_changed_and_can_be_repeated(spark, tmp_path):
     assert outcomes == {1: ("replaced", 9), 5: ("replaced", 2), 6: ("kept", None), **inserted}
     assert {row.outcome for row in store.merge_and_compare(delivery).collect()} == {"kept"}
     assert row_ids(store.read()) == [2, 6, 7, 9]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_small_merges_are_gathered_without_rewriting_the_base(spark, tmp_path):
+    store = CorpusStore(spark, tmp_path, max_deltas=2)
+    store.rebuild(mail(spark, *(email(100 + n, f"mail {n}") for n in range(50))))
+    for row_id, text in [(9, "mail 0"), (8, "mail 0"), (500, "new"), (7, "mail 1"), (900, "NULL")]:
+        store.merge(mail(spark, email(row_id, text)))
+    assert [(v.number, v.kind) for v in VersionedFolder(spark, tmp_path).current()] == [(1, "full"), (8, "rollup")]
+    assert row_ids(store.read()) == [7, 8, *range(102, 150), 500]
+    assert store.next_row_id() == 901
 
 
 def test_merges_with_compaction_end_in_the_corpus_of_all_deliveries(spark, awkward_dir, tmp_path):

@@ -11,8 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lureline.plans.scoring import score_message_files
-from lureline.schemas import MissingColumnsError
+from lureline.schemas import TABLES, MissingColumnsError
 from lureline.session import SHUFFLE_PARTITIONS
+from lureline.sources import tables
 from lureline.sources.workspace import Workspace
 from lureline.streaming.corpus import stream_clean_corpus
 from lureline.streaming.evaluation import stream_detector_metrics
@@ -58,28 +59,53 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_pat
 
 def test_a_drop_folder_is_judged_as_a_stream_just_as_in_a_batch(spark, awkward_dir, tmp_path):
     drop = tmp_path / "drop box"
-    for path in ("day 1/a+b 100%.eml", "day 2/deep/note.txt"):
-        (drop / path).parent.mkdir(parents=True)
-        (drop / path).write_text(f"Subject: the file\n\nmeeting about {path}")
-        streamed = stream_score_files(spark, awkward_dir, tmp_path / "workspace", mail_folder=drop)
+    drop.mkdir()
+    for paths in ([], ["day 1/a+b 100%.eml", ".hidden.txt"], ["day 2/deep/note.txt", "_day/_x.eml", "empty"], []):
+        for path in paths:
+            (drop / path).parent.mkdir(parents=True, exist_ok=True)
+            (drop / path).write_text(f"Subject: the file\n\nmeeting about {path}" * (path != "empty"))
+        streamed = stream_score_files(spark, awkward_dir, tmp_path / "work", Pace(files_per_batch=2), mail_folder=drop)
+    assert streamed.count() == 5
     assert_same_rows(streamed.drop("modified_at"), rows_of(score_message_files(spark, awkward_dir, mail_folder=drop)))
 
 
+def test_a_drop_folder_is_followed_until_the_stream_is_stopped(spark, awkward_dir, tmp_path):
+    drop, written = tmp_path / "drop", tmp_path / "results" / "streamed_folder_verdicts" / "_SUCCESS"
+    drop.mkdir()
+    with ThreadPoolExecutor() as background:
+        pace = Pace(every="3 seconds")
+        running = background.submit(stream_score_files, spark, awkward_dir, tmp_path, pace, mail_folder=drop)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (drop / "late.txt").touch()
+        (query,) = spark.streams.active
+        while query.isActive and not (written.exists() and not query.status["isTriggerActive"]):
+            time.sleep(0.05)
+        query.stop()
+    assert [row.path for row in running.result().collect()] == ["late.txt"]
+
+
 def test_a_stream_checks_its_columns(spark, tmp_path):
     frame(spark, "raw_emails", [email(1)]).drop("label").write.parquet(str(tmp_path / "raw_emails.parquet"))
     with pytest.raises(MissingColumnsError, match="label"):
         stream_clean_corpus(spark, tmp_path)
 
 
-def test_a_later_file_without_labels_stops_the_corpus_stream(spark, tmp_path):
-    data, workspace = tmp_path / "new mail", tmp_path / "workspace"
-    write_table(data, "raw_emails", [email(1)])
-    stream_clean_corpus(spark, data, workspace)
-    unlabelled = arrow_table("raw_emails", [email(2, "other")]).drop_columns("label")
-    pq.write_table(unlabelled, data / "raw_emails.parquet" / "part-1.parquet")
-    with pytest.raises(StreamingQueryException, match="part-1.parquet lacks required columns: label"):
-        stream_clean_corpus(spark, data, workspace)
-    assert Workspace(spark, workspace).corpus.read().count() == 1
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+def test_a_later_file_that_lacks_a_column_stops_the_stream(spark, awkward_dir, tmp_path, monkeypatch, stream):
+    table, data, workspace = STREAMS[stream], tmp_path / "new mail", tmp_path / "workspace"
+    shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    rows, lacking = read_rows(awkward_dir, table)[:3], list(TABLES[table])[3]
+    write_table(data, table, rows)
+    pq.write_table(arrow_table(table, rows).drop_columns(lacking), data / f"{table}.parquet" / "part-1.parquet")
+    complaint = f"part-1.parquet lacks required columns: {lacking}"
+    with pytest.raises(MissingColumnsError, match=complaint):
+        stream(spark, data, workspace)
+    # Without the check at the start, the file is met as if it had arrived while the stream ran.
+    monkeypatch.setattr(tables, "read_table", lambda *_: None)
+    with pytest.raises(StreamingQueryException, match=complaint):
+        stream(spark, data, workspace)
+    assert not Workspace(spark, workspace).corpus.exists()
 
 
 def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):

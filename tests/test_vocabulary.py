@@ -5,16 +5,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lureline.operators import vocabulary
 from lureline.operators.sizing import small_frame
 from lureline.operators.vocabulary import VocabularyLimits, choose_terms
 from lureline.plans import features
-from tests.support import email, write_table
+from tests.support import assert_same_rows, email, rows_of, write_table
 
 
 def test_vocabulary_sizes_are_parameters_and_ties_go_by_code_point(spark, tmp_path):
     write_table(tmp_path, "raw_emails", [email(n, "zz zz 𠀀𠀀 﨎﨎 aa", subject="up", sender=f"{n}") for n in range(5)])
-    chosen = features.fit_vocabulary(spark, tmp_path, VocabularyLimits(body_terms=5, subject_terms=0))
+    chosen = features.fit_vocabulary(spark, tmp_path, limits=VocabularyLimits(body_terms=5, subject_terms=0))
     assert [row.term for row in chosen.orderBy("term_no").collect()] == ["aa", "zz", "zz zz", "zz 𠀀𠀀", "﨎﨎"]
 
 
@@ -38,12 +37,16 @@ def skewed_texts():
     ],
     ids=["skewed", "fewer terms than places", "one mail fills the shortlist", "ties reach past the shortlist"],
 )
-def test_the_shortlist_never_changes_the_vocabulary(spark, monkeypatch, caplog, texts, is_settled):
+def test_the_shortlist_never_changes_the_vocabulary(spark, caplog, texts, is_settled):
     caplog.set_level("INFO", "lureline")
     rows = [(n, text, "re") for n, text in enumerate(texts)]
     mail = small_frame(spark, rows, "n int, text string, subject string").repartition(3)
-    arguments = (mail, [F.lit(True), F.col("n") % 2 == 1], [len(texts), len(texts) // 2], VocabularyLimits(8))
-    counted_in_full = choose_terms(*arguments)
-    monkeypatch.setattr(vocabulary, "SHORTLIST_FROM_BYTES", 0)
-    assert choose_terms(*arguments) == counted_in_full
+    arguments = (mail, [F.lit(True), F.col("n") % 2 == 1], [len(texts), len(texts) // 2])
+    counted_in_full = choose_terms(*arguments, VocabularyLimits(8))
+    assert choose_terms(*arguments, VocabularyLimits(8, shortlist=True)) == counted_in_full
     assert ("every term is counted" not in caplog.text) == is_settled
+
+
+@pytest.mark.parametrize("job", [features.fit_vocabulary, features.extract_feature_matrix])
+def test_whole_jobs_give_the_same_with_a_shortlist(spark, data_dir, job):
+    assert_same_rows(job(spark, data_dir, limits=VocabularyLimits(shortlist=True)), rows_of(job(spark, data_dir)))
