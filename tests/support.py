@@ -61,8 +61,9 @@ def rows_of(result):
 def run_sql(folder, sql, **replaced):
     """The result of DuckDB SQL over a folder of tables, as Arrow. Named tables are replaced by given rows."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.register(table, pq.read_table(f"{folder}/{table}.parquet"))
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.register(path.stem, pq.read_table(path))
         for table, rows in replaced.items():
             connection.register(table, arrow_table(table, rows))
         return pa.table(connection.sql(sql))
