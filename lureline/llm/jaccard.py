@@ -116,12 +116,14 @@ def _in_neighbourhoods(sets: DataFrame, percent: int, steps: Staging) -> DataFra
     """The sets that may have a partner, each with a ``cell`` that all its partners are in.
 
     A set's elements are in one global order, rarest first. The first element that two linked sets share
-    is followed by enough others in both, so it lies in both their prefixes.
+    is followed by enough others in both, so it lies in both their prefixes. A set's ``tags`` name, for each
+    element of its prefix, the first set with that element in its own; a cell is what tags connect.
     """
     needed = F.ceil(F.col("size") * percent / 100).cast("int")
     prefixes = sets.select("node", F.explode(F.slice("elements", 1, F.size("elements") - needed + 1)).alias("element"))
     first_holders = prefixes.groupBy("element").agg(F.min("node").alias("root"), F.max("node").alias("last"))
-    meetings = prefixes.join(first_holders.filter("root != last"), "element").filter("node != root")
-    roots = connected_components(steps.store(meetings.select("node", "root").distinct()), steps)
-    cells = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    return sets.join(cells.select("node", F.col("root").cast("string").alias("cell")), "node")
+    meetings = prefixes.join(first_holders.filter("root != last"), "element").select("node", "root")
+    meetings = steps.store(meetings.distinct())
+    tagged = meetings.groupBy("node").agg(F.collect_list("root").alias("tags"))
+    placed = tagged.join(connected_components(meetings, steps), "node", "left")
+    return sets.join(placed.select("node", "tags", F.coalesce("root", "node").cast("string").alias("cell")), "node")

@@ -19,7 +19,7 @@ from lureline.session import fixed_partitions
 # A set weighs its elements and this much more, which also bounds the sets, and so the pairs, of a task.
 SET_WEIGHT = 1000
 
-_SET = ("node", "copies", "size", "elements")
+_SET = ("node", "copies", "size", "elements", "tags")
 _MEMBER = ("cell", "side", *_SET)
 # Pivots are used on a cell again if its last split left it at most this share of its parent's pairs.
 _PROGRESS = 0.75
@@ -29,9 +29,10 @@ _MAX_LEVELS = 6
 def link_sets(sets: DataFrame, percent: int, task_weight: int, steps: Staging) -> DataFrame:
     """Link the sets of each ``cell`` whose Jaccard similarity is ``percent`` or more.
 
-    A set has a ``node`` id, the ``copies`` that it stands for, its ``size`` and its shared ``elements``.
-    Pairs are never listed. Each row of the result ties a ``node`` to a ``root`` in its component, and its
-    ``links`` add up, per node, to the copies of the node's partners.
+    A set has a ``node`` id, the ``copies`` that it stands for, its ``size``, its shared ``elements``,
+    and ``tags`` of which any two linked sets have one in common. Pairs are never listed. Each row of the
+    result ties a ``node`` to a ``root`` in its component, and its ``links`` add up, per node, to the copies
+    of the node's partners.
 
     Cells heavier than ``task_weight`` are split around pivots, level by level, and lighter ones go on
     splitting inside their task. What pivots cannot separate, such as one dense cluster, is cut into tiles.
@@ -117,11 +118,18 @@ def _split_cells(members: DataFrame, radius: float) -> DataFrame:
 
 
 def _tiles(members: DataFrame, task_weight: int) -> DataFrame:
-    """Cut each side into blocks of half a task, and make a cell of every two blocks that have to meet."""
-    own_side, other_side = _sides()
-    blocks, other_blocks = (F.ceil(2 * totals["weight"] / task_weight) for totals in (own_side, other_side))
-    met = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+    """Cut each side into blocks of half a task, and make a cell of every two blocks that have to meet.
+
+    A set visits only the blocks in which one of its tags occurs. A large but sparse cell, such as a long
+    chain of revisions, therefore costs as much as its sets have neighbours, not the square of its size.
+    """
+    placed = members.withColumn("own", F.pmod(F.xxhash64("node"), F.ceil(2 * _sides()[0]["weight"] / task_weight)))
+    tagged = placed.select("cell", "side", "node", "own", F.explode("tags").alias("tag"))
+    facing_side = ((3 - F.col("side")) % 3).alias("side")
+    hosts = tagged.groupBy("cell", "tag", facing_side).agg(F.sort_array(F.collect_set("own")).alias("blocks"))
+    to_visit = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks")
+    visits = tagged.join(hosts, ["cell", "tag", "side"]).groupBy("cell", "node").agg(to_visit)
+    met = placed.join(visits, ["cell", "node"]).withColumn("other", F.explode("blocks"))
     own, other = F.col("own"), F.col("other")
     side = F.when(F.col("side") != 0, F.col("side")).when(own < other, 1).when(own > other, 2).otherwise(0)
     tile = F.when(side == 2, F.concat_ws("x", other, own)).otherwise(F.concat_ws("x", own, other))
