@@ -79,7 +79,8 @@ def repeated_keys(
         marks = listed["marks"].take(pc.index_in(rows["doc"], listed["doc"]))
         return rows.drop_columns("bucket").append_column("marks", marks)
 
-    by_key = texts.mapInArrow(scatter, _BLOCKS).repartitionById(buckets, "bucket")
+    # Where an occurrence goes depends on its batch, so a retried task must see its rows in the same order.
+    by_key = texts.sortWithinPartitions("doc").mapInArrow(scatter, _BLOCKS).repartitionById(buckets, "bucket")
     replies = by_key.mapInArrow(count, _BLOCKS).repartitionById(buckets, "bucket")
     if subjects is None:
         return replies.mapInArrow(lambda blocks: [_by_document(blocks)], "doc long, marks array<long>")

@@ -1,10 +1,9 @@
-import duckdb
-import pyarrow as pa
-import pyarrow.parquet as pq
+"""The queries whose result SQL can state give what DuckDB gives."""
+
 import pytest
 
 from lureline.llm import queries, queries_sql
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize(
@@ -16,9 +15,4 @@ from tests.support import assert_same_rows
     ids=["near duplicates", "repeated passages"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, sql):
-    with duckdb.connect() as connection:
-        connection.register("documents", pq.read_table(f"{sample_dir}/documents.parquet"))
-        expected = pa.table(connection.sql(sql))
-    actual = query(spark, sample_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
