@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from lureline.llm.pseudonyms import pseudonymise
 from lureline.llm.queries import load, pseudonym_key, text_tokens, toxicity_model
 from lureline.llm.staging import Staging
 from lureline.llm.toxicity import score_toxicity
+from lureline.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staging.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write the place of every piece in its sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new folder for the result, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
