@@ -13,7 +13,11 @@ from lureline.sources.folders import Scratch, escape_glob
 
 MAX_BROADCAST_ROWS = 200_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Small row groups keep the writers' buffers small and let the next step split the files.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
@@ -29,12 +33,14 @@ class Staging(Scratch):
         """
         path = f"{self.path}/table-{uuid.uuid4().hex}"
         settings = self.spark.conf
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
+        before = {name: settings.get(name) for name in _STEP_SETTINGS}
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         try:
             frame.write.options(**_FILE_OPTIONS).parquet(path)
         finally:
-            settings.set(_RELEASE_SHUFFLES, before)
+            for name, value in before.items():
+                settings.set(name, value)
         return self.spark.read.schema(frame.schema).parquet(escape_glob(path))
 
 
