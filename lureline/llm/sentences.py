@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lureline.llm.arrays import offsets, owners, ranges, runs
-from lureline.llm.texts import Words
+from lureline.llm.texts import Words, small_batches
 
 # Text without punctuation is read as sentences of this many words.
 MAX_WORDS = 40
@@ -52,11 +52,25 @@ class Sentences(NamedTuple):
         vocabulary = pa.concat_arrays([folded.dictionary, joined])
         return cls(vocabulary, words, np.diff(starts, append=len(words)), row[starts])
 
+    @classmethod
+    def of_many(cls, texts: pa.Array | pa.ChunkedArray) -> Sentences:
+        """The same for more text than should be worked on at once."""
+        batches = [batch["text"] for batch in small_batches(pa.table({"text": texts}).to_batches())] or [texts]
+        parts = list(map(cls.of, batches))
+        merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        places = np.split(merged.indices.to_numpy(), offsets([len(part.vocabulary) for part in parts])[1:-1])
+        return cls(
+            merged.dictionary,
+            np.concatenate([place[part.words] for place, part in zip(places, parts)]),
+            np.concatenate([part.lengths for part in parts]),
+            np.concatenate([first + part.row for first, part in zip(offsets(list(map(len, batches))), parts)]),
+        )
+
     def take(self, chosen: np.ndarray) -> Sentences:
         """Some of the sentences, with a vocabulary of only their words."""
         lengths = self.lengths[chosen]
-        used, words = np.unique(self.words[ranges(offsets(self.lengths)[chosen], lengths)], return_inverse=True)
-        return Sentences(self.vocabulary.take(used), words, lengths, self.row[chosen])
+        used = pa.array(self.words[ranges(offsets(self.lengths)[chosen], lengths)]).dictionary_encode()
+        return Sentences(self.vocabulary.take(used.dictionary), used.indices.to_numpy(), lengths, self.row[chosen])
 
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """For each sentence, the sum over its words of a number or vector given per vocabulary entry."""

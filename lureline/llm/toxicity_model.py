@@ -69,7 +69,7 @@ def train(texts: pa.Array | pa.ChunkedArray, is_toxic: np.ndarray) -> ToxicityMo
     those with a word that the labels mark out (see ``_suspicion``). Such words are also learnt
     with letters slipped into them. Without examples of both kinds, the model finds nothing toxic.
     """
-    sentences = _without_near_copies(Sentences.of(texts))
+    sentences = _without_near_copies(Sentences.of_many(texts))
     in_toxic_text = is_toxic[sentences.row]
     suspicion = _suspicion(sentences, in_toxic_text)
     is_suspect = suspicion >= 1
@@ -138,35 +138,50 @@ def _suspicion(sentences: Sentences, in_toxic_text: np.ndarray) -> np.ndarray:
     If the labels are too few for any run to be, the least likely ones are taken.
     """
     size = len(sentences.vocabulary)
-    holdings = np.unique(np.repeat(2 * sentences.row + in_toxic_text, sentences.lengths) * size + sentences.words)
-    in_clean, in_toxic = np.bincount(holdings % (2 * size), minlength=2 * size).reshape(2, size)
+    in_clean, in_toxic = _texts_per_word(sentences, in_toxic_text)
     if not (in_clean.any() and in_toxic.any()):
         return np.zeros(size)
 
     points, lengths = marked_characters(sentences.vocabulary)
-    chance, strongest = in_toxic.sum() / len(holdings), np.zeros(size)
-    for length in _CUE_LENGTHS:
-        counts = np.maximum(lengths - length + 1, 0)
-        _, run = np.unique(window_hashes(points, length)[ranges(offsets(lengths)[:-1], counts)], return_inverse=True)
-        word = owners(counts)
-        toxic, clean = np.bincount(run, in_toxic[word]), np.bincount(run, in_clean[word])
-        purity = (toxic / (toxic + clean)).clip(1e-9, 1 - 1e-9)
-        surprise = toxic * np.log(purity / chance) + clean * np.log((1 - purity) / (1 - chance))
-        is_confined = toxic * (1 - chance) >= _CUE_ODDS * clean * chance
-        np.maximum.at(strongest, word, np.where(is_confined, surprise, 0)[run])
+    strongest = np.max([_cue_strengths(points, lengths, width, in_toxic, in_clean) for width in _CUE_LENGTHS], axis=0)
     needed = min(np.log(len(points)), strongest.max() / 2)
     return np.where(strongest > needed, in_toxic, 0)
 
 
+def _texts_per_word(sentences: Sentences, in_toxic_text: np.ndarray) -> np.ndarray:
+    """For each vocabulary entry, the number of clean and of toxic texts that hold it."""
+    size = len(sentences.vocabulary)
+    holdings = np.repeat((2 * sentences.row + in_toxic_text) * size, sentences.lengths) + sentences.words
+    holdings.sort()
+    return np.bincount(holdings[runs(holdings)[0]] % (2 * size), minlength=2 * size).reshape(2, size)
+
+
+def _cue_strengths(
+    points: np.ndarray, lengths: np.ndarray, width: int, in_toxic: np.ndarray, in_clean: np.ndarray
+) -> np.ndarray:
+    """Per word, the highest log-likelihood ratio of its runs of ``width`` characters that favour toxic texts enough."""
+    counts = np.maximum(lengths - width + 1, 0)
+    hashes = window_hashes(points, width)[ranges(offsets(lengths)[:-1], counts)]
+    run = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    toxic, clean = (np.bincount(run, np.repeat(texts, counts)) for texts in (in_toxic, in_clean))
+    chance = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
+    purity = (toxic / (toxic + clean)).clip(1e-9, 1 - 1e-9)
+    surprise = toxic * np.log(purity / chance) + clean * np.log((1 - purity) / (1 - chance))
+    surprise[toxic * (1 - chance) < _CUE_ODDS * clean * chance] = 0
+    strengths = np.zeros(len(lengths))
+    np.maximum.at(strengths, owners(counts), surprise[run])
+    return strengths
+
+
 def _without_near_copies(sentences: Sentences) -> Sentences:
     """Without the texts that share a MinHash band with an earlier one, whose every word would look like a cue."""
-    phrases = window_hashes(np.append(sentences.words, [0, 0]).astype(np.uint64), 3)
-    rows = np.repeat(sentences.row, sentences.lengths)
-    starts, _ = runs(rows)
-    originals = rows[starts]
-    for band in range(8):
-        first, second = (np.minimum.reduceat(scramble(phrases + np.uint64(2 * band + n)), starts) for n in range(2))
-        originals = np.intersect1d(originals, rows[starts[np.unique(first ^ second, return_index=True)[1]]])
+    phrases = window_hashes(np.pad(sentences.words, (0, 2)).view(np.uint32), 3)
+    first_sentences, _ = runs(sentences.row)
+    rows, starts = sentences.row[first_sentences], offsets(sentences.lengths)[first_sentences]
+    originals = rows
+    for band in scramble(np.arange(16)).reshape(8, 2) | np.uint64(1):
+        first, second = (np.minimum.reduceat(phrases * multiplier, starts) for multiplier in band)
+        originals = np.intersect1d(originals, rows[np.unique(first ^ second, return_index=True)[1]])
     return sentences.take(np.flatnonzero(np.isin(sentences.row, originals)))
 
 
