@@ -69,7 +69,7 @@ def train(texts: pa.Array | pa.ChunkedArray, is_toxic: np.ndarray) -> ToxicityMo
     those with a word that the labels mark out (see ``_suspicion``). Such words are also learnt
     with letters slipped into them. Without examples of both kinds, the model finds nothing toxic.
     """
-    sentences = _without_near_copies(Sentences.of_many(texts))
+    sentences = _without_near_copies(Sentences.of_many(texts), is_toxic)
     in_toxic_text = is_toxic[sentences.row]
     suspicion = _suspicion(sentences, in_toxic_text)
     is_suspect = suspicion >= 1
@@ -173,15 +173,18 @@ def _cue_strengths(
     return strengths
 
 
-def _without_near_copies(sentences: Sentences) -> Sentences:
-    """Without the texts that share a MinHash band with an earlier one, whose every word would look like a cue."""
-    phrases = window_hashes(np.pad(sentences.words, (0, 2)).view(np.uint32), 3)
+def _without_near_copies(sentences: Sentences, is_toxic: np.ndarray) -> Sentences:
+    """Without the texts that share their label and a MinHash band with an earlier one.
+
+    Every word of a much-copied text would otherwise look like a cue.
+    """
+    phrases = window_hashes(np.pad(sentences.words, (0, 2)).astype(np.uint32), 3)
     first_sentences, _ = runs(sentences.row)
     rows, starts = sentences.row[first_sentences], offsets(sentences.lengths)[first_sentences]
     originals = rows
     for band in scramble(np.arange(16)).reshape(8, 2) | np.uint64(1):
         first, second = (np.minimum.reduceat(phrases * multiplier, starts) for multiplier in band)
-        originals = np.intersect1d(originals, rows[np.unique(first ^ second, return_index=True)[1]])
+        originals = np.intersect1d(originals, rows[np.unique(first ^ second ^ is_toxic[rows], return_index=True)[1]])
     return sentences.take(np.flatnonzero(np.isin(sentences.row, originals)))
 
 
