@@ -31,7 +31,8 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None) -> D
     tie = unused_name(docs, "tie")
     order = (F.col("doc_id").asc_nulls_last(), F.col(tie))
 
-    sized = docs.withColumn(tie, F.struct(F.xxhash64("*"), F.monotonically_increasing_id()))
+    hashable = (F.col(f"`{name.replace('`', '``')}`") for name, kind in docs.dtypes if "map<" not in kind)
+    sized = docs.withColumn(tie, F.struct(F.xxhash64(*hashable), F.monotonically_increasing_id()))
     sized = sized.withColumn("size", stored_size() if size is None else size.cast("long"))
     with Staging(docs.sparkSession) as steps:
         # Row numbers let a range end inside a run of equal rows. Stored, they are the same on a retry.

@@ -37,7 +37,7 @@ def assert_cut_at_equal_targets(placed, shards):
     ids=["odd", "empty", "a third repeated"],
 )
 def test_every_row_gets_its_place(spark, rows):
-    docs = with_clashing_columns(documents(spark, rows))
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "map('lang', lang) AS details")
     placed = rows_of(assign_shards(docs, 5))
     assert_cut_at_equal_targets(placed, 5)
     assert all(row["size"] == len((row["text"] or "").encode()) + 1 for row in placed)
