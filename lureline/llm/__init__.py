@@ -1,5 +1,5 @@
 """Operators that prepare a document corpus for training a language model.
 
-Documents have a ``doc_id`` and a ``text``, and for mixing and packing a ``source``. An operator that
-adds columns to its input replaces any column of the same name and passes the others through.
+Documents have an integer ``doc_id`` and a ``text``, and for mixing and packing a ``source``. An operator
+that adds columns to its input replaces any column of the same name and passes the others through.
 """

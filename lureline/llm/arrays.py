@@ -72,6 +72,11 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
 
 def grouped(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """The groups of a partition that is sorted by a non-null column, holding one in memory at a time."""
+    return (pa.Table.from_batches(list(group)) for group in streamed_groups(batches, column))
+
+
+def streamed_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The same groups, each as a stream of its batches."""
 
     def pieces() -> Iterator[tuple[object, pa.RecordBatch]]:
         for batch in batches:
@@ -81,4 +86,4 @@ def grouped(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table
                 yield value, batch[start:end]
 
     for _, members in groupby(pieces(), key=itemgetter(0)):
-        yield pa.Table.from_batches([piece for _, piece in members])
+        yield (piece for _, piece in members)

@@ -7,6 +7,7 @@ exactly, at a few shuffled bytes each, before an operator moves anything larger.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lureline.llm.arrays import offsets, runs, scramble
-from lureline.llm.staging import partitions_for
+from lureline.llm.arrays import offsets, runs, scramble, streamed_groups
+from lureline.llm.staging import deal, partitions_for
 from lureline.llm.texts import small_batches
 
 MARK_BITS = 58
@@ -59,6 +60,9 @@ def repeated_keys(
             yield _into_blocks(np.concatenate([found, _notices(frequent)]), scramble(address) % np.uint64(buckets))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return chain.from_iterable(map(count_bucket, streamed_groups(batches, "bucket")))
+
+    def count_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, arrived = [_NONE], 0
         for block in _from_blocks(batches):
             held.append(block)
@@ -74,17 +78,20 @@ def repeated_keys(
         counts = _counts(found, ceiling)
         yield _to_documents(found, counts, counts > 1, buckets)
 
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_by_document, streamed_groups(batches, "bucket"))
+
     def attach(blocks: pa.Table, rows: pa.Table) -> pa.Table:
         listed = _by_document(blocks.to_batches())
         marks = listed["marks"].take(pc.index_in(rows["doc"], listed["doc"]))
         return rows.drop_columns("bucket").append_column("marks", marks)
 
     # Where an occurrence goes depends on its batch, so a retried task must see its rows in the same order.
-    by_key = texts.sortWithinPartitions("doc").mapInArrow(scatter, _BLOCKS).repartitionById(buckets, "bucket")
-    replies = by_key.mapInArrow(count, _BLOCKS).repartitionById(buckets, "bucket")
+    by_key = deal(texts.sortWithinPartitions("doc").mapInArrow(scatter, _BLOCKS), "bucket", buckets)
+    replies = deal(by_key.mapInArrow(count, _BLOCKS), "bucket", buckets)
     if subjects is None:
-        return replies.mapInArrow(lambda blocks: [_by_document(blocks)], "doc long, marks array<long>")
-    waiting = subjects.withColumn("bucket", _home(F.col("doc"), buckets).cast("int")).repartitionById(buckets, "bucket")
+        return replies.mapInArrow(gather, "doc long, marks array<long>")
+    waiting = deal(subjects.withColumn("bucket", _home(F.col("doc"), buckets).cast("int")), "bucket", buckets)
     met = replies.groupBy("bucket").cogroup(waiting.groupBy("bucket"))
     return met.applyInArrow(attach, f"{subjects.schema.toDDL()}, marks array<long>")
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lureline.llm.arrays import fold_windows, offsets, ranges, scramble, window_hashes
 from lureline.llm.corpus import Corpus
 from lureline.llm.repeated_keys import MARK_BITS, repeated_keys
+from lureline.llm.staging import Staging
 from lureline.llm.texts import Bytes, Words, small_batches
 
 Unit = type[Bytes] | type[Words]
@@ -105,6 +106,8 @@ def remove_spans(corpus: Corpus, unit: Unit, spans: DataFrame) -> DataFrame:
             )
 
     listed = spans.repartition("doc").groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    # As a table of its own, this side lets Spark split the join where very many rows are one document.
+    listed = Staging(spans.sparkSession).store(listed)
     schema = "doc_id long, n_tokens long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
     return corpus.labelled_rows().join(listed, "doc", "left").mapInArrow(cut, schema)
 

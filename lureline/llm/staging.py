@@ -12,6 +12,8 @@ from lureline.session import fixed_partitions
 from lureline.sources.folders import Scratch, escape_glob
 
 MAX_BROADCAST_ROWS = 200_000
+# Buckets are sized to memory, and can be far more than a shuffle should have partitions.
+MAX_TASKS = 100_000
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -52,3 +54,9 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
 def partitions_for(spark: SparkSession, amount: float, per_partition: float) -> int:
     """The session's number of partitions, or more if each would get over ``per_partition`` of the amount."""
     return max(fixed_partitions(spark), math.ceil(amount / per_partition))
+
+
+def deal(frame: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Send rows to tasks by a bucket number. A task that gets several buckets gets one after the other."""
+    dealt = frame.repartitionById(min(buckets, MAX_TASKS), column)
+    return dealt if buckets <= MAX_TASKS else dealt.sortWithinPartitions(column)

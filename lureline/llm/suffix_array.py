@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from lureline.llm.arrays import grouped, offsets, owners, ranges, runs
 from lureline.llm.corpus import Corpus
 from lureline.llm.sparse_suffixes import anchored_suffixes, lead_length, reached_spans, remove_spans
-from lureline.llm.staging import Staging, partitions_for
+from lureline.llm.staging import MAX_TASKS, Staging, partitions_for
 from lureline.llm.texts import Bytes, binary_array, eight_bytes_at
 
-# Spark samples a million keys at most, which would not balance more ranges than this.
-_MAX_RANGES = 100_000
 _WINDOWS_PER_SORT = 250_000
 
 
@@ -49,7 +47,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, *, bucket_suffi
     with Staging(spark) as steps:
         suffixes = steps.store(anchored_suffixes(corpus, Bytes, min_bytes))
         buckets = partitions_for(spark, suffixes.count(), bucket_suffixes)
-        n_ranges = min(buckets, _MAX_RANGES)
+        n_ranges = min(buckets, MAX_TASKS)
         sorted_buckets = (
             suffixes.repartitionByRange(n_ranges, "right", "left", "doc", "position")
             .withColumn("bucket", F.pmod(F.xxhash64(F.substring("right", 1, lead)), math.ceil(buckets / n_ranges)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lureline.llm.arrays import grouped, offsets, owners, runs
 from lureline.llm.corpus import Corpus
 from lureline.llm.sparse_suffixes import anchored_suffixes, lead_length, reached_spans, remove_spans
-from lureline.llm.staging import Staging, broadcast_if_few, partitions_for
+from lureline.llm.staging import Staging, broadcast_if_few, deal, partitions_for
 from lureline.llm.texts import Words
 
 # Splitting a subtree smaller than this costs more than the balance gains.
@@ -53,12 +53,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, *, group_suff
         groups = partitions_for(spark, total, group_suffixes)
         largest_subtree = min(group_suffixes, max(_SMALL_SUBTREE, total // groups))
         address = F.when(F.col("crowded"), F.xxhash64("doc", "position")).otherwise(F.col("prefix"))
-        found = Staging(spark).store(
-            _with_prefixes(suffixes, lead, largest_subtree, steps)
-            .select(F.pmod(address, groups).cast("int").alias("group"), "crowded", *suffixes.columns)
-            .repartitionById(groups, "group")
-            .mapInArrow(search_groups, "doc long, start long, stop long, node binary")
-        )
+        group = F.pmod(address, groups).cast("int").alias("group")
+        placed = _with_prefixes(suffixes, lead, largest_subtree, steps).select(group, "crowded", *suffixes.columns)
+        dealt = deal(placed, "group", groups)
+        searched = dealt.mapInArrow(search_groups, "doc long, start long, stop long, node binary")
+        found = Staging(spark).store(searched)
 
     # A group offers a node for one document only, so no partition here grows with the node's frequency.
     first_doc = F.min("doc").over(Window.partitionBy("node"))

@@ -73,7 +73,8 @@ def test_links_match_brute_force(spark, sets_per_task):
 
 
 @pytest.mark.parametrize(("width", "percent"), [(1, 50), (3, 100)])
-def test_other_shingles_and_thresholds(spark, width, percent):
+def test_other_shingles_and_thresholds_with_several_buckets_per_task(spark, monkeypatch, width, percent):
+    monkeypatch.setattr("lureline.llm.staging.MAX_TASKS", 3)
     result = similar_groups(documents(spark, families()), width, percent)
     assert_same_rows(result, groups_by_brute_force(families(), width, percent))
 

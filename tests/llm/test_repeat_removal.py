@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lureline.llm import queries, repeated_keys
+from lureline.llm import queries, repeated_keys, staging, suffix_array
 from lureline.llm.suffix_array import multikey_quicksort, remove_repeated_bytes
 from lureline.llm.suffix_trees import internal_nodes, remove_repeated_passages
 from tests.llm.support import documents, identity, numbered, odd_documents, prose, sample_rows, with_clashing_columns
@@ -99,6 +99,14 @@ def test_buckets_pass_frequent_keys_on_before_they_end(spark, monkeypatch):
     assert_same_rows(remove_repeated_bytes(documents(spark, rows).repartition(12)).drop("text"), expected_bytes(rows))
 
 
+def test_a_task_takes_many_buckets_one_after_the_other(spark, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_TASKS", 3)
+    monkeypatch.setattr(suffix_array, "MAX_TASKS", 3)
+    docs = documents(spark, crowd())
+    assert_same_rows(remove_repeated_bytes(docs, bucket_suffixes=150).drop("text"), expected_bytes(crowd()))
+    assert_same_rows(remove_repeated_passages(docs, group_suffixes=100), expected_words(crowd()))
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_odd_rows_and_extra_columns(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
