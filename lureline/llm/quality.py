@@ -75,17 +75,19 @@ def judge_quality(
     """
     if stop_words is None:
         stop_words = sorted(set(" ".join(STOP_WORDS.values()).split()))
-    counts, failed = unused_name(docs, "counts"), unused_name(docs, "failed")
-    names = [F.when(rule.is_broken(F.col(counts)), rule.name) for rule in (*BASE_RULES, *rules)]
-    judged = docs.withColumn(counts, _counts(whole_text(), stop_words))
-    judged = judged.withColumn(failed, F.array_compact(F.array(*names)))
-    verdict = {
-        "base_failed": F.arrays_overlap(failed, F.lit([rule.name for rule in BASE_RULES])),
-        "kept": F.size(failed) == 0,
-        "failed_rules": F.col(failed),
-    }
-    measured = {name: F.col(counts)[name] for name in judged.schema[counts].dataType.names}
-    return judged.withColumns(measured | verdict).drop(counts, failed)
+
+    def judge(counts: Column) -> Column:
+        names = F.array(*(F.when(rule.is_broken(counts), rule.name) for rule in (*BASE_RULES, *rules)))
+        failed = F.array_compact(names)
+        base_failed = F.arrays_overlap(failed, F.lit([rule.name for rule in BASE_RULES]))
+        verdict = counts.withField("failed_rules", failed).withField("base_failed", base_failed)
+        return verdict.withField("kept", F.size(failed) == 0)
+
+    # With the rules inside the same expression, a filter on the verdict counts once rather than once per rule.
+    outcome = unused_name(docs, "counts")
+    judged = docs.withColumn(outcome, bind(_counts(whole_text(), stop_words), judge))
+    fields = judged.schema[outcome].dataType.names
+    return judged.withColumns({name: F.col(outcome)[name] for name in fields}).drop(outcome)
 
 
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:

@@ -71,6 +71,11 @@ def test_bounds_are_inclusive_and_rules_can_be_given(spark):
     assert [row.kept for row in judged.orderBy("doc_id").collect()] == [False, True, True, False]
 
 
+def test_a_filter_on_the_verdict_counts_each_text_once(spark, sample_dir):
+    kept = judge_quality(queries.load(spark, sample_dir, "documents")).filter("kept").select("doc_id")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_the_sample_is_judged_in_one_native_pass_and_as_it_is_labelled(spark, sample_dir):
     result = queries.quality_verdicts(spark, sample_dir)
     assert not uses_python(result) and "Exchange" not in executed_plan(result)
