@@ -47,12 +47,10 @@ def workspace_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Given a workspace as the data folder, list the Parquet path of each version and whether it is in force."""
     work = Workspace(spark, data_dir)
     Location(spark, work.root).require()
-    rows = [
-        (name, version.number, version.kind, version in in_force, version.path)
-        for name, folder in work.versioned_folders().items()
-        for in_force in [folder.current()]
-        for version in folder.history()
-    ]
+    rows = []
+    for name, folder in work.versioned_folders().items():
+        in_force = folder.current()
+        rows += [(name, each.number, each.kind, each in in_force, each.path) for each in folder.history()]
     return small_frame(spark, rows, "name string, number int, kind string, in_force boolean, path string")
 
 

@@ -73,7 +73,9 @@ class CorpusStore:
         with Scratch(self._spark) as scratch:
             arrivals = scratch.store(first_copies(usable_emails(delivery)))
             places = scratch.store(winning_arrivals(arrivals, self._live_rows(versions)))
-            (n_read, next_row_id), known_row_id, n_kept = _extent(delivery), self.next_row_id(), places.count()
+            n_read, next_row_id = _extent(delivery)
+            n_kept, known_row_id = places.count(), self.next_row_id()
+            # Even a delivery of which nothing is kept uses up its row ids.
             if n_kept or next_row_id > known_row_id:
                 winners = arrivals.join(broadcast_if_counted_few(places.drop("row_id"), n_kept), "fingerprint")
                 self._write(with_address_parts(winners), DELTA, max(next_row_id, known_row_id))

@@ -75,6 +75,8 @@ class Scratch(OwnFolder):
 
     def __exit__(self, *failure: object) -> None:
         self.remove()
+        # A stream makes one per batch, and Hadoop would otherwise remember them all.
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
     def store(self, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Compute a table once and read it back.
