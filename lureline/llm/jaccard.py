@@ -18,6 +18,7 @@ from lureline.llm.metric_join import link_sets
 from lureline.llm.repeated_keys import MARK_BITS, MAX_CEILING, repeated_keys
 from lureline.llm.staging import Staging, broadcast_if_few
 from lureline.llm.texts import Words, small_batches
+from lureline.operators.sizing import broadcast_if_counted_few
 
 TASK_WEIGHT = 1_500_000
 
@@ -126,4 +127,5 @@ def _in_neighbourhoods(sets: DataFrame, percent: int, steps: Staging) -> DataFra
     meetings = steps.store(meetings.distinct())
     tagged = meetings.groupBy("node").agg(F.collect_list("root").alias("tags"))
     placed = tagged.join(connected_components(meetings, steps), "node", "left")
-    return sets.join(placed.select("node", "tags", F.coalesce("root", "node").cast("string").alias("cell")), "node")
+    placed = placed.select("node", "tags", F.coalesce("root", "node").cast("string").alias("cell"))
+    return sets.join(broadcast_if_counted_few(placed, meetings.count()), "node")
