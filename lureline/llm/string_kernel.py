@@ -74,8 +74,9 @@ class Landmarks:
         return np.vstack([np.empty((0, len(self.words)), np.float32), *self._kernel_blocks(words)])
 
     def expansion(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """``kernel(words) @ coefficients``, without holding the whole matrix."""
-        return np.concatenate([[], *(block @ coefficients for block in self._kernel_blocks(words))])
+        """``kernel(words) @ coefficients``, block by block. A word's sum does not depend on its place in one."""
+        weights = coefficients.astype(np.float32)
+        return np.concatenate([[], *((block * weights).sum(axis=1) for block in self._kernel_blocks(words))])
 
     def nystrom_map(self) -> np.ndarray:
         """The matrix that turns kernel rows into vectors whose inner products approximate the kernel."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from lureline.llm.columns import stored_size
 from lureline.llm.staging import Staging
 from lureline.llm.texts import small_batches
-from lureline.llm.toxicity_model import ToxicityModel, train
+from lureline.llm.toxicity_model import Scorer, ToxicityModel, train
 
 
 def fit_toxicity(
@@ -48,9 +50,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        batches = small_batches([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([model.scores(batch["text"]) for batch in batches]))
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = Scorer(model)
+        for texts in columns:
+            batches = small_batches([pa.record_batch({"text": texts})])
+            yield pa.array(np.concatenate([scorer.scores(batch["text"]) for batch in batches]))
 
     # Declared non-deterministic only so that a filter on the result does not make Spark score twice.
     scored = docs.withColumn("score", score.asNondeterministic()(F.make_valid_utf8("text")))

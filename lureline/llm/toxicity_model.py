@@ -24,6 +24,7 @@ TOXIC_SENTENCES = 5000
 # Fixed rather than learnt, so that a sentence which is like no landmark is clean by a full margin.
 BIAS = -1.0
 
+_REMEMBERED_WORDS = 400_000
 _PENALTY = 3.0
 _DISGUISES = 2000
 _MINING_TURNS = 4
@@ -44,23 +45,30 @@ class ToxicityModel:
     # The more sentences a text has, the likelier is a chance look-alike. This much is allowed per log sentence.
     allowance: float = 0.0
 
-    def margins(self, sentences: Sentences) -> np.ndarray:
-        """Positive for the sentences taken as toxic."""
-        return BIAS + sentences.total(self.landmarks.expansion(sentences.vocabulary, self.coefficients))
+    def word_scores(self, words: pa.Array) -> np.ndarray:
+        """What each word adds to the margin of its sentence."""
+        return self.landmarks.expansion(words, self.coefficients)
 
-    def evidence(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per text with words: its row, its worst margin plus the next if that is positive, and its log sentences."""
-        margins, (starts, counts) = self.margins(sentences), runs(sentences.row)
-        worst_first = np.append(margins[np.lexsort((-margins, sentences.row))], 0)
-        second = np.where(counts > 1, worst_first[starts + 1], 0).clip(min=0)
-        return sentences.row[starts], worst_first[starts] + second, np.log(counts)
+
+class Scorer:
+    """Scores one batch of texts after another, remembering a bounded number of the words that it has met."""
+
+    def __init__(self, model: ToxicityModel) -> None:
+        self._model, self._known, self._known_scores = model, pa.array([], pa.string()), np.zeros(0)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Per text, its evidence less the allowance, squashed to between 0 and 1. Without words it scores 0."""
-        scores, (rows, evidence, log_sentences) = np.zeros(len(texts)), self.evidence(Sentences.of(texts))
-        scores[rows] = (1 + np.tanh((evidence - self.allowance * log_sentences) / 2)) / 2
+        sentences, scores = Sentences.of(texts), np.zeros(len(texts))
+        rows, evidence, log_sentences = _evidence(sentences, self._word_scores(sentences.vocabulary))
+        scores[rows] = (1 + np.tanh((evidence - self._model.allowance * log_sentences) / 2)) / 2
         return scores
 
+    def _word_scores(self, words: pa.Array) -> np.ndarray:
+        n_known, merged = len(self._known), pa.concat_arrays([self._known, words]).dictionary_encode()
+        scores = np.append(self._known_scores, self._model.word_scores(merged.dictionary[n_known:]))
+        self._known, self._known_scores = merged.dictionary[:_REMEMBERED_WORDS], scores[:_REMEMBERED_WORDS]
+        return scores[merged.indices[n_known:].to_numpy()]
+
 
 def train(texts: pa.Array | pa.ChunkedArray, is_toxic: np.ndarray) -> ToxicityModel:
     """Fit the model to labelled texts, which may be single sentences or whole documents.
@@ -86,14 +94,14 @@ def train(texts: pa.Array | pa.ChunkedArray, is_toxic: np.ndarray) -> ToxicityMo
     landmarks, mined = suspects[:TOXIC_LANDMARKS], random.permutation(len(clean.lengths))[:_MINED_SENTENCES]
     for _ in range(_MINING_TURNS):
         model = _fit(Landmarks(landmarks), positives, clean.take(mined))
-        word_scores = model.landmarks.expansion(clean.vocabulary, model.coefficients)
+        word_scores = model.word_scores(clean.vocabulary)
         lookalikes = clean.vocabulary.take(np.argsort(-word_scores, kind="stable")[:CLEAN_LANDMARKS])
         places = len(landmarks) + CLEAN_LANDMARKS // _MINING_TURNS
         landmarks = pa.concat_arrays([landmarks, lookalikes]).unique()[:places]
         mined = np.union1d(mined, np.argsort(-clean.total(word_scores), kind="stable")[:_MINED_SENTENCES])
     model = _fit(Landmarks(landmarks), positives, clean.take(mined))
 
-    rows, evidence, log_sentences = model.evidence(sentences)
+    rows, evidence, log_sentences = _evidence(sentences, model.word_scores(sentences.vocabulary))
     losses = np.logaddexp(0, np.where(is_toxic[rows], -1, 1) * (evidence - np.outer(_ALLOWANCES, log_sentences)))
     return replace(model, allowance=_ALLOWANCES[losses.sum(axis=1).argmin()])
 
@@ -119,6 +127,14 @@ def squared_hinge_svm(examples: np.ndarray, signs: np.ndarray, penalty: float) -
         weights = better
 
 
+def _evidence(sentences: Sentences, word_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text with words: its row, its worst margin plus the next if that is positive, and its log sentences."""
+    margins, (starts, counts) = BIAS + sentences.total(word_scores), runs(sentences.row)
+    worst_first = np.append(margins[np.lexsort((-margins, sentences.row))], 0)
+    second = np.where(counts > 1, worst_first[starts + 1], 0).clip(min=0)
+    return sentences.row[starts], worst_first[starts] + second, np.log(counts)
+
+
 def _fit(landmarks: Landmarks, toxic: list[Sentences], clean: Sentences) -> ToxicityModel:
     nystrom = landmarks.nystrom_map()
     signs = np.repeat([1.0, -1.0], [sum(len(part.lengths) for part in toxic), len(clean.lengths)])
