@@ -17,6 +17,7 @@ _FIRST_DAY = datetime.date(1900, 1, 1)
 # The 73,049 days of the years 1900 to 2099, as the two halves of a Feistel network.
 _DAY_RADICES = (17, 4297)
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 # Ways to write a date, as Spark formats and their shapes. The first that gives a real day is taken.
 _DATE_FORMATS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
@@ -24,8 +25,22 @@ _DATE_FORMATS = {
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
     "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
+    "dd-MM-yyyy": r"\d\d-\d\d-\d{4}",
+    "d.M.yyyy": r"\d\d?\.\d\d?\.\d{4}",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
     "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
     "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
+    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} \d{{4}}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, \d{{4}}",
+}
+# Countries whose IBANs end in a full group of four, by length. Only that tells them from a word that follows.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
 }
 
 
@@ -57,7 +72,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 def restore(docs: DataFrame, key: str) -> DataFrame:
     """Undo ``pseudonymise`` with the same key.
 
-    The exception is a day-first date with slashes, whose pseudonym may also read as month-first.
+    The exception is a day-first date with slashes, whose pseudonym may also read as month-first. Any other
+    date comes back as the same day, though its leading zeros or the length of its month's name may differ.
     """
     return _rewrite(docs, Feistel(key, inverse=True))
 
@@ -204,9 +220,14 @@ def _in_layout(original: Column, significant: Column) -> Column:
 
 
 _MAILBOX_CHARACTER = r"[\p{L}0-9._%+-]"
-_EMAIL = _Kind("email", _MAILBOX_CHARACTER + r"++@(?:[\p{L}0-9-]++\.){1,16}[A-Za-z]{2,}+", _email)
+# A domain name has at most 127 labels.
+_EMAIL = _Kind("email", _MAILBOX_CHARACTER + r"++@(?:[\p{L}0-9-]++\.){1,126}[A-Za-z]{2,}+", _email)
+_IBAN_SHAPES = (
+    *(rf"(?:{codes})\d\d(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, codes in _FULL_GROUP_IBANS.items()),
+    r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+)
 _NUMBERS = (
-    _Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
+    _Kind("iban", "|".join(_IBAN_SHAPES), _iban),
     _Kind("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     _Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     _Kind("phone", r"\+1\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _north_american_phone),
@@ -216,8 +237,9 @@ _NUMBERS = (
 )
 _KINDS = (_EMAIL, *_NUMBERS)
 
-# A number must stand alone: not inside a word, nor as part of a longer dotted number.
+# A number must stand alone: not inside a word, nor as part of a longer dotted number. A time of day may follow.
+_NUMBER_END = r"(?:(?![0-9A-Za-z]|\.\d)|(?=T\d\d:\d\d))"
 _CANDIDATE = (
     rf"(?<!{_MAILBOX_CHARACTER}){_EMAIL.pattern}"
-    rf"|(?=[0-9A-Z+(])(?<![0-9A-Za-z])(?<!\d\.)(?:{'|'.join(kind.pattern for kind in _NUMBERS)})(?![0-9A-Za-z]|\.\d)"
+    rf"|(?=[0-9A-Z+(])(?<![0-9A-Za-z])(?<!\d\.)(?:{'|'.join(kind.pattern for kind in _NUMBERS)}){_NUMBER_END}"
 )

@@ -89,6 +89,34 @@ def test_equal_values_stay_linked_across_documents_and_spellings(spark):
     assert rewritten(spark, [first])[0].text != rewritten(spark, [first], "another key")[0].text
 
 
+def test_a_date_is_the_same_other_day_in_every_spelling(spark):
+    layouts = {
+        "1976-07-04T09:30": "%Y-%m-%dT09:30",
+        "04-07-1976": "%d-%m-%Y",
+        "4.7.1976": "%d.%m.%Y",
+        "7/4/1976": "%m/%d/%Y",
+        "4 Jul 1976": "%d %b %Y",
+        "Jul 4, 1976": "%b %d, %Y",
+    }
+
+    def days(rows):
+        return {datetime.datetime.strptime(row.text, layout) for row, layout in zip(rows, layouts.values())}
+
+    hidden, original = rewritten(spark, layouts), {datetime.datetime(1976, 7, 4)}
+    restored = restore(documents(spark, numbered(row.text for row in hidden)), KEY)
+    assert len(days(hidden)) == 1 and days(hidden) != original
+    assert days(restored.orderBy("doc_id").collect()) == original
+
+
+def test_a_word_after_an_account_and_a_deep_domain_hide_nothing(spark):
+    texts = ["BE68 5390 0754 7034 EUR", "ES91 2100 0418 4502 0005 1332 2024", "jo@" + "sub." * 100 + "example.org"]
+    belgian, spanish, mailbox = rewritten(spark, texts)
+    for row, text in zip((belgian, spanish), texts):
+        account, _, word = row.text.rpartition(" ")
+        assert passes_mod_97(account) and account not in text and text.endswith(word)
+    assert mailbox.replaced_kinds == ["email"] and "example" not in mailbox.text
+
+
 def test_the_network_permutes_its_whole_domain(spark):
     domain = [list(symbols) for symbols in product(range(3), range(10), range(7))]
     table, radices = spark.createDataFrame([(symbols,) for symbols in domain], "symbols array<int>"), F.lit([3, 10, 7])
