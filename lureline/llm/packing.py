@@ -34,8 +34,9 @@ def pack_documents(
     texts, nor more than ``per_source`` pieces of one source. Pieces are dealt by hash into pools of about
     ``pool_pieces``, which spreads large sources and clusters evenly, and each pool is packed longest first.
 
-    Gives per piece its ``doc_id``, ``source`` and ``cluster``, the ``copy`` of its row, ``token_start`` and
-    ``n_tokens`` within the document, and ``bin_id`` and ``bin_offset``. Other columns are ignored.
+    Gives per piece its ``doc_id``, ``text_hash``, ``source`` and ``cluster``, the ``copy`` of its row,
+    ``token_start`` and ``n_tokens`` within the document, and ``bin_id`` and ``bin_offset``. Other columns are
+    ignored. No text is shuffled; ``fill_sequences`` puts the tokens themselves in these places.
 
     Repeated rows are all packed, as copies 0, 1, ... in different bins. A null or empty text takes only
     its separator. A null source or cluster conflicts with nothing, and a null id is packed like any other.
@@ -45,8 +46,8 @@ def pack_documents(
         raise ValueError("the capacity, the pieces per source and the pool size must be positive")
     length = F.greatest(tokens.cast("long"), F.lit(0)) + 1
     group = F.sha2(whole_text(), 256) if cluster is None else cluster.cast("string")
-    described = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), group, length)
-    identity = ("doc_id", "source", "cluster", "length")
+    described = docs.select(F.col("doc_id").cast("long"), text_hash(), F.col("source").cast("string"), group, length)
+    identity = ("doc_id", "text_hash", "source", "cluster", "length")
     items = Staging(docs.sparkSession).store(described.toDF(*identity).groupBy(*identity).count())
     pieces = items.agg(F.sum(F.col("count") * F.ceil(F.col("length") / capacity))).first()[0] or 1
     pools = math.ceil(pieces / pool_pieces)
@@ -65,7 +66,12 @@ def pack_documents(
         .sortWithinPartitions("pool", F.desc("n_tokens"), *identity, "token_start")
     )
     placed = "copy long, token_start long, n_tokens long, bin_id long, bin_offset long"
-    return dealt.mapInArrow(pack_pools, f"doc_id long, source string, cluster string, {placed}")
+    return dealt.mapInArrow(pack_pools, f"doc_id long, text_hash long, source string, cluster string, {placed}")
+
+
+def text_hash() -> Column:
+    """What tells apart the texts of rows that share an id."""
+    return F.xxhash64(whole_text())
 
 
 @dataclass(eq=False)
@@ -136,7 +142,7 @@ def _pack_pool(rows: pa.Table, pools: int, capacity: int, per_source: int) -> pa
     place = BestFit(capacity, per_source).place
     number, offset = np.array(list(map(place, pieces["n_tokens"].to_pylist(), bits("source"), bits("cluster")))).T
     return pa.table(
-        {name: pieces[name] for name in ("doc_id", "source", "cluster", "copy", "token_start", "n_tokens")}
+        {name: pieces[name] for name in ("doc_id", "text_hash", "source", "cluster", "copy", "token_start", "n_tokens")}
         | {"copy": pieces["copy"].to_numpy() + pools * ranges(0, turns)}
         | {"bin_id": pieces["pool"].to_numpy() << 32 | number, "bin_offset": offset}
     )

@@ -15,10 +15,11 @@ from lureline.llm.neighbours import nearest_neighbours
 from lureline.llm.packing import pack_documents
 from lureline.llm.pseudonyms import pseudonymise
 from lureline.llm.quality import judge_quality
+from lureline.llm.sequences import fill_sequences
 from lureline.llm.sharding import assign_shards
 from lureline.llm.suffix_array import remove_repeated_bytes
 from lureline.llm.suffix_trees import remove_repeated_passages
-from lureline.llm.token_counts import token_count
+from lureline.llm.tokens import token_count, token_ids
 from lureline.llm.toxicity import fit_toxicity, score_toxicity
 from lureline.llm.toxicity_model import ToxicityModel
 from lureline.sources.folders import escape_glob
@@ -27,6 +28,8 @@ from lureline.sources.tables import table_path
 SHARDS = 8
 QUERY_EVERY = 100
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+# The first id that this vocabulary leaves free. It ends every document.
+SEPARATOR_ID = 50_256
 
 PSEUDONYM_KEY_SETTING = "spark.lureline.pseudonym.secret"
 _TRIAL_KEY = "public key for trial runs"
@@ -49,8 +52,17 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 def text_tokens(spark: SparkSession, tokenizer_dir: str | None = None) -> Column:
     """The tokens of ``text`` in the multilingual vocabulary of a folder, by default that named by TOKENIZER_DIR."""
-    vocabulary_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return token_count(spark, F.col("text"), vocabulary_path)
+    return token_count(spark, F.col("text"), _vocabulary_path(tokenizer_dir))
+
+
+def training_sequences(placement: DataFrame, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of every sequence, for documents that were placed by their ``text_tokens``."""
+    ids = token_ids(docs.sparkSession, F.col("text"), _vocabulary_path(tokenizer_dir))
+    return fill_sequences(placement, docs, ids, SEPARATOR_ID)
+
+
+def _vocabulary_path(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
 def is_held_out() -> Column:

@@ -14,7 +14,8 @@ SCHEMA = pa.schema(
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "doc identity counts failed found rate rated_source part base place origin tie node cell size copy "
-    "bucket marks spans kept score margin n_words n_tokens cluster shard slot component odd.name"
+    "bucket marks spans kept score margin n_words n_tokens cluster shard slot component odd.name "
+    "text_hash document copies ids turn"
 ).split()
 
 

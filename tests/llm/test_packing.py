@@ -1,4 +1,4 @@
-"""Best-fit packing against scanning every bin, and token counts against encoding whole texts."""
+"""Best-fit packing against scanning every bin, and tokens against encoding whole texts."""
 
 import base64
 import os
@@ -10,11 +10,13 @@ import pytest
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lureline.llm import queries
 from lureline.llm.packing import BestFit, pack_documents
-from lureline.llm.token_counts import SPLIT_PATTERN
+from lureline.llm.sequences import fill_sequences
+from lureline.llm.tokens import SPLIT_PATTERN
 from tests.llm.support import document, documents, numbered, odd_documents, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -41,6 +43,23 @@ def assert_sound(pieces, rows, count_tokens, capacity, per_source=1):
     return len(bins)
 
 
+def assert_round_trip(sequences, pieces, rows, encode, separator):
+    """Reading every piece from its place gives back the tokens of every row, and the sequences hold no others."""
+    by_bin, recovered = {sequence["bin_id"]: sequence for sequence in sequences}, defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece["token_start"]):
+        sequence, start = by_bin[piece["bin_id"]], piece["bin_offset"]
+        assert sequence["doc_ids"][sequence["piece_offsets"].index(start)] == piece["doc_id"]
+        tokens = sequence["token_ids"][start : start + piece["n_tokens"]]
+        recovered[piece["doc_id"], piece["text_hash"], piece["source"], piece["copy"]] += tokens
+    expected = Counter((row["doc_id"], *encode(row["text"] or ""), separator) for row in rows)
+    assert Counter((key[0], *tokens) for key, tokens in recovered.items()) == expected
+    assert sum(len(sequence["token_ids"]) for sequence in sequences) == sum(piece["n_tokens"] for piece in pieces)
+
+
+def letters():
+    return F.transform(F.regexp_extract_all("text", F.lit("."), 0), lambda letter: F.ascii(letter))
+
+
 BITS = st.sampled_from([0, 1, 2, 4])
 
 
@@ -82,8 +101,26 @@ def test_clusters_can_be_given_and_nulls_conflict_with_nothing(spark):
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_odd_rows_and_extra_columns(spark, encode, rows):
-    packed = pack_documents(with_clashing_columns(documents(spark, rows)), queries.text_tokens(spark))
-    assert_sound(rows_of(packed), rows, lambda text: len(encode(text)), 2048)
+    docs = with_clashing_columns(documents(spark, rows))
+    packed = pack_documents(docs, queries.text_tokens(spark))
+    pieces = rows_of(packed)
+    assert_sound(pieces, rows, lambda text: len(encode(text)), 2048)
+    assert_round_trip(rows_of(queries.training_sequences(packed, docs)), pieces, rows, encode, queries.SEPARATOR_ID)
+
+
+def test_sequences_hold_every_copy_of_a_hot_row_and_tell_texts_of_one_id_apart(spark):
+    rows = [document(1, "a row that is cut and often repeated")] * 700
+    rows += [document(doc_id, text, None) for doc_id in (2, None) for text in ("one", "two", "two", "")]
+    docs = documents(spark, rows)
+    packed = pack_documents(docs, F.length("text"), 16, cluster=F.col("doc_id"))
+    sequences = rows_of(fill_sequences(packed, docs, letters(), 0))
+    assert_round_trip(sequences, rows_of(packed), rows, str.encode, 0)
+
+
+def test_sequences_are_not_filled_from_other_texts_than_were_packed(spark):
+    packed = pack_documents(documents(spark, numbered(["hidden"])), F.length("text"))
+    with pytest.raises(PySparkException, match="not those that were packed"):
+        fill_sequences(packed, documents(spark, numbered(["secret"])), letters(), 0).collect()
 
 
 def test_the_sample_is_packed_tightly(spark, encode, sample_dir):
