@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from lureline.llm.jaccard import keep_one_per_group
 from lureline.llm.mixing import mix_sources
 from lureline.llm.packing import pack_documents
 from lureline.llm.pseudonyms import pseudonymise
-from lureline.llm.queries import load, pseudonym_key, text_tokens, toxicity_model
+from lureline.llm.queries import load, pseudonym_key, text_tokens, toxicity_model, training_sequences
 from lureline.llm.staging import Staging
 from lureline.llm.toxicity import score_toxicity
 from lureline.session import build_session
+from lureline.sources.versions import VersionedFolder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -65,13 +67,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Keep each stage's table, and the token ``sequences`` that they lead to, in a folder of that name in ``output``.
+
+    A table counts once it is complete. Run again, the job goes on from the first that is not, so other
+    documents, or another key, need another ``output``. Gives the sequences.
+    """
+    is_resuming = True
+
+    def table(name: str, compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        nonlocal is_resuming
+        folder = VersionedFolder(spark, f"{output}/{name}")
+        is_resuming = is_resuming and bool(folder.current())
+        if not is_resuming:
+            folder.replace_table(compute(*arguments))
+        return folder.read_table()
+
+    tables = [load(spark, data_dir, "documents")]
+    for name, stage in STAGES:
+        tables.append(table(name, stage, spark, tables[-1], data_dir))
+    *_, mixed, placement = tables
+    return table("sequences", training_sequences, placement, mixed)
+
+
 def main() -> None:
-    """Run the pipeline and write the place of every piece in its sequence."""
+    """Build the training sequences, or go on with a build that was stopped."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder with the tables documents and labels")
-    parser.add_argument("output", help="new folder for the result, as Parquet")
+    parser.add_argument("output", help="folder for the sequences and for each stage's table, as Parquet")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    build(build_session(), options.data_dir, options.output)
 
 
 if __name__ == "__main__":
