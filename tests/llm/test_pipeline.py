@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from lureline.llm.staging import Staging
-from tests.llm.support import SCHEMA, documents, odd_documents, sample_rows, with_clashing_columns
+from tests.llm.support import SCHEMA, document, documents, odd_documents, sample_rows, with_clashing_columns
 from tests.llm.test_jaccard import groups_by_brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -43,6 +45,26 @@ def test_the_sample_passes_through_every_stage(spark, sample_dir):
     assert_same_rows(corpus_pipeline.run(spark, sample_dir), after["packing"])
 
 
+def test_a_stopped_build_goes_on_from_its_last_complete_table(spark, tmp_path, monkeypatch):
+    def stopped(*_):
+        raise InterruptedError
+
+    def build(*failing):
+        patched = [(name, stopped if name in failing else stage) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", patched)
+        return rows_of(corpus_pipeline.build(spark, str(tmp_path), str(tmp_path / "out")))
+
+    stages = corpus_pipeline.STAGES
+    rows = [document(n, f"note {n}", f"source {n % 4}") for n in range(40)]
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMA), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [1], "toxic": [0]}), tmp_path / "labels.parquet")
+    with pytest.raises(InterruptedError):
+        build("mixing")
+    sequences = build("toxicity", "near_duplicates", "pii")
+    mixed = rows_of(spark.read.parquet(f"{tmp_path}/out/mixing/*"))
+    assert Counter(doc_id for sequence in sequences for doc_id in sequence["doc_ids"]) == ids(mixed) != Counter()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_extra_columns_and_no_rows(spark, sample_dir, name, stage):
     result = stage(spark, with_clashing_columns(documents(spark, odd_documents())), sample_dir)
