@@ -9,9 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import islice, product
 from statistics import fmean
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,22 +46,44 @@ def _score_per_variant(space: FeatureSpace, rankers: Sequence[tuple]) -> Column:
     return F.posexplode_outer(linear_scores(space, rankers)["margins"]).alias("variant", "score")
 
 
+def _score_stored(encoded: DataFrame, coefs: dict[int, np.ndarray]) -> DataFrame:
+    """``label``, ``variant`` and ``score`` of rows with ``features``, under the coefficients of each variant."""
+
+    @F.arrow_udf("array<double>")
+    def scores(features: pa.Array) -> pa.Array:
+        rows = SparseRows.from_arrow(features)
+        table = np.column_stack([rows.dot(coef) for coef in coefs.values()])
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(coefs), table.ravel())
+
+    placed = encoded.select("label", F.posexplode_outer(scores("features")).alias("place", "score"))
+    return placed.select("label", F.lit(list(coefs))[F.col("place")].alias("variant"), "score")
+
+
 def _auc_per_variant(scored: DataFrame) -> dict[int, float | None]:
     return dict(exact_auc(scored, ["variant"]).select("variant", "auc").collect())
 
 
 def cross_validate(train: DataFrame, c_values: Sequence[float] = DEFAULT_C_VALUES) -> DataFrame:
-    """Per strength and fold, the held-out AUC; ``chosen`` marks the strength with the best mean."""
+    """Per strength and fold, the held-out AUC; ``chosen`` marks the strength with the best mean.
+
+    The mail is encoded once, and each e-mail is scored only by the models that left its fold out.
+    """
     c_values = sorted(map(float, c_values))
     variants = list(product(c_values, sorted(ALL_FOLDS)))
     space, fold_of_email = fit_space_and_folds(train)
-    with TrainingSet.of(with_features(train, space), fold_of_email) as data:
-        require_classes(data, ALL_FOLDS, at_least=len(ALL_FOLDS))
-        rankers = _fit_rankers(data, [logistic_problem(data, space.width, ALL_FOLDS - {f}, c) for c, f in variants])
-        sizes = {fold: sum(data.class_sizes([fold])) for fold in ALL_FOLDS}
-    scored = train.select("label", fold_of_email.alias("fold"), _score_per_variant(space, rankers))
-    held_out_fold = F.lit([fold for _, fold in variants])[F.col("variant")]
-    by_number = _auc_per_variant(scored.filter(F.col("fold") == held_out_fold))
+    with Scratch(train.sparkSession) as scratch:
+        encoded = with_features(train, space).select("label", "features", fold_of_email.alias("fold"))
+        encoded = scratch.store(encoded, "fold")
+        with TrainingSet.of(encoded, F.col("fold")) as data:
+            require_classes(data, ALL_FOLDS, at_least=len(ALL_FOLDS))
+            rankers = _fit_rankers(data, [logistic_problem(data, space.width, ALL_FOLDS - {f}, c) for c, f in variants])
+            sizes = {fold: sum(data.class_sizes([fold])) for fold in ALL_FOLDS}
+
+        def held_out(fold: int) -> DataFrame:
+            coefs = {n: coef for n, (coef, _) in enumerate(rankers) if variants[n][1] == fold}
+            return _score_stored(encoded.filter(F.col("fold") == fold), coefs)
+
+        by_number = _auc_per_variant(reduce(DataFrame.union, map(held_out, sorted(ALL_FOLDS))))
     auc = {variant: by_number[n] for n, variant in enumerate(variants)}
     mean_auc = {c: fmean(auc[c, fold] for fold in ALL_FOLDS) for c in c_values}
     best = max(c_values, key=mean_auc.get)
