@@ -1,5 +1,7 @@
 """DuckDB statements of what some of the queries return, against which the tests hold them."""
 
+from lureline.llm.quality import STOP_WORDS
+
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _ASCII_LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -40,3 +42,44 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM worded LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+QUALITY_VERDICTS = rf"""
+WITH worded AS (
+    SELECT doc_id, coalesce(text, '') AS whole, {_WORDS} AS words,
+        [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n FROM worded),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+        AS phrase
+    FROM placed),
+twinned AS (SELECT *, place + 8 <= n AND count(*) OVER (PARTITION BY doc_id, phrase) > 1 AS twice FROM windows),
+covered AS (SELECT *, bool_or(twice) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS again FROM twinned),
+by_word AS (
+    SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars,
+        count(word) FILTER (again) AS n_repeat_words,
+        count(word) FILTER (regexp_matches(word, '\pL')) AS n_letter_words,
+        count(word) FILTER (lower(word) IN {tuple(" ".join(STOP_WORDS.values()).split())}) AS n_stop_words
+    FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id),
+judged AS (
+    SELECT by_word.*, len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        len([line FOR line IN lines IF regexp_matches(line, '^[\s\v]*[-*•‣◦][\s\v]')]) AS n_bullet_lines,
+        len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\s\v]*$')]) AS n_ellipsis_lines,
+        [
+            if(n_words < 20, 'too_short', NULL),
+            if(100 * n_repeat_words > 30 * n_words, 'repeated_phrases', NULL),
+            if(word_chars NOT BETWEEN 3 * n_words AND 12 * n_words, 'word_length', NULL),
+            if(100 * n_symbols > 10 * n_words, 'symbols', NULL),
+            if(100 * n_letter_words < 70 * n_words, 'words_without_letters', NULL),
+            if(100 * n_stop_words < 3 * n_words, 'few_stop_words', NULL),
+            if(100 * n_dup_lines > 50 * len(lines), 'repeated_lines', NULL),
+            if(100 * n_bullet_lines > 90 * len(lines), 'bullet_lines', NULL),
+            if(100 * n_ellipsis_lines > 30 * len(lines), 'cut_off_lines', NULL)
+        ] AS outcomes
+    FROM worded JOIN by_word USING (doc_id))
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed, list_count(outcomes) = 0 AS kept,
+    [name FOR name IN outcomes IF name IS NOT NULL] AS failed_rules
+FROM judged
+"""

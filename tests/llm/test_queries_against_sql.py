@@ -1,6 +1,7 @@
 """The queries whose result SQL can state give what DuckDB gives."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lureline.llm import queries, queries_sql
 from tests.support import assert_matches_sql
@@ -16,3 +17,10 @@ from tests.support import assert_matches_sql
 )
 def test_query_matches_its_sql(spark, sample_dir, query, sql):
     assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+
+
+def test_quality_verdicts_match_their_sql(spark, sample_dir):
+    # DuckDB has no type for a list without nulls.
+    names = F.col("failed_rules").cast("array<string>")
+    verdicts = queries.quality_verdicts(spark, sample_dir).withColumn("failed_rules", names)
+    assert_matches_sql(verdicts, sample_dir, queries_sql.QUALITY_VERDICTS)
