@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lureline.functions.sparse import SparseRows, list_offsets
+from lureline.functions.sparse import ScaledRows, SparseRows, list_offsets
 from lureline.functions.terms import FIELD_COLUMNS, TermList, Tokens, find_tokens
 
 SIGNAL_BLOCK = "hand_crafted"
@@ -71,25 +71,37 @@ class FeatureSpace:
         entries.append((rows, numbers + blocks[SIGNAL_BLOCK].start, signals[rows, numbers] / self.scales[numbers]))
         return _as_rows(entries, len(signals))
 
-    def reweigh(self, features: pa.StructArray, unweighted: FeatureSpace) -> pa.StructArray:
-        """The features in this space of rows that were encoded in an ``unweighted_union`` that includes it."""
-        given, entries = SparseRows.from_arrow(features), []
-        all_rows = np.repeat(np.arange(len(given)), given.sizes)
-        for block, columns in self.blocks.items():
-            number = np.full(unweighted.width, -1)
-            if vocabulary := self.vocabularies.get(block):
-                places = pc.index_in(unweighted.vocabularies[block].terms, vocabulary.terms)
-                number[unweighted.blocks[block]] = places.fill_null(-1)
-            elif block == SIGNAL_BLOCK:
-                number[unweighted.blocks[block]] = np.arange(len(columns))
-            kept = number[given.idx] >= 0
-            rows, numbers = all_rows[kept], number[given.idx[kept]]
-            if vocabulary:
-                values = _unit_length(rows, given.values[kept] * vocabulary.idf[numbers])
-            else:
-                values = given.values[kept] / self.scales[numbers]
-            entries.append((rows, numbers + columns.start, values))
-        return _as_rows(entries, len(given))
+    def factors_in(self, unweighted: FeatureSpace) -> np.ndarray:
+        """Per column of an ``unweighted_union``, its idf or inverse scale in this space; 0 for a term it lacks."""
+        factors = []
+        for field in FIELD_COLUMNS:
+            own = self.vocabularies[field]
+            places = pc.index_in(unweighted.vocabularies[field].terms, own.terms).fill_null(len(own))
+            factors.append(np.append(own.idf, 0)[places.to_numpy()])
+        return np.concatenate([*factors, 1 / self.scales])
+
+
+@dataclass(frozen=True, eq=False)
+class Weightings:
+    """How each of several spaces weighs the rows of their ``unweighted_union``, whose column numbers they keep."""
+
+    block_edges: Sequence[int]
+    feature_factors: Sequence[np.ndarray]
+
+    @classmethod
+    def of(cls, spaces: Sequence[FeatureSpace], unweighted: FeatureSpace) -> Weightings:
+        """One weighting per space, numbered from 0."""
+        edges = [unweighted.blocks[field].stop for field in FIELD_COLUMNS]
+        return cls(edges, [space.factors_in(unweighted) for space in spaces])
+
+    def reweigh(self, parts: SparseRows, number: int) -> ScaledRows:
+        """The features in one of the spaces, of rows that were cut at the ``block_edges``."""
+        factors = self.feature_factors[number]
+        squares = replace(parts, values=np.square(parts.values, dtype=np.float64))
+        lengths = np.sqrt(squares.dot(factors**2)).reshape(-1, len(self.block_edges) + 1)
+        # The signals, which come last, are not brought to unit length.
+        lengths[:, -1] = 1
+        return ScaledRows(parts, 1 / np.where(lengths > 0, lengths, 1), factors)
 
 
 def unweighted_union(spaces: Sequence[FeatureSpace]) -> FeatureSpace:

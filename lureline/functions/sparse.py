@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,3 +55,32 @@ class SparseRows:
         """For each feature, the weighted sum over rows of its value or squared value."""
         weighted = np.repeat(row_weights, self.sizes) * self.values
         return np.bincount(self.idx, weighted * self.values if squared else weighted, width)
+
+    def cut(self, edges: Sequence[int]) -> SparseRows:
+        """Each row as consecutive rows, divided before each of the given features. Its ``idx`` must ascend."""
+        rows, n_parts = np.repeat(np.arange(len(self)), self.sizes), len(edges) + 1
+        parts = rows * n_parts + np.searchsorted(edges, self.idx, side="right")
+        return SparseRows(np.bincount(parts, minlength=len(self) * n_parts).astype(np.int32), self.idx, self.values)
+
+
+@dataclass(frozen=True)
+class ScaledRows:
+    """Rows that were ``cut`` into parts, times a factor per row and part and a factor per feature.
+
+    The products are never formed, so one stored matrix can stand for many differently scaled ones.
+    """
+
+    parts: SparseRows
+    part_factors: np.ndarray
+    feature_factors: np.ndarray
+
+    def dot(self, coef: np.ndarray) -> np.ndarray:
+        """The weighted sum of each row."""
+        sums = self.parts.dot(coef * self.feature_factors).reshape(self.part_factors.shape)
+        return (sums * self.part_factors).sum(axis=1)
+
+    def feature_sums(self, row_weights: np.ndarray, width: int, squared: bool = False) -> np.ndarray:
+        """For each feature, the weighted sum over rows of its value or squared value."""
+        power = 2 if squared else 1
+        part_weights = row_weights[:, None] * self.part_factors**power
+        return self.parts.feature_sums(part_weights.ravel(), width, squared) * self.feature_factors**power

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lureline.functions.feature_space import FeatureSpace, unweighted_union
-from lureline.functions.sparse import FEATURES_TYPE, SparseRows
+from lureline.functions.feature_space import FeatureSpace, Weightings, unweighted_union
+from lureline.functions.sparse import SparseRows
 from lureline.operators.extractor import FeatureExtractor, fit_spaces, with_features
 from lureline.operators.metrics import exact_auc
 from lureline.operators.models import linear_scores
@@ -32,7 +32,7 @@ from lureline.sources.folders import Scratch
 
 DEFAULT_C_VALUES = (0.1, 1.0, 10.0)
 
-# This many held-out sources share the passes that read the mail. Only one's matrix is cached at a time.
+# This many held-out sources share one cached matrix, and all passes over it and over the mail.
 _SOURCES_AT_ONCE = 8
 
 
@@ -118,31 +118,37 @@ def hold_out_sources(mail: DataFrame, limits: VocabularyLimits = DEFAULT_LIMITS)
     while n_test := dict(islice(sources, _SOURCES_AT_ONCE)):
         is_from = [F.col("source").eqNullSafe(source) for source in n_test]
         spaces = fit_spaces(train, [~condition for condition in is_from], limits)
-        union = unweighted_union(spaces)
-        with Scratch(mail.sparkSession) as scratch:
-            counted = scratch.store(with_features(mail, union).select("source", "label", "features", "split"), "split")
-            for source, condition, space in zip(n_test, is_from, spaces):
-                n_train, auc = _hold_out(counted, condition, space, union)
-                rows.append((source, n_train, n_test[source], space.width, auc))
+        number = F.coalesce(*(F.when(condition, n) for n, condition in enumerate(is_from)), F.lit(len(is_from)))
+        for source, space, (n_train, auc) in zip(n_test, spaces, _hold_out(train, test, number, spaces)):
+            rows.append((source, n_train, n_test[source], space.width, auc))
     return small_frame(mail.sparkSession, rows, "source string, n_train long, n_test long, n_features int, auc double")
 
 
 def _hold_out(
-    counted: DataFrame, is_held_out: Column, space: FeatureSpace, union: FeatureSpace
-) -> tuple[int, float | None]:
-    """Train size and AUC for one held-out source, from term counts that are weighed anew rather than recounted."""
-    reweighed = F.arrow_udf(lambda features: space.reweigh(features, union), FEATURES_TYPE)("features")
-    train = counted.filter("split = 'train'").filter(~is_held_out)
-    with TrainingSet.of(train.withColumn("features", reweighed)) as data:
-        class_sizes = data.class_sizes([0])
-        if not min(class_sizes):
-            return sum(class_sizes), None
-        ((coef, _),) = _fit_rankers(data, [logistic_problem(data, space.width)])
+    train: DataFrame, test: DataFrame, number: Column, spaces: Sequence[FeatureSpace]
+) -> list[tuple[int, float | None]]:
+    """Train size and AUC per space, from term counts that are weighed anew rather than recounted.
 
-    @F.arrow_udf("double")
-    def score(features: pa.Array) -> pa.Array:
-        return pa.array(SparseRows.from_arrow(space.reweigh(features, union)).dot(coef))
+    An e-mail's ``number`` is that of the space that holds its source out, or the next one if none does.
+    """
+    union = unweighted_union(spaces)
+    weightings = Weightings.of(spaces, union)
+    others = [frozenset(range(len(spaces) + 1)) - {n} for n in range(len(spaces))]
+    with TrainingSet.of(with_features(train, union), number, weightings=weightings) as data:
+        class_sizes = [data.class_sizes(groups) for groups in others]
+        fitted = [n for n, sizes in enumerate(class_sizes) if min(sizes)]
+        problems = [replace(logistic_problem(data, union.width, others[n]), weighting=n) for n in fitted]
+        coefs = {n: coef for n, (coef, _) in zip(fitted, _fit_rankers(data, problems))}
 
-    test = counted.filter("split = 'test'").filter(is_held_out)
-    scored = test.select(F.lit(0).alias("variant"), "label", score("features").alias("score"))
-    return sum(class_sizes), _auc_per_variant(scored)[0]
+    @F.arrow_udf("double")
+    def score(features: pa.Array, numbers: pa.Array) -> pa.Array:
+        scores = np.zeros(len(features))
+        for n, coef in coefs.items():
+            is_own = numbers.to_numpy() == n
+            parts = SparseRows.from_arrow(features.filter(is_own)).cut(weightings.block_edges)
+            scores[is_own] = weightings.reweigh(parts, n).dot(coef)
+        return pa.array(scores)
+
+    encoded = with_features(test.withColumn("variant", number).filter(F.col("variant").isin(fitted)), union)
+    auc = _auc_per_variant(encoded.select("variant", "label", score("features", "variant").alias("score")))
+    return [(sum(sizes), auc.get(n)) for n, sizes in enumerate(class_sizes)]

@@ -16,13 +16,14 @@ import math
 import warnings
 from collections import deque
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 
+from lureline.functions.feature_space import Weightings
 from lureline.functions.losses import LogisticLoss, SquaredHingeLoss
-from lureline.functions.sparse import SparseRows
+from lureline.functions.sparse import ScaledRows
 from lureline.operators.training_set import Block, TrainingSet
 
 # An objective has settled when a further step is expected to gain less than this share of it.
@@ -43,7 +44,8 @@ class Problem:
     """Minimise the summed loss over the rows of ``groups``, plus half the penalised squared weights.
 
     Features outside ``columns``, if given, keep the weight 0. A fit goes on until its objective has
-    settled and the next step would move no weight by more than ``tolerance``.
+    settled and the next step would move no weight by more than ``tolerance``. If the data has
+    weightings, ``weighting`` is the number of the one that applies.
     """
 
     name: str
@@ -55,6 +57,7 @@ class Problem:
     intercept_penalty: float = 0.0
     columns: range | None = None
     tolerance: float = math.inf
+    weighting: int = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,7 +76,7 @@ def solve(data: TrainingSet, problems: Sequence[Problem]) -> list[Solution]:
             raise ValueError(f"{problem.name} has no rows to be fitted on")
     searches = [_Search(problem) for problem in problems]
     while probes := {n: search.probe() for n, search in enumerate(searches) if search.is_running}:
-        for n, sums in data.total(partial(_measure_block, probes=probes)).items():
+        for n, sums in data.total(partial(_measure_block, probes=probes, weightings=data.weightings)).items():
             searches[n].advance(probes[n], sums)
     for search in searches:
         if not search.has_converged:
@@ -90,19 +93,21 @@ class _Probe:
     point: np.ndarray
     with_curvature: bool
 
-    def measure(self, rows: SparseRows, label: int) -> np.ndarray:
+    def measure(self, block: Block, weightings: Weightings | None) -> np.ndarray:
         """The loss, its gradient and, if asked for, curvature-weighted sums of values and squares."""
-        width = self.problem.width
-        losses, slopes, bends = self.problem.loss(rows.dot(self.point) + self.point[-1], label)
+        rows, width, weighting = block.rows, self.problem.width, self.problem.weighting
+        if weightings:
+            rows = ScaledRows(rows, block.part_factors[weighting], weightings.feature_factors[weighting])
+        losses, slopes, bends = self.problem.loss(rows.dot(self.point[:-1]) + self.point[-1], block.label)
         sums = [losses.sum(), rows.feature_sums(slopes, width), slopes.sum()]
         if self.with_curvature:
             sums += [bends.sum(), rows.feature_sums(bends, width), rows.feature_sums(bends, width, squared=True)]
         return np.hstack(sums)
 
 
-def _measure_block(block: Block, probes: Mapping[int, _Probe]) -> dict[int, np.ndarray]:
-    rows = block.rows.astype(np.intp, np.float64)
-    return {n: probe.measure(rows, block.label) for n, probe in probes.items() if block.group in probe.problem.groups}
+def _measure_block(block: Block, probes: Mapping[int, _Probe], weightings: Weightings | None) -> dict[int, np.ndarray]:
+    block = replace(block, rows=block.rows.astype(np.intp, np.float64))
+    return {n: probe.measure(block, weightings) for n, probe in probes.items() if block.group in probe.problem.groups}
 
 
 class _Search:

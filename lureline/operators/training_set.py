@@ -16,6 +16,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lureline.functions.feature_space import Weightings
 from lureline.functions.sparse import SparseRows
 
 # Blocks of this many rows keep the arrays of a pass within the processor cache.
@@ -26,21 +27,29 @@ _TREE_FAN_IN = 16
 
 @dataclass(frozen=True)
 class Block:
-    """Rows of one Arrow batch that share their group and their label."""
+    """Rows of one Arrow batch that share their group and their label.
+
+    In a set with weightings the rows are cut into parts, which have ``part_factors`` by weighting, row and part.
+    """
 
     group: int
     label: int
     rows: SparseRows
+    part_factors: np.ndarray | None = None
+
+    def __len__(self) -> int:
+        return len(self.rows if self.part_factors is None else self.part_factors[0])
 
     def pack(self) -> bytes:
         """The block as it is cached: bare numbers and arrays, which load far faster than objects."""
-        return pickle.dumps((self.group, self.label, self.rows.sizes, self.rows.idx, self.rows.values), protocol=5)
+        arrays = (self.rows.sizes, self.rows.idx, self.rows.values)
+        return pickle.dumps((self.group, self.label, *arrays, self.part_factors), protocol=5)
 
     @classmethod
     def unpack(cls, packed: bytes) -> Block:
         """The reverse of ``pack``."""
-        group, label, *arrays = pickle.loads(packed)
-        return cls(group, label, SparseRows(*arrays))
+        group, label, *arrays, part_factors = pickle.loads(packed)
+        return cls(group, label, SparseRows(*arrays), part_factors)
 
 
 class TrainingSet:
@@ -50,21 +59,29 @@ class TrainingSet:
     query and convert each row to Arrow anew each time. Lost blocks are rebuilt from their lineage.
     """
 
-    def __init__(self, blocks: RDD[bytes]) -> None:
+    def __init__(self, blocks: RDD[bytes], weightings: Weightings | None = None) -> None:
+        self.weightings = weightings
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._counts = Counter(self.total(lambda block: {(block.group, block.label): len(block.rows)}))
+        self._counts = Counter(self.total(lambda block: {(block.group, block.label): len(block)}))
 
     @classmethod
-    def of(cls, matrix: DataFrame, group: Column | None = None, precision: type = np.float32) -> TrainingSet:
+    def of(
+        cls,
+        matrix: DataFrame,
+        group: Column | None = None,
+        precision: type = np.float32,
+        weightings: Weightings | None = None,
+    ) -> TrainingSet:
         """From rows with ``label`` and ``features``; ``group`` numbers folds or the like, from 0.
 
         Values are cached in single precision by default, which halves what every pass has to read.
-        All sums are taken in double precision.
+        All sums are taken in double precision. Given ``weightings``, the features are unweighted, and
+        each problem names the weighting under which it sees them.
         """
         group = F.lit(0) if group is None else group
         keyed = matrix.select((group * 2 + F.expr("int(label = 1)")).alias("key"), "features")
-        packed = keyed.mapInArrow(partial(_pack_blocks, precision=precision), "block binary")
-        return cls(packed.rdd.map(itemgetter(0)))
+        packed = keyed.mapInArrow(partial(_pack_blocks, precision=precision, weightings=weightings), "block binary")
+        return cls(packed.rdd.map(itemgetter(0)), weightings)
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -94,7 +111,9 @@ class TrainingSet:
         return self._blocks.map(Block.unpack).map(measure).treeAggregate({}, _add_by_key, _add_by_key, depth)
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch], precision: type) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(
+    batches: Iterator[pa.RecordBatch], precision: type, weightings: Weightings | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["key"].to_numpy()
         for key in np.unique(keys).tolist():
@@ -102,7 +121,13 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], precision: type) -> Iterator
             for start in range(0, len(features), _BLOCK_ROWS):
                 rows = SparseRows.from_arrow(features[start : start + _BLOCK_ROWS])
                 rows = rows.astype(np.min_scalar_type(rows.idx.max(initial=0)), precision)
-                yield pa.record_batch({"block": [Block(*divmod(key, 2), rows).pack()]})
+                contents = _with_part_factors(rows, weightings) if weightings else (rows,)
+                yield pa.record_batch({"block": [Block(*divmod(key, 2), *contents).pack()]})
+
+
+def _with_part_factors(rows: SparseRows, weightings: Weightings) -> tuple[SparseRows, np.ndarray]:
+    parts = rows.cut(weightings.block_edges)
+    return parts, np.stack([weightings.reweigh(parts, n).part_factors for n in range(len(weightings.feature_factors))])
 
 
 def _add_by_key(left: Mapping, right: Mapping) -> dict:
