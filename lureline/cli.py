@@ -60,7 +60,7 @@ _OPTIONS = {
     "subject_terms": {"type": int, "help": "size of the subject vocabulary"},
     "body_min_df": {"type": int, "help": "fewest bodies that a term must occur in"},
     "subject_min_df": {"type": int, "help": "fewest subjects that a term must occur in"},
-    "shortlist": {"action": "store_true", "help": "spend a pass on not shuffling rare terms; for a large corpus"},
+    "shortlist": {"action": "store_true", "help": "spend a pass on not shuffling rare terms, even in a small corpus"},
     "every": {"help": "keep running and look for new files at this interval, such as '30 seconds'"},
     "files_per_batch": {"type": int, "help": "most input files to take in at a time"},
     "body": {

@@ -6,9 +6,10 @@ batches. A term is a token or two neighbouring tokens joined by a space.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from lureline.functions.sparse import list_offsets
 # The text fields that have a vocabulary, and the column that holds each.
 FIELD_COLUMNS = {"body": "text", "subject": "subject"}
 
+_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]+")
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -89,17 +92,22 @@ def _count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.n
     return *np.divmod(pairs, shape[1]), counts
 
 
+@cache
 def _fold_character(character: str) -> str:
     """Its NFKD form without combining marks, with a space for all but letters, numbers and '_'."""
     kept = (part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part))
     return "".join(part if part.isalnum() or part == "_" else " " for part in kept)
 
 
+# The same for bytes, which is far faster. It leaves line breaks, and all that is not ASCII, as they are.
+_BYTE_FOLDS = bytes(code if code > 127 or chr(code) == "\n" else ord(_fold_character(chr(code))) for code in range(256))
+
+
 def _fold(pieces: pa.Array) -> pa.Array:
     """Lower-case and fold strings that hold no line break."""
     lowered = "\n".join(pieces.to_numpy(zero_copy_only=False)).lower()
-    table = {ord(character): _fold_character(character) for character in set(lowered)} | {ord("\n"): "\n"}
-    return pa.array(lowered.translate(table).split("\n"), pa.string())
+    folded = _BEYOND_ASCII.sub(lambda run: "".join(map(_fold_character, run[0])), lowered)
+    return pc.split_pattern(pa.array([folded.encode().translate(_BYTE_FOLDS)], pa.string()), "\n").flatten()
 
 
 def find_tokens(texts: pa.Array) -> Tokens:

@@ -23,6 +23,8 @@ MAX_VOCABULARY_TERMS = 2_000_000
 
 # The length of a shortlist, per place in the vocabulary.
 _CANDIDATES_PER_PLACE = 10
+# From this many e-mails on, the pass that makes a shortlist costs less than shuffling the rare terms.
+_SHORTLIST_FROM_EMAILS = 50_000
 
 
 @dataclass(frozen=True)
@@ -62,21 +64,34 @@ def count_terms(mail: DataFrame, subsets: Sequence[Column], body_terms: TermList
     """
     subset_numbers = range(len(subsets))
     measures = [f"{measure}_{n}" for n in subset_numbers for measure in ("cf", "df")]
+    listed = {} if body_terms is None else {"body": body_terms}
 
-    def count_field(batch: pa.RecordBatch, field: str) -> pa.RecordBatch:
+    def count_field(batch: pa.RecordBatch, field: str) -> tuple[pa.Array, np.ndarray]:
         tokens = find_tokens(batch[FIELD_COLUMNS[field]])
-        if field == "body" and body_terms is not None:
-            terms, (rows, numbers, tf) = body_terms.terms, body_terms.find(tokens)
+        if field in listed:
+            terms, (rows, numbers, tf) = listed[field].terms, listed[field].find(tokens)
         else:
             terms, rows, numbers, tf = tokens.count_terms()
         totals = []
         for n in subset_numbers:
             is_member = batch[f"in_{n}"].fill_null(False).to_numpy(zero_copy_only=False)[rows]
-            totals += [np.bincount(numbers, count * is_member, len(terms)).astype(np.int64) for count in (tf, 1)]
+            totals += [np.bincount(numbers, count * is_member, len(terms)) for count in (tf, 1)]
+        return terms, np.array(totals, np.int64)
+
+    def as_batch(field: str, terms: pa.Array, totals: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([pa.repeat(field, len(terms)), terms, *totals], ["field", "term", *measures])
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (count_field(batch, field) for batch in batches for field in FIELD_COLUMNS)
+        running = {field: np.zeros((len(measures), len(terms)), np.int64) for field, terms in listed.items()}
+        for batch in batches:
+            for field in FIELD_COLUMNS:
+                terms, totals = count_field(batch, field)
+                if field in running:
+                    running[field] += totals
+                else:
+                    yield as_batch(field, terms, totals)
+        for field, totals in running.items():
+            yield as_batch(field, listed[field].terms, totals).filter(totals.any(axis=0))
 
     schema = "field string, term string, " + ", ".join(f"{name} bigint" for name in measures)
     sums = ", ".join(f"struct(sum(cf_{n}) AS cf, sum(df_{n}) AS df)" for n in subset_numbers)
@@ -94,11 +109,11 @@ def choose_terms(
     """For each subset of the mail, given its size, its vocabulary: ``field, term, cf, df, idf`` by term.
 
     The counts of all rare word pairs take about as much room as the mail itself. So with ``shortlist``,
-    meant for a large corpus, a first pass picks out the frequent body terms, and only those are shuffled.
+    and always in a large corpus, a first pass picks out the frequent body terms, and only those are shuffled.
     The result is exact either way: if a term outside the shortlist could have won a place, all terms are
     counted after all. What is collected is bounded by the limits.
     """
-    if limits.shortlist:
+    if limits.shortlist or max(n_emails) >= _SHORTLIST_FROM_EMAILS:
         n_candidates = min(_CANDIDATES_PER_PLACE * limits.body_terms, MAX_VOCABULARY_TERMS)
         candidates, ceiling = shortlist_terms(mail, "body", n_candidates)
         chosen = _most_frequent(count_terms(mail, subsets, candidates), n_emails, limits)

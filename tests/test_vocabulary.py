@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lureline.operators import vocabulary
 from lureline.operators.sizing import small_frame
-from lureline.operators.vocabulary import VocabularyLimits, choose_terms
+from lureline.operators.vocabulary import VocabularyLimits, choose_terms, count_terms
 from lureline.plans import features
 from tests.support import assert_same_rows, email, rows_of, write_table
 
@@ -50,3 +51,17 @@ def test_the_shortlist_never_changes_the_vocabulary(spark, caplog, texts, is_set
 @pytest.mark.parametrize("job", [features.fit_vocabulary, features.extract_feature_matrix])
 def test_whole_jobs_give_the_same_with_a_shortlist(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir, limits=VocabularyLimits(shortlist=True)), rows_of(job(spark, data_dir)))
+
+
+def test_a_large_corpus_does_not_shuffle_the_counts_of_its_rare_terms(spark, monkeypatch):
+    mail, counted = spark.range(60_000).selectExpr("concat('common words rare', id) AS text", "'re' AS subject"), []
+
+    def recording_count(*arguments):
+        counted.append(count_terms(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(vocabulary, "count_terms", recording_count)
+    (chosen,) = choose_terms(mail, [F.lit(True)], [60_000], VocabularyLimits(3))
+    assert chosen["term"].to_pylist() == ["common", "common words", "re", "words"]
+    assert chosen["cf"].to_pylist() == chosen["df"].to_pylist() == [60_000] * 4
+    assert sum(terms.count() for terms in counted) < 100
