@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lureline.functions.body_counts import body_counts
 from lureline.functions.lexicon import FREE_MAIL_HOSTS, PHRASES
 from lureline.functions.literals import sql_string
 from lureline.functions.text import has_html, mark_count, or_empty, phrase_count, shouted_word_count, word_count
@@ -34,21 +35,26 @@ SIGNALS = (
 MAX_SITE_PROVIDERS = 1_000_000
 
 
-def with_signals(mail: DataFrame, site_providers: DataFrame | None = None) -> DataFrame:
+def with_signals(mail: DataFrame, site_providers: DataFrame | None = None, in_bulk: bool = False) -> DataFrame:
     """Add one unscaled, never null column per name in ``SIGNALS``.
 
     ``mail`` needs ``text``, ``subject``, ``sender_name``, ``sender_domain`` and ``urls``.
     ``site_providers`` lists further free mail hosts in its ``provider_domain`` column.
+    With ``in_bulk`` the words and phrases of bodies are counted on Arrow batches. That gives the same
+    values and is faster for a whole corpus, but adds a Python step.
     """
-    return with_header_signals(with_phrase_signals(with_body_signals(mail)), site_providers)
+    if not in_bulk:
+        return with_header_signals(with_phrase_signals(with_body_signals(mail)), site_providers)
+    counted, counts = mail.withColumn("body_counts", body_counts("text", PHRASES)), F.col("body_counts")
+    measured = with_phrase_signals(with_body_signals(counted, counts), counts)
+    return with_header_signals(measured.drop("body_counts"), site_providers)
 
 
-def with_body_signals(mail: DataFrame) -> DataFrame:
-    """Add the shape of ``text``: length, words, punctuation, shouting and markup."""
+def with_body_signals(mail: DataFrame, known: Column | None = None) -> DataFrame:
+    """Add the shape of ``text``: length, words, punctuation, shouting and markup. ``known`` is its ``body_counts``."""
     body = or_empty("text")
-    counted = mail.withColumns(
-        {"text_char_count": F.length(body), "text_word_count": F.greatest(word_count(body), F.lit(1))}
-    )
+    n_words = word_count(body) if known is None else known["words"]
+    counted = mail.withColumns({"text_char_count": F.length(body), "text_word_count": F.greatest(n_words, F.lit(1))})
     return counted.withColumns(
         {
             "text_avg_word_len": F.expr("text_char_count / text_word_count"),
@@ -60,13 +66,14 @@ def with_body_signals(mail: DataFrame) -> DataFrame:
     )
 
 
-def with_phrase_signals(mail: DataFrame) -> DataFrame:
-    """Add, per theme, how many of its phrases occur in ``text`` and in ``subject``."""
+def with_phrase_signals(mail: DataFrame, known: Column | None = None) -> DataFrame:
+    """Add, per theme, how many of its phrases occur in ``text`` and in ``subject``. ``known`` is as above."""
     lowered = {f"lower_{column}": F.lower(or_empty(column)) for column in ("text", "subject")}
     counts = {}
     for name in BODY_PHRASE_SIGNALS + SUBJECT_PHRASE_SIGNALS:
         column, theme, _ = name.split("_")
-        counts[name] = phrase_count(f"lower_{column}", PHRASES[theme])
+        is_known = column == "text" and known is not None
+        counts[name] = known[theme] if is_known else phrase_count(f"lower_{column}", PHRASES[theme])
     return mail.withColumns(lowered).withColumns(counts).drop(*lowered)
 
 

@@ -66,7 +66,7 @@ def extractor_inputs(scratch: Scratch, data_dir: str, corpus: DataFrame, recount
     """
     if recount_links:
         corpus = corpus.withColumn("urls", link_count("text"))
-    measured = with_signals(corpus, read_site_providers(scratch.spark, data_dir))
+    measured = with_signals(corpus, read_site_providers(scratch.spark, data_dir), in_bulk=True)
     kept = ("row_id", "label", "dataset_name", "sender_email", *EXTRACTOR_INPUTS, "split")
     return scratch.store(measured.select(*kept), "split")
 

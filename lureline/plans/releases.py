@@ -143,7 +143,8 @@ def tune_cutoff_on_validation(
 
 
 def _measured_test_mail(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame:
-    return with_signals(clean_corpus(spark, data_dir, workspace).filter(IS_TEST), read_site_providers(spark, data_dir))
+    test = clean_corpus(spark, data_dir, workspace).filter(IS_TEST)
+    return with_signals(test, read_site_providers(spark, data_dir), in_bulk=True)
 
 
 def _quality(detector: Detector, test: DataFrame) -> DataFrame:
