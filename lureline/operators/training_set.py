@@ -23,6 +23,8 @@ from lureline.functions.sparse import SparseRows
 _BLOCK_ROWS = 2_000
 # No task, and not the application either, receives more than about this many partial sums.
 _TREE_FAN_IN = 16
+# A cached partition holds the blocks of at most this many input partitions.
+_PARTITIONS_GATHERED = 16
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,7 @@ class TrainingSet:
         group = F.lit(0) if group is None else group
         keyed = matrix.select((group * 2 + F.expr("int(label = 1)")).alias("key"), "features")
         packed = keyed.mapInArrow(partial(_pack_blocks, precision=precision, weightings=weightings), "block binary")
-        return cls(packed.rdd.map(itemgetter(0)), weightings)
+        return cls(_in_full_waves(packed).rdd.map(itemgetter(0)), weightings)
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -111,6 +113,17 @@ class TrainingSet:
         return self._blocks.map(Block.unpack).map(measure).treeAggregate({}, _add_by_key, _add_by_key, depth)
 
 
+def _in_full_waves(packed: DataFrame) -> DataFrame:
+    """The blocks in few, equal partitions, as many for each core.
+
+    Every pass pays for each task and waits for the slowest, so one shuffle is soon earned back.
+    """
+    cores, n_partitions = packed.sparkSession.sparkContext.defaultParallelism, packed.rdd.getNumPartitions()
+    if n_partitions <= cores:
+        return packed
+    return packed.repartition(cores * math.ceil(n_partitions / (cores * _PARTITIONS_GATHERED)))
+
+
 def _pack_blocks(
     batches: Iterator[pa.RecordBatch], precision: type, weightings: Weightings | None
 ) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -51,6 +52,13 @@ def test_the_result_depends_neither_on_partitions_nor_on_other_problems(matrix):
     assert in_company.coef == pytest.approx(alone.coef, abs=1e-8)
 
 
+def test_a_pass_over_a_finely_split_matrix_takes_one_task_per_core(spark, matrix):
+    cores = spark.sparkContext.defaultParallelism
+    with TrainingSet.of(matrix.repartition(3 * cores + 1)) as data:
+        rows_by_task = data.total(lambda block: {TaskContext.get().partitionId(): len(block.rows)})
+    assert len(rows_by_task) <= cores and sum(rows_by_task.values()) == 600
+
+
 def test_running_out_of_iterations_warns(matrix):
     with TrainingSet.of(matrix) as data, pytest.warns(ConvergenceWarning, match="SVM did not converge in 1 iter"):
         solve(data, [replace(svm_problem(data, WIDTH), max_iterations=1)])
