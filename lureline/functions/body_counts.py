@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lureline.functions.batches import text_slices
+
 # The only characters beyond ASCII whose lower case holds an ASCII letter: a dotted I and the Kelvin sign.
 _LOWERED_INTO_ASCII = "\u0130\u212a"
 
@@ -42,11 +44,14 @@ def count_phrases(texts: pa.Array, themes: Mapping[str, Sequence[str]]) -> dict[
 def body_counts(text: Column | str, themes: Mapping[str, Sequence[str]]) -> Column:
     """A struct of a text's number of ``words`` and, under each theme's name, of its phrases. Null counts as ''."""
 
-    def count(texts: pa.Array) -> pa.Array:
+    def count_slice(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         counts = {"words": count_words(texts), **count_phrases(texts, themes)}
         return pa.StructArray.from_arrays([column.astype(np.int32) for column in counts.values()], list(counts))
 
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([count_slice(texts[rows]) for rows in text_slices(texts)])
+
     returned = f"struct<{', '.join(f'{name}: int' for name in ('words', *themes))}>"
     # The mark stops Spark from repeating the call for each signal that is derived from it.
     return F.arrow_udf(count, returned).asNondeterministic()(text)

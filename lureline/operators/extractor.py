@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lureline.functions.batches import in_slices, text_slices
 from lureline.functions.feature_space import SIGNAL_BLOCK, FeatureSpace, Vocabulary
 from lureline.functions.sparse import FEATURES_TYPE
 from lureline.functions.terms import FIELD_COLUMNS, find_tokens
@@ -91,8 +92,11 @@ def from_features(space: FeatureSpace, derive: Callable[[pa.StructArray], pa.Arr
     n_signals = len(SIGNALS)
 
     def encode(bodies: pa.Array, subjects: pa.Array, signal_lists: pa.Array) -> pa.Array:
-        tokens = {"body": find_tokens(bodies), "subject": find_tokens(subjects)}
-        return derive(space.encode(tokens, signal_lists.flatten().to_numpy().reshape(-1, n_signals)))
+        signals, derived = signal_lists.flatten().to_numpy().reshape(-1, n_signals), []
+        for rows in text_slices(bodies, subjects):
+            tokens = {"body": find_tokens(bodies[rows]), "subject": find_tokens(subjects[rows])}
+            derived.append(derive(space.encode(tokens, signals[rows])))
+        return pa.concat_arrays(derived)
 
     signal_list = F.expr(f"CAST(array({', '.join(SIGNALS)}) AS array<double>)")
     # The mark stops Spark from copying all feature extraction into a later filter on the result.
@@ -119,7 +123,7 @@ def term_weights(mail: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> Dat
     """TF-IDF in long form: one row of ``row_id, field, term, tf, weight`` per known term."""
 
     def weigh_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, *FIELD_COLUMNS.values()):
             for field, vocabulary in vocabularies.items():
                 rows, numbers, tf, weights = vocabulary.weigh(find_tokens(batch[FIELD_COLUMNS[field]]))
                 yield pa.record_batch(

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lureline.functions.batches import in_slices
 from lureline.functions.terms import FIELD_COLUMNS, TermList, Tokens, find_tokens
 from lureline.operators.ranking import top_per_group
 
@@ -49,10 +50,11 @@ def shortlist_terms(
 
 def _merge_summaries(mail: DataFrame, at_least: Mapping[str, int], resolution: int) -> DataFrame:
     """A lower bound ``n`` per ``field`` and ``term``. A field's null term says how far any bound may be off."""
+    columns = [FIELD_COLUMNS[field] for field in at_least]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = {field: _Summary(resolution, n) for field, n in at_least.items()}
-        for batch in batches:
+        for batch in in_slices(batches, *columns):
             for field, summary in summaries.items():
                 summary.add(find_tokens(batch[FIELD_COLUMNS[field]]))
         for field, summary in summaries.items():
@@ -60,7 +62,7 @@ def _merge_summaries(mail: DataFrame, at_least: Mapping[str, int], resolution: i
             yield pa.record_batch({"field": pa.repeat(field, len(terms)), "term": terms, "n": counts})
 
     return (
-        mail.select(*(FIELD_COLUMNS[field] for field in at_least))
+        mail.select(*columns)
         .mapInArrow(summarize, "field string, term string, n bigint")
         .groupBy("field", "term")
         .agg(F.sum("n").alias("n"))
@@ -72,25 +74,35 @@ class _Summary:
 
     def __init__(self, resolution: int, at_least: int) -> None:
         self._resolution, self._at_least = resolution, at_least
+        self._capacity = max(resolution, at_least)
         self._terms, self._counts = pa.array([], pa.string()), np.zeros(0, np.int64)
+        self._waiting: list[tuple[pa.Array, np.ndarray]] = []
         self._n_occurrences = self._error = 0
 
     def add(self, tokens: Tokens) -> None:
-        """Count a batch. If the summary overflows, all counts give way by that of the first term left out."""
+        """Count a batch. Its counts wait to be merged until the summary may overflow."""
         terms, _, numbers, tf = tokens.count_terms()
-        counts = np.concatenate([self._counts, np.bincount(numbers, tf)])
-        merged = pa.concat_arrays([self._terms, terms]).dictionary_encode()
-        self._terms, self._counts = merged.dictionary, np.bincount(merged.indices.to_numpy(), counts).astype(np.int64)
+        self._waiting.append((terms, np.bincount(numbers, tf)))
         self._n_occurrences += tf.sum()
-        capacity = max(self._resolution, self._at_least)
-        if len(self._counts) > capacity:
-            order = np.argpartition(-self._counts, capacity)
-            cut = self._counts[order[capacity]]
-            self._terms, self._counts = self._terms.take(order[:capacity]), self._counts[order[:capacity]] - cut
+        if len(self._terms) + sum(len(terms) for terms, _ in self._waiting) > self._capacity:
+            self._merge()
+
+    def _merge(self) -> None:
+        """If the summary overflows, all counts give way by that of the first term left out, and spent ones go."""
+        terms, counts = zip((self._terms, self._counts), *self._waiting)
+        merged, self._waiting = pa.concat_arrays(terms).dictionary_encode(), []
+        self._terms = merged.dictionary
+        self._counts = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
+        if len(self._counts) > self._capacity:
+            order = np.argsort(-self._counts, kind="stable")
+            cut = self._counts[order[self._capacity]]
+            kept = order[: max(np.count_nonzero(self._counts > cut), self._at_least)]
+            self._terms, self._counts = self._terms.take(kept), self._counts[kept] - cut
             self._error += cut
 
     def worth_sending(self) -> tuple[pa.Array, np.ndarray]:
         """Terms and counts, without those that the unspent error allowance covers; then null and the error."""
+        self._merge()
         allowance = self._n_occurrences // self._resolution - self._error
         n_kept = max(np.count_nonzero(self._counts > allowance), self._at_least)
         kept, dropped = np.split(np.argsort(-self._counts, kind="stable"), [n_kept])

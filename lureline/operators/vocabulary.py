@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lureline.functions.batches import in_slices
 from lureline.functions.feature_space import Vocabulary
 from lureline.functions.terms import FIELD_COLUMNS, TermList, find_tokens
 from lureline.operators.frequent_terms import keep_most_frequent, shortlist_terms
@@ -83,7 +84,7 @@ def count_terms(mail: DataFrame, subsets: Sequence[Column], body_terms: TermList
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         running = {field: np.zeros((len(measures), len(terms)), np.int64) for field, terms in listed.items()}
-        for batch in batches:
+        for batch in in_slices(batches, *FIELD_COLUMNS.values()):
             for field in FIELD_COLUMNS:
                 terms, totals = count_field(batch, field)
                 if field in running:
