@@ -95,7 +95,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its counts of words, symbols and repeats, and whether the quality rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(load(spark, data_dir, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", judged["failed_rules"].cast("array<string>"))
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
