@@ -63,7 +63,8 @@ class TrainingSet:
 
     def __init__(self, blocks: RDD[bytes], weightings: Weightings | None = None) -> None:
         self.weightings = weightings
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        # Blocks are bytes already. At any other level Spark would compress them, and undo that in every pass.
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._counts = Counter(self.total(lambda block: {(block.group, block.label): len(block)}))
 
     @classmethod
