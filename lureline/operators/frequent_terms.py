@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,11 @@ from lureline.operators.ranking import top_per_group
 
 DEFAULT_RESOLUTION = 500_000
 
+# A summary holds a term as one integer: the number of its last word in this many bits and, above them, one
+# more than the number of the word before it, if there is one.
+_WORD_BITS = 32
+_LAST_WORD = (1 << _WORD_BITS) - 1
+
 
 def keep_most_frequent(terms: DataFrame, groups: Sequence[str], count: str, sizes: Mapping[str, int]) -> DataFrame:
     """Per group and field, that field's number of terms, with their ``rank_no`` by ``count`` and then by term."""
@@ -70,42 +76,63 @@ def _merge_summaries(mail: DataFrame, at_least: Mapping[str, int], resolution: i
 
 
 class _Summary:
-    """Lower bounds on the counts of the most frequent terms of one field in one partition."""
+    """Lower bounds on the counts of the most frequent terms of one field in one partition.
+
+    Terms are kept as ascending codes. Only those that are sent are ever spelled out.
+    """
 
     def __init__(self, resolution: int, at_least: int) -> None:
         self._resolution, self._at_least = resolution, at_least
         self._capacity = max(resolution, at_least)
-        self._terms, self._counts = pa.array([], pa.string()), np.zeros(0, np.int64)
-        self._waiting: list[tuple[pa.Array, np.ndarray]] = []
+        self._words = pa.array([], pa.string())
+        self._codes, self._counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._n_occurrences = self._error = 0
 
     def add(self, tokens: Tokens) -> None:
-        """Count a batch. Its counts wait to be merged until the summary may overflow."""
-        terms, _, numbers, tf = tokens.count_terms()
-        self._waiting.append((terms, np.bincount(numbers, tf)))
-        self._n_occurrences += tf.sum()
-        if len(self._terms) + sum(len(terms) for terms, _ in self._waiting) > self._capacity:
-            self._merge()
-
-    def _merge(self) -> None:
-        """If the summary overflows, all counts give way by that of the first term left out, and spent ones go."""
-        terms, counts = zip((self._terms, self._counts), *self._waiting)
-        merged, self._waiting = pa.concat_arrays(terms).dictionary_encode(), []
-        self._terms = merged.dictionary
-        self._counts = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
+        """Count a batch. If the summary overflows, all counts give way by that of the first term left out."""
+        codes, counts = np.unique(self._encode(tokens), return_counts=True)
+        self._n_occurrences += counts.sum()
+        places = np.searchsorted(self._codes, codes)
+        is_known = np.append(self._codes, -1).take(places) == codes
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        self._counts[places[known]] += counts[known]
+        self._codes = np.insert(self._codes, places[new], codes[new])
+        self._counts = np.insert(self._counts, places[new], counts[new])
         if len(self._counts) > self._capacity:
-            order = np.argsort(-self._counts, kind="stable")
-            cut = self._counts[order[self._capacity]]
-            kept = order[: max(np.count_nonzero(self._counts > cut), self._at_least)]
-            self._terms, self._counts = self._terms.take(kept), self._counts[kept] - cut
+            cut = -np.partition(-self._counts, self._capacity)[self._capacity]
+            self._keep(self._outlasting(cut))
+            self._counts -= cut
             self._error += cut
 
     def worth_sending(self) -> tuple[pa.Array, np.ndarray]:
         """Terms and counts, without those that the unspent error allowance covers; then null and the error."""
-        self._merge()
-        allowance = self._n_occurrences // self._resolution - self._error
-        n_kept = max(np.count_nonzero(self._counts > allowance), self._at_least)
-        kept, dropped = np.split(np.argsort(-self._counts, kind="stable"), [n_kept])
-        error = self._error + self._counts[dropped].max(initial=0)
-        terms = pa.concat_arrays([self._terms.take(kept), pa.nulls(1, pa.string())])
-        return terms, np.append(self._counts[kept], error)
+        kept = self._outlasting(self._n_occurrences // self._resolution - self._error)
+        error = self._error + np.delete(self._counts, kept).max(initial=0)
+        before, last = self._codes[kept] >> _WORD_BITS, self._codes[kept] & _LAST_WORD
+        first_words = self._words.take(pa.array(before - 1, mask=before == 0))
+        terms = pc.binary_join_element_wise(first_words, self._words.take(last), " ", null_handling="skip")
+        return pa.concat_arrays([terms, pa.nulls(1, pa.string())]), np.append(self._counts[kept], error)
+
+    def _encode(self, tokens: Tokens) -> np.ndarray:
+        """The code of every term occurrence. New words are numbered after the known ones."""
+        numbered = pa.concat_arrays([self._words, tokens.words]).dictionary_encode()
+        ids = numbered.indices.to_numpy()[len(self._words) :].astype(np.int64).take(tokens.ids)
+        self._words = numbered.dictionary
+        pairs = (ids[:-1] + 1) << _WORD_BITS | ids[1:]
+        return np.concatenate([ids, pairs[tokens.rows[1:] == tokens.rows[:-1]]])
+
+    def _outlasting(self, cut: int) -> np.ndarray:
+        """The ascending places of the counts above ``cut`` or, if those are too few, of the highest counts."""
+        places = np.flatnonzero(self._counts > cut)
+        if len(places) >= self._at_least:
+            return places
+        return np.sort(np.argsort(-self._counts, kind="stable")[: self._at_least])
+
+    def _keep(self, places: np.ndarray) -> None:
+        """Forget all other terms, and the words that only they were made of."""
+        before, last = self._codes[places] >> _WORD_BITS, self._codes[places] & _LAST_WORD
+        is_used = np.zeros(len(self._words), bool)
+        is_used[last] = is_used[before[before > 0] - 1] = True
+        n_used_below = np.append(0, np.cumsum(is_used))
+        self._words, self._counts = self._words.filter(is_used), self._counts[places]
+        self._codes = n_used_below[before] << _WORD_BITS | n_used_below[last]
