@@ -1,11 +1,10 @@
-"""The two costliest measures of a body, its words and its phrases, on Arrow batches.
+"""The costliest measures of a body, its words, phrases, shouting and marks, on Arrow batches.
 
-They equal ``word_count`` and ``phrase_count`` in ``text``, which step through a body once per phrase.
+They equal the expressions in ``text``, which step through a body once per measure and phrase.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -15,47 +14,68 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lureline.functions.batches import text_slices
+from lureline.functions.text import WHITE_SPACE
+from lureline.functions.text_bytes import TextBytes, run_edges
+
+# The punctuation that is counted, by the name of its count.
+MARKS = {"exclamation": "!", "question": "?"}
 
 # The only characters beyond ASCII whose lower case holds an ASCII letter: a dotted I and the Kelvin sign.
 _LOWERED_INTO_ASCII = "\u0130\u212a"
 
+_WIDE_SPACES = [space.encode() for space in WHITE_SPACE if not space.isascii()]
+_STARTS_WIDE_SPACE = bytes(any(space[0] == code for space in _WIDE_SPACES) for code in range(256))
+_IS_ASCII_SPACE = bytes(code < 128 and chr(code) in WHITE_SPACE for code in range(256))
+_IS_ASCII_WORD = np.array([code < 128 and (chr(code).isalnum() or chr(code) == "_") for code in range(256)])
+
 
 def count_words(texts: pa.Array) -> np.ndarray:
     """Per text, its number of runs of characters other than white space."""
-    pieces = pc.utf8_split_whitespace(texts)
-    is_word = pc.greater(pc.binary_length(pieces.flatten()), 0)
-    return np.bincount(pc.list_parent_indices(pieces).filter(is_word).to_numpy(), minlength=len(texts))
+    text = TextBytes.of(texts)
+    is_in_word = text.translate(_IS_ASCII_SPACE) == 0
+    candidates = np.flatnonzero(text.translate(_STARTS_WIDE_SPACE) == 1)
+    for space in _WIDE_SPACES:
+        is_in_word[text.matches(space, candidates)[:, None] + np.arange(len(space))] = False
+    return text.count(np.flatnonzero(is_in_word[:-1] > is_in_word[1:]))
 
 
 def count_phrases(texts: pa.Array, themes: Mapping[str, Sequence[str]]) -> dict[str, np.ndarray]:
-    """Per theme and text, how many of the theme's ASCII phrases occur in the lower-cased text."""
-    lowered, counts = pc.ascii_lower(texts), {}
+    """Per theme and text, how many of the theme's one-line ASCII phrases occur in the lower-cased text."""
+    lowered = pc.ascii_lower(texts)
     for character in _LOWERED_INTO_ASCII:
-        if _holds_any(lowered, [character]).any():
+        if pc.any(pc.match_substring_regex(lowered, character)).as_py():
             lowered = pc.replace_substring(lowered, character, character.lower())
-    for theme, phrases in themes.items():
-        has_theme = _holds_any(lowered, phrases)
-        candidates = lowered.filter(has_theme)
-        counts[theme] = np.zeros(len(texts), np.int64)
-        counts[theme][has_theme] = sum(_holds_any(candidates, [phrase]) for phrase in phrases)
+    text, counts = TextBytes.of(lowered), {theme: np.zeros(len(texts), np.int64) for theme in themes}
+    listed = [(theme, phrase.encode()) for theme, phrases in themes.items() for phrase in phrases]
+    for (theme, _), starts in zip(listed, text.find_all([phrase for _, phrase in listed])):
+        counts[theme] += text.count(starts) > 0
     return counts
 
 
+def count_emphasis(texts: pa.Array) -> dict[str, np.ndarray]:
+    """Per text, its number of each of the ``MARKS`` and of ``shouted`` words.
+
+    The latter is masked if it hinges on a character beyond ASCII, as Unicode versions differ on what is a letter.
+    """
+    text = TextBytes.of(texts)
+    runs = run_edges((text.codes >= ord("A")) & (text.codes <= ord("Z"))).reshape(-1, 2)
+    neighbours = text.codes[runs - [1, 0]]
+    is_shouted = (runs[:, 1] - runs[:, 0] > 1) & ~_IS_ASCII_WORD[neighbours].any(axis=1)
+    is_open = text.count(runs[is_shouted & (neighbours > 127).any(axis=1), 0]) > 0
+    marks = {name: text.count(np.flatnonzero(text.codes == ord(mark))) for name, mark in MARKS.items()}
+    return {**marks, "shouted": np.ma.array(text.count(runs[is_shouted, 0]), mask=is_open)}
+
+
 def body_counts(text: Column | str, themes: Mapping[str, Sequence[str]]) -> Column:
-    """A struct of a text's number of ``words`` and, under each theme's name, of its phrases. Null counts as ''."""
+    """A struct of a text's ``words``, its ``count_emphasis`` and its phrases by theme. Null counts as ''."""
 
     def count_slice(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        counts = {"words": count_words(texts), **count_phrases(texts, themes)}
+        counts = {"words": count_words(texts), **count_emphasis(texts), **count_phrases(texts, themes)}
         return pa.StructArray.from_arrays([column.astype(np.int32) for column in counts.values()], list(counts))
 
     def count(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([count_slice(texts[rows]) for rows in text_slices(texts)])
 
-    returned = f"struct<{', '.join(f'{name}: int' for name in ('words', *themes))}>"
+    returned = f"struct<{', '.join(f'{name}: int' for name in ('words', *MARKS, 'shouted', *themes))}>"
     # The mark stops Spark from repeating the call for each signal that is derived from it.
     return F.arrow_udf(count, returned).asNondeterministic()(text)
-
-
-def _holds_any(texts: pa.Array, phrases: Sequence[str]) -> np.ndarray:
-    return pc.match_substring_regex(texts, "|".join(map(re.escape, phrases))).to_numpy(zero_copy_only=False)

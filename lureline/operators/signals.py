@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lureline.functions.body_counts import body_counts
+from lureline.functions.body_counts import MARKS, body_counts
 from lureline.functions.lexicon import FREE_MAIL_HOSTS, PHRASES
 from lureline.functions.literals import sql_string
 from lureline.functions.text import has_html, mark_count, or_empty, phrase_count, shouted_word_count, word_count
@@ -40,8 +40,8 @@ def with_signals(mail: DataFrame, site_providers: DataFrame | None = None, in_bu
 
     ``mail`` needs ``text``, ``subject``, ``sender_name``, ``sender_domain`` and ``urls``.
     ``site_providers`` lists further free mail hosts in its ``provider_domain`` column.
-    With ``in_bulk`` the words and phrases of bodies are counted on Arrow batches. That gives the same
-    values and is faster for a whole corpus, but adds a Python step.
+    With ``in_bulk`` the words, emphasis and phrases of bodies are counted on Arrow batches. That gives the
+    same values and is faster for a whole corpus, but adds a Python step.
     """
     if not in_bulk:
         return with_header_signals(with_phrase_signals(with_body_signals(mail)), site_providers)
@@ -54,13 +54,15 @@ def with_body_signals(mail: DataFrame, known: Column | None = None) -> DataFrame
     """Add the shape of ``text``: length, words, punctuation, shouting and markup. ``known`` is its ``body_counts``."""
     body = or_empty("text")
     n_words = word_count(body) if known is None else known["words"]
+    n_shouted = shouted_word_count(body) if known is None else F.coalesce(known["shouted"], shouted_word_count(body))
+    n_marks = {name: mark_count(body, mark) if known is None else known[name] for name, mark in MARKS.items()}
     counted = mail.withColumns({"text_char_count": F.length(body), "text_word_count": F.greatest(n_words, F.lit(1))})
     return counted.withColumns(
         {
             "text_avg_word_len": F.expr("text_char_count / text_word_count"),
-            "text_exclamation_count": mark_count(body, "!"),
-            "text_question_count": mark_count(body, "?"),
-            "text_caps_ratio": shouted_word_count(body) / F.col("text_word_count"),
+            "text_exclamation_count": n_marks["exclamation"],
+            "text_question_count": n_marks["question"],
+            "text_caps_ratio": n_shouted / F.col("text_word_count"),
             "text_has_html": has_html(body).cast("int"),
         }
     )

@@ -4,7 +4,7 @@ import sys
 
 import pyarrow as pa
 
-from lureline.functions.body_counts import count_phrases, count_words
+from lureline.functions.body_counts import count_emphasis, count_phrases, count_words
 from lureline.functions.lexicon import PHRASES
 from lureline.operators.signals import with_signals
 from lureline.operators.sizing import small_frame
@@ -40,3 +40,14 @@ def test_training_does_not_scan_each_body_once_per_phrase(spark, awkward_dir, mo
     measured = extractor_inputs(Scratch(spark), awkward_dir, clean_corpus(spark, awkward_dir, None))
     plan = measured._jdf.queryExecution().optimizedPlan().toJSON()
     assert "million dollars" not in plan and plan.count("logical.ArrowEvalPython") == 1
+
+
+def test_shouting_and_marks_are_the_same_in_bulk(spark):
+    # These bodies are made up for the test.
+    edges = ["", " ", "a", "1", "_", "!", "é", "\u2014", "\U0001d400", "\U0001e4d0"]
+    texts = [f"{before}{word}{after}" for before in edges for word in ("A", "AB", "NOW? GO") for after in edges]
+    schema = "text string, subject string, sender_name string, sender_domain string, urls int"
+    mail = small_frame(spark, [(text, None, None, None, None) for text in texts], schema)
+    assert rows_of(with_signals(mail, in_bulk=True)) == rows_of(with_signals(mail))
+    counts = {name: values.tolist() for name, values in count_emphasis(pa.array(["GO NOW!! é", None, "éGO?"])).items()}
+    assert counts == {"exclamation": [2, 0, 0], "question": [0, 0, 1], "shouted": [2, 0, None]}
