@@ -6,10 +6,10 @@ batches. A term is a token or two neighbouring tokens joined by a space.
 
 from __future__ import annotations
 
-import re
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lureline.functions.sparse import list_offsets
+from lureline.functions.text_bytes import TextBytes, run_edges
 
 # The text fields that have a vocabulary, and the column that holds each.
 FIELD_COLUMNS = {"body": "text", "subject": "subject"}
 
-_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]+")
-
 
 @dataclass(frozen=True)
 class Tokens:
@@ -92,39 +91,55 @@ def _count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.n
     return *np.divmod(pairs, shape[1]), counts
 
 
-@cache
-def _fold_character(character: str) -> str:
-    """Its NFKD form without combining marks, with a space for all but letters, numbers and '_'."""
-    kept = (part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part))
-    return "".join(part if part.isalnum() or part == "_" else " " for part in kept)
+class _CharacterFolds(dict):
+    """By code point, the NFKD form without combining marks, with a space for all but letters, numbers and '_'."""
+
+    def __missing__(self, code: int) -> str:
+        kept = (part for part in unicodedata.normalize("NFKD", chr(code)) if not unicodedata.combining(part))
+        return self.setdefault(code, "".join(part if part.isalnum() or part == "_" else " " for part in kept))
+
+
+_FOLDS = _CharacterFolds()
+# The same for bytes, in lower case, which is far faster. It leaves all that is not ASCII as it is.
+_BYTE_FOLDS = bytes(code if code > 127 else ord(_FOLDS[code].lower()) for code in range(256))
+
+
+def _fold(piece: str) -> str:
+    return piece.lower().translate(_FOLDS)
 
 
-# The same for bytes, which is far faster. It leaves line breaks, and all that is not ASCII, as they are.
-_BYTE_FOLDS = bytes(code if code > 127 or chr(code) == "\n" else ord(_fold_character(chr(code))) for code in range(256))
+def _change_where(texts: pa.Array, is_chosen: pa.Array, change: Callable[[str], str]) -> pa.Array:
+    changed = [change(text) for text in texts.filter(is_chosen).to_numpy(zero_copy_only=False)]
+    return pc.replace_with_mask(texts, is_chosen, pa.array(changed, texts.type)) if changed else texts
 
 
-def _fold(pieces: pa.Array) -> pa.Array:
-    """Lower-case and fold strings that hold no line break."""
-    lowered = "\n".join(pieces.to_numpy(zero_copy_only=False)).lower()
-    folded = _BEYOND_ASCII.sub(lambda run: "".join(map(_fold_character, run[0])), lowered)
-    return pc.split_pattern(pa.array([folded.encode().translate(_BYTE_FOLDS)], pa.string()), "\n").flatten()
+def _find_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All runs of two or more bytes between ASCII separators, and the offsets that divide them among the texts."""
+    # Only a capital sigma has a lower case that depends on its neighbours, even those beyond a separator.
+    text = TextBytes.of(_change_where(texts, pc.match_substring_regex(texts, "\u03a3"), str.lower))
+    folded = text.translate(_BYTE_FOLDS)
+    edges = np.append(run_edges(folded != ord(" ")), len(folded)).astype(np.int32)
+    runs_and_gaps = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(folded))
+    kept = 2 * np.flatnonzero(edges[1::2] - edges[:-1:2] > 1)
+    return runs_and_gaps.take(kept), np.searchsorted(edges.take(kept), text.offsets)
 
 
 def find_tokens(texts: pa.Array) -> Tokens:
     """The tokens of every text: runs of two or more letters, numbers or underscores after folding.
 
-    No token spans a space and words repeat a lot, so each distinct space-separated piece of the
-    batch is folded and split only once.
+    No token spans an ASCII separator and words repeat a lot, so each distinct piece between such
+    separators is folded and split only once per batch.
     """
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
-    distinct = pieces.flatten().dictionary_encode()
-    runs = pc.split_pattern(_fold(distinct.dictionary), " ")
+    pieces, piece_offsets = _find_pieces(texts)
+    distinct = pieces.dictionary_encode()
+    folded = _change_where(distinct.dictionary, pc.invert(pc.string_is_ascii(distinct.dictionary)), _fold)
+    runs = pc.split_pattern(folded, " ")
     is_token = pc.greater(pc.utf8_length(runs.flatten()), 1)
     words = runs.flatten().filter(is_token).dictionary_encode()
     offsets = list_offsets(pc.list_parent_indices(runs).filter(is_token).to_numpy(), len(runs))
     ids = pa.ListArray.from_arrays(offsets, words.indices).take(distinct.indices)
-    rows = pc.list_parent_indices(pieces).take(pc.list_parent_indices(ids))
-    return Tokens(words.dictionary, ids.flatten().to_numpy(), rows.to_numpy())
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ids.offsets.to_numpy()[piece_offsets]))
+    return Tokens(words.dictionary, ids.flatten().to_numpy(), rows)
 
 
 def _token_lists(texts: pa.Array) -> pa.Array:
