@@ -10,6 +10,7 @@ import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -60,20 +61,39 @@ class TermList:
 
     def find(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, term number and count of each known term of each row, ordered by row and number."""
-        words, known_codes = self._index
-        renumbered = pc.index_in(tokens.words, words).fill_null(len(words) - 1).to_numpy()
-        codes, rows = Tokens(words, renumbered[tokens.ids], tokens.rows).term_codes()
-        numbers = pc.index_in(codes, known_codes).fill_null(-1).to_numpy()
-        return _count_pairs(rows[numbers >= 0], numbers[numbers >= 0])
+        index = self._index
+        ids = pc.index_in(tokens.words, index.words).fill_null(len(index.words) - 1).to_numpy().take(tokens.ids)
+        may_pair = index.leads.take(ids[:-1]) & index.follows.take(ids[1:]) & (tokens.rows[1:] == tokens.rows[:-1])
+        pairs = np.flatnonzero(may_pair)
+        pair_numbers = pc.index_in(_term_code(ids.take(pairs), ids.take(pairs + 1), index.words), index.codes)
+        numbers = np.concatenate([index.word_numbers.take(ids), pair_numbers.fill_null(-1).to_numpy()])
+        rows, known = np.concatenate([tokens.rows, tokens.rows.take(pairs)]), np.flatnonzero(numbers >= 0)
+        return _count_pairs(rows.take(known), numbers.take(known))
 
     @cached_property
-    def _index(self) -> tuple[pa.Array, pa.Array]:
-        """The words that the terms are made of, ending with a null for any other word, and each term's code."""
+    def _index(self) -> _TermIndex:
         parts = pc.split_pattern(self.terms, " ", max_splits=1)
         numbered, offsets = parts.flatten().dictionary_encode(), parts.offsets.to_numpy()
         words, ids = pa.concat_arrays([numbered.dictionary, pa.nulls(1, pa.string())]), numbered.indices.to_numpy()
-        first = np.where(np.diff(offsets) == 2, ids[offsets[:-1]], -1)
-        return words, pa.array(_term_code(first, ids[offsets[1:] - 1], words))
+        is_pair, first, last = np.diff(offsets) == 2, ids[offsets[:-1]], ids[offsets[1:] - 1]
+        leads, follows = (np.bincount(side[is_pair], minlength=len(words)) > 0 for side in (first, last))
+        codes = pa.array(_term_code(np.where(is_pair, first, -1), last, words))
+        word_numbers = pc.index_in(np.arange(len(words)), codes).fill_null(-1).to_numpy()
+        return _TermIndex(words, word_numbers, leads, follows, codes)
+
+
+class _TermIndex(NamedTuple):
+    """The words that terms are made of, ending with a null for any other word, and each term's code.
+
+    Per word it also has its own term number or -1, and whether it leads and follows in any pair. Most
+    occurrences are settled by those, without a hash lookup.
+    """
+
+    words: pa.Array
+    word_numbers: np.ndarray
+    leads: np.ndarray
+    follows: np.ndarray
+    codes: pa.Array
 
 
 def _term_code(first: np.ndarray, last: np.ndarray, words: pa.Array) -> np.ndarray:
@@ -86,9 +106,11 @@ def _term_code(first: np.ndarray, last: np.ndarray, words: pa.Array) -> np.ndarr
 
 def _count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of natural numbers in ascending order, and the count of each."""
-    shape = (int(major.max(initial=0)) + 1, int(minor.max(initial=0)) + 1)
-    pairs, counts = np.unique(np.ravel_multi_index((major, minor), shape), return_counts=True)
-    return *np.divmod(pairs, shape[1]), counts
+    shift = int(minor.max(initial=0)).bit_length()
+    # Narrow numbers sort faster.
+    kind = np.promote_types(np.uint32, np.min_scalar_type((int(major.max(initial=0)) + 1) << shift))
+    pairs, counts = np.unique(major.astype(kind) << shift | minor.astype(kind), return_counts=True)
+    return (pairs >> shift).astype(np.int64), (pairs & ((1 << shift) - 1)).astype(np.int64), counts
 
 
 class _CharacterFolds(dict):

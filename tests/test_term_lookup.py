@@ -20,3 +20,12 @@ def test_separators_keep_the_context_of_a_sigma_and_the_ends_of_texts():
     tokens = terms.find_tokens(pa.array(["left out", *texts])[1:])
     expected = [(row, token) for row, text in enumerate(texts) for token in brute_force.tokens(text)]
     assert list(zip(tokens.rows, tokens.words.take(tokens.ids).to_pylist(), strict=True)) == expected
+
+
+def test_only_possible_pairs_are_looked_up(monkeypatch):
+    tokens = terms.find_tokens(pa.array(["pay other " * 1_000 + "act now act", "now pay"]))
+    lookups, index_in = [], terms.pc.index_in
+    monkeypatch.setattr(terms.pc, "index_in", lambda keys, known: lookups.append(len(keys)) or index_in(keys, known))
+    found = terms.TermList(pa.array(["act now", "pay", "now pay", "absent"])).find(tokens)
+    assert list(zip(*found)) == [(0, 0, 1), (0, 1, 1_000), (1, 1, 1), (1, 2, 1)]
+    assert max(lookups) < 10
