@@ -24,12 +24,24 @@ _SHOUTED_WORD = rf"[A-Z][A-Z](?<!{_WORD_CHARACTER}{{1,2}}..)[A-Z]*+(?!{_WORD_CHA
 # If the first tag opening is never closed, no later one is, so the others are not tried.
 _HTML_TAG = r"(?s)\A(?>.*?<[a-zA-Z/])[^>]*+>"
 
+_TAIL_BYTES = 24
+
 
 def strip(text: Column | str) -> Column:
     """Remove white space from both ends. Spark's ``trim`` would remove only U+0020."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_body(text: Column) -> Column:
+    """The same for long texts. ``rtrim`` indexes every character it is given, so it gets the last bytes first."""
+    spaces, utf8 = F.lit(WHITE_SPACE), text.cast("binary")
+    tail = F.substring(utf8, -_TAIL_BYTES, _TAIL_BYTES).cast("string")
+    n_left = F.octet_length(F.rtrim(tail, spaces))
+    shortened = F.substring(utf8, 1, F.octet_length(text) - F.octet_length(tail) + n_left).cast("string")
+    # Two bytes left over may be the end of a space that the tail cuts through.
+    return F.ltrim(F.when(n_left > 2, shortened).otherwise(F.rtrim(text, spaces)), spaces)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, or '' for null."""
     return F.coalesce(text, F.lit(""))

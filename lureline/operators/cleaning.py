@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lureline.functions.addresses import display_name, domain_of, email_address, flatten_comments
-from lureline.functions.text import WHITE_SPACE, strip
+from lureline.functions.text import WHITE_SPACE, strip, strip_body
 from lureline.operators.sizing import MAX_BROADCAST_ROWS
 from lureline.schemas import CLEAN_EMAILS, RAW_EMAILS, require_columns
 
 # Bodies that stand for "no body", in any letter case.
 PLACEHOLDER_BODIES = ("", "null", "empty", "nan", "none")
 
-_PADDED_COLUMNS = ("text", "subject", "sender", "receiver", "dataset_name")
+_PADDED_HEADERS = ("subject", "sender", "receiver", "dataset_name")
 _PLACEHOLDER = rf"\A[{WHITE_SPACE}]*+(?i:{'|'.join(PLACEHOLDER_BODIES)})[{WHITE_SPACE}]*+\z"
 
 # A digest stands in for the three compared columns, so bodies are never sort or shuffle keys. The
@@ -38,7 +38,8 @@ def screen_emails(raw: DataFrame) -> DataFrame:
     typed = raw.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in RAW_EMAILS.items()))
     text = F.col("text")
     defect = F.when(text.isNull() | text.rlike(_PLACEHOLDER), "bad_text").when(F.isnull("label"), "null_label")
-    stripped = typed.withColumns({"defect": defect, **{name: strip(name) for name in _PADDED_COLUMNS}})
+    headers = {name: strip(name) for name in _PADDED_HEADERS}
+    stripped = typed.withColumns({"defect": defect, "text": strip_body(text), **headers})
     return stripped.withColumn("fingerprint", F.expr(_FINGERPRINT))
 
 
