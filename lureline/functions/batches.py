@@ -15,16 +15,21 @@ import pyarrow.compute as pc
 _SLICE_BYTES = 2 << 20
 
 
-def text_slices(*columns: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows, at least one, with a bounded amount of text. A longer row stands alone."""
-    sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in columns)
-    offsets, start = np.append(0, np.cumsum(sizes)), 0
-    while (stop := max(int(np.searchsorted(offsets, offsets[start] + _SLICE_BYTES)) - 1, start + 1)) < len(sizes):
+def bounded_slices(sizes: np.ndarray, bound: int) -> Iterator[slice]:
+    """Consecutive ranges of rows, at least one, whose sizes add up to less than a bound. A larger row stands alone."""
+    offsets, start = np.append(0, np.cumsum(sizes, dtype=np.int64)), 0
+    while (stop := max(int(np.searchsorted(offsets, offsets[start] + bound)) - 1, start + 1)) < len(sizes):
         yield slice(start, stop)
         start = stop
     yield slice(start, len(sizes))
 
 
+def text_slices(*columns: pa.Array) -> Iterator[slice]:
+    """Consecutive ranges of rows, at least one, with a bounded amount of text. A longer row stands alone."""
+    sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in columns)
+    return bounded_slices(sizes, _SLICE_BYTES)
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], *text_columns: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are ``text_slices`` of the named columns."""
     for batch in batches:

@@ -16,11 +16,12 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lureline.functions.batches import bounded_slices
 from lureline.functions.feature_space import Weightings
 from lureline.functions.sparse import SparseRows
 
-# Blocks of this many rows keep the arrays of a pass within the processor cache.
-_BLOCK_ROWS = 2_000
+# Blocks of this many values keep the arrays of a pass within the processor cache, however long the rows are.
+_BLOCK_VALUES = 80_000
 # No task, and not the application either, receives more than about this many partial sums.
 _TREE_FAN_IN = 16
 # A cached partition holds the blocks of at most this many input partitions.
@@ -132,8 +133,8 @@ def _pack_blocks(
         keys = batch["key"].to_numpy()
         for key in np.unique(keys).tolist():
             features = batch["features"].filter(keys == key)
-            for start in range(0, len(features), _BLOCK_ROWS):
-                rows = SparseRows.from_arrow(features[start : start + _BLOCK_ROWS])
+            for chosen in bounded_slices(features.field("idx").value_lengths().to_numpy(), _BLOCK_VALUES):
+                rows = SparseRows.from_arrow(features[chosen])
                 rows = rows.astype(np.min_scalar_type(rows.idx.max(initial=0)), precision)
                 contents = _with_part_factors(rows, weightings) if weightings else (rows,)
                 yield pa.record_batch({"block": [Block(*divmod(key, 2), *contents).pack()]})

@@ -9,3 +9,11 @@ def test_a_pass_need_not_decompress_the_cached_matrix(spark):
         cached = spark.sparkContext._jsc.getPersistentRDDs()
         level = cached[max(cached)].getStorageLevel()
         assert level.deserialized() and level.useMemory() and level.useDisk()
+
+
+def test_blocks_of_long_rows_stay_small_and_lose_nothing(spark):
+    features = "struct(sequence(0, 9999) AS idx, array_repeat(double(id), 10000) AS values) AS features"
+    with TrainingSet.of(spark.range(0, 90, 1, 1).selectExpr("1 AS label", features)) as data:
+        sums_by_size = data.total(lambda block: {len(block.rows.values): block.rows.values.sum(dtype=float)})
+        assert data.class_sizes([0]) == (0, 90)
+    assert max(sums_by_size) <= 100_000 and sum(sums_by_size.values()) == 10_000 * sum(range(90))
