@@ -7,7 +7,7 @@ its variants in shared passes.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import islice, product
@@ -15,7 +15,7 @@ from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lureline.functions.feature_space import FeatureSpace, Weightings, unweighted_union
@@ -26,9 +26,8 @@ from lureline.operators.models import linear_scores
 from lureline.operators.sizing import small_frame
 from lureline.operators.solver import Problem, solve
 from lureline.operators.training import ALL_FOLDS, fit_space_and_folds, logistic_problem, require_classes
-from lureline.operators.training_set import TrainingSet
+from lureline.operators.training_set import Block, TrainingSet
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
-from lureline.sources.folders import Scratch
 
 DEFAULT_C_VALUES = (0.1, 1.0, 10.0)
 
@@ -46,17 +45,17 @@ def _score_per_variant(space: FeatureSpace, rankers: Sequence[tuple]) -> Column:
     return F.posexplode_outer(linear_scores(space, rankers)["margins"]).alias("variant", "score")
 
 
-def _score_stored(encoded: DataFrame, coefs: dict[int, np.ndarray]) -> DataFrame:
-    """``label``, ``variant`` and ``score`` of rows with ``features``, under the coefficients of each variant."""
+def _score_cached(spark: SparkSession, data: TrainingSet, rankers: Sequence[tuple], groups: Sequence[int]) -> DataFrame:
+    """``label``, ``variant`` and ``score`` of the cached rows of each variant's group, under its coefficients."""
 
-    @F.arrow_udf("array<double>")
-    def scores(features: pa.Array) -> pa.Array:
-        rows = SparseRows.from_arrow(features)
-        table = np.column_stack([rows.dot(coef) for coef in coefs.values()])
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(coefs), table.ravel())
+    def score(block: Block) -> Iterator[tuple]:
+        for variant, ((coef, _), group) in enumerate(zip(rankers, groups)):
+            if group == block.group:
+                yield block.label, variant, block.rows.dot(coef).tolist()
 
-    placed = encoded.select("label", F.posexplode_outer(scores("features")).alias("place", "score"))
-    return placed.select("label", F.lit(list(coefs))[F.col("place")].alias("variant"), "score")
+    schema = "label int, variant int, scores array<double>"
+    scored = spark.createDataFrame(data.flat_map(score), schema, verifySchema=False)
+    return scored.select("label", "variant", F.explode("scores").alias("score"))
 
 
 def _auc_per_variant(scored: DataFrame) -> dict[int, float | None]:
@@ -71,19 +70,11 @@ def cross_validate(train: DataFrame, c_values: Sequence[float] = DEFAULT_C_VALUE
     c_values = sorted(map(float, c_values))
     variants = list(product(c_values, sorted(ALL_FOLDS)))
     space, fold_of_email = fit_space_and_folds(train)
-    with Scratch(train.sparkSession) as scratch:
-        encoded = with_features(train, space).select("label", "features", fold_of_email.alias("fold"))
-        encoded = scratch.store(encoded, "fold")
-        with TrainingSet.of(encoded, F.col("fold")) as data:
-            require_classes(data, ALL_FOLDS, at_least=len(ALL_FOLDS))
-            rankers = _fit_rankers(data, [logistic_problem(data, space.width, ALL_FOLDS - {f}, c) for c, f in variants])
-            sizes = {fold: sum(data.class_sizes([fold])) for fold in ALL_FOLDS}
-
-        def held_out(fold: int) -> DataFrame:
-            coefs = {n: coef for n, (coef, _) in enumerate(rankers) if variants[n][1] == fold}
-            return _score_stored(encoded.filter(F.col("fold") == fold), coefs)
-
-        by_number = _auc_per_variant(reduce(DataFrame.union, map(held_out, sorted(ALL_FOLDS))))
+    with TrainingSet.of(with_features(train, space), fold_of_email) as data:
+        require_classes(data, ALL_FOLDS, at_least=len(ALL_FOLDS))
+        rankers = _fit_rankers(data, [logistic_problem(data, space.width, ALL_FOLDS - {f}, c) for c, f in variants])
+        sizes = {fold: sum(data.class_sizes([fold])) for fold in ALL_FOLDS}
+        by_number = _auc_per_variant(_score_cached(train.sparkSession, data, rankers, [f for _, f in variants]))
     auc = {variant: by_number[n] for n, variant in enumerate(variants)}
     mean_auc = {c: fmean(auc[c, fold] for fold in ALL_FOLDS) for c in c_values}
     best = max(c_values, key=mean_auc.get)

@@ -109,6 +109,10 @@ class TrainingSet:
 
         return TrainingSet(self._blocks.map(score))
 
+    def flat_map(self, derive: Callable[[Block], Iterable]) -> RDD:
+        """All that ``derive`` gives for the blocks, left on the executors. Use it before the set is closed."""
+        return self._blocks.map(Block.unpack).flatMap(derive)
+
     def total(self, measure: Callable[[Block], Mapping]) -> dict:
         """One pass: the sum, key by key, of what ``measure`` gives for each block."""
         depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _TREE_FAN_IN))
