@@ -6,7 +6,7 @@ needed. Working in slices keeps that room the same whatever size Spark's batches
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,3 +35,12 @@ def in_slices(batches: Iterable[pa.RecordBatch], *text_columns: str) -> Iterator
     for batch in batches:
         for rows in text_slices(*(batch[name] for name in text_columns)):
             yield batch[rows]
+
+
+def slice_by_slice(derive: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """A function of a text column that hands ``derive`` one of its ``text_slices`` at a time."""
+
+    def derive_all(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([derive(texts[rows]) for rows in text_slices(texts)])
+
+    return derive_all

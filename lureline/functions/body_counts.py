@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lureline.functions.batches import text_slices
+from lureline.functions.batches import slice_by_slice
 from lureline.functions.text import WHITE_SPACE
 from lureline.functions.text_bytes import TextBytes, run_edges
 
@@ -73,9 +73,6 @@ def body_counts(text: Column | str, themes: Mapping[str, Sequence[str]]) -> Colu
         counts = {"words": count_words(texts), **count_emphasis(texts), **count_phrases(texts, themes)}
         return pa.StructArray.from_arrays([column.astype(np.int32) for column in counts.values()], list(counts))
 
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([count_slice(texts[rows]) for rows in text_slices(texts)])
-
     returned = f"struct<{', '.join(f'{name}: int' for name in ('words', *MARKS, 'shouted', *themes))}>"
     # The mark stops Spark from repeating the call for each signal that is derived from it.
-    return F.arrow_udf(count, returned).asNondeterministic()(text)
+    return F.arrow_udf(slice_by_slice(count_slice), returned).asNondeterministic()(text)

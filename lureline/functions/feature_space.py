@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lureline.functions.batches import slice_by_slice
 from lureline.functions.sparse import ScaledRows, SparseRows, list_offsets
 from lureline.functions.terms import FIELD_COLUMNS, TermList, Tokens, find_tokens
 
@@ -137,4 +138,4 @@ def vocabulary_matches(text: Column | str, vocabulary: Vocabulary) -> Column:
         counts = [n_terms, np.bincount(rows, tf, len(texts)), np.bincount(rows, minlength=len(texts))]
         return pa.StructArray.from_arrays([c.astype(np.int32) for c in counts], ["n_terms", "n_known", "n_hits"])
 
-    return F.arrow_udf(match, "struct<n_terms: int, n_known: int, n_hits: int>")(text)
+    return F.arrow_udf(slice_by_slice(match), "struct<n_terms: int, n_known: int, n_hits: int>")(text)

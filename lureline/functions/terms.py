@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lureline.functions.batches import slice_by_slice
 from lureline.functions.sparse import list_offsets
 from lureline.functions.text_bytes import TextBytes, run_edges
 
@@ -171,4 +172,4 @@ def _token_lists(texts: pa.Array) -> pa.Array:
 
 def tokenize(text: Column | str) -> Column:
     """The tokens of a text column as ``array<string>``; null gives an empty array."""
-    return F.arrow_udf(_token_lists, "array<string>")(text)
+    return F.arrow_udf(slice_by_slice(_token_lists), "array<string>")(text)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lureline.functions import batches
-from lureline.functions.feature_space import FeatureSpace, Vocabulary
+from lureline.functions.feature_space import FeatureSpace, Vocabulary, vocabulary_matches
 from lureline.operators.extractor import from_features
 from lureline.operators.frequent_terms import shortlist_terms
 from lureline.operators.signals import SIGNALS
@@ -59,3 +59,14 @@ def test_an_overflowing_summary_still_bounds_every_unlisted_term(spark):
     counts = sum((Counter(brute_force.terms(text)) for text in texts), Counter())
     listed_counts = [counts.pop(term) for term in listed.terms.to_pylist()]
     assert max(counts.values()) <= ceiling < min(listed_counts)
+
+
+def test_long_mail_is_matched_against_a_vocabulary_a_few_rows_at_a_time(long_mail):
+    class Watched(Vocabulary):
+        def find(self, tokens):
+            if tokens.rows.max() >= 4:
+                raise MemoryError("too much text was tokenised at once")
+            return super().find(tokens)
+
+    matches = vocabulary_matches("text", Watched(pa.array(["word"]), pa.array([1.0]).to_numpy()))
+    assert [tuple(row[0]) for row in long_mail.select(matches).collect()] == [(199_999, 100_000, 1)] * 12
