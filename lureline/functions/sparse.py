@@ -56,6 +56,10 @@ class SparseRows:
         weighted = np.repeat(row_weights, self.sizes) * self.values
         return np.bincount(self.idx, weighted * self.values if squared else weighted, width)
 
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of entries of each row, then the feature and the value of each entry."""
+        return self.sizes, self.idx, self.values
+
     def cut(self, edges: Sequence[int]) -> SparseRows:
         """Each row as consecutive rows, divided before each of the given features. Its ``idx`` must ascend."""
         rows, n_parts = np.repeat(np.arange(len(self)), self.sizes), len(edges) + 1
@@ -67,7 +71,7 @@ class SparseRows:
 class ScaledRows:
     """Rows that were ``cut`` into parts, times a factor per row and part and a factor per feature.
 
-    The products are never formed, so one stored matrix can stand for many differently scaled ones.
+    The products are never stored, so one stored matrix can stand for many differently scaled ones.
     """
 
     parts: SparseRows
@@ -84,3 +88,9 @@ class ScaledRows:
         power = 2 if squared else 1
         part_weights = row_weights[:, None] * self.part_factors**power
         return self.parts.feature_sums(part_weights.ravel(), width, squared) * self.feature_factors**power
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of entries of each row, then the feature and the scaled value of each entry."""
+        sizes, idx, values = self.parts.entries()
+        factors = np.repeat(self.part_factors.ravel(), sizes) * self.feature_factors.take(idx)
+        return sizes.reshape(self.part_factors.shape).sum(axis=1), idx, values * factors

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lureline.functions.batches import bounded_slices
 from lureline.functions.feature_space import Weightings
-from lureline.functions.sparse import SparseRows
+from lureline.functions.sparse import ScaledRows, SparseRows
 
 # Blocks of this many values keep the arrays of a pass within the processor cache, however long the rows are.
 _BLOCK_VALUES = 80_000
@@ -26,6 +26,8 @@ _BLOCK_VALUES = 80_000
 _TREE_FAN_IN = 16
 # A cached partition holds the blocks of at most this many input partitions.
 _PARTITIONS_GATHERED = 16
+# A sketch has this many sums per feature. A partition adds to one slab of them, so that it has less to send.
+_SKETCH_SUMS, _SKETCH_SLABS = 512, 4
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,11 @@ class TrainingSet:
     def __exit__(self, *failure: object) -> None:
         self._blocks.unpersist()
 
+    @property
+    def n_rows(self) -> int:
+        """The number of rows in all groups."""
+        return self._counts.total()
+
     def class_sizes(self, groups: Iterable[int]) -> tuple[int, int]:
         """The number of legitimate and of phishing rows in the groups."""
         groups = list(groups)
@@ -115,8 +122,42 @@ class TrainingSet:
 
     def total(self, measure: Callable[[Block], Mapping]) -> dict:
         """One pass: the sum, key by key, of what ``measure`` gives for each block."""
-        depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _TREE_FAN_IN))
-        return self._blocks.map(Block.unpack).map(measure).treeAggregate({}, _add_by_key, _add_by_key, depth)
+        return _sum_by_key(self._blocks.map(Block.unpack).map(measure))
+
+    def sketch(
+        self, weigh: Callable[[Block], tuple[SparseRows | ScaledRows, np.ndarray]], features: np.ndarray, width: int
+    ) -> np.ndarray:
+        """One pass: a short vector for each of ``features``. Their products estimate the weighted covariances.
+
+        ``weigh`` gives the rows of a block and their weights. Every row is added to one of the sums, with a
+        random sign (Clarkson and Woodruff, 2013), so the sketch has the same size for any number of rows.
+        """
+        n_slabs, n_features = min(self._blocks.getNumPartitions(), _SKETCH_SLABS), len(features)
+
+        def add_up(partition: int, blocks: Iterable[Block]) -> Iterator[dict[int, np.ndarray]]:
+            # The two last columns take all other features and a constant.
+            rng, places = np.random.default_rng(partition), np.full(width, n_features)
+            places[features] = np.arange(n_features)
+            slab = np.zeros((_SKETCH_SUMS // n_slabs, n_features + 2), np.float32)
+            for rows, weights in map(weigh, blocks):
+                sizes, idx, values = rows.entries()
+                starts = rng.integers(len(slab), size=len(sizes)) * slab.shape[1]
+                factors = np.sqrt(weights) * rng.choice([-1, 1], len(sizes))
+                weighted = (np.repeat(factors, sizes) * values).astype(np.float32)
+                np.add.at(slab.ravel(), np.repeat(starts, sizes) + places.take(idx), weighted)
+                np.add.at(slab.ravel(), starts + n_features + 1, factors.astype(np.float32))
+            yield {partition % n_slabs: slab}
+
+        slabs = _sum_by_key(self._blocks.map(Block.unpack).mapPartitionsWithIndex(add_up))
+        sums = np.hstack([slabs.pop(n).T for n in range(n_slabs)])
+        sketch, constant = sums[:n_features], sums[-1]
+        sketch -= np.outer(sketch @ constant / (constant @ constant or 1), constant)
+        return np.ascontiguousarray(sketch)
+
+
+def _sum_by_key(parts: RDD[Mapping]) -> dict:
+    depth = math.ceil(math.log(max(parts.getNumPartitions(), 2), _TREE_FAN_IN))
+    return parts.treeAggregate({}, _add_by_key, _add_by_key, depth)
 
 
 def _in_full_waves(packed: DataFrame) -> DataFrame:
