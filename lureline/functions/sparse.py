@@ -10,6 +10,9 @@ import pyarrow as pa
 from numpy.typing import DTypeLike
 
 FEATURES_TYPE = "struct<idx: array<int>, values: array<double>>"
+# The same as the bytes of 32-bit numbers. Spark copies those at once, and an array element by element.
+COMPACT_FEATURES_TYPE = "struct<idx: binary, values: binary>"
+_COMPACT_NUMBERS, _COMPACT_BYTES = {"idx": "<i4", "values": "<f4"}, 4
 
 
 def list_offsets(rows: np.ndarray, n_rows: int) -> pa.Array:
@@ -17,6 +20,30 @@ def list_offsets(rows: np.ndarray, n_rows: int) -> pa.Array:
     return pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32())
 
 
+def compact_features(features: pa.StructArray) -> pa.StructArray:
+    """A column of ``FEATURES_TYPE`` as ``COMPACT_FEATURES_TYPE``, which rounds its values to single precision."""
+    fields = []
+    for name, kind in _COMPACT_NUMBERS.items():
+        lists = features.field(name)
+        offsets, numbers = lists.offsets.to_numpy(), lists.flatten().to_numpy().astype(kind)
+        buffers = [None, pa.py_buffer((offsets - offsets[0]) * _COMPACT_BYTES), pa.py_buffer(numbers)]
+        fields.append(pa.Array.from_buffers(pa.binary(), len(lists), buffers))
+    return pa.StructArray.from_arrays(fields, list(_COMPACT_NUMBERS))
+
+
+def listed_features(features: pa.StructArray) -> pa.StructArray:
+    """A column of features, compact or not, as lists of numbers."""
+    if pa.types.is_list(features.field("idx").type):
+        return features
+    fields = []
+    for name, kind in _COMPACT_NUMBERS.items():
+        field = features.field(name).cast(pa.binary())
+        _, offsets, numbers = field.buffers()
+        offsets = np.frombuffer(offsets, np.int32, field.offset + len(field) + 1)[field.offset :] // _COMPACT_BYTES
+        fields.append(pa.ListArray.from_arrays(offsets, np.frombuffer(numbers or b"", kind, offsets[-1])))
+    return pa.StructArray.from_arrays(fields, list(_COMPACT_NUMBERS))
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """Row ``i`` owns the next ``sizes[i]`` entries of ``idx`` and ``values``."""

@@ -70,7 +70,7 @@ def cross_validate(train: DataFrame, c_values: Sequence[float] = DEFAULT_C_VALUE
     c_values = sorted(map(float, c_values))
     variants = list(product(c_values, sorted(ALL_FOLDS)))
     space, fold_of_email = fit_space_and_folds(train)
-    with TrainingSet.of(with_features(train, space), fold_of_email) as data:
+    with TrainingSet.of(with_features(train, space, compact=True), fold_of_email) as data:
         require_classes(data, ALL_FOLDS, at_least=len(ALL_FOLDS))
         rankers = _fit_rankers(data, [logistic_problem(data, space.width, ALL_FOLDS - {f}, c) for c, f in variants])
         sizes = {fold: sum(data.class_sizes([fold])) for fold in ALL_FOLDS}
@@ -89,7 +89,7 @@ def ablate_blocks(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test AUC of a model that sees only one block of features, and of one that sees them all."""
     space = FeatureExtractor().fit(train).space
     blocks = {**space.blocks, "all": range(space.width)}
-    with TrainingSet.of(with_features(train, space)) as data:
+    with TrainingSet.of(with_features(train, space, compact=True)) as data:
         whole = logistic_problem(data, space.width)
         rankers = _fit_rankers(data, [replace(whole, columns=columns) for columns in blocks.values()])
         n_train = sum(data.class_sizes(whole.groups))
@@ -125,7 +125,7 @@ def _hold_out(
     union = unweighted_union(spaces)
     weightings = Weightings.of(spaces, union)
     others = [frozenset(range(len(spaces) + 1)) - {n} for n in range(len(spaces))]
-    with TrainingSet.of(with_features(train, union), number, weightings=weightings) as data:
+    with TrainingSet.of(with_features(train, union, compact=True), number, weightings=weightings) as data:
         class_sizes = [data.class_sizes(groups) for groups in others]
         fitted = [n for n, sizes in enumerate(class_sizes) if min(sizes)]
         problems = [replace(logistic_problem(data, union.width, others[n]), weighting=n) for n in fitted]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lureline.functions.batches import in_slices, text_slices
 from lureline.functions.feature_space import SIGNAL_BLOCK, FeatureSpace, Vocabulary
-from lureline.functions.sparse import FEATURES_TYPE
+from lureline.functions.sparse import COMPACT_FEATURES_TYPE, FEATURES_TYPE, compact_features
 from lureline.functions.terms import FIELD_COLUMNS, find_tokens
 from lureline.operators.signals import SIGNALS
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits, choose_terms, vocabularies_from
@@ -55,13 +55,13 @@ class FeatureExtractor:
         (self._space,) = fit_spaces(train, [F.lit(True)], self.limits)
         return self
 
-    def transform(self, mail: DataFrame) -> DataFrame:
+    def transform(self, mail: DataFrame, compact: bool = False) -> DataFrame:
         """Add the ``features`` column; see ``with_features``."""
-        return with_features(mail, self.space)
+        return with_features(mail, self.space, compact)
 
-    def fit_transform(self, train: DataFrame) -> DataFrame:
+    def fit_transform(self, train: DataFrame, compact: bool = False) -> DataFrame:
         """Fit on the mail and return it with its features."""
-        return self.fit(train).transform(train)
+        return self.fit(train).transform(train, compact)
 
 
 def fit_scales(mail: DataFrame, subsets: Sequence[Column]) -> list[tuple[int, list[float]]]:
@@ -103,8 +103,13 @@ def from_features(space: FeatureSpace, derive: Callable[[pa.StructArray], pa.Arr
     return F.arrow_udf(encode, returned).asNondeterministic()("text", "subject", signal_list)
 
 
-def with_features(mail: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Add ``features``: the ascending ``idx`` and the ``values`` of what is not zero. No shuffle."""
+def with_features(mail: DataFrame, space: FeatureSpace, compact: bool = False) -> DataFrame:
+    """Add ``features``: the ascending ``idx`` and the ``values`` of what is not zero. No shuffle.
+
+    With ``compact`` both are bytes, in single precision, which is the cheaper way into a ``TrainingSet``.
+    """
+    if compact:
+        return mail.withColumn("features", from_features(space, compact_features, COMPACT_FEATURES_TYPE))
     return mail.withColumn("features", from_features(space, lambda features: features, FEATURES_TYPE))
 
 

@@ -96,7 +96,7 @@ def train_detector(
     ``train`` is stored mail with ``row_id``, ``label`` and the extractor's inputs.
     """
     space, fold = fit_space_and_folds(train, limits)
-    with TrainingSet.of(with_features(train, space), fold) as data:
+    with TrainingSet.of(with_features(train, space, compact=True), fold) as data:
         svms = svm_fold_problems(data, space.width)
         solutions = solve(data, svms + ([logistic_problem(data, space.width)] if with_logistic else []))
         calibrated = calibrate_folds(data, solutions[: len(svms)])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lureline.functions.batches import bounded_slices
 from lureline.functions.feature_space import Weightings
-from lureline.functions.sparse import ScaledRows, SparseRows
+from lureline.functions.sparse import ScaledRows, SparseRows, listed_features
 
 # Blocks of this many values keep the arrays of a pass within the processor cache, however long the rows are.
 _BLOCK_VALUES = 80_000
@@ -78,7 +78,7 @@ class TrainingSet:
         precision: type = np.float32,
         weightings: Weightings | None = None,
     ) -> TrainingSet:
-        """From rows with ``label`` and ``features``; ``group`` numbers folds or the like, from 0.
+        """From rows with ``label`` and ``features``, which may be compact; ``group`` numbers folds or the like, from 0.
 
         Values are cached in single precision by default, which halves what every pass has to read.
         All sums are taken in double precision. Given ``weightings``, the features are unweighted, and
@@ -177,7 +177,7 @@ def _pack_blocks(
     for batch in batches:
         keys = batch["key"].to_numpy()
         for key in np.unique(keys).tolist():
-            features = batch["features"].filter(keys == key)
+            features = listed_features(batch["features"].filter(keys == key))
             for chosen in bounded_slices(features.field("idx").value_lengths().to_numpy(), _BLOCK_VALUES):
                 rows = SparseRows.from_arrow(features[chosen])
                 rows = rows.astype(np.min_scalar_type(rows.idx.max(initial=0)), precision)

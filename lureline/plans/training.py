@@ -103,7 +103,7 @@ def train_calibrated_svm(spark: SparkSession, data_dir: str, workspace: str | No
     with Scratch(spark) as scratch:
         train = _train_inputs(scratch, data_dir, workspace)
         space, fold_of_email = training.fit_space_and_folds(train)
-        with TrainingSet.of(with_features(train, space), fold_of_email) as data:
+        with TrainingSet.of(with_features(train, space, compact=True), fold_of_email) as data:
             solutions = solve(data, training.svm_fold_problems(data, space.width))
             folds = training.calibrate_folds(data, solutions)
             sizes = [sum(data.class_sizes([fold.fold])) for fold in folds]
@@ -180,7 +180,7 @@ def _fit_on_all_train_mail(
     extractor = FeatureExtractor()
     with (
         Scratch(spark) as scratch,
-        TrainingSet.of(extractor.fit_transform(_train_inputs(scratch, data_dir, workspace))) as data,
+        TrainingSet.of(extractor.fit_transform(_train_inputs(scratch, data_dir, workspace), compact=True)) as data,
     ):
         (solution,) = solve(data, [problem(data, extractor.space.width)])
     weights = zip(range(extractor.space.width), extractor.feature_names, solution.coef)

@@ -1,5 +1,9 @@
 """How the feature matrix is held between the passes of a fit."""
 
+import pytest
+
+from lureline.operators.extractor import FeatureExtractor
+from lureline.operators.signals import SIGNALS
 from lureline.operators.training_set import TrainingSet
 
 
@@ -17,3 +21,18 @@ def test_blocks_of_long_rows_stay_small_and_lose_nothing(spark):
         sums_by_size = data.total(lambda block: {len(block.rows.values): block.rows.values.sum(dtype=float)})
         assert data.class_sizes([0]) == (0, 90)
     assert max(sums_by_size) <= 100_000 and sum(sums_by_size.values()) == 10_000 * sum(range(90))
+
+
+@pytest.mark.parametrize("text", ["repeat('some words ', int(id % 4))", "''"])
+def test_compact_features_fill_the_cache_with_the_same_numbers(spark, text):
+    signals = (f"length(text) / 7 AS {name}" for name in SIGNALS)
+    mail = spark.range(0, 250, 1, 2).selectExpr("int(id % 3 = 0) AS label", f"{text} AS text", "'' AS subject")
+    mail = mail.selectExpr("*", *signals)
+    extractor, cached = FeatureExtractor().fit(mail), []
+    for compact in (False, True):
+        matrix = extractor.transform(mail, compact)
+        with TrainingSet.of(matrix) as data:
+            blocks = data.flat_map(lambda block: [block.label, *(part.tolist() for part in block.rows.entries())])
+            cached.append(blocks.collect())
+            assert data.n_rows == 250
+    assert "array" not in dict(matrix.dtypes)["features"] and cached[0] == cached[1]
