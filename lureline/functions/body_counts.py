@@ -23,6 +23,8 @@ MARKS = {"exclamation": "!", "question": "?"}
 # The only characters beyond ASCII whose lower case holds an ASCII letter: a dotted I and the Kelvin sign.
 _LOWERED_INTO_ASCII = "\u0130\u212a"
 
+_HTML_TAG = "<[a-zA-Z/][^>]*>"
+
 _WIDE_SPACES = [space.encode() for space in WHITE_SPACE if not space.isascii()]
 _STARTS_WIDE_SPACE = bytes(any(space[0] == code for space in _WIDE_SPACES) for code in range(256))
 _IS_ASCII_SPACE = bytes(code < 128 and chr(code) in WHITE_SPACE for code in range(256))
@@ -67,12 +69,19 @@ def count_emphasis(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def body_counts(text: Column | str, themes: Mapping[str, Sequence[str]]) -> Column:
-    """A struct of a text's ``words``, its ``count_emphasis`` and its phrases by theme. Null counts as ''."""
+    """A struct of a text's ``chars``, ``html``, ``words``, ``count_emphasis`` and phrases by theme. Null is ''."""
 
     def count_slice(texts: pa.Array) -> pa.Array:
-        counts = {"words": count_words(texts), **count_emphasis(texts), **count_phrases(texts, themes)}
+        counts = {
+            "chars": pc.utf8_length(texts).fill_null(0).to_numpy(),
+            "html": pc.match_substring_regex(texts, _HTML_TAG).fill_null(False).to_numpy(zero_copy_only=False),
+            "words": count_words(texts),
+            **count_emphasis(texts),
+            **count_phrases(texts, themes),
+        }
         return pa.StructArray.from_arrays([column.astype(np.int32) for column in counts.values()], list(counts))
 
-    returned = f"struct<{', '.join(f'{name}: int' for name in ('words', *MARKS, 'shouted', *themes))}>"
+    names = ("chars", "html", "words", *MARKS, "shouted", *themes)
+    returned = f"struct<{', '.join(f'{name}: int' for name in names)}>"
     # The mark stops Spark from repeating the call for each signal that is derived from it.
     return F.arrow_udf(slice_by_slice(count_slice), returned).asNondeterministic()(text)

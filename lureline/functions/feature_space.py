@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lureline.functions.batches import slice_by_slice
-from lureline.functions.sparse import ScaledRows, SparseRows, list_offsets
+from lureline.functions.sparse import ScaledRows, SparseRows
 from lureline.functions.terms import FIELD_COLUMNS, TermList, Tokens, find_tokens
 
 SIGNAL_BLOCK = "hand_crafted"
@@ -116,10 +116,10 @@ def _unit_length(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
 
 
-def _as_rows(entries: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], n_rows: int) -> pa.StructArray:
+def _as_rows(entries: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]], n_rows: int) -> pa.StructArray:
     rows, idx, values = map(np.concatenate, zip(*entries))
     by_row = np.argsort(rows, kind="stable")
-    offsets = list_offsets(rows[by_row], n_rows)
+    offsets = pa.array(sum(np.searchsorted(part, np.arange(n_rows + 1)) for part, _, _ in entries), pa.int32())
     lists = [pa.ListArray.from_arrays(offsets, flat[by_row]) for flat in (idx.astype(np.int32), values)]
     return pa.StructArray.from_arrays(lists, ["idx", "values"])
 

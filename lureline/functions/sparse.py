@@ -75,13 +75,19 @@ class SparseRows:
         sums = np.zeros(len(self))
         filled = self.sizes > 0
         starts = np.cumsum(self.sizes) - self.sizes
-        sums[filled] = np.add.reduceat(self.values * coef.take(self.idx), starts[filled])
+        # No feature lies beyond ``coef``, and checking that would cost more than the lookup itself.
+        products = np.asarray(coef, np.float64).take(self.idx, mode="wrap")
+        products *= self.values
+        sums[filled] = np.add.reduceat(products, starts[filled])
         return sums
 
     def feature_sums(self, row_weights: np.ndarray, width: int, squared: bool = False) -> np.ndarray:
         """For each feature, the weighted sum over rows of its value or squared value."""
-        weighted = np.repeat(row_weights, self.sizes) * self.values
-        return np.bincount(self.idx, weighted * self.values if squared else weighted, width)
+        weighted = np.repeat(np.asarray(row_weights, np.float64), self.sizes)
+        weighted *= self.values
+        if squared:
+            weighted *= self.values
+        return np.bincount(self.idx, weighted, width)
 
     def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of entries of each row, then the feature and the value of each entry."""

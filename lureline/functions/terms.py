@@ -63,13 +63,13 @@ class TermList:
     def find(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, term number and count of each known term of each row, ordered by row and number."""
         index = self._index
-        ids = pc.index_in(tokens.words, index.words).fill_null(len(index.words) - 1).to_numpy().take(tokens.ids)
+        places = pc.index_in(tokens.words, index.words).fill_null(len(index.words) - 1)
+        ids = places.to_numpy().astype(np.intp).take(tokens.ids)
         may_pair = index.leads.take(ids[:-1]) & index.follows.take(ids[1:]) & (tokens.rows[1:] == tokens.rows[:-1])
         pairs = np.flatnonzero(may_pair)
-        pair_numbers = pc.index_in(_term_code(ids.take(pairs), ids.take(pairs + 1), index.words), index.codes)
+        pair_numbers = pc.index_in(_term_code(ids.take(pairs), ids[1:].take(pairs), index.words), index.codes)
         numbers = np.concatenate([index.word_numbers.take(ids), pair_numbers.fill_null(-1).to_numpy()])
-        rows, known = np.concatenate([tokens.rows, tokens.rows.take(pairs)]), np.flatnonzero(numbers >= 0)
-        return _count_pairs(rows.take(known), numbers.take(known))
+        return _count_pairs(np.concatenate([tokens.rows, tokens.rows.take(pairs)]), numbers)
 
     @cached_property
     def _index(self) -> _TermIndex:
@@ -106,14 +106,27 @@ def _term_code(first: np.ndarray, last: np.ndarray, words: pa.Array) -> np.ndarr
 
 
 def _count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays of natural numbers in ascending order, and the count of each."""
+    """The distinct pairs of two arrays of natural numbers in ascending order, and the count of each.
+
+    Pairs whose ``minor`` is -1 are left out. That sets all their bits, so they sort last.
+    """
     shift = int(minor.max(initial=0)).bit_length()
     # Narrow numbers sort faster.
     kind = np.promote_types(np.uint32, np.min_scalar_type((int(major.max(initial=0)) + 1) << shift))
-    pairs, counts = np.unique(major.astype(kind) << shift | minor.astype(kind), return_counts=True)
+    pairs = major.astype(kind) << shift | minor.astype(kind)
+    pairs.sort()
+    pairs, counts = count_runs(pairs[: np.searchsorted(pairs, ~kind.type(0))])
     return (pairs >> shift).astype(np.int64), (pairs & ((1 << shift) - 1)).astype(np.int64), counts
 
 
+def count_runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and the count of each."""
+    is_edge = np.ones(len(ascending) + 1, bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_edge[1:-1])
+    edges = np.flatnonzero(is_edge)
+    return ascending.take(edges[:-1]), np.diff(edges)
+
+
 class _CharacterFolds(dict):
     """By code point, the NFKD form without combining marks, with a space for all but letters, numbers and '_'."""
 
@@ -160,9 +173,25 @@ def find_tokens(texts: pa.Array) -> Tokens:
     is_token = pc.greater(pc.utf8_length(runs.flatten()), 1)
     words = runs.flatten().filter(is_token).dictionary_encode()
     offsets = list_offsets(pc.list_parent_indices(runs).filter(is_token).to_numpy(), len(runs))
-    ids = pa.ListArray.from_arrays(offsets, words.indices).take(distinct.indices)
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ids.offsets.to_numpy()[piece_offsets]))
-    return Tokens(words.dictionary, ids.flatten().to_numpy(), rows)
+    words_of_pieces = pa.ListArray.from_arrays(offsets, words.indices)
+    ids, id_offsets = _replace_pieces(distinct.indices.to_numpy(), piece_offsets, words_of_pieces)
+    return Tokens(words.dictionary, ids, np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(id_offsets)))
+
+
+def _replace_pieces(pieces: np.ndarray, offsets: np.ndarray, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of the numbered pieces in turn, and offsets into the pieces as offsets into those words.
+
+    Nearly every piece is one word, so only the others are taken as lists.
+    """
+    is_single, single_words = words.value_lengths().to_numpy() == 1, np.full(len(words), -1, np.int32)
+    single_words[is_single] = words.filter(is_single).flatten().to_numpy()
+    ids = single_words.take(pieces)
+    others = np.flatnonzero(ids < 0)
+    lists = words.take(pieces[others])
+    places = np.repeat(others - np.arange(len(others)), lists.value_lengths().to_numpy())
+    n_before = np.searchsorted(others, offsets)
+    ids = np.insert(np.delete(ids, others), places, lists.flatten().to_numpy())
+    return ids, offsets - n_before + lists.offsets.to_numpy()[n_before]
 
 
 def _token_lists(texts: pa.Array) -> pa.Array:

@@ -20,12 +20,19 @@ from pyspark.sql import functions as F
 
 from lureline.functions.feature_space import FeatureSpace, Weightings, unweighted_union
 from lureline.functions.sparse import SparseRows
-from lureline.operators.extractor import FeatureExtractor, fit_spaces, with_features
+from lureline.operators.extractor import EXTRACTOR_INPUTS, FeatureExtractor, fit_spaces, with_features
 from lureline.operators.metrics import exact_auc
 from lureline.operators.models import linear_scores
 from lureline.operators.sizing import small_frame
 from lureline.operators.solver import Problem, solve
-from lureline.operators.training import ALL_FOLDS, fit_space_and_folds, logistic_problem, require_classes
+from lureline.operators.tokenized import TokenizedMail
+from lureline.operators.training import (
+    ALL_FOLDS,
+    fit_space_and_folds,
+    logistic_problem,
+    require_classes,
+    tokenize_train_mail,
+)
 from lureline.operators.training_set import Block, TrainingSet
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
 
@@ -69,8 +76,10 @@ def cross_validate(train: DataFrame, c_values: Sequence[float] = DEFAULT_C_VALUE
     """
     c_values = sorted(map(float, c_values))
     variants = list(product(c_values, sorted(ALL_FOLDS)))
-    space, fold_of_email = fit_space_and_folds(train)
-    with TrainingSet.of(with_features(train, space, compact=True), fold_of_email) as data:
+    with tokenize_train_mail(train) as tokenized:
+        space, fold_of_email = fit_space_and_folds(tokenized)
+        data = TrainingSet.of(with_features(tokenized, space, compact=True), fold_of_email)
+    with data:
         require_classes(data, ALL_FOLDS, at_least=len(ALL_FOLDS))
         rankers = _fit_rankers(data, [logistic_problem(data, space.width, ALL_FOLDS - {f}, c) for c, f in variants])
         sizes = {fold: sum(data.class_sizes([fold])) for fold in ALL_FOLDS}
@@ -87,9 +96,11 @@ def cross_validate(train: DataFrame, c_values: Sequence[float] = DEFAULT_C_VALUE
 
 def ablate_blocks(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test AUC of a model that sees only one block of features, and of one that sees them all."""
-    space = FeatureExtractor().fit(train).space
+    with tokenize_train_mail(train) as tokenized:
+        space = FeatureExtractor().fit(tokenized).space
+        data = TrainingSet.of(with_features(tokenized, space, compact=True))
     blocks = {**space.blocks, "all": range(space.width)}
-    with TrainingSet.of(with_features(train, space, compact=True)) as data:
+    with data:
         whole = logistic_problem(data, space.width)
         rankers = _fit_rankers(data, [replace(whole, columns=columns) for columns in blocks.values()])
         n_train = sum(data.class_sizes(whole.groups))
@@ -106,17 +117,18 @@ def hold_out_sources(mail: DataFrame, limits: VocabularyLimits = DEFAULT_LIMITS)
     mail = mail.withColumn("source", F.lower("dataset_name"))
     train, test = mail.filter("split = 'train'"), mail.filter("split = 'test' AND source IS NOT NULL")
     sources, rows = test.groupBy("source").count().toLocalIterator(), []
-    while n_test := dict(islice(sources, _SOURCES_AT_ONCE)):
-        is_from = [F.col("source").eqNullSafe(source) for source in n_test]
-        spaces = fit_spaces(train, [~condition for condition in is_from], limits)
-        number = F.coalesce(*(F.when(condition, n) for n, condition in enumerate(is_from)), F.lit(len(is_from)))
-        for source, space, (n_train, auc) in zip(n_test, spaces, _hold_out(train, test, number, spaces)):
-            rows.append((source, n_train, n_test[source], space.width, auc))
+    with TokenizedMail(train.select("source", "label", *EXTRACTOR_INPUTS)) as tokenized:
+        while n_test := dict(islice(sources, _SOURCES_AT_ONCE)):
+            is_from = [F.col("source").eqNullSafe(source) for source in n_test]
+            spaces = fit_spaces(tokenized, [~condition for condition in is_from], limits)
+            number = F.coalesce(*(F.when(condition, n) for n, condition in enumerate(is_from)), F.lit(len(is_from)))
+            for source, space, (n_train, auc) in zip(n_test, spaces, _hold_out(tokenized, test, number, spaces)):
+                rows.append((source, n_train, n_test[source], space.width, auc))
     return small_frame(mail.sparkSession, rows, "source string, n_train long, n_test long, n_features int, auc double")
 
 
 def _hold_out(
-    train: DataFrame, test: DataFrame, number: Column, spaces: Sequence[FeatureSpace]
+    train: TokenizedMail, test: DataFrame, number: Column, spaces: Sequence[FeatureSpace]
 ) -> list[tuple[int, float | None]]:
     """Train size and AUC per space, from term counts that are weighed anew rather than recounted.
 

@@ -8,12 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lureline.functions.batches import in_slices, text_slices
 from lureline.functions.feature_space import SIGNAL_BLOCK, FeatureSpace, Vocabulary
 from lureline.functions.sparse import COMPACT_FEATURES_TYPE, FEATURES_TYPE, compact_features
 from lureline.functions.terms import FIELD_COLUMNS, find_tokens
-from lureline.operators.signals import SIGNALS
+from lureline.operators.signals import SIGNALS, signal_list
+from lureline.operators.tokenized import SIGNAL_LIST, Mail, TokenizedMail, TokenSlice, map_tokens, table_of
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits, choose_terms, vocabularies_from
 
 # What stands before a term in the name of its feature.
@@ -50,16 +52,16 @@ class FeatureExtractor:
         """The name of every column of the matrix."""
         return feature_names(self.space)
 
-    def fit(self, train: DataFrame) -> FeatureExtractor:
-        """Learn vocabularies, idf and scales. ``train`` is read more than once, so it should be stored."""
+    def fit(self, train: Mail) -> FeatureExtractor:
+        """Learn vocabularies, idf and scales. ``train`` is read more than once, so it should be stored or tokenised."""
         (self._space,) = fit_spaces(train, [F.lit(True)], self.limits)
         return self
 
-    def transform(self, mail: DataFrame, compact: bool = False) -> DataFrame:
+    def transform(self, mail: Mail, compact: bool = False) -> DataFrame:
         """Add the ``features`` column; see ``with_features``."""
         return with_features(mail, self.space, compact)
 
-    def fit_transform(self, train: DataFrame, compact: bool = False) -> DataFrame:
+    def fit_transform(self, train: Mail, compact: bool = False) -> DataFrame:
         """Fit on the mail and return it with its features."""
         return self.fit(train).transform(train, compact)
 
@@ -80,9 +82,9 @@ def fit_scales(mail: DataFrame, subsets: Sequence[Column]) -> list[tuple[int, li
     return fitted
 
 
-def fit_spaces(mail: DataFrame, subsets: Sequence[Column], limits: VocabularyLimits) -> list[FeatureSpace]:
+def fit_spaces(mail: Mail, subsets: Sequence[Column], limits: VocabularyLimits) -> list[FeatureSpace]:
     """Fit an independent extractor on each subset of the mail, all in the same passes."""
-    n_emails, scales = zip(*fit_scales(mail, subsets))
+    n_emails, scales = zip(*fit_scales(table_of(mail), subsets))
     vocabularies = map(vocabularies_from, choose_terms(mail, subsets, n_emails, limits))
     return list(map(FeatureSpace.of, vocabularies, scales))
 
@@ -98,19 +100,29 @@ def from_features(space: FeatureSpace, derive: Callable[[pa.StructArray], pa.Arr
             derived.append(derive(space.encode(tokens, signals[rows])))
         return pa.concat_arrays(derived)
 
-    signal_list = F.expr(f"CAST(array({', '.join(SIGNALS)}) AS array<double>)")
     # The mark stops Spark from copying all feature extraction into a later filter on the result.
-    return F.arrow_udf(encode, returned).asNondeterministic()("text", "subject", signal_list)
+    return F.arrow_udf(encode, returned).asNondeterministic()("text", "subject", signal_list())
 
 
-def with_features(mail: DataFrame, space: FeatureSpace, compact: bool = False) -> DataFrame:
+def with_features(mail: Mail, space: FeatureSpace, compact: bool = False) -> DataFrame:
     """Add ``features``: the ascending ``idx`` and the ``values`` of what is not zero. No shuffle.
 
     With ``compact`` both are bytes, in single precision, which is the cheaper way into a ``TrainingSet``.
+    In a ``TokenizedMail`` the features take the place of the ``EXTRACTOR_INPUTS``.
     """
-    if compact:
-        return mail.withColumn("features", from_features(space, compact_features, COMPACT_FEATURES_TYPE))
-    return mail.withColumn("features", from_features(space, lambda features: features, FEATURES_TYPE))
+    derive, returned = (compact_features, COMPACT_FEATURES_TYPE) if compact else (lambda same: same, FEATURES_TYPE)
+    if not isinstance(mail, TokenizedMail):
+        return mail.withColumn("features", from_features(space, derive, returned))
+
+    def encode(slices: Iterator[TokenSlice]) -> Iterator[pa.RecordBatch]:
+        for rows, tokens in slices:
+            signals = rows[SIGNAL_LIST].combine_chunks().flatten().to_numpy().reshape(-1, len(SIGNALS))
+            features = derive(space.encode(tokens, signals))
+            yield from rows.drop_columns(SIGNAL_LIST).append_column("features", features).to_batches()
+
+    kept = table_of(mail).drop(*SIGNALS).schema
+    schema = StructType([*kept, *StructType.fromDDL(f"features {returned}")])
+    return map_tokens(mail, FIELD_COLUMNS, [*kept.names, SIGNAL_LIST], encode, schema)
 
 
 def name_features(vocabularies: Mapping[str, Vocabulary]) -> list[tuple[str, str]]:

@@ -8,6 +8,7 @@ the true count by at most the field's total occurrences divided by ``resolution`
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lureline.functions.batches import in_slices
-from lureline.functions.terms import FIELD_COLUMNS, TermList, Tokens, find_tokens
+from lureline.functions.terms import TermList, Tokens, count_runs
 from lureline.operators.ranking import top_per_group
+from lureline.operators.tokenized import Mail, TokenSlice, map_tokens
 
 DEFAULT_RESOLUTION = 500_000
 
+# Each addition rewrites a whole summary, so a shortlist adds this many slices at a time.
+_SHORTLIST_SLICES = 4
+
 # A summary holds a term as one integer: the number of its last word in this many bits and, above them, one
 # more than the number of the word before it, if there is one.
 _WORD_BITS = 32
@@ -43,33 +47,29 @@ def estimate_top_terms(mail: DataFrame, sizes: Mapping[str, int], resolution: in
     return keep_most_frequent(estimates, [], "cf_estimate", sizes).select("field", "rank_no", "term", "cf_estimate")
 
 
-def shortlist_terms(
-    mail: DataFrame, field: str, size: int, resolution: int = DEFAULT_RESOLUTION
-) -> tuple[TermList, int]:
+def shortlist_terms(mail: Mail, field: str, size: int, resolution: int = DEFAULT_RESOLUTION) -> tuple[TermList, int]:
     """At most ``size`` frequent terms of a field, and a count that no other term's occurrences exceed."""
-    merged = _merge_summaries(mail, {field: 0}, resolution)
+    merged = _merge_summaries(mail, {field: 0}, resolution, _SHORTLIST_SLICES)
     error_first = [F.isnotnull("term"), F.desc("n")]
     top = top_per_group(merged, ["field"], error_first, size + 2, tie_break="term").toArrow().sort_by("rank_no")
     error, listed, best_unlisted = top[:1], top[1 : size + 1], top[size + 1 :]
     return TermList(listed["term"].combine_chunks()), sum(error["n"].to_pylist() + best_unlisted["n"].to_pylist())
 
 
-def _merge_summaries(mail: DataFrame, at_least: Mapping[str, int], resolution: int) -> DataFrame:
+def _merge_summaries(mail: Mail, at_least: Mapping[str, int], resolution: int, slices_at_once: int = 1) -> DataFrame:
     """A lower bound ``n`` per ``field`` and ``term``. A field's null term says how far any bound may be off."""
-    columns = [FIELD_COLUMNS[field] for field in at_least]
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(slices: Iterator[TokenSlice]) -> Iterator[pa.RecordBatch]:
         summaries = {field: _Summary(resolution, n) for field, n in at_least.items()}
-        for batch in in_slices(batches, *columns):
+        while gathered := [tokens for _, tokens in islice(slices, slices_at_once)]:
             for field, summary in summaries.items():
-                summary.add(find_tokens(batch[FIELD_COLUMNS[field]]))
+                summary.add(*(tokens[field] for tokens in gathered))
         for field, summary in summaries.items():
             terms, counts = summary.worth_sending()
             yield pa.record_batch({"field": pa.repeat(field, len(terms)), "term": terms, "n": counts})
 
     return (
-        mail.select(*columns)
-        .mapInArrow(summarize, "field string, term string, n bigint")
+        map_tokens(mail, at_least, [], summarize, "field string, term string, n bigint")
         .groupBy("field", "term")
         .agg(F.sum("n").alias("n"))
     )
@@ -88,9 +88,9 @@ class _Summary:
         self._codes, self._counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._n_occurrences = self._error = 0
 
-    def add(self, tokens: Tokens) -> None:
-        """Count a batch. If the summary overflows, all counts give way by that of the first term left out."""
-        codes, counts = np.unique(self._encode(tokens), return_counts=True)
+    def add(self, *batches: Tokens) -> None:
+        """Count batches. If the summary overflows, all counts give way by that of the first term left out."""
+        codes, counts = self._count(batches)
         self._n_occurrences += counts.sum()
         places = np.searchsorted(self._codes, codes)
         is_known = np.append(self._codes, -1).take(places) == codes
@@ -113,13 +113,19 @@ class _Summary:
         terms = pc.binary_join_element_wise(first_words, self._words.take(last), " ", null_handling="skip")
         return pa.concat_arrays([terms, pa.nulls(1, pa.string())]), np.append(self._counts[kept], error)
 
-    def _encode(self, tokens: Tokens) -> np.ndarray:
-        """The code of every term occurrence. New words are numbered after the known ones."""
-        numbered = pa.concat_arrays([self._words, tokens.words]).dictionary_encode()
-        ids = numbered.indices.to_numpy()[len(self._words) :].astype(np.int64).take(tokens.ids)
-        self._words = numbered.dictionary
-        pairs = (ids[:-1] + 1) << _WORD_BITS | ids[1:]
-        return np.concatenate([ids, pairs[tokens.rows[1:] == tokens.rows[:-1]]])
+    def _count(self, batches: Sequence[Tokens]) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending codes of the terms, and the count of each. New words are numbered after the known ones."""
+        numbered = pa.concat_arrays([self._words, *(tokens.words for tokens in batches)]).dictionary_encode()
+        numbers = numbered.indices.to_numpy()[len(self._words) :].astype(np.int64)
+        self._words, word_counts, pairs = numbered.dictionary, np.zeros(len(numbered.dictionary), np.int64), []
+        for tokens in batches:
+            ids, numbers = numbers.take(tokens.ids), numbers[len(tokens.words) :]
+            word_counts += np.bincount(ids, minlength=len(word_counts))
+            pairs.append(((ids[:-1] + 1) << _WORD_BITS | ids[1:])[tokens.rows[1:] == tokens.rows[:-1]])
+        words, pairs = np.flatnonzero(word_counts), np.concatenate(pairs)
+        pairs.sort()
+        pairs, pair_counts = count_runs(pairs)
+        return np.concatenate([words, pairs]), np.concatenate([word_counts[words], pair_counts])
 
     def _outlasting(self, cut: int) -> np.ndarray:
         """The ascending places of the counts above ``cut`` or, if those are too few, of the highest counts."""

@@ -40,8 +40,8 @@ def with_signals(mail: DataFrame, site_providers: DataFrame | None = None, in_bu
 
     ``mail`` needs ``text``, ``subject``, ``sender_name``, ``sender_domain`` and ``urls``.
     ``site_providers`` lists further free mail hosts in its ``provider_domain`` column.
-    With ``in_bulk`` the words, emphasis and phrases of bodies are counted on Arrow batches. That gives the
-    same values and is faster for a whole corpus, but adds a Python step.
+    With ``in_bulk`` the length, markup, emphasis and phrases of bodies are measured on Arrow batches. That gives
+    the same values and is faster for a whole corpus, but adds a Python step.
     """
     if not in_bulk:
         return with_header_signals(with_phrase_signals(with_body_signals(mail)), site_providers)
@@ -53,17 +53,18 @@ def with_signals(mail: DataFrame, site_providers: DataFrame | None = None, in_bu
 def with_body_signals(mail: DataFrame, known: Column | None = None) -> DataFrame:
     """Add the shape of ``text``: length, words, punctuation, shouting and markup. ``known`` is its ``body_counts``."""
     body = or_empty("text")
+    n_chars = F.length(body) if known is None else known["chars"]
     n_words = word_count(body) if known is None else known["words"]
     n_shouted = shouted_word_count(body) if known is None else F.coalesce(known["shouted"], shouted_word_count(body))
     n_marks = {name: mark_count(body, mark) if known is None else known[name] for name, mark in MARKS.items()}
-    counted = mail.withColumns({"text_char_count": F.length(body), "text_word_count": F.greatest(n_words, F.lit(1))})
+    counted = mail.withColumns({"text_char_count": n_chars, "text_word_count": F.greatest(n_words, F.lit(1))})
     return counted.withColumns(
         {
             "text_avg_word_len": F.expr("text_char_count / text_word_count"),
             "text_exclamation_count": n_marks["exclamation"],
             "text_question_count": n_marks["question"],
             "text_caps_ratio": n_shouted / F.col("text_word_count"),
-            "text_has_html": has_html(body).cast("int"),
+            "text_has_html": has_html(body).cast("int") if known is None else known["html"],
         }
     )
 
@@ -96,6 +97,11 @@ def with_header_signals(mail: DataFrame, site_providers: DataFrame | None = None
     )
 
 
+def signal_list() -> Column:
+    """An e-mail's signals as one array, in the order of ``SIGNALS``."""
+    return F.expr(f"CAST(array({', '.join(SIGNALS)}) AS array<double>)")
+
+
 def _is_free_provider(site_providers: DataFrame | None) -> Column:
     """A lookup in a hash set that goes to every task, so mail is never joined by its skewed sender domain."""
     listed = [] if site_providers is None else collect_bounded(site_providers, MAX_SITE_PROVIDERS, "free mail hosts")

@@ -132,7 +132,7 @@ class _Probe:
 
 
 def _measure_block(block: Block, probes: Mapping[int, _Probe], weightings: Weightings | None) -> dict[int, np.ndarray]:
-    block = replace(block, rows=block.rows.astype(np.intp, np.float64))
+    block = replace(block, rows=replace(block.rows, idx=block.rows.idx.astype(np.intp)))
     return {n: probe.measure(block, weightings) for n, probe in probes.items() if block.group in probe.problem.groups}
 
 

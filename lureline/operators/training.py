@@ -10,10 +10,11 @@ from lureline.concurrency import run_together
 from lureline.functions.feature_space import FeatureSpace
 from lureline.functions.losses import LogisticLoss, SquaredHingeLoss
 from lureline.operators.calibration import fit_sigmoids
-from lureline.operators.extractor import FeatureExtractor, with_features
+from lureline.operators.extractor import EXTRACTOR_INPUTS, FeatureExtractor, with_features
 from lureline.operators.models import LOGISTIC, SVM, Detector, Fold
 from lureline.operators.solver import Problem, Solution, solve
 from lureline.operators.splits import DEFAULT_FOLDS, fold_column
+from lureline.operators.tokenized import Mail, TokenizedMail, table_of
 from lureline.operators.training_set import TrainingSet
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
 
@@ -81,10 +82,15 @@ def calibrate_folds(data: TrainingSet, solutions: Sequence[Solution]) -> list[Fo
     ]
 
 
-def fit_space_and_folds(train: DataFrame, limits: VocabularyLimits = DEFAULT_LIMITS) -> tuple[FeatureSpace, Column]:
+def tokenize_train_mail(train: DataFrame) -> TokenizedMail:
+    """What a fit needs of each e-mail, from a single read of ``train``."""
+    return TokenizedMail(train.select("row_id", "label", *EXTRACTOR_INPUTS))
+
+
+def fit_space_and_folds(train: Mail, limits: VocabularyLimits = DEFAULT_LIMITS) -> tuple[FeatureSpace, Column]:
     """The feature space fitted on all train mail, and the stratified fold of each e-mail."""
-    extractor = FeatureExtractor(limits)
-    _, fold = run_together(train.sparkSession, lambda: extractor.fit(train), lambda: fold_column(train))
+    extractor, table = FeatureExtractor(limits), table_of(train)
+    _, fold = run_together(table.sparkSession, lambda: extractor.fit(train), lambda: fold_column(table))
     return extractor.space, fold
 
 
@@ -93,10 +99,12 @@ def train_detector(
 ) -> Detector:
     """Fit the extractor and the calibrated SVM and, in the same passes, logistic regression if asked.
 
-    ``train`` is stored mail with ``row_id``, ``label`` and the extractor's inputs.
+    ``train`` is mail with ``row_id``, ``label`` and the extractor's inputs. It is read once.
     """
-    space, fold = fit_space_and_folds(train, limits)
-    with TrainingSet.of(with_features(train, space, compact=True), fold) as data:
+    with tokenize_train_mail(train) as tokenized:
+        space, fold = fit_space_and_folds(tokenized, limits)
+        data = TrainingSet.of(with_features(tokenized, space, compact=True), fold)
+    with data:
         svms = svm_fold_problems(data, space.width)
         solutions = solve(data, svms + ([logistic_problem(data, space.width)] if with_logistic else []))
         calibrated = calibrate_folds(data, solutions[: len(svms)])

@@ -8,11 +8,11 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import NoOpSerializer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,7 +87,7 @@ class TrainingSet:
         group = F.lit(0) if group is None else group
         keyed = matrix.select((group * 2 + F.expr("int(label = 1)")).alias("key"), "features")
         packed = keyed.mapInArrow(partial(_pack_blocks, precision=precision, weightings=weightings), "block binary")
-        return cls(_in_full_waves(packed).rdd.map(itemgetter(0)), weightings)
+        return cls(_as_bytes(_in_full_waves(packed)), weightings)
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -171,6 +171,13 @@ def _in_full_waves(packed: DataFrame) -> DataFrame:
     return packed.repartition(cores * math.ceil(n_partitions / (cores * _PARTITIONS_GATHERED)))
 
 
+def _as_bytes(packed: DataFrame) -> RDD[bytes]:
+    """The values of a table's one binary column as they are. ``DataFrame.rdd`` would recode them byte by byte."""
+    spark = packed.sparkSession
+    values = getattr(packed._jdf, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").BINARY())
+    return RDD(values.toJavaRDD(), spark.sparkContext, NoOpSerializer())
+
+
 def _pack_blocks(
     batches: Iterator[pa.RecordBatch], precision: type, weightings: Weightings | None
 ) -> Iterator[pa.RecordBatch]:

@@ -12,10 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lureline.functions.batches import in_slices
 from lureline.functions.feature_space import Vocabulary
-from lureline.functions.terms import FIELD_COLUMNS, TermList, find_tokens
+from lureline.functions.terms import FIELD_COLUMNS, TermList, Tokens
 from lureline.operators.frequent_terms import keep_most_frequent, shortlist_terms
+from lureline.operators.tokenized import Mail, TokenSlice, map_tokens
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ class VocabularyLimits:
 DEFAULT_LIMITS = VocabularyLimits()
 
 
-def count_terms(mail: DataFrame, subsets: Sequence[Column], body_terms: TermList | None = None) -> DataFrame:
+def count_terms(mail: Mail, subsets: Sequence[Column], body_terms: TermList | None = None) -> DataFrame:
     """One row per ``field`` and ``term``, with a ``struct<cf, df>`` per subset in ``counts``.
 
     ``cf`` counts occurrences and ``df`` e-mails. Each subset is a condition on the mail, so several
@@ -67,26 +67,25 @@ def count_terms(mail: DataFrame, subsets: Sequence[Column], body_terms: TermList
     measures = [f"{measure}_{n}" for n in subset_numbers for measure in ("cf", "df")]
     listed = {} if body_terms is None else {"body": body_terms}
 
-    def count_field(batch: pa.RecordBatch, field: str) -> tuple[pa.Array, np.ndarray]:
-        tokens = find_tokens(batch[FIELD_COLUMNS[field]])
+    def count_field(memberships: pa.Table, tokens: Tokens, field: str) -> tuple[pa.Array, np.ndarray]:
         if field in listed:
             terms, (rows, numbers, tf) = listed[field].terms, listed[field].find(tokens)
         else:
             terms, rows, numbers, tf = tokens.count_terms()
         totals = []
         for n in subset_numbers:
-            is_member = batch[f"in_{n}"].fill_null(False).to_numpy(zero_copy_only=False)[rows]
-            totals += [np.bincount(numbers, count * is_member, len(terms)) for count in (tf, 1)]
+            is_member = memberships[f"in_{n}"].fill_null(False).to_numpy().astype(np.float64).take(rows)
+            totals += [np.bincount(numbers, counts, len(terms)) for counts in (tf * is_member, is_member)]
         return terms, np.array(totals, np.int64)
 
     def as_batch(field: str, terms: pa.Array, totals: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([pa.repeat(field, len(terms)), terms, *totals], ["field", "term", *measures])
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_slices(slices: Iterator[TokenSlice]) -> Iterator[pa.RecordBatch]:
         running = {field: np.zeros((len(measures), len(terms)), np.int64) for field, terms in listed.items()}
-        for batch in in_slices(batches, *FIELD_COLUMNS.values()):
+        for memberships, tokens in slices:
             for field in FIELD_COLUMNS:
-                terms, totals = count_field(batch, field)
+                terms, totals = count_field(memberships, tokens[field], field)
                 if field in running:
                     running[field] += totals
                 else:
@@ -96,16 +95,16 @@ def count_terms(mail: DataFrame, subsets: Sequence[Column], body_terms: TermList
 
     schema = "field string, term string, " + ", ".join(f"{name} bigint" for name in measures)
     sums = ", ".join(f"struct(sum(cf_{n}) AS cf, sum(df_{n}) AS df)" for n in subset_numbers)
+    conditions = [subset.alias(f"in_{n}") for n, subset in enumerate(subsets)]
     return (
-        mail.select(*FIELD_COLUMNS.values(), *(subset.alias(f"in_{n}") for n, subset in enumerate(subsets)))
-        .mapInArrow(count_batches, schema)
+        map_tokens(mail, FIELD_COLUMNS, conditions, count_slices, schema)
         .groupBy("field", "term")
         .agg(F.expr(f"array({sums}) AS counts"))
     )
 
 
 def choose_terms(
-    mail: DataFrame, subsets: Sequence[Column], n_emails: Sequence[int], limits: VocabularyLimits
+    mail: Mail, subsets: Sequence[Column], n_emails: Sequence[int], limits: VocabularyLimits
 ) -> list[pa.Table]:
     """For each subset of the mail, given its size, its vocabulary: ``field, term, cf, df, idf`` by term.
 

@@ -59,16 +59,20 @@ def corpus_signals(spark: SparkSession, data_dir: str, workspace: str | None) ->
     return measured.select("row_id", "split", "label", *SIGNALS)
 
 
-def extractor_inputs(scratch: Scratch, data_dir: str, corpus: DataFrame, recount_links: bool = False) -> DataFrame:
-    """Clean mail with its signals, stored once, by split, for the several passes that fitting makes.
+def measured_mail(data_dir: str, corpus: DataFrame, recount_links: bool = False) -> DataFrame:
+    """Clean mail with its signals, for a job that reads it once.
 
     With ``recount_links`` the delivered link count gives way to the one that scoring uses.
     """
     if recount_links:
         corpus = corpus.withColumn("urls", link_count("text"))
-    measured = with_signals(corpus, read_site_providers(scratch.spark, data_dir), in_bulk=True)
-    kept = ("row_id", "label", "dataset_name", "sender_email", *EXTRACTOR_INPUTS, "split")
-    return scratch.store(measured.select(*kept), "split")
+    measured = with_signals(corpus, read_site_providers(corpus.sparkSession, data_dir), in_bulk=True)
+    return measured.select("row_id", "label", "dataset_name", "sender_email", *EXTRACTOR_INPUTS, "split")
+
+
+def extractor_inputs(scratch: Scratch, data_dir: str, corpus: DataFrame, recount_links: bool = False) -> DataFrame:
+    """The ``measured_mail``, stored by split for a job that reads it several times."""
+    return scratch.store(measured_mail(data_dir, corpus, recount_links), "split")
 
 
 def model_tables_dir(spark: SparkSession, data_dir: str, model_dir: str | None) -> str:
@@ -92,9 +96,8 @@ def trained_detector(
     """The workspace's extractor and calibrated SVM, trained and saved first if absent or on ``retrain``."""
 
     def train() -> Detector:
-        with Scratch(spark) as scratch:
-            mail = clean_corpus(spark, data_dir, workspace).filter(IS_TRAIN)
-            return train_detector(extractor_inputs(scratch, data_dir, mail, recount_links), limits=limits)
+        mail = clean_corpus(spark, data_dir, workspace).filter(IS_TRAIN)
+        return train_detector(measured_mail(data_dir, mail, recount_links), limits=limits)
 
     return Workspace(spark, workspace).model.load_or_train(train, retrain)
 

@@ -16,7 +16,7 @@ from lureline.operators.solver import Problem, solve
 from lureline.operators.training_set import TrainingSet
 from lureline.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
 from lureline.operators.weights import mean_weights, rank_signals, strongest_features
-from lureline.plans.inputs import IS_TEST, IS_TRAIN, clean_corpus, extractor_inputs, trained_detector
+from lureline.plans.inputs import IS_TEST, IS_TRAIN, clean_corpus, extractor_inputs, measured_mail, trained_detector
 from lureline.reporting import report
 from lureline.sources.folders import Scratch
 from lureline.sources.workspace import Workspace
@@ -100,13 +100,13 @@ def train_calibrated_svm(spark: SparkSession, data_dir: str, workspace: str | No
 
     The coefficients of every fold are saved, with the extractor, as the workspace's model.
     """
-    with Scratch(spark) as scratch:
-        train = _train_inputs(scratch, data_dir, workspace)
+    with training.tokenize_train_mail(_train_inputs(spark, data_dir, workspace)) as train:
         space, fold_of_email = training.fit_space_and_folds(train)
-        with TrainingSet.of(with_features(train, space, compact=True), fold_of_email) as data:
-            solutions = solve(data, training.svm_fold_problems(data, space.width))
-            folds = training.calibrate_folds(data, solutions)
-            sizes = [sum(data.class_sizes([fold.fold])) for fold in folds]
+        data = TrainingSet.of(with_features(train, space, compact=True), fold_of_email)
+    with data:
+        solutions = solve(data, training.svm_fold_problems(data, space.width))
+        folds = training.calibrate_folds(data, solutions)
+        sizes = [sum(data.class_sizes([fold.fold])) for fold in folds]
     Workspace(spark, workspace).model.save(Detector(space, folds))
     return small_frame(
         spark,
@@ -129,8 +129,7 @@ def trained_top_features(
     spark: SparkSession, data_dir: str, workspace: str | None = None, n: int = REPORTED_FEATURES
 ) -> DataFrame:
     """The words, word pairs and signals that freshly trained models find most telling, in each direction."""
-    with Scratch(spark) as scratch:
-        detector = training.train_detector(_train_inputs(scratch, data_dir, workspace), with_logistic=True)
+    detector = training.train_detector(_train_inputs(spark, data_dir, workspace), with_logistic=True)
     return _strongest(mean_weights(spark, detector), n)
 
 
@@ -149,8 +148,7 @@ def cross_validate_regularization(
     c_values: Sequence[float] = experiments.DEFAULT_C_VALUES,
 ) -> DataFrame:
     """Compare regularisation strengths of the logistic model by cross-validation on train mail alone."""
-    with Scratch(spark) as scratch:
-        return experiments.cross_validate(_train_inputs(scratch, data_dir, workspace), c_values)
+    return experiments.cross_validate(_train_inputs(spark, data_dir, workspace), c_values)
 
 
 def feature_block_ablation(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -170,18 +168,17 @@ def _all_inputs(scratch: Scratch, data_dir: str, workspace: str | None) -> DataF
     return extractor_inputs(scratch, data_dir, clean_corpus(scratch.spark, data_dir, workspace))
 
 
-def _train_inputs(scratch: Scratch, data_dir: str, workspace: str | None) -> DataFrame:
-    return extractor_inputs(scratch, data_dir, clean_corpus(scratch.spark, data_dir, workspace).filter(IS_TRAIN))
+def _train_inputs(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
+    return measured_mail(data_dir, clean_corpus(spark, data_dir, workspace).filter(IS_TRAIN))
 
 
 def _fit_on_all_train_mail(
     spark: SparkSession, data_dir: str, workspace: str | None, problem: Callable[[TrainingSet, int], Problem]
 ) -> DataFrame:
     extractor = FeatureExtractor()
-    with (
-        Scratch(spark) as scratch,
-        TrainingSet.of(extractor.fit_transform(_train_inputs(scratch, data_dir, workspace), compact=True)) as data,
-    ):
+    with training.tokenize_train_mail(_train_inputs(spark, data_dir, workspace)) as train:
+        data = TrainingSet.of(extractor.fit_transform(train, compact=True))
+    with data:
         (solution,) = solve(data, [problem(data, extractor.space.width)])
     weights = zip(range(extractor.space.width), extractor.feature_names, solution.coef)
     return small_frame(spark, [(-1, "intercept", solution.intercept), *weights], "idx int, feature string, coef double")

@@ -92,11 +92,16 @@ def _as_declared(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def _check_every_file(spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
-    """Search all files for the marks. These lie outside the statistics of a sound file, which is thus skipped."""
-    is_incomplete, complaint = _incompleteness(columns)
+    """Search all files for the marks. These lie outside the statistics of a sound file, which is thus skipped.
+
+    Spark cannot always skip by a timestamp, so those are searched apart. Otherwise every column would be read.
+    """
     marked = spark.read.schema(_with_absence_marks(columns)).parquet(escape_glob(path))
-    if first_complaint := marked.filter(is_incomplete).agg(F.min(complaint)).first()[0]:
-        raise MissingColumnsError(first_complaint)
+    times = {name: kind for name, kind in columns.items() if kind in ("timestamp", "timestamp_ntz")}
+    others = {name: kind for name, kind in columns.items() if kind in _ABSENCE_MARKS and name not in times}
+    if any(marked.filter(_incompleteness(part)[0]).count() for part in (others, times) if part):
+        is_incomplete, complaint = _incompleteness(columns)
+        raise MissingColumnsError(marked.filter(is_incomplete).agg(F.min(complaint)).first()[0])
 
 
 def _with_absence_marks(columns: Mapping[str, str]) -> StructType:

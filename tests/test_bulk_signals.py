@@ -1,6 +1,7 @@
 """The signals that training counts on Arrow batches, against the built-in expressions that scoring uses."""
 
 import sys
+from itertools import product
 
 import pyarrow as pa
 
@@ -51,3 +52,11 @@ def test_shouting_and_marks_are_the_same_in_bulk(spark):
     assert rows_of(with_signals(mail, in_bulk=True)) == rows_of(with_signals(mail))
     counts = {name: values.tolist() for name, values in count_emphasis(pa.array(["GO NOW!! é", None, "éGO?"])).items()}
     assert counts == {"exclamation": [2, 0, 0], "question": [0, 0, 1], "shouted": [2, 0, None]}
+
+
+def test_length_and_markup_are_the_same_in_bulk(spark):
+    pieces = ["", "<", ">", "/", "b", "\n", "é", "\U0001f600"]
+    texts = [None, *map("".join, product(pieces, repeat=4))]
+    schema = "text string, subject string, sender_name string, sender_domain string, urls int"
+    mail = small_frame(spark, [(text, None, None, None, None) for text in texts], schema)
+    assert rows_of(with_signals(mail, in_bulk=True)) == rows_of(with_signals(mail))
